@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.steps import Steps, apply_steps
-from ledgerline.functions.text import DECIMAL, SPACE, any_of, captured_number, trimmed
+from ledgerline.functions.steps import Steps, apply_steps, first_case
+from ledgerline.functions.text import DECIMAL, SPACE, any_of, trimmed
 from ledgerline.settings import DEFAULT_SETTINGS, Settings
 
 RANGE_SEPARATOR = " - "
@@ -24,69 +23,64 @@ def with_amount(rows: DataFrame, source: str, settings: Settings = DEFAULT_SETTI
     a range are converted separately and averaged; the right end names the currency. Dollars are
     rounded once, half to even.
     """
-    return apply_steps(rows, _amount_steps(source, settings)).drop("_values", "_dollars")
+    return apply_steps(rows, _amount_steps(source, settings))
 
 
 @lru_cache(maxsize=16)
 def _amount_steps(source: str, settings: Settings) -> Steps:
-    text = F.col(source)
+    text = F.lower(F.coalesce(source, F.lit("")))
     if settings.read_leading_usd:
-        text = F.regexp_replace(text, rf"(?i)\A({SPACE}*+)usd", r"$1\$")
-    texts = F.transform(F.split(text, RANGE_SEPARATOR, 3), trimmed)
-    marked = F.transform(texts, lambda value: _split_currency(value, settings))
-    converted = F.transform(marked, lambda value: _convert(value, settings))
-
-    count = F.size("_values")
-    left, right = F.element_at("_values", 1), F.element_at("_values", -1)
-    exact = F.when(count == 1, right["usd"]).when(count == 2, (left["usd"] + right["usd"]) / 2)
-
-    dollars = F.col("_dollars")
-    word = F.coalesce(F.lower(trimmed(text)), F.lit(""))
+        text = F.regexp_replace(text, rf"\A({SPACE}*+)usd", r"$1\$")
+    lowered, word, dollars = F.col("_lowered"), F.col("_word"), F.col("_dollars")
+
+    # Spark compiles the pattern of a split for every row, so only ranges go through it. The lambda
+    # also starts a new generated method; one method for all parsers is too long for the JIT.
+    ends = F.when(lowered.contains(RANGE_SEPARATOR), F.split(lowered, RANGE_SEPARATOR, 2))
+    is_range = F.isnotnull("_ends")
+    left, right = _value_steps("_left", settings), _value_steps("_right", settings)
+    midpoint = (F.col("_left_usd") + F.col("_right_usd")) / 2
     status = (
         F.when(word.isin(*settings.missing_words), "missing")
         .when(word.isin(*settings.undisclosed_words), "not_disclosed")
         .when((dollars >= -BIGINT_BOUND) & (dollars < BIGINT_BOUND), "ok")
         .otherwise("unparseable")
     )
-    ok = F.col("arr_status") == "ok"
+    ok = F.col("currency_inferred")
     return (
-        {"_values": converted},
-        {"_dollars": F.rint(exact)},
+        {"_lowered": text},
+        {"_word": trimmed(lowered), "_ends": F.transform(ends, trimmed)},
+        {"_left": F.get("_ends", 0), "_right": F.coalesce(F.get("_ends", 1), word)},
+        *[{**for_left, **for_right} for for_left, for_right in zip(left, right)],
+        {"_dollars": F.rint(F.when(is_range, midpoint).otherwise(F.col("_right_usd")))},
         {"arr_status": status},
+        {"currency_inferred": F.col("arr_status") == "ok"},
         {
-            "arr_usd": F.when(ok, dollars.try_cast("bigint")),
-            "parse_method": F.when(ok, F.when(count == 1, "single").otherwise("range_midpoint")),
-            "source_currency": F.when(ok, right["currency"]),
-            "fx_rate_applied": F.when(ok, right["rate"]),
-            "currency_inferred": ok,
+            "arr_usd": F.when(ok, dollars.cast("bigint")),
+            "parse_method": F.when(ok & is_range, "range_midpoint").when(ok, "single"),
+            "source_currency": F.when(ok, F.coalesce("_right_marked", F.lit("USD"))),
+            "fx_rate_applied": F.when(ok, F.col("_right_rate")),
         },
     )
 
 
-def _split_currency(value: Column, settings: Settings) -> Column:
-    """Take off the leading sign, or else a trailing USD, and then the thousands separators."""
-    currency = _look_up(settings.currency_signs, F.substring(value, 1, 1))
-    bare = F.when(currency.isNull(), F.regexp_replace(value, r"(?i)usd\z", "")).otherwise(
-        F.substr(value, F.lit(2))
-    )
-    return F.struct(
-        F.coalesce(currency, F.lit("USD")).alias("currency"),
-        F.replace(bare, F.lit(",")).alias("quantity"),
-    )
-
+def _value_steps(name: str, settings: Settings) -> Steps:
+    """From the trimmed value in the column `name` to ``<name>_usd``, null unless it is an amount.
 
-def _convert(value: Column, settings: Settings) -> Column:
-    """Number times scale word times rate; the dollars are null unless the text is just that."""
-    shape = rf"(?i)\A{SPACE}*+({DECIMAL}){SPACE}*+({any_of(settings.scale_words)}?){SPACE}*+\z"
-    number = captured_number(value["quantity"], shape)
-    scale = _look_up(settings.scale_words, F.lower(F.regexp_extract(value["quantity"], shape, 2)))
-    rate = _look_up(settings.fx_rates, value["currency"]).cast("double")
-    return F.struct(
-        (number * F.coalesce(scale, F.lit(1.0)) * rate).alias("usd"),
-        value["currency"].alias("currency"),
-        rate.alias("rate"),
+    A value is a currency sign or else a trailing USD, a number with any commas, and a scale word.
+    """
+    value, marked = F.col(name), F.col(f"{name}_marked")
+    quantity, number = F.col(f"{name}_quantity"), F.col(f"{name}_number")
+    signs, rates, scales = settings.currency_signs, settings.fx_rates, settings.scale_words
+
+    currency = first_case((value.startswith(sign.lower()), code) for sign, code in signs.items())
+    rate = first_case((marked == code, float(rates[code])) for code in rates).otherwise(float(rates["USD"]))
+    bare = F.when(marked.isNull(), F.regexp_replace(value, r"usd\z", "")).otherwise(F.substr(value, F.lit(2)))
+    shape = rf"\A{SPACE}*+({DECIMAL}){SPACE}*+{any_of(scales)}?{SPACE}*+\z"
+    longest_first = sorted(scales, key=len, reverse=True)
+    scale = first_case((quantity.contains(word), float(scales[word])) for word in longest_first).otherwise(1.0)
+    return (
+        {f"{name}_marked": currency},
+        {f"{name}_quantity": F.replace(bare, F.lit(",")), f"{name}_rate": rate},
+        {f"{name}_number": F.regexp_extract(quantity, shape, 1)},
+        {f"{name}_usd": F.when(number != "", number.cast("double") * scale * F.col(f"{name}_rate"))},
     )
-
-
-def _look_up(entries: Mapping[str, str | float], key: Column) -> Column:
-    return F.coalesce(*[F.when(key == name, value) for name, value in entries.items()], F.lit(None))

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.steps import Steps, apply_steps
+from ledgerline.functions.steps import Steps, apply_steps, first_case
 from ledgerline.functions.text import SPACE, trimmed
 
 # The shape that a trimmed text must have, as a whole, to belong to each format family.
@@ -21,18 +21,15 @@ FAMILY_SHAPES = {
     "dash_numeric_2digit": r"\d{1,2}-\d{1,2}-\d{4}",
 }
 NUMERIC_FAMILIES = ("slash_numeric", "dash_numeric_2digit")
+ABOVE_TWELVE = r"(?:1[3-9]|[2-9]\d)"
 CLOCK_TIME = r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ"
 
-# English month names, spelled out because the standard library's follow the locale.
-FULL_MONTHS = "january,february,march,april,may,june,july,august,september,october,november,december"
-SHORT_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
-
 
 def with_date_shape(rows: DataFrame, source: str) -> DataFrame:
     """Classify the text column `source`, the first half of reading a date.
 
-    Adds ``date_family``, null for an unknown shape. In the numeric families, ``first_is_day`` and
-    ``second_is_day`` tell whether that number is above 12; elsewhere they are null.
+    Adds the trimmed ``date_text`` and its ``date_family``, null for an unknown shape. In numeric
+    families, ``first_is_day`` and ``second_is_day`` tell whether that number is above 12.
     """
     return apply_steps(rows, _shape_steps(source))
 
@@ -44,17 +41,7 @@ def with_date_value(shaped: DataFrame) -> DataFrame:
     its own numbers if they settle the order, else by the convention. Under ``split`` it is read day
     first and flagged ``ambiguous_resolved``.
     """
-    working = ("_text", "_numbers", "_order", "_parts", "first_is_day", "second_is_day")
-    return apply_steps(shaped, _value_steps()).drop("convention", *working)
-
-
-def gregorian_date(year: Column, month: Column, day: Column) -> Column:
-    """The date, or null if the calendar has no such day."""
-    month_start = F.make_date(
-        F.when(year >= 1, year), F.when(month.between(1, 12), month), F.lit(1)
-    )
-    date = F.date_add(month_start, day - 1)
-    return F.when(F.dayofmonth(date) == day, date)
+    return apply_steps(shaped, _value_steps()).drop("convention", "date_text", "first_is_day", "second_is_day")
 
 
 def calendar_parts(date: str, prefix: str) -> dict[str, Column]:
@@ -73,49 +60,36 @@ def quarter_end(date: Column | str) -> Column:
 
 @cache
 def _shape_steps(source: str) -> Steps:
-    text, family = F.col("_text"), F.col("date_family")
-    families = [
-        F.when(text.rlike(rf"\A{shape}\z".replace(" ", f"{SPACE}++")), name)
-        for name, shape in FAMILY_SHAPES.items()
-    ]
-    numbers = F.regexp_extract_all(text, F.lit(r"\d+"), 0).cast("array<int>")
-    numeric = family.isin(*NUMERIC_FAMILIES)
+    text, numeric = F.col("date_text"), F.col("date_family").isin(*NUMERIC_FAMILIES)
+    shapes = {name: shape.replace(" ", f"{SPACE}++") for name, shape in FAMILY_SHAPES.items()}
     return (
-        {"_text": trimmed(source)},
-        {"date_family": F.coalesce(*families)},
-        {"_numbers": F.when(family.isNotNull(), numbers)},
+        {"date_text": trimmed(source)},
+        {"date_family": first_case((text.rlike(rf"\A{shape}\z"), name) for name, shape in shapes.items())},
         {
-            "first_is_day": F.when(numeric, F.get("_numbers", 0) > 12),
-            "second_is_day": F.when(numeric, F.get("_numbers", 1) > 12),
+            "first_is_day": F.when(numeric, text.rlike(rf"\A{ABOVE_TWELVE}")),
+            "second_is_day": F.when(numeric, text.rlike(rf"\A\d+\D{ABOVE_TWELVE}")),
         },
     )
 
 
 @cache
 def _value_steps() -> Steps:
-    family, order = F.col("date_family"), F.col("_order")
-    a, b, c = (F.get("_numbers", place) for place in range(3))
-    year_month_day = (
-        F.when(family == "iso_date", F.array(a, b, c))
-        .when((family == "iso_datetime_z") & F.col("_text").rlike(CLOCK_TIME), F.array(a, b, c))
-        .when(family == "day_month_year_spaced", F.array(b, _month_number(SHORT_MONTHS), a))
-        .when(family == "long_form_comma", F.array(b, _month_number(FULL_MONTHS), a))
-        .when(order == "month_first", F.array(c, a, b))
-        .when(order.isNotNull(), F.array(c, b, a))
-    )
+    text, family, order, words = map(F.col, ("date_text", "date_family", "_order", "_words"))
     settled = F.when(F.col("first_is_day"), "day_first").when(F.col("second_is_day"), "month_first")
+    # A valid time is dropped and an invalid one is left to fail. Spark would accept the year 0000.
+    bare = F.when(family == "iso_datetime_z", F.regexp_replace(text, CLOCK_TIME, "")).otherwise(text)
+    spaced = F.when(family.isNotNull() & ~text.contains("0000"), F.regexp_replace(bare, r"\W+", " "))
+    layouts = (
+        (family.startswith("iso"), "yyyy M d"),
+        (family == "day_month_year_spaced", "d MMM yyyy"),
+        (family == "long_form_comma", "MMMM d yyyy"),
+        (order == "month_first", "M d yyyy"),
+        (order.isNotNull(), "d M yyyy"),
+    )
     invalid = F.isnull("published_date")
     flagged = F.when(invalid, "invalid").when(order == "split", "ambiguous_resolved")
     return (
-        {"_order": settled.otherwise(F.col("convention"))},
-        {"_parts": year_month_day},
-        {"published_date": gregorian_date(*[F.get("_parts", place) for place in range(3)])},
-        {
-            "date_status": flagged.otherwise("parsed"),
-            "date_convention_used": F.when(~invalid, order),
-        },
+        {"_order": settled.otherwise(F.col("convention")), "_words": spaced},
+        {"published_date": first_case((case, F.try_to_date(words, layout)) for case, layout in layouts)},
+        {"date_status": flagged.otherwise("parsed"), "date_convention_used": F.when(~invalid, order)},
     )
-
-
-def _month_number(names: str) -> Column:
-    return F.find_in_set(F.lower(F.regexp_extract("_text", "[A-Za-z]+", 0)), F.lit(names))

@@ -6,14 +6,21 @@ once per row. Steps are plain expressions, so a parser builds them once and appl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 Steps = Sequence[dict[str, Column]]
 
 
 def apply_steps(rows: DataFrame, steps: Steps) -> DataFrame:
-    """Add the columns of each step in turn."""
-    return reduce(DataFrame.withColumns, steps, rows)
+    """Add the columns of each step in turn, then drop those whose names start with ``_``."""
+    working = [name for step in steps for name in step if name.startswith("_")]
+    return reduce(DataFrame.withColumns, steps, rows).drop(*working)
+
+
+def first_case(cases: Iterable[tuple[Column, Column | str | float]]) -> Column:
+    """A CASE over any number of conditions and values, open for an ``otherwise``."""
+    return reduce(lambda chain, case: chain.when(*case), cases, F.when(F.lit(False), None))

@@ -31,7 +31,9 @@ def trimmed(text: Column | str) -> Column:
 
 def has_text(text: Column | str) -> Column:
     """False for a blank text, null for null, true otherwise."""
-    return F.rlike(text, F.lit(r"\P{IsWhite_Space}"))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most texts start with a visible ASCII character, and are settled without being decoded.
+    return text.between("!", "~") | text.rlike(r"\P{IsWhite_Space}")
 
 
 @cache
@@ -46,17 +48,11 @@ def article_ref() -> Column:
     return F.nullif(trimmed("article_id"), F.lit(""))
 
 
-def captured_number(text: Column | str, shape: str) -> Column:
-    """The `DECIMAL` in the first group of `shape` as a double; null if the text does not match.
-
-    A miss is nulled before the cast, because ``try_cast`` pays for an exception on every failure.
-    """
-    return F.nullif(F.regexp_extract(text, shape, 1), F.lit("")).cast("double")
-
-
 def whole_number(text: Column | str) -> Column:
     """A decimal text as a 32-bit integer: ``2006.0`` is 2006; ``3.5`` and ``12,400`` are null."""
-    number = captured_number(text, rf"\A{SPACE}*+({DECIMAL}){SPACE}*+\z")
+    digits = F.regexp_extract(text, rf"\A{SPACE}*+({DECIMAL}){SPACE}*+\z", 1)
+    # A miss is nulled before the cast, because try_cast pays for an exception on every failure.
+    number = F.nullif(digits, F.lit("")).cast("double")
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 

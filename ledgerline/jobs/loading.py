@@ -13,7 +13,7 @@ from ledgerline.jobs import merging
 from ledgerline.jobs.batches import batch_ids, in_batches, outside_batches
 from ledgerline.jobs.companies import stored_company_list
 from ledgerline.jobs.landing import land_article_records
-from ledgerline.plans import batch_rules, gold, load_log
+from ledgerline.plans import batch_rules, load_log
 from ledgerline.plans.model import CleanArticles, MasterData
 from ledgerline.runtime import concurrently
 from ledgerline.settings import DEFAULT_SETTINGS, Settings
@@ -111,7 +111,7 @@ def reprocess(warehouse: Warehouse, master: MasterData, first_batch: str, last_b
     content = F.struct(*tables.FACT.columns, "source_file", "source_row_num")
     stored = warehouse.read(tables.FACT).select(*tables.FACT.key, content.alias("stored"))
     with scratch_scope(warehouse.spark):
-        offered = gold.audited_fact(CleanArticles(in_range, master).parsed, master.founding_years)
+        offered = CleanArticles(in_range, master).audited_fact
         changed = offered.join(stored, list(tables.FACT.key), "left").where(
             ~content.eqNullSafe(F.col("stored"))
         )

@@ -17,7 +17,7 @@ from ledgerline.learning.features import words
 
 
 def encode_articles(articles: DataFrame, dimensions: int) -> DataFrame:
-    """A unit vector per article, as `ARTICLE_EMBEDDINGS` declares it; zeros if it has no words."""
+    """A unit vector per article, as `ARTICLE_EMBEDDINGS` declares it. Wordless texts share one."""
     phrasing = PipelineModel(
         [
             StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True, locale="en_US"),
@@ -31,7 +31,8 @@ def encode_articles(articles: DataFrame, dimensions: int) -> DataFrame:
         ]
     )
     texts = articles.select("article_id", F.concat(words("title"), words("summary")).alias("words"))
-    phrased = phrasing.transform(texts).withColumn("features", F.concat("terms", "pairs"))
+    features = F.expr("IF(size(terms) > 0, concat(terms, pairs), array(''))")
+    phrased = phrasing.transform(texts).withColumn("features", features)
     return hashing.transform(phrased).select(
         "article_id",
         F.lit(f"hashed-terms-{dimensions}").alias("model_name"),

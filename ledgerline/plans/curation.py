@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import match_form
+from ledgerline.functions.text import has_text, key_form, match_form
 from ledgerline.operators.components import connected_components
 from ledgerline.operators.fuzzy import FuzzyIndex
 from ledgerline.operators.joins import Lookup
@@ -16,6 +16,17 @@ from ledgerline.sources.scratch import store
 IS_UNMATCHED_NAME = f"match_method = '{NO_MATCH}' AND company_name_raw IS NOT NULL"
 
 
+def spelling_forms(records: DataFrame, settings: Settings) -> DataFrame:
+    """Each non-blank spelling with its record count, its match form and its key form."""
+    return (
+        records.groupBy("company_name")
+        .agg(F.count("*").alias("record_count"))
+        .where(has_text("company_name"))
+        .withColumn("match_form", match_form("company_name", settings.legal_suffixes))
+        .withColumn("key_form", key_form("company_name"))
+    )
+
+
 def misspellings(records: DataFrame, resolver: NameResolver) -> DataFrame:
     """The match forms in `records` that the registry lacks but that are close to an entry."""
     form = match_form("company_name", resolver.settings.legal_suffixes).alias("match_form")

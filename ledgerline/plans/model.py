@@ -65,7 +65,7 @@ class MasterData:
 
 @dataclass(frozen=True, eq=False)
 class CleanArticles:
-    """Silver for landed article records. `records` must hold whole batches.
+    """Silver, and what is selected from it, for landed records. `records` must hold whole batches.
 
     The first use resolves the distinct company names. The tables themselves stay lazy, so each
     caller reads and parses only the columns that it needs.
@@ -76,30 +76,40 @@ class CleanArticles:
 
     @cached_property
     def matched(self) -> DataFrame:
-        """Every record with its company resolved and its amount parsed.
-
-        This much depends on the record alone, so it also holds for parts of batches.
-        """
+        """Every record with its company resolved. This much also holds for parts of batches."""
         names = name_lookup(self.master.resolver.resolve(self.records))
-        return (
-            silver.with_raw_fields(on_all_cores(self.records, tables.ARRIVAL_ORDER))
-            .transform(with_company, names)
-            .transform(with_amount, "revenue_raw", self.master.settings)
-        )
+        return with_company(silver.with_raw_fields(on_all_cores(self.records, tables.ARRIVAL_ORDER)), names)
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """`matched` with the dates read: all that the fact and the quarantine need."""
+        """`matched` with date and amount read: all that the fact and the quarantine need."""
         matched, conventions = concurrently(
             self.records.sparkSession, lambda: self.matched, lambda: convention_lookup(self.records)
         )
-        return with_date(matched, "published_date_raw", conventions)
+        dated = with_date(matched, "published_date_raw", conventions)
+        return with_amount(dated, "revenue_raw", self.master.settings)
 
     @cached_property
     def silver(self) -> DataFrame:
         """`parsed` with the category code: the whole silver layer."""
         return self.master.taxonomy.with_code(self.parsed, "category_raw", "category_std")
 
+    @property
+    def fact(self) -> DataFrame:
+        """The observations with their companies' ages."""
+        return gold.with_company_age(gold.observations(self.parsed), self.master.founding_years)
+
+    @property
+    def audited_fact(self) -> DataFrame:
+        """`fact` with the audit columns that a warehouse stores."""
+        return gold.audited_fact(self.parsed, self.master.founding_years)
+
+    @property
+    def ai_articles(self) -> DataFrame:
+        """The AI export, still with the columns that decided who qualifies."""
+        master = self.master
+        return gold.ai_articles(self.fact, gold.articles(self.silver), master.dim_company, master.settings)
+
 
 def gold_tables(silver_articles: DataFrame, master: MasterData) -> dict[tables.Table, DataFrame]:
     """The five gold tables. All of them read `silver_articles`, so store that first."""

@@ -6,10 +6,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.keys import row_fingerprint
+from ledgerline.functions import keys
 from ledgerline.functions.text import blank_to_null, is_true, whole_number
 from ledgerline.plans.matching import NO_MATCH
-from ledgerline.tables import ARTICLE_FIELDS, COMPANY_FIELDS
+from ledgerline.tables import ARRIVAL_ORDER, ARTICLE_FIELDS, COMPANY_FIELDS
 
 PARSED_FIELDS = ("published_date", "category", "company_name", "revenue")
 
@@ -32,7 +32,18 @@ def without_blanks(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 def with_fingerprint(records: DataFrame) -> DataFrame:
     """Null the blank article fields and add ``source_value_hash``, a fingerprint of all ten."""
     return without_blanks(records, ARTICLE_FIELDS).withColumn(
-        "source_value_hash", row_fingerprint(ARTICLE_FIELDS)
+        "source_value_hash", keys.row_fingerprint(ARTICLE_FIELDS)
+    )
+
+
+def record_keys(records: DataFrame) -> DataFrame:
+    """Each record's lineage with its article and observation keys and its two content hashes."""
+    return with_fingerprint(records).select(
+        *ARRIVAL_ORDER,
+        keys.article_key("article_id").alias("article_sk"),
+        keys.observation_key("article_id").alias("arr_observation_id"),
+        keys.value_hash("revenue").alias("value_hash"),
+        "source_value_hash",
     )
 
 

@@ -8,8 +8,9 @@ from ledgerline import tables
 from ledgerline.functions.amounts import with_amount
 from ledgerline.jobs.loading import write_silver
 from ledgerline.operators.sizing import on_all_cores
-from ledgerline.plans import dates, taxonomy
+from ledgerline.plans import dates, silver, taxonomy
 from ledgerline.queries.common import clean_articles, master_data, new_warehouse, records
+from ledgerline.sources.inputs import read_input
 from ledgerline.tables import ARRIVAL_ORDER
 
 
@@ -39,12 +40,22 @@ def date_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def taxonomy_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxonomy turned around: each normalised variant with the one code that it maps to."""
+    return taxonomy.label_codes(read_input(spark, data_dir, tables.CATEGORY_MAP))
+
+
 def category_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category and industry label in use, with its taxonomy code and how often it occurs."""
     master = master_data(spark, data_dir)
     return taxonomy.label_usage(records(spark, data_dir), master.company_list, master.taxonomy)
 
 
+def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and hashes of each landed record, by which it can be traced in the gold tables."""
+    return silver.record_keys(on_all_cores(records(spark, data_dir), ARRIVAL_ORDER))
+
+
 def silver_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company list, typed and with its industry codes."""
     companies = master_data(spark, data_dir).silver_companies

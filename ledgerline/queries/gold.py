@@ -9,7 +9,7 @@ from ledgerline.jobs.companies import load_company_list
 from ledgerline.jobs.loading import set_aside_unloadable, stage_silver
 from ledgerline.operators.selection import union_all
 from ledgerline.plans import batch_rules, gold, manifests
-from ledgerline.plans.model import CleanArticles, gold_tables
+from ledgerline.plans.model import gold_tables
 from ledgerline.queries.common import clean_articles, master_data, new_warehouse, records
 from ledgerline.runtime import concurrently
 from ledgerline.sources.csv_export import CsvExports
@@ -39,7 +39,7 @@ def dim_article(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_arr_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ARR observations, at most one per article. Candidates that cannot load are set aside."""
     warehouse, articles = new_warehouse(spark), clean_articles(spark, data_dir)
-    rows = gold.audited_fact(articles.parsed, articles.master.founding_years)
+    rows = articles.audited_fact
     with warehouse.transaction():
         stored, _ = concurrently(
             spark,
@@ -55,9 +55,15 @@ def quarantine_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_warehouse(spark).replace(tables.QUARANTINE, failures)
 
 
+def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star schema flattened for analysts: every observation with its article and company."""
+    articles = clean_articles(spark, data_dir)
+    return gold.star(articles.fact, gold.articles(articles.silver), articles.master.dim_company)
+
+
 def ai_articles_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """AI articles of 2022 to 2024 that report over $50M, with their company; also written as CSV."""
-    export = store(tables.AI_EXPORT.public(ai_articles(clean_articles(spark, data_dir))))
+    export = store(tables.AI_EXPORT.public(clean_articles(spark, data_dir).ai_articles))
     CsvExports(spark, scratch_path(spark, "exports")).publish({tables.AI_EXPORT: export})
     return export
 
@@ -70,10 +76,3 @@ def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         manifests.content_summary(table.name, exports.read(table)) for table in tables.GOLD_TABLES
     )
-
-
-def ai_articles(articles: CleanArticles) -> DataFrame:
-    """The AI export of `articles`, still with the columns that decided who qualifies."""
-    master = articles.master
-    fact = gold.with_company_age(gold.observations(articles.parsed), master.founding_years)
-    return gold.ai_articles(fact, gold.articles(articles.silver), master.dim_company, master.settings)

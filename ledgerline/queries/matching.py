@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline import tables
 from ledgerline.plans import curation, matching
 from ledgerline.queries.common import clean_articles, master_data, records
+from ledgerline.settings import DEFAULT_SETTINGS
 from ledgerline.sources.inputs import read_input
 
 
+def name_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling in the articles, with the forms by which it is matched and keyed."""
+    return curation.spelling_forms(records(spark, data_dir), DEFAULT_SETTINGS)
+
+
 def company_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical company name of each match form, and how many names collapse into it."""
     return matching.registry(read_input(spark, data_dir, tables.COMPANY_METADATA))

@@ -8,7 +8,6 @@ from ledgerline import tables
 from ledgerline.jobs import merging, summaries
 from ledgerline.plans import arr_doubts, arr_series, coverage, gold, segments, sketches
 from ledgerline.queries.common import FIGURE, clean_articles, new_warehouse, records, stored_figures
-from ledgerline.queries.gold import ai_articles
 from ledgerline.runtime import concurrently
 from ledgerline.sources.scratch import store
 
@@ -117,7 +116,7 @@ def category_coverage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def ai_qualification_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the AI export qualify by category, by industry or by both."""
     articles = clean_articles(spark, data_dir)
-    return coverage.ai_routes(ai_articles(articles), articles.master.settings)
+    return coverage.ai_routes(articles.ai_articles, articles.master.settings)
 
 
 def arr_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +143,6 @@ def _figures(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFram
 
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse, articles = new_warehouse(spark), clean_articles(spark, data_dir)
-    warehouse.replace(tables.FACT, gold.audited_fact(articles.parsed, articles.master.founding_years))
+    warehouse.replace(tables.FACT, articles.audited_fact)
     merging.refresh_views(warehouse)
     return spark.table(name)

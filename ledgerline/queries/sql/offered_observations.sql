@@ -4,5 +4,7 @@ SELECT arr_observation_id, article_id, company_key, published_date AS observed_d
        source_currency, revenue_raw AS source_value_raw, parse_method, fx_rate_applied,
        (year(published_date) - founded_year)::INTEGER AS company_age_at_obs, date_status,
        source_value_hash, batch_id, arrival
-FROM cleaned_articles LEFT JOIN silver_companies USING (company_name)
+FROM cleaned_articles
+LEFT JOIN (SELECT DISTINCT ON (company_name) * FROM silver_companies ORDER BY source_row_num DESC)
+    USING (company_name)
 WHERE qualifies

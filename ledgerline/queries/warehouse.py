@@ -13,7 +13,6 @@ from ledgerline.jobs.run import run
 from ledgerline.operators.merge import with_merge_action
 from ledgerline.operators.selection import union_all
 from ledgerline.plans import gold, history, manifests
-from ledgerline.plans.model import CleanArticles
 from ledgerline.queries import common
 from ledgerline.runtime import concurrently
 from ledgerline.sources.scratch import scratch_path
@@ -63,7 +62,7 @@ def backfill_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.transaction():
         before, _ = concurrently(
             spark,
-            lambda: warehouse.replace(tables.FACT, _audited_fact(articles)),
+            lambda: warehouse.replace(tables.FACT, articles.audited_fact),
             lambda: landing.land_article_records(warehouse, articles.records),
         )
     fixed = replace(master, settings=replace(master.settings, read_leading_usd=True))
@@ -111,7 +110,3 @@ def dim_company_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     written = companies.apply_company_files(warehouse, files, master)
     merged = warehouse.read(tables.DIM_COMPANY)
     return with_merge_action(merged, target, written, tables.DIM_COMPANY.key)
-
-
-def _audited_fact(articles: CleanArticles) -> DataFrame:
-    return gold.audited_fact(articles.parsed, articles.master.founding_years)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import tables
+from ledgerline.functions.amounts import with_amount
 from ledgerline.functions.text import article_ref
 from ledgerline.jobs import landing, loading, merging
 from ledgerline.operators.joins import Lookup
 from ledgerline.operators.merge import MergeRule, merged_rows
 from ledgerline.operators.selection import top_per_key
-from ledgerline.plans import gold, monitoring
+from ledgerline.plans import monitoring
 from ledgerline.plans.arr_series import latest_arr
 from ledgerline.plans.model import CleanArticles, MasterData
 from ledgerline.plans.silver import with_fingerprint
@@ -78,7 +79,7 @@ def track_latest_arr(
 
     def apply(batches: DataFrame) -> None:
         before = warehouse.read(tables.FACT)
-        offered = gold.audited_fact(CleanArticles(batches, master).parsed, master.founding_years)
+        offered = CleanArticles(batches, master).audited_fact
         written = merging.merge(warehouse, tables.FACT, offered, merging.GOLD_RULES[tables.FACT])
         withdrawn = before.join(written, list(tables.FACT.key), "left_semi")
         companies = written.unionByName(withdrawn).select("company_key").distinct()
@@ -101,7 +102,8 @@ def count_failures(
     table = tables.HOURLY_FAILURES
 
     def apply(batch: DataFrame) -> None:
-        counts = store(monitoring.hourly_counts(CleanArticles(batch, master).matched))
+        outcomes = with_amount(CleanArticles(batch, master).matched, "revenue_raw", master.settings)
+        counts = store(monitoring.hourly_counts(outcomes))
         hours = merged_rows(warehouse.read(table), counts, table.key, ADD_COUNTS)
         warehouse.upsert(table, monitoring.with_failure_rate(hours))
 

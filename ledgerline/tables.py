@@ -121,6 +121,16 @@ SAVED_SEARCHES = Table(
     "search_id bigint, model_name string, query_vector array<float>, "
     "criteria struct<category_code:string,year_min:int,year_max:int,min_arr_usd:bigint>, top_k int",
 )
+INPUT_TABLES = (
+    ARTICLE_RECORDS,
+    ARTICLE_FILES,
+    COMPANY_FILES,
+    COMPANY_METADATA,
+    COMPANY_ALIASES,
+    CATEGORY_MAP,
+    ARTICLE_EMBEDDINGS,
+    SAVED_SEARCHES,
+)
 
 # Bronze: deliveries as text, append only
 

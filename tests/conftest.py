@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from ledgerline.runtime import BROADCAST_BYTES, GROUP_ROWS, VECTOR_BLOCK_ROWS, build_session
 from ledgerline.sources.warehouse import Warehouse
-from tests.support import configured
+from tests import odd_tables
+from tests.support import configured, write_tables
 
 TIGHT_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -17,6 +18,25 @@ TIGHT_LIMITS = {
     GROUP_ROWS.option: 8,
     VECTOR_BLOCK_ROWS.option: 24,
 }
+DATA_FIXTURES = {
+    "odd": "odd_dir",
+    "tight": "odd_dir_with_tight_limits",
+    "empty": "empty_dir",
+    "supplied": "data_dir",
+}
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption(
+        "--data",
+        default="odd",
+        help=f"comma-separated data on which whole queries are checked, of: {', '.join(DATA_FIXTURES)}",
+    )
+
+
+def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
+    if "any_dir" in metafunc.fixturenames:
+        metafunc.parametrize("any_dir", metafunc.config.getoption("--data", "odd").split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +63,27 @@ def data_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables.build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def odd_dir_with_tight_limits(odd_dir: str, tight_limits: None) -> str:
+    return odd_dir
+
+
+@pytest.fixture
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the data folders chosen with ``--data``."""
+    return request.getfixturevalue(DATA_FIXTURES[request.param])
+
+
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Nothing may be broadcast, and a handful of rows is a hot group."""

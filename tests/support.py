@@ -1,15 +1,23 @@
 """Comparing results, and running the DuckDB statements."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerline.queries.statements import statement
+from ledgerline.sources.warehouse import Warehouse
+from ledgerline.tables import INPUT_TABLES, Table
 
 
 @contextmanager
@@ -28,6 +36,42 @@ def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[N
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at(method: str, table: Table) -> Iterator[None]:
+    """Make the block fail just as it is about to write `table` with this `Warehouse` method."""
+    write = getattr(Warehouse, method)
+
+    def write_or_stop(warehouse, written, rows):
+        if written is table:
+            raise RuntimeError("stopped by the test")
+        return write(warehouse, written, rows)
+
+    with patch.object(Warehouse, method, write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def write_tables(folder: Path, contents: Mapping[Table, list[dict]], like: str | None = None) -> str:
+    """Write input tables to a data folder. With `like`, the other tables are copied from there."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for table in INPUT_TABLES:
+        rows = contents[table] if table in contents else read_rows(like, table) if like else []
+        schema = to_arrow_schema(StructType.fromDDL(table.schema))
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table.name}.parquet")
+    return str(folder)
+
+
+def read_rows(data_dir: str, table: Table) -> list[dict]:
+    """An input table, read without Spark."""
+    return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def stated(name: str, data_dir: str) -> pa.Table:
     """The result of the DuckDB statement called `name` over the tables in `data_dir`."""
     with duckdb.connect() as database:
