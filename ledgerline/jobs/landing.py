@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from enum import Enum
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from ledgerline.operators.joins import Lookup
 from ledgerline.plans.audits import company_file_problems
 from ledgerline.runtime import concurrently
 from ledgerline.sources import article_csv, company_json
-from ledgerline.sources.scratch import scratch_scope, store
+from ledgerline.sources.scratch import scratch_scope, store, store_measured
 from ledgerline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,24 +29,21 @@ REFUSAL_REASON = """
 
 
 class Gate(Enum):
-    """Which article files may land; the values are conditions on the schema check."""
+    """Which article files may land: all, those with a sound schema, or wholly sound batches."""
 
-    OPEN = "true"
-    PER_FILE = "file_ok"
-    PER_BATCH = "batch_accepted"
+    OPEN = auto()
+    PER_FILE = auto()
+    PER_BATCH = auto()
 
 
 def check_article_files(files: DataFrame) -> DataFrame:
-    """Check the files' schemas without loading anything, and log each batch that fails."""
-    checked = store(article_csv.check_files(files))
-    failed = (
-        checked.where("NOT file_ok")
-        .groupBy("batch_id")
-        .agg(F.count("*"), F.expr(f"min(file_name || ' (' || {REFUSAL_REASON} || ')')"))
-    )
-    for batch in sorted(failed.collect()):
-        log.warning("batch %s has %d file(s) with a broken schema, first %s", *batch)
-    return article_csv.with_batch_verdict(checked)
+    """Check each file's schema without loading anything, and log each batch that has a broken one."""
+    checked, found = store_measured(article_csv.check_files(files).hint("rebalance"), broken=F.expr("count_if(NOT file_ok)"))
+    if found["broken"]:
+        first = F.expr(f"min(file_name || ' (' || {REFUSAL_REASON} || ')')")
+        for batch in sorted(checked.where("NOT file_ok").groupBy("batch_id").agg(F.count("*"), first).collect()):
+            log.warning("batch %s has %d file(s) with a broken schema, first %s", *batch)
+    return checked
 
 
 def land_article_files(warehouse: Warehouse, files: DataFrame, gate: Gate = Gate.OPEN) -> None:
@@ -60,20 +57,12 @@ def land_article_files(warehouse: Warehouse, files: DataFrame, gate: Gate = Gate
             files = _not_logged(files, landed)
         if files is None:
             return
-        verdicts = store(
-            check_article_files(files).selectExpr(
-                *FILE_KEY,
-                f"{gate.value} AS landed",
-                f"IF({gate.value}, NULL, {REFUSAL_REASON}) AS refusal_reason",
-            )
-        )
-        admitted = _without(files, verdicts.where("NOT landed"))
-        # Thousands of small deliveries should not become thousands of small Parquet files.
-        rows = article_csv.article_rows(admitted).hint("rebalance", "batch_id")
+        verdicts = _verdicts(files, gate)
+        rows = article_csv.article_rows(_without(files, verdicts.where("NOT landed")))
         concurrently(
             warehouse.spark,
             lambda: _append_articles(warehouse, rows),
-            lambda: warehouse.upsert(tables.ARTICLE_FILE_LOG, verdicts),
+            lambda: warehouse.upsert(tables.ARTICLE_FILE_LOG, verdicts.hint("rebalance")),
         )
 
 
@@ -95,7 +84,7 @@ def land_company_files(warehouse: Warehouse, files: DataFrame) -> None:
             files = _not_logged(files, warehouse.read(tables.COMPANY_FILE_LOG))
         if files is None:
             return
-        decoded = store(company_json.decode_files(files.hint("rebalance", "batch_id")))
+        decoded = store(company_json.decode_files(files.hint("rebalance")))
         rows = company_json.company_rows(decoded)
         problems = company_file_problems(decoded, rows)
         unreadable, *_ = concurrently(
@@ -109,6 +98,15 @@ def land_company_files(warehouse: Warehouse, files: DataFrame) -> None:
         log.warning("%d unreadable file(s), see %s", unreadable, tables.COMPANY_FILE_PROBLEMS.name)
 
 
+def _verdicts(files: DataFrame, gate: Gate) -> DataFrame:
+    if gate is Gate.OPEN:
+        return files.selectExpr(*FILE_KEY, "true AS landed", "NULL AS refusal_reason")
+    checked, lands = check_article_files(files), "file_ok"
+    if gate is Gate.PER_BATCH:
+        checked, lands = article_csv.with_batch_verdict(checked), "batch_accepted"
+    return checked.selectExpr(*FILE_KEY, f"{lands} AS landed", f"IF({lands}, NULL, {REFUSAL_REASON}) AS refusal_reason")
+
+
 def _append_articles(warehouse: Warehouse, rows: DataFrame) -> None:
     with warehouse.transaction():
         appended = warehouse.append(tables.BRONZE_ARTICLES, rows)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,14 @@ from ledgerline.learning.features import HOLDOUT, TRAIN, data_split, words
 from ledgerline.plans.taxonomy import UNKNOWN
 from ledgerline.sources.scratch import store
 
-HASHED_FEATURES = 2**16
+VOCABULARY_SIZE = 2**17
 
 
 def predict_categories(articles: DataFrame) -> DataFrame:
     """Every article with its ``data_split``, ``predicted_category`` and ``confidence``.
 
-    The model sees only the text and code of the ``train`` rows. Fitting is one pre-aggregated pass,
-    and the model's size is fixed by the taxonomy and `HASHED_FEATURES`.
+    The model sees only the text and code of the ``train`` rows. Fitting takes two pre-aggregated
+    passes, and the model's size is bounded by the taxonomy and `VOCABULARY_SIZE`.
     """
     kept = ["article_sk", "article_id", "category_std", "data_split"]
     split = data_split("article_sk", F.col("category_std") == UNKNOWN, "unlabelled")
@@ -29,10 +29,11 @@ def predict_categories(articles: DataFrame) -> DataFrame:
     if not codes:
         return texts.selectExpr(*kept, "string(NULL) AS predicted_category", "double(NULL) AS confidence")
 
-    # A word in the headline says more than the same word in the summary, so it counts separately.
-    headline = F.transform(words("title"), lambda word: F.concat(F.lit("title:"), word))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    featured = hashing.transform(texts.withColumn("terms", F.concat(headline, words("summary"))))
+    # Headline words count twice. The empty term gives even a wordless article a feature.
+    terms = F.concat(words("title"), words("title"), words("summary"), F.array(F.lit("")))
+    worded = texts.withColumn("terms", terms)
+    counting = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    featured = counting.fit(worded.where(is_train)).transform(worded)
     label = F.array_position(F.lit(codes), F.col("category_std")) - 1
     model = NaiveBayes().fit(featured.where(is_train).withColumn("label", label))
     chances = vector_to_array(F.col("probability"))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.plans.similarity import with_unit_vector
 from ledgerline.sources.scratch import store, store_measured
 
 MOST_PASSES = 60
@@ -22,9 +22,7 @@ def topic_clusters(vectors: DataFrame, topics: int = 8, seed: int = 0) -> DataFr
     The vectors must be usable and equally long. They are scaled to unit length first.
     """
     stored, size = store_measured(vectors.select("article_id", "embedding"))
-    units = Normalizer(inputCol="raw", outputCol="features").transform(
-        stored.select("article_id", array_to_vector(F.col("embedding")).alias("raw"))
-    )
+    units = with_unit_vector(stored).selectExpr("article_id", "unit AS features")
     if size["count"]:
         means = KMeans(
             k=topics, seed=seed, maxIter=MOST_PASSES, tol=CENTRE_TOLERANCE, predictionCol="cluster_id"

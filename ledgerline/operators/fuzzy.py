@@ -5,9 +5,10 @@ subsequence. To reach the threshold, each text can therefore leave only a few ch
 its *slack*. Two lossless filters turn that into equi-joins, and only their survivors are scored.
 
 Short entries
-    The first k matched characters lie among the first ``k + slack`` characters of both texts. Each
-    text lists those k-character subsequences as signatures, and a pair must share one. k grows with
-    the logarithm of the number of entries, which keeps few entries per signature.
+    The first few matched characters lie within the slack of the start of both texts, and the last
+    few within the slack of the end. Each text lists every way of picking them as a signature, and a
+    pair must share one. How many are taken from each end is fitted to the entries, so that few
+    entries share a signature even if many start or end alike.
 
 Long entries
     These have too many subsequences. They are cut into disjoint pieces instead. Every unmatched
@@ -17,7 +18,9 @@ Long entries
 from __future__ import annotations
 
 import math
+from collections import Counter
 from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +37,12 @@ MOST_SLACK = 7
 CROWDED_PROBES = 4_000
 # What an index row takes in memory besides its text.
 INDEX_ROW_BYTES = 64
-# Appended to both sides, so that texts shorter than a signature have signatures too.
-PADDING = " "
+# The signature layout is fitted on this many entries; a smaller index gets the default one.
+LAYOUT_SAMPLE = 3_000
+DEFAULT_LAYOUT = (3, 0)
+MOST_PICKS_PER_END = 7
+# Making a signature row costs about as much as comparing it with this many others.
+ROW_COST = 25
 
 # One bit for the first and one for a repeated occurrence of each of 32 classes of characters.
 LETTER_BITS = """
@@ -54,6 +61,10 @@ class FuzzyIndex:
         self._column = column
         self.entries, size = store_measured(entries, longest=F.max(F.length(column)))
         self._count, self._longest = size["count"], size["longest"]
+        self._layout = DEFAULT_LAYOUT
+        if self._count > LAYOUT_SAMPLE:
+            drawn = self.entries.select(column).orderBy(F.xxhash64(column)).take(LAYOUT_SAMPLE)
+            self._layout = cheapest_layout([text for (text,) in drawn], self._count)
 
     def matches(self, probes: DataFrame, threshold: float) -> DataFrame:
         """Every ``(probe, entry, score)`` whose score is at least `threshold`.
@@ -64,7 +75,7 @@ class FuzzyIndex:
         if not 2 / 3 < threshold <= 1:
             raise ValueError("the filters need a threshold above 2/3 and at most 1")
         bound = _Bound(threshold)
-        texts = self._texts(probes, "probe").distinct()
+        texts = self._spread(_texts(probes, self._column, "probe"), "probe").distinct()
         pairs = self._short_candidates(texts, bound)
         if self._longest > bound.longest_short_text:
             pairs = pairs.unionByName(self._long_candidates(texts, bound))
@@ -76,23 +87,22 @@ class FuzzyIndex:
             .selectExpr("probe", "entry", "2D * matched / (probe_size + entry_size) AS score")
         )
 
-    def _texts(self, rows: DataFrame, side: str) -> DataFrame:
-        """The texts, spread over all partitions because each one grows into many rows."""
-        return (
-            rows.selectExpr(f"{self._column} AS {side}", f"length({self._column}) AS {side}_size")
-            .where(f"{side}_size > 0")
-            .repartition(shuffle_width(self._spark), side)
-        )
+    def _spread(self, texts: DataFrame, side: str) -> DataFrame:
+        """Use all partitions, because each text grows into many rows."""
+        return texts.repartition(shuffle_width(self._spark), side)
+
+    def _entries(self, condition: str) -> DataFrame:
+        entries = _texts(self.entries, self._column, "entry").where(condition)
+        return self._spread(entries, "entry") if self._count > LAYOUT_SAMPLE else entries
 
     def _short_candidates(self, probes: DataFrame, bound: _Bound) -> DataFrame:
         longest = min(self._longest, bound.longest_short_text)
-        length = max(2, round(math.log10(self._count + 1)))
-        entries = self._texts(self.entries, "entry").where(f"entry_size <= {longest}")
+        entries = self._entries(f"entry_size <= {longest}")
         probes = probes.where(f"probe_size <= {bound.longest_partner(longest)}")
         shared = self._join(
-            _signatures(probes, "probe", length, bound),
-            _signatures(entries, "entry", length, bound),
-            math.comb(length + bound.slack(longest), length) * (INDEX_ROW_BYTES + longest),
+            _signatures(probes, "probe", self._layout, bound),
+            _signatures(entries, "entry", self._layout, bound),
+            _signature_count(self._layout, bound.slack(longest)) * (INDEX_ROW_BYTES + longest),
         )
         possible = f"""
             {bound.needed} <= least(
@@ -103,7 +113,7 @@ class FuzzyIndex:
 
     def _long_candidates(self, probes: DataFrame, bound: _Bound) -> DataFrame:
         shortest, piece = bound.longest_short_text + 1, bound.piece_length
-        entries = self._texts(self.entries, "entry").where(f"entry_size >= {shortest}")
+        entries = self._entries(f"entry_size >= {shortest}")
         probes = probes.where(f"probe_size >= {shortest - bound.slack(shortest)}")
         shared = self._join(
             _pieces(probes, "probe", piece, step=1),
@@ -157,24 +167,55 @@ class _Bound:
         return f"int({size} * {spare.numerator}L DIV {spare.denominator})"
 
 
-def _signatures(texts: DataFrame, side: str, length: int, bound: _Bound) -> DataFrame:
-    """One row per way of picking a text's first `length` matched characters."""
+def cheapest_layout(sample: list[str], count: int) -> tuple[int, int]:
+    """How many characters a signature should take from the start and from the end of a text.
+
+    More characters mean more signatures per text but fewer of the `count` entries per signature.
+    Any layout finds all pairs.
+    """
+
+    def cost(layout: tuple[int, int]) -> float:
+        head, tail = layout
+        alike = Counter((text[:head], text[::-1][:tail]) for text in sample).values()
+        collision = sum(size * (size - 1) for size in alike) / len(sample) ** 2
+        # Collisions too rare for the sample to show are taken to fall tenfold with each character.
+        return _signature_count(layout, slack=3) * (ROW_COST + count * max(collision, 0.1 ** sum(layout)))
+
+    layouts = product(range(MOST_PICKS_PER_END + 1), repeat=2)
+    return min((layout for layout in layouts if sum(layout) >= sum(DEFAULT_LAYOUT)), key=cost)
+
+
+def _signature_count(layout: tuple[int, int], slack: int) -> int:
+    return math.comb(sum(layout) + slack, slack)
+
+
+def _texts(rows: DataFrame, column: str, side: str) -> DataFrame:
+    return rows.where(f"{column} != ''").selectExpr(f"{column} AS {side}", f"length({column}) AS {side}_size")
+
+
+def _signatures(texts: DataFrame, side: str, layout: tuple[int, int], bound: _Bound) -> DataFrame:
+    """One row per way of picking a text's first and last matched characters.
+
+    ``skips_n`` counts the characters passed over up to the n-th pick. A pick beyond the text is
+    empty, so a text that is shorter than a signature has signatures too.
+    """
+    head, length = layout[0], sum(layout)
     slack = bound.slack_sql(f"{side}_size")
-    rows = texts.selectExpr(
-        "*",
-        f"{LETTER_BITS.format(text=side)} AS {side}_letters",
-        f"concat({side}, '{PADDING * length}') AS padded",
-        "0 AS skips_0",
-    )
-    for place in range(1, length + 1):
-        rows = rows.selectExpr("*", f"explode(sequence(skips_{place - 1}, {slack})) AS skips_{place}")
-    picks = ", ".join(f"substr(padded, {n} + skips_{n}, 1)" for n in range(1, length + 1))
+    # Where the picks from both ends can cross, each end may pass over the same characters.
+    before_tail = f"IF({side}_size - {slack} < {length}, 0, skips_{head})"
+    rows = texts.selectExpr("*", f"{LETTER_BITS.format(text=side)} AS {side}_letters", "0 AS skips_0")
+    picks = []
+    for n in range(1, length + 1):
+        so_far = before_tail if n == head + 1 else f"skips_{n - 1}"
+        rows = rows.selectExpr("*", f"explode(sequence({so_far}, {slack})) AS skips_{n}")
+        place = f"{n} + skips_{n}" if n <= head else f"{before_tail} - skips_{n} - {n - head}"
+        picks.append(f"substr({side}, {place}, 1)")
     return rows.selectExpr(
         side,
         f"{side}_size",
         f"{side}_letters",
         f"skips_{length} AS {side}_skips",
-        f"xxhash64({picks}) AS signature",
+        f"xxhash64({', '.join(picks)}) AS signature",
     )
 
 

@@ -49,9 +49,9 @@ def review_queue(silver: DataFrame, resolver: NameResolver) -> DataFrame:
         )
         .withColumn("match_form", match_form("company_name_raw", resolver.settings.legal_suffixes))
     )
-    near_misses = resolver.closest_entries(names, resolver.settings.review_score)
+    near_misses = Lookup(resolver.closest_entries(names, resolver.settings.review_score), ["match_form"])
     return (
-        names.join(near_misses, "match_form", "left")
+        near_misses.onto(names, spread_by=["company_name_raw"])
         .withColumnRenamed("company_name", "best_candidate")
         .drop("match_form")
     )

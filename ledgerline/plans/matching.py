@@ -47,11 +47,12 @@ class NameResolver:
         self.companies = companies
         self.aliases = aliases
         self.settings = settings
+        self._registry = registry(companies, settings)
 
     @lasting_property
     def index(self) -> FuzzyIndex:
         """The registry, stored and ready for similarity joins."""
-        return FuzzyIndex(registry(self.companies, self.settings), "match_form")
+        return FuzzyIndex(self._registry, "match_form")
 
     def direct_matches(self, spellings: DataFrame) -> DataFrame:
         """Try the three equality tiers on distinct ``company_name_raw`` values.
@@ -59,21 +60,16 @@ class NameResolver:
         Adds ``match_form``, ``company_name`` and ``match_method``; the last two stay null where no
         tier hits. Exact and alias matches compare the raw text. An alias target is taken as it is.
         """
-        exact = self.companies.selectExpr(
-            "company_name AS company_name_raw", "company_name AS exact_name"
-        ).distinct()
-        by_form = registry(self.companies, self.settings).selectExpr(
-            "match_form", "company_name AS registry_name"
-        )
+        is_listed = self.companies.where(F.col("company_name") == F.col("company_name_raw").outer()).exists()
+        by_form = Lookup(self._registry.selectExpr("match_form", "company_name AS registry_name"), ["match_form"])
         by_alias = self.aliases.where(has_text("company_name")).selectExpr(
             "alias_name AS company_name_raw", "company_name AS alias_target", "is_lossy"
         )
         form = match_form("company_name_raw", self.settings.legal_suffixes)
         return (
-            spellings.withColumn("match_form", form)
-            .join(exact, "company_name_raw", "left")
+            by_form.onto(spellings.withColumn("match_form", form), spread_by=["company_name_raw"])
             .join(by_alias, "company_name_raw", "left")
-            .join(by_form, "match_form", "left")
+            .withColumn("exact_name", F.when(is_listed, F.col("company_name_raw")))
             .selectExpr(
                 "company_name_raw",
                 "match_form",
@@ -96,36 +92,20 @@ class NameResolver:
         best = top_per_key(scored, ["probe"], [F.desc("score"), "first_row_num", "entry"], 1, "rank")
         return best.selectExpr("probe AS match_form", "company_name", "score AS match_score")
 
-    def resolve(self, records: DataFrame, source: str = "company_name") -> DataFrame:
-        """Resolve the names in the column `source` and store the answers.
+    def resolve(self, records: DataFrame, source: str = "company_name") -> Lookup:
+        """Resolve the names in the column `source`, ready for `with_company`.
 
-        Returns one row per distinct non-blank spelling: ``company_name_raw``, ``match_form``,
-        ``company_name`` and ``match_method``. Only what the cheap tiers leave is scored.
+        Only the spellings that the cheap tiers leave are scored.
         """
-        spellings = (
-            records.select(F.col(source).alias("company_name_raw"))
-            .where(has_text("company_name_raw"))
-            .distinct()
-        )
+        spellings = records.select(F.col(source).alias("company_name_raw")).distinct()
         direct, _ = concurrently(
             records.sparkSession, lambda: store(self.direct_matches(spellings)), lambda: self.index
         )
-        fuzzy = self.closest_entries(
-            direct.where("match_method IS NULL"), self.settings.accept_score
-        ).selectExpr("match_form", "company_name AS fuzzy_name")
-        return store(
-            direct.join(fuzzy, "match_form", "left").selectExpr(
-                "company_name_raw",
-                "match_form",
-                "coalesce(company_name, fuzzy_name) AS company_name",
-                f"coalesce(match_method, nvl2(fuzzy_name, 'fuzzy', '{NO_MATCH}')) AS match_method",
-            )
-        )
-
-
-def name_lookup(resolved: DataFrame) -> Lookup:
-    """The answers of `NameResolver.resolve`, ready for `with_company`."""
-    return Lookup(resolved.drop("match_form"), ["company_name_raw"])
+        left_over = direct.where("match_method IS NULL AND match_form != ''").select("company_name_raw", "match_form")
+        fuzzy = self.closest_entries(left_over, self.settings.accept_score).join(left_over, "match_form")
+        scored = store(fuzzy.selectExpr("company_name_raw", "company_name", "'fuzzy' AS match_method"))
+        settled = direct.where("match_method IS NOT NULL").drop("match_form")
+        return Lookup(settled.unionByName(scored), ["company_name_raw"])
 
 
 def with_company(records: DataFrame, names: Lookup) -> DataFrame:

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 
 from ledgerline import tables
 from ledgerline.functions.amounts import with_amount
+from ledgerline.functions.text import article_ref
 from ledgerline.operators.joins import Lookup
 from ledgerline.operators.sizing import on_all_cores
 from ledgerline.plans import gold, silver
 from ledgerline.plans.dates import convention_lookup, with_date
-from ledgerline.plans.matching import NameResolver, name_lookup, with_company
+from ledgerline.plans.matching import NameResolver, with_company
 from ledgerline.plans.taxonomy import Taxonomy
 from ledgerline.runtime import concurrently
 from ledgerline.settings import DEFAULT_SETTINGS, Settings
-from ledgerline.sources.scratch import lasting_property
+from ledgerline.sources.scratch import lasting_property, store
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,29 +66,47 @@ class MasterData:
 
 @dataclass(frozen=True, eq=False)
 class CleanArticles:
-    """Silver, and what is selected from it, for landed records. `records` must hold whole batches.
+    """Silver, and what is selected from it, for landed records.
 
-    The first use resolves the distinct company names. The tables themselves stay lazy, so each
-    caller reads and parses only the columns that it needs.
+    Dates are read in the light of their batch, so `records` must hold whole batches, or else be a
+    part of `whole_batches`. The first use resolves the distinct company names. The tables themselves
+    stay lazy, so each caller reads and parses only the columns that it needs.
     """
 
     records: DataFrame
     master: MasterData
+    whole_batches: DataFrame | None = None
+
+    def narrowed_to(self, some_records: DataFrame) -> CleanArticles:
+        """The same cleaning for only some of the records, which are stored for it."""
+        return CleanArticles(store(some_records), self.master, self._batches())
+
+    def of_articles(self, articles: DataFrame) -> CleanArticles:
+        """`narrowed_to` all deliveries of the articles whose ``article_id`` is in `articles`."""
+        wanted = Lookup(articles.select(article_ref().alias("article")).distinct(), ["article"])
+        identified = self.records.withColumn("article", article_ref())
+        return self.narrowed_to(wanted.onto(identified, spread_by=tables.ARRIVAL_ORDER, how="left_semi").drop("article"))
+
+    @cached_property
+    def names(self) -> Lookup:
+        """The company and the tier of every spelling that resolves."""
+        return self.master.resolver.resolve(self.records)
 
     @cached_property
     def matched(self) -> DataFrame:
         """Every record with its company resolved. This much also holds for parts of batches."""
-        names = name_lookup(self.master.resolver.resolve(self.records))
-        return with_company(silver.with_raw_fields(on_all_cores(self.records, tables.ARRIVAL_ORDER)), names)
+        return with_company(self._raw(), self.names)
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """`matched` with date and amount read: all that the fact and the quarantine need."""
-        matched, conventions = concurrently(
-            self.records.sparkSession, lambda: self.matched, lambda: convention_lookup(self.records)
-        )
-        dated = with_date(matched, "published_date_raw", conventions)
-        return with_amount(dated, "revenue_raw", self.master.settings)
+        """Every record with company, date and amount: all that the fact and the quarantine need."""
+
+        def read_values() -> DataFrame:
+            dated = with_date(self._raw(), "published_date_raw", convention_lookup(self._batches()))
+            return with_amount(dated, "revenue_raw", self.master.settings)
+
+        names, values = concurrently(self.records.sparkSession, lambda: self.names, read_values)
+        return with_company(values, names)
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -110,6 +129,12 @@ class CleanArticles:
         master = self.master
         return gold.ai_articles(self.fact, gold.articles(self.silver), master.dim_company, master.settings)
 
+    def _batches(self) -> DataFrame:
+        return self.records if self.whole_batches is None else self.whole_batches
+
+    def _raw(self) -> DataFrame:
+        return silver.with_raw_fields(on_all_cores(self.records, tables.ARRIVAL_ORDER))
+
 
 def gold_tables(silver_articles: DataFrame, master: MasterData) -> dict[tables.Table, DataFrame]:
     """The five gold tables. All of them read `silver_articles`, so store that first."""

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.vectors import COSINE_SCALE, QUERY_CHUNK, unit_matrix, unusable_reason
+from ledgerline.functions.vectors import COSINE_SCALE, QUERY_CHUNK, packed, unit_matrix, unusable_reason
 from ledgerline.operators.selection import top_per_key
 from ledgerline.operators.tiles import score_in_tiles
 from ledgerline.runtime import ship_with_tasks
@@ -52,16 +52,17 @@ def hybrid_search(
         ),
         most_results=F.max("top_k"),
     )
-    candidates = (
-        vectors.select("article_id", *SPACE, "embedding")
-        .join(dim_article.select("article_id", "title", "category_std", "published_year"), "article_id")
+    described = dim_article.select("article_id", "title", "category_std", "published_year")
+    candidates = store(
+        vectors.join(described, "article_id")
         .join(fact.select("article_id", "arr_usd"), "article_id", "left")
+        .withColumn("embedding", packed("embedding"))
         .withColumnRenamed("article_id", "item_id")
     )
     sizes = (
         seekers.groupBy(*SPACE)
         .agg(F.count("*").alias("seeker_count"))
-        .join(vectors.groupBy(*SPACE).agg(F.count("*").alias("candidate_count")), SPACE)
+        .join(candidates.groupBy(*SPACE).agg(F.count("*").alias("candidate_count")), SPACE)
     )
     hits = score_in_tiles(seekers, candidates, sizes, SPACE, _search_tile, HITS, QUERY_CHUNK)
     order = [F.desc("cosine"), "article_id"]

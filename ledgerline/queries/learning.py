@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline import tables
 from ledgerline.functions.keys import article_key
 from ledgerline.jobs.summaries import report_metric
-from ledgerline.jobs.vectors import upsert_vectors
+from ledgerline.jobs.vectors import store_encodings
 from ledgerline.learning import arr_estimate, categories, encoder, topics
+from ledgerline.operators.sizing import on_all_cores
 from ledgerline.plans import gold, similarity
 from ledgerline.plans.arr_series import latest_arr
 from ledgerline.plans.silver import with_raw_fields
@@ -21,10 +22,8 @@ from ledgerline.sources.scratch import store
 
 def article_embedding_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 384-wide vector for each article's latest title and summary, kept in the vector store."""
-    warehouse = new_warehouse(spark)
-    latest = _latest_texts(spark, data_dir)
-    upsert_vectors(warehouse, store(encoder.encode_articles(latest, DEFAULT_SETTINGS.embedding_dimensions)))
-    return warehouse.read(tables.VECTOR_STORE)
+    encoded = encoder.encode_articles(_latest_texts(spark, data_dir), DEFAULT_SETTINGS.embedding_dimensions)
+    return store_encodings(new_warehouse(spark), encoded)
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +52,4 @@ def company_arr_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.latest_deliveries(with_raw_fields(records(spark, data_dir)))
+    return gold.latest_deliveries(with_raw_fields(on_all_cores(records(spark, data_dir), tables.ARRIVAL_ORDER)))

@@ -65,10 +65,10 @@ def read_rows(data_dir: str, table: Table) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
 
 
-def physical_plan(rows: DataFrame) -> str:
-    """The formatted plan, as text."""
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
