@@ -22,12 +22,12 @@ from collections import Counter
 from fractions import Fraction
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.gestalt import matched_characters
 from ledgerline.operators.joins import salted_join
-from ledgerline.operators.sizing import groups_above
+from ledgerline.operators.sizing import groups_above, is_small
 from ledgerline.runtime import BROADCAST_BYTES, shuffle_width
 from ledgerline.sources.scratch import store_measured
 
@@ -42,7 +42,7 @@ LAYOUT_SAMPLE = 3_000
 DEFAULT_LAYOUT = (3, 0)
 MOST_PICKS_PER_END = 7
 # Making a signature row costs about as much as comparing it with this many others.
-ROW_COST = 25
+ROW_COST = 10
 
 # One bit for the first and one for a repeated occurrence of each of 32 classes of characters.
 LETTER_BITS = """
@@ -75,7 +75,7 @@ class FuzzyIndex:
         if not 2 / 3 < threshold <= 1:
             raise ValueError("the filters need a threshold above 2/3 and at most 1")
         bound = _Bound(threshold)
-        texts = self._spread(_texts(probes, self._column, "probe"), "probe").distinct()
+        texts = _spread(_texts(probes, self._column, "probe"), "probe").distinct()
         pairs = self._short_candidates(texts, bound)
         if self._longest > bound.longest_short_text:
             pairs = pairs.unionByName(self._long_candidates(texts, bound))
@@ -87,13 +87,9 @@ class FuzzyIndex:
             .selectExpr("probe", "entry", "2D * matched / (probe_size + entry_size) AS score")
         )
 
-    def _spread(self, texts: DataFrame, side: str) -> DataFrame:
-        """Use all partitions, because each text grows into many rows."""
-        return texts.repartition(shuffle_width(self._spark), side)
-
     def _entries(self, condition: str) -> DataFrame:
         entries = _texts(self.entries, self._column, "entry").where(condition)
-        return self._spread(entries, "entry") if self._count > LAYOUT_SAMPLE else entries
+        return _spread(entries, "entry") if self._count > LAYOUT_SAMPLE else entries
 
     def _short_candidates(self, probes: DataFrame, bound: _Bound) -> DataFrame:
         longest = min(self._longest, bound.longest_short_text)
@@ -193,6 +189,12 @@ def _texts(rows: DataFrame, column: str, side: str) -> DataFrame:
     return rows.where(f"{column} != ''").selectExpr(f"{column} AS {side}", f"length({column}) AS {side}_size")
 
 
+def _spread(texts: DataFrame, side: str) -> DataFrame:
+    """Fix the number of partitions: the texts look small, but each grows into many rows."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores if is_small(texts) else max(cores, shuffle_width(texts.sparkSession)), side)
+
+
 def _signatures(texts: DataFrame, side: str, layout: tuple[int, int], bound: _Bound) -> DataFrame:
     """One row per way of picking a text's first and last matched characters.
 

@@ -13,6 +13,8 @@ from ledgerline.runtime import shuffle_width
 from ledgerline.sources.scratch import store
 
 SLICE = "_slice"
+# Slices are hashed to partitions, which comes out even only if there are several for each.
+SLICES_PER_PARTITION = 4
 
 
 class OrderedGroups:
@@ -32,7 +34,7 @@ class OrderedGroups:
         self.rows = rows.withColumn(SLICE, F.lit(0))
         if hot is not None:
             ranges = rows.where(hot).repartitionByRange(
-                shuffle_width(rows.sparkSession), *keys, *order
+                SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), *keys, *order
             )
             # Stored, because Spark would draw other range bounds on every evaluation.
             cut = store(ranges.withColumn(SLICE, F.spark_partition_id() + 1))

@@ -15,15 +15,19 @@ from ledgerline.runtime import GROUP_ROWS
 PROBE_HITS = 200
 # Any group outside this many largest holds under 0.01% of the rows, so it cannot skew a stage.
 MOST_HOT_KEYS = 10_000
+# Rows that can be told apart take about this much even when compressed.
+LEAST_ROW_BYTES = 4
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which runs no job. It ignores the growth from generators."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-    This runs no job. The estimate ignores generators, so do not ask it of an exploded table.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` by itself, under ``spark.sql.autoBroadcastJoinThreshold``."""
+    options = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= options.autoBroadcastJoinThreshold()
 
 
 def on_all_cores(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -50,9 +54,10 @@ def total_bytes(rows: DataFrame) -> Column:
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the rows of groups too large for one task, or None if there are none."""
-    if is_small(rows):
+    row_limit = GROUP_ROWS.of(rows.sparkSession)
+    if estimated_bytes(rows) <= row_limit * LEAST_ROW_BYTES:
         return None
-    return groups_above(rows, keys, GROUP_ROWS.of(rows.sparkSession))
+    return groups_above(rows, keys, row_limit)
 
 
 def groups_above(rows: DataFrame, keys: Sequence[str], row_limit: int) -> Column | None:
