@@ -21,6 +21,7 @@ FAMILY_SHAPES = {
     "dash_numeric_2digit": r"\d{1,2}-\d{1,2}-\d{4}",
 }
 NUMERIC_FAMILIES = ("slash_numeric", "dash_numeric_2digit")
+NUMERIC_START = rf"\A{SPACE}*+\d\d?[/-]"
 ABOVE_TWELVE = r"(?:1[3-9]|[2-9]\d)"
 CLOCK_TIME = r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ"
 

@@ -59,8 +59,9 @@ class FuzzyIndex:
     def __init__(self, entries: DataFrame, column: str) -> None:
         self._spark = entries.sparkSession
         self._column = column
-        self.entries, size = store_measured(entries, longest=F.max(F.length(column)))
-        self._count, self._longest = size["count"], size["longest"]
+        length = F.length(column)
+        self.entries, size = store_measured(entries, longest=F.max(length), characters=F.sum(length))
+        self._count, self._longest, self._characters = size["count"], size["longest"], size["characters"]
         self._layout = DEFAULT_LAYOUT
         if self._count > LAYOUT_SAMPLE:
             drawn = self.entries.select(column).orderBy(F.xxhash64(column)).take(LAYOUT_SAMPLE)
@@ -98,7 +99,7 @@ class FuzzyIndex:
         shared = self._join(
             _signatures(probes, "probe", self._layout, bound),
             _signatures(entries, "entry", self._layout, bound),
-            _signature_count(self._layout, bound.slack(longest)) * (INDEX_ROW_BYTES + longest),
+            self._count * _signature_count(self._layout, bound.slack(longest)) * (INDEX_ROW_BYTES + longest),
         )
         possible = f"""
             {bound.needed} <= least(
@@ -114,7 +115,7 @@ class FuzzyIndex:
         shared = self._join(
             _pieces(probes, "probe", piece, step=1),
             _pieces(entries, "entry", piece, step=piece),
-            self._longest // piece * (INDEX_ROW_BYTES + self._longest),
+            self._characters // piece * INDEX_ROW_BYTES,
         )
         probe_slack, entry_slack = f"(probe_size - {bound.needed})", f"(entry_size - {bound.needed})"
         return (
@@ -123,12 +124,15 @@ class FuzzyIndex:
             .groupBy("probe", "probe_size", "entry", "entry_size")
             .count()
             .where(f"count >= entry_size DIV {piece} - {probe_slack} - {entry_slack}")
+            .selectExpr("probe AS probe_hash", "entry AS entry_hash")
+            .join(probes, F.expr("xxhash64(probe) = probe_hash"))
+            .join(entries, F.expr("xxhash64(entry) = entry_hash"))
             .select("probe", "entry")
         )
 
-    def _join(self, probes: DataFrame, entries: DataFrame, bytes_per_entry: int) -> DataFrame:
+    def _join(self, probes: DataFrame, entries: DataFrame, entry_bytes: int) -> DataFrame:
         """Join on ``signature``: by broadcast if the entries provably fit, else with salt."""
-        if self._count * bytes_per_entry <= BROADCAST_BYTES.of(self._spark):
+        if entry_bytes <= BROADCAST_BYTES.of(self._spark):
             return probes.join(F.broadcast(entries), "signature")
         crowded = groups_above(probes, ["signature"], CROWDED_PROBES)
         # Spark's estimates ignore the growth into signatures, so rule out its own broadcast.
@@ -222,8 +226,14 @@ def _signatures(texts: DataFrame, side: str, layout: tuple[int, int], bound: _Bo
 
 
 def _pieces(texts: DataFrame, side: str, length: int, step: int) -> DataFrame:
-    """One row per substring of `length` characters, starting at every `step`-th character."""
+    """One row per substring of `length` characters, starting at every `step`-th character.
+
+    The long text itself is replaced by its hash, until few pairs are left.
+    """
     starts = f"sequence(1, greatest({side}_size - {length} + 1, 1), {step})"
-    return texts.selectExpr("*", f"explode({starts}) AS {side}_start").selectExpr(
-        "*", f"xxhash64(substr({side}, {side}_start, {length})) AS signature"
+    return texts.selectExpr("*", f"xxhash64({side}) AS hash", f"explode({starts}) AS {side}_start").selectExpr(
+        f"hash AS {side}",
+        f"{side}_size",
+        f"{side}_start",
+        f"xxhash64(substr({side}, {side}_start, {length})) AS signature",
     )

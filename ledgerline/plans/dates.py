@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import with_date_shape, with_date_value
+from ledgerline.functions.dates import NUMERIC_START, with_date_shape, with_date_value
 from ledgerline.operators.joins import Lookup
 from ledgerline.sources.scratch import store
 
@@ -41,8 +41,12 @@ def conventions(records: DataFrame, source: str = "published_date") -> DataFrame
 
 
 def convention_lookup(records: DataFrame, source: str = "published_date") -> Lookup:
-    """The conventions of whole batches, stored and ready for `with_date`."""
-    found = conventions(records, source).select(*CONVENTION_KEY, "convention")
+    """The conventions of whole batches, stored and ready for `with_date`.
+
+    A convention depends only on which numeric dates occur, so just the distinct ones are classified.
+    """
+    numeric = records.where(F.col(source).rlike(NUMERIC_START)).select("batch_id", source).distinct()
+    found = conventions(numeric, source).select(*CONVENTION_KEY, "convention")
     return Lookup(store(found), CONVENTION_KEY)
 
 

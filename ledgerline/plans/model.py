@@ -87,6 +87,16 @@ class CleanArticles:
         identified = self.records.withColumn("article", article_ref())
         return self.narrowed_to(wanted.onto(identified, spread_by=tables.ARRIVAL_ORDER, how="left_semi").drop("article"))
 
+    def with_values(self, rows: DataFrame) -> DataFrame:
+        """Read the raw date and the raw amount of `rows`, such as those of `matched`."""
+        dated = with_date(rows, "published_date_raw", self.conventions)
+        return with_amount(dated, "revenue_raw", self.master.settings)
+
+    @cached_property
+    def conventions(self) -> Lookup:
+        """Each batch's order of day and month."""
+        return convention_lookup(self._batches())
+
     @cached_property
     def names(self) -> Lookup:
         """The company and the tier of every spelling that resolves."""
@@ -100,13 +110,8 @@ class CleanArticles:
     @cached_property
     def parsed(self) -> DataFrame:
         """Every record with company, date and amount: all that the fact and the quarantine need."""
-
-        def read_values() -> DataFrame:
-            dated = with_date(self._raw(), "published_date_raw", convention_lookup(self._batches()))
-            return with_amount(dated, "revenue_raw", self.master.settings)
-
-        names, values = concurrently(self.records.sparkSession, lambda: self.names, read_values)
-        return with_company(values, names)
+        spark = self.records.sparkSession
+        return with_company(*concurrently(spark, lambda: self.with_values(self._raw()), lambda: self.names))
 
     @cached_property
     def silver(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.vectors import COSINE_SCALE, QUERY_CHUNK, packed, unit_matrix, unusable_reason
 from ledgerline.operators.selection import top_per_key
 from ledgerline.operators.tiles import score_in_tiles
-from ledgerline.runtime import ship_with_tasks
+from ledgerline.runtime import ship_with_tasks, shuffle_width
 from ledgerline.sources.scratch import store, store_measured
 
 ship_with_tasks(__name__)
@@ -64,7 +64,8 @@ def hybrid_search(
         .agg(F.count("*").alias("seeker_count"))
         .join(candidates.groupBy(*SPACE).agg(F.count("*").alias("candidate_count")), SPACE)
     )
-    hits = score_in_tiles(seekers, candidates, sizes, SPACE, _search_tile, HITS, QUERY_CHUNK)
+    tasks = shuffle_width(searches.sparkSession)
+    hits = score_in_tiles(seekers, candidates, sizes, SPACE, _search_tile, HITS, page_rows=QUERY_CHUNK, tasks=tasks)
     order = [F.desc("cosine"), "article_id"]
     return (
         top_per_key(hits, ["search_id"], order, size["most_results"], "result_rank")

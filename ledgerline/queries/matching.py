@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline import tables
 from ledgerline.plans import curation, matching
 from ledgerline.queries.common import clean_articles, master_data, records
+from ledgerline.runtime import concurrently
 from ledgerline.settings import DEFAULT_SETTINGS
 from ledgerline.sources.inputs import read_input
 
@@ -36,7 +37,9 @@ def entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched names, with near misses and the observations that a new alias would recover."""
     articles = clean_articles(spark, data_dir)
-    return curation.review_queue(articles.parsed, articles.master.resolver)
+    # With the companies joined first, Catalyst parses only the records that stay unmatched.
+    matched, _ = concurrently(spark, lambda: articles.matched, lambda: articles.conventions)
+    return curation.review_queue(articles.with_values(matched), articles.master.resolver)
 
 
 def unmatched_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
