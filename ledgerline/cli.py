@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from ledgerline import tables
 from ledgerline.jobs import loading, merging
 from ledgerline.jobs.companies import stored_company_list
-from ledgerline.jobs.run import open_warehouse, run
+from ledgerline.jobs.run import RunResult, open_warehouse, publish, run
 from ledgerline.plans.arr_series import top_companies
 from ledgerline.plans.model import MasterData
 from ledgerline.runtime import build_session
@@ -39,21 +39,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         batch_id=options.batch_id,
         skip_warehouse=options.skip_warehouse,
     )
-    _print_counts(result.row_counts)
-    print(f"CSV files: {result.export_folder}")
+    _report(result)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     config, warehouse = ConfigFolder(spark, options.config), _existing_warehouse(spark, options)
     master = MasterData(stored_company_list(warehouse), config.aliases(), config.category_map(), config.settings())
     loading.reprocess(warehouse, master, options.first_batch, options.last_batch)
-    _print_counts(dict(merging.row_counts(warehouse, [tables.FACT]).collect()))
+    _report(publish(warehouse, options.output, master.settings))
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     config, warehouse = ConfigFolder(spark, options.config), _existing_warehouse(spark, options)
     loading.rebuild(warehouse, config.aliases(), config.category_map(), config.settings())
-    _print_counts(dict(merging.row_counts(warehouse, tables.STAR_TABLES).collect()))
+    _report(publish(warehouse, options.output, config.settings()))
 
 
 def _top(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,9 +68,10 @@ def _existing_warehouse(spark: SparkSession, options: argparse.Namespace) -> War
     return warehouse
 
 
-def _print_counts(counts: dict[str, int]) -> None:
-    for name, count in counts.items():
+def _report(result: RunResult) -> None:
+    for name, count in result.row_counts.items():
         print(f"{name}: {count:,} rows")
+    print(f"CSV files: {result.export_folder}")
 
 
 def _parser() -> argparse.ArgumentParser:

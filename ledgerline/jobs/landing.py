@@ -14,12 +14,13 @@ from ledgerline.operators.joins import Lookup
 from ledgerline.plans.audits import company_file_problems
 from ledgerline.runtime import concurrently
 from ledgerline.sources import article_csv, company_json
+from ledgerline.sources.csv_records import split_files
+from ledgerline.sources.inbox import FILE_KEY
 from ledgerline.sources.scratch import scratch_scope, store, store_measured
 from ledgerline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-FILE_KEY = ["batch_id", "file_name"]
 REFUSAL_REASON = """
     CASE WHEN file_ok THEN 'another file of the batch was refused'
          ELSE concat_ws('; ', 'missing columns: ' || missing_columns,
@@ -36,9 +37,9 @@ class Gate(Enum):
     PER_BATCH = auto()
 
 
-def check_article_files(files: DataFrame) -> DataFrame:
-    """Check each file's schema without loading anything, and log each batch that has a broken one."""
-    checked, found = store_measured(article_csv.check_files(files).hint("rebalance"), broken=F.expr("count_if(NOT file_ok)"))
+def check_article_files(runs: DataFrame) -> DataFrame:
+    """Check the schemas of split files without loading them; log each batch with a broken one."""
+    checked, found = store_measured(article_csv.check_files(runs), broken=F.expr("count_if(NOT file_ok)"))
     if found["broken"]:
         first = F.expr(f"min(file_name || ' (' || {REFUSAL_REASON} || ')')")
         for batch in sorted(checked.where("NOT file_ok").groupBy("batch_id").agg(F.count("*"), first).collect()):
@@ -57,8 +58,12 @@ def land_article_files(warehouse: Warehouse, files: DataFrame, gate: Gate = Gate
             files = _not_logged(files, landed)
         if files is None:
             return
-        verdicts = _verdicts(files, gate)
-        rows = article_csv.article_rows(_without(files, verdicts.where("NOT landed")))
+        runs = split_files(files)
+        if gate is Gate.OPEN:
+            verdicts = files.selectExpr(*FILE_KEY, "true AS landed", "NULL AS refusal_reason")
+        else:
+            verdicts = _verdicts(runs, gate)
+        rows = article_csv.article_rows(_without(runs, verdicts.where("NOT landed")))
         concurrently(
             warehouse.spark,
             lambda: _append_articles(warehouse, rows),
@@ -98,10 +103,8 @@ def land_company_files(warehouse: Warehouse, files: DataFrame) -> None:
         log.warning("%d unreadable file(s), see %s", unreadable, tables.COMPANY_FILE_PROBLEMS.name)
 
 
-def _verdicts(files: DataFrame, gate: Gate) -> DataFrame:
-    if gate is Gate.OPEN:
-        return files.selectExpr(*FILE_KEY, "true AS landed", "NULL AS refusal_reason")
-    checked, lands = check_article_files(files), "file_ok"
+def _verdicts(runs: DataFrame, gate: Gate) -> DataFrame:
+    checked, lands = check_article_files(runs), "file_ok"
     if gate is Gate.PER_BATCH:
         checked, lands = article_csv.with_batch_verdict(checked), "batch_accepted"
     return checked.selectExpr(*FILE_KEY, f"{lands} AS landed", f"IF({lands}, NULL, {REFUSAL_REASON}) AS refusal_reason")
@@ -122,4 +125,4 @@ def _not_logged(files: DataFrame, logged: DataFrame) -> DataFrame | None:
 
 def _without(files: DataFrame, unwanted: DataFrame) -> DataFrame:
     names = Lookup(unwanted.select(*FILE_KEY), FILE_KEY)
-    return names.onto(files, spread_by=FILE_KEY, how="left_anti")
+    return names.onto(files, spread_by=files.columns, how="left_anti")

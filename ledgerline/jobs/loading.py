@@ -101,20 +101,22 @@ def load_pending(warehouse: Warehouse, master: MasterData) -> list[str]:
 
 
 def reprocess(warehouse: Warehouse, master: MasterData, first_batch: str, last_batch: str) -> None:
-    """Clean a range of bronze batches again, ends included, and merge its observations.
+    """Clean a range of bronze batches again, ends included, and merge the result.
 
-    An observation from a record that arrived later is never replaced. Rows that come out as they
-    are stored are not rewritten, so repeating a backfill changes nothing.
+    That renews the fact, and the article dimension and the quarantine where the warehouse has them.
+    A row from a record that arrived later is never replaced. Observations that come out as they are
+    stored keep their ``updated_at``, so repeating a backfill changes nothing.
     """
     bronze = warehouse.read(tables.BRONZE_ARTICLES)
-    in_range = bronze.where(F.col("batch_id").between(first_batch, last_batch))
+    articles = CleanArticles(bronze.where(F.col("batch_id").between(first_batch, last_batch)), master)
     content = F.struct(*tables.FACT.columns, "source_file", "source_row_num")
     stored = warehouse.read(tables.FACT).select(*tables.FACT.key, content.alias("stored"))
-    with scratch_scope(warehouse.spark):
-        offered = CleanArticles(in_range, master).audited_fact
-        changed = offered.join(stored, list(tables.FACT.key), "left").where(
-            ~content.eqNullSafe(F.col("stored"))
-        )
+    others = list(filter(warehouse.has, (tables.DIM_ARTICLE, tables.QUARANTINE)))
+    with scratch_scope(warehouse.spark), warehouse.transaction():
+        if others:
+            merging.merge_gold(warehouse, articles.silver, master, others)
+        compared = articles.audited_fact.join(stored, list(tables.FACT.key), "left")
+        changed = compared.where(~content.eqNullSafe(F.col("stored")))
         merging.merge(warehouse, tables.FACT, changed, merging.GOLD_RULES[tables.FACT])
     merging.refresh_views(warehouse)
 

@@ -83,7 +83,7 @@ def merge_gold(
     master: MasterData,
     targets: Sequence[tables.Table] = tables.STAR_TABLES,
 ) -> dict[tables.Table, DataFrame]:
-    """Merge stored silver rows into the `targets`, and return the rows written to each.
+    """Merge silver rows into the `targets`, and return the rows written to each.
 
     All tables are checked before any is merged, and they are published together.
     """

@@ -9,13 +9,14 @@ from ledgerline.jobs import landing
 from ledgerline.operators.sizing import on_all_cores
 from ledgerline.queries.common import delivered_files, new_warehouse
 from ledgerline.sources import article_csv
+from ledgerline.sources.csv_records import split_files
 from ledgerline.sources.inputs import read_input
 
 
 def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article file's missing, added and retyped columns, and whether its batch may load."""
     files = on_all_cores(read_input(spark, data_dir, tables.ARTICLE_FILES), ["file_name"])
-    return article_csv.with_batch_verdict(landing.check_article_files(files))
+    return article_csv.with_batch_verdict(landing.check_article_files(split_files(files)))
 
 
 def bronze_articles(spark: SparkSession, data_dir: str) -> DataFrame:

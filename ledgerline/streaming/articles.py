@@ -39,15 +39,10 @@ def land_files(path: str, warehouse: Warehouse, interval: str | None = None) ->
     """Land each CSV file that appears in the inbox, or log why its schema was refused."""
     spark = warehouse.spark
 
-    def land(files: DataFrame) -> None:
-        landing.land_article_files(warehouse, files, landing.Gate.PER_FILE)
-
-    def new_empty_files() -> DataFrame:
-        logged = warehouse.read(tables.ARTICLE_FILE_LOG)
-        return inbox.empty_files(spark, path).join(logged, landing.FILE_KEY, "left_anti")
-
     def apply(files: DataFrame) -> None:
-        land(store(files.unionByName(new_empty_files())))
+        logged = warehouse.read(tables.ARTICLE_FILE_LOG)
+        unread = inbox.unread_files(spark, path).join(logged, inbox.FILE_KEY, "left_anti")
+        landing.land_article_files(warehouse, files.unionByName(unread), landing.Gate.PER_FILE)
 
     return sink.start(inbox.stream_inbox(spark, path), warehouse, "land_files", apply, interval)
 
