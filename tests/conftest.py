@@ -19,25 +19,18 @@ TIGHT_LIMITS = {
     VECTOR_BLOCK_ROWS.option: 24,
     WHOLE_FILE_BYTES.option: 3000,
 }
-DATA_FIXTURES = {
-    "odd": "odd_dir",
-    "tight": "odd_dir_with_tight_limits",
-    "empty": "empty_dir",
-    "supplied": "data_dir",
-}
+BUILT_DATA = {"awkward": "odd_dir", "tight": "odd_dir_with_tight_limits", "empty": "empty_dir"}
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption(
-        "--data",
-        default="odd",
-        help=f"comma-separated data on which whole queries are checked, of: {', '.join(DATA_FIXTURES)}",
-    )
+    kinds = f"{', '.join(BUILT_DATA)} or folders of TEST_DATA_DIR"
+    parser.addoption("--data", help=f"comma-separated data for checking whole queries: {kinds}")
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "any_dir" in metafunc.fixturenames:
-        metafunc.parametrize("any_dir", metafunc.config.getoption("--data", "odd").split(","), indirect=True)
+        chosen = metafunc.config.getoption("--data", None) or "awkward"
+        metafunc.parametrize("any_dir", chosen.split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -80,9 +73,11 @@ def odd_dir_with_tight_limits(odd_dir: str, tight_limits: None) -> str:
 
 
 @pytest.fixture
-def any_dir(request: pytest.FixtureRequest) -> str:
+def any_dir(request: pytest.FixtureRequest, data_root: Path) -> str:
     """Each of the data folders chosen with ``--data``."""
-    return request.getfixturevalue(DATA_FIXTURES[request.param])
+    if request.param in BUILT_DATA:
+        return request.getfixturevalue(BUILT_DATA[request.param])
+    return str(data_root / request.param)
 
 
 @pytest.fixture
