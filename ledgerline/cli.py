@@ -44,7 +44,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     config, warehouse = ConfigFolder(spark, options.config), _existing_warehouse(spark, options)
-    master = MasterData(stored_company_list(warehouse), config.aliases(), config.category_map(), config.settings())
+    master = MasterData(
+        stored_company_list(warehouse), config.aliases(), config.category_map(), config.settings()
+    )
     loading.reprocess(warehouse, master, options.first_batch, options.last_batch)
     _report(publish(warehouse, options.output, master.settings))
 
@@ -56,9 +58,11 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _top(spark: SparkSession, options: argparse.Namespace) -> None:
-    merging.refresh_views(_existing_warehouse(spark, options))
-    for leader in top_companies(spark.table(merging.LATEST_VIEW), options.count).collect():
-        print(f"{leader.arr_rank:>3} {leader.company_key} {leader.observed_date} {leader.arr_usd:>20,.0f}")
+    warehouse = _existing_warehouse(spark, options)
+    merging.refresh_views(warehouse)
+    leaders = top_companies(warehouse.view(merging.LATEST_VIEW), options.count)
+    for rank, company_key, observed_date, arr_usd, _ in leaders.collect():
+        print(f"{rank:>3} {company_key} {observed_date} {arr_usd:>20,.0f}")
 
 
 def _existing_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -76,29 +80,41 @@ def _report(result: RunResult) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", required=True, help="folder of the warehouse and the CSV exports")
+    output.add_argument(
+        "--output", required=True, help="folder of the warehouse and the CSV exports"
+    )
     config = argparse.ArgumentParser(add_help=False, parents=[output])
     config.add_argument("--config", required=True, help="folder of settings, aliases and taxonomy")
 
     parser = argparse.ArgumentParser(prog="ledgerline", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    whole = commands.add_parser("run", parents=[config], help="land, clean, merge and export deliveries")
+    whole = commands.add_parser(
+        "run", parents=[config], help="land, clean, merge and export deliveries"
+    )
     whole.add_argument("--articles", required=True, help="inbox of article CSV files")
     whole.add_argument("--companies", required=True, help="inbox of company JSON files")
-    whole.add_argument("--batch-id", help="take each inbox, a file or plain folder, as this one batch")
+    whole.add_argument(
+        "--batch-id", help="take each inbox, a file or plain folder, as this one batch"
+    )
     whole.add_argument("--skip-warehouse", action="store_true", help="keep only the CSV files")
     whole.set_defaults(command=_run)
 
-    backfill = commands.add_parser("backfill", parents=[config], help="reprocess a range of batches")
+    backfill = commands.add_parser(
+        "backfill", parents=[config], help="reprocess a range of batches"
+    )
     backfill.add_argument("first_batch")
     backfill.add_argument("last_batch")
     backfill.set_defaults(command=_backfill)
 
-    rebuild = commands.add_parser("rebuild", parents=[config], help="replace gold by replaying bronze")
+    rebuild = commands.add_parser(
+        "rebuild", parents=[config], help="replace gold by replaying bronze"
+    )
     rebuild.set_defaults(command=_rebuild)
 
-    top = commands.add_parser("top", parents=[output], help="list the companies with the highest ARR")
+    top = commands.add_parser(
+        "top", parents=[output], help="list the companies with the highest ARR"
+    )
     top.add_argument("--count", type=int, default=10)
     top.set_defaults(command=_top)
     return parser

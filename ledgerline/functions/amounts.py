@@ -73,14 +73,16 @@ def _value_steps(name: str, settings: Settings) -> Steps:
     signs, rates, scales = settings.currency_signs, settings.fx_rates, settings.scale_words
 
     currency = first_case((value.startswith(sign.lower()), code) for sign, code in signs.items())
-    rate = first_case((marked == code, float(rates[code])) for code in rates).otherwise(float(rates["USD"]))
-    bare = F.when(marked.isNull(), F.regexp_replace(value, r"usd\z", "")).otherwise(F.substr(value, F.lit(2)))
+    rate = first_case((marked == code, float(rates[code])) for code in rates)
+    without_sign, without_code = F.substr(value, F.lit(2)), F.regexp_replace(value, r"usd\z", "")
+    bare = F.replace(F.when(marked.isNull(), without_code).otherwise(without_sign), F.lit(","))
     shape = rf"\A{SPACE}*+({DECIMAL}){SPACE}*+{any_of(scales)}?{SPACE}*+\z"
     longest_first = sorted(scales, key=len, reverse=True)
-    scale = first_case((quantity.contains(word), float(scales[word])) for word in longest_first).otherwise(1.0)
+    scale = first_case((quantity.contains(word), float(scales[word])) for word in longest_first)
+    usd = number.cast("double") * scale.otherwise(1.0) * F.col(f"{name}_rate")
     return (
         {f"{name}_marked": currency},
-        {f"{name}_quantity": F.replace(bare, F.lit(",")), f"{name}_rate": rate},
+        {f"{name}_quantity": bare, f"{name}_rate": rate.otherwise(float(rates["USD"]))},
         {f"{name}_number": F.regexp_extract(quantity, shape, 1)},
-        {f"{name}_usd": F.when(number != "", number.cast("double") * scale * F.col(f"{name}_rate"))},
+        {f"{name}_usd": F.when(number != "", usd)},
     )

@@ -42,7 +42,8 @@ def with_date_value(shaped: DataFrame) -> DataFrame:
     its own numbers if they settle the order, else by the convention. Under ``split`` it is read day
     first and flagged ``ambiguous_resolved``.
     """
-    return apply_steps(shaped, _value_steps()).drop("convention", "date_text", "first_is_day", "second_is_day")
+    used_up = ("convention", "date_text", "first_is_day", "second_is_day")
+    return apply_steps(shaped, _value_steps()).drop(*used_up)
 
 
 def calendar_parts(date: str, prefix: str) -> dict[str, Column]:
@@ -63,9 +64,10 @@ def quarter_end(date: Column | str) -> Column:
 def _shape_steps(source: str) -> Steps:
     text, numeric = F.col("date_text"), F.col("date_family").isin(*NUMERIC_FAMILIES)
     shapes = {name: shape.replace(" ", f"{SPACE}++") for name, shape in FAMILY_SHAPES.items()}
+    family = first_case((text.rlike(rf"\A{shape}\z"), name) for name, shape in shapes.items())
     return (
         {"date_text": trimmed(source)},
-        {"date_family": first_case((text.rlike(rf"\A{shape}\z"), name) for name, shape in shapes.items())},
+        {"date_family": family},
         {
             "first_is_day": F.when(numeric, text.rlike(rf"\A{ABOVE_TWELVE}")),
             "second_is_day": F.when(numeric, text.rlike(rf"\A\d+\D{ABOVE_TWELVE}")),
@@ -78,8 +80,9 @@ def _value_steps() -> Steps:
     text, family, order, words = map(F.col, ("date_text", "date_family", "_order", "_words"))
     settled = F.when(F.col("first_is_day"), "day_first").when(F.col("second_is_day"), "month_first")
     # A valid time is dropped and an invalid one is left to fail. Spark would accept the year 0000.
-    bare = F.when(family == "iso_datetime_z", F.regexp_replace(text, CLOCK_TIME, "")).otherwise(text)
-    spaced = F.when(family.isNotNull() & ~text.contains("0000"), F.regexp_replace(bare, r"\W+", " "))
+    timeless = F.when(family == "iso_datetime_z", F.regexp_replace(text, CLOCK_TIME, ""))
+    worth_reading = family.isNotNull() & ~text.contains("0000")
+    spaced = F.when(worth_reading, F.regexp_replace(timeless.otherwise(text), r"\W+", " "))
     layouts = (
         (family.startswith("iso"), "yyyy M d"),
         (family == "day_month_year_spaced", "d MMM yyyy"),
@@ -87,10 +90,11 @@ def _value_steps() -> Steps:
         (order == "month_first", "M d yyyy"),
         (order.isNotNull(), "d M yyyy"),
     )
-    invalid = F.isnull("published_date")
-    flagged = F.when(invalid, "invalid").when(order == "split", "ambiguous_resolved")
+    date = first_case((case, F.try_to_date(words, layout)) for case, layout in layouts)
+    invalid, guessed = F.isnull("published_date"), order == "split"
+    status = F.when(invalid, "invalid").when(guessed, "ambiguous_resolved").otherwise("parsed")
     return (
         {"_order": settled.otherwise(F.col("convention")), "_words": spaced},
-        {"published_date": first_case((case, F.try_to_date(words, layout)) for case, layout in layouts)},
-        {"date_status": flagged.otherwise("parsed"), "date_convention_used": F.when(~invalid, order)},
+        {"published_date": date},
+        {"date_status": status, "date_convention_used": F.when(~invalid, order)},
     )

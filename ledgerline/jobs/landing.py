@@ -39,10 +39,13 @@ class Gate(Enum):
 
 def check_article_files(runs: DataFrame) -> DataFrame:
     """Check the schemas of split files without loading them; log each batch with a broken one."""
-    checked, found = store_measured(article_csv.check_files(runs), broken=F.expr("count_if(NOT file_ok)"))
+    checked, found = store_measured(
+        article_csv.check_files(runs), broken=F.expr("count_if(NOT file_ok)")
+    )
     if found["broken"]:
         first = F.expr(f"min(file_name || ' (' || {REFUSAL_REASON} || ')')")
-        for batch in sorted(checked.where("NOT file_ok").groupBy("batch_id").agg(F.count("*"), first).collect()):
+        failed = checked.where("NOT file_ok").groupBy("batch_id").agg(F.count("*"), first)
+        for batch in sorted(failed.collect()):
             log.warning("batch %s has %d file(s) with a broken schema, first %s", *batch)
     return checked
 
@@ -107,7 +110,9 @@ def _verdicts(runs: DataFrame, gate: Gate) -> DataFrame:
     checked, lands = check_article_files(runs), "file_ok"
     if gate is Gate.PER_BATCH:
         checked, lands = article_csv.with_batch_verdict(checked), "batch_accepted"
-    return checked.selectExpr(*FILE_KEY, f"{lands} AS landed", f"IF({lands}, NULL, {REFUSAL_REASON}) AS refusal_reason")
+    return checked.selectExpr(
+        *FILE_KEY, f"{lands} AS landed", f"IF({lands}, NULL, {REFUSAL_REASON}) AS refusal_reason"
+    )
 
 
 def _append_articles(warehouse: Warehouse, rows: DataFrame) -> None:

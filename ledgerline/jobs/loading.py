@@ -1,4 +1,4 @@
-"""Load batches of articles into gold: strictly, incrementally, again after a fix, or from scratch."""
+"""Load articles into gold: strictly, incrementally, again after a fix, or from scratch."""
 
 from __future__ import annotations
 
@@ -44,7 +44,9 @@ def check_batches(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
         results, _ = concurrently(
             warehouse.spark,
             lambda: warehouse.upsert(tables.BATCH_CHECKS, batch_rules.rule_results(counted)),
-            lambda: warehouse.upsert(tables.VIOLATING_RECORDS, batch_rules.violating_records(counted)),
+            lambda: warehouse.upsert(
+                tables.VIOLATING_RECORDS, batch_rules.violating_records(counted)
+            ),
         )
     return results
 
@@ -63,7 +65,9 @@ def load_strictly(warehouse: Warehouse, records: DataFrame, master: MasterData)
     with scratch_scope(warehouse.spark), warehouse.transaction():
         silver = stage_silver(records, master)
         checks = check_batches(warehouse, silver)
-        broken = sorted(checks.where("NOT passed").select("batch_id", "violations", "rule_name").collect())
+        broken = sorted(
+            checks.where("NOT passed").select("batch_id", "violations", "rule_name").collect()
+        )
         for rule in broken:
             log.warning("batch %s is refused: %d record(s) violate %s", *rule)
         growth = _merge_and_log(warehouse, silver, master, [rule.batch_id for rule in broken])
@@ -90,7 +94,9 @@ def load_pending(warehouse: Warehouse, master: MasterData) -> list[str]:
     pending = batch_ids(sizes.join(warehouse.read(tables.LOAD_LOG), sizes.columns, "left_anti"))
     if pending:
         with scratch_scope(warehouse.spark), warehouse.transaction():
-            silver = stage_silver(in_batches(warehouse.read(tables.BRONZE_ARTICLES), pending), master)
+            silver = stage_silver(
+                in_batches(warehouse.read(tables.BRONZE_ARTICLES), pending), master
+            )
             concurrently(
                 warehouse.spark,
                 lambda: _merge_and_log(warehouse, silver, master, refused=[]),
@@ -108,7 +114,9 @@ def reprocess(warehouse: Warehouse, master: MasterData, first_batch: str, last_b
     stored keep their ``updated_at``, so repeating a backfill changes nothing.
     """
     bronze = warehouse.read(tables.BRONZE_ARTICLES)
-    articles = CleanArticles(bronze.where(F.col("batch_id").between(first_batch, last_batch)), master)
+    articles = CleanArticles(
+        bronze.where(F.col("batch_id").between(first_batch, last_batch)), master
+    )
     content = F.struct(*tables.FACT.columns, "source_file", "source_row_num")
     stored = warehouse.read(tables.FACT).select(*tables.FACT.key, content.alias("stored"))
     others = list(filter(warehouse.has, (tables.DIM_ARTICLE, tables.QUARANTINE)))
@@ -138,7 +146,9 @@ def rebuild(
     with scratch_scope(warehouse.spark), warehouse.transaction():
         master = MasterData(stored_company_list(warehouse), aliases, category_map, settings)
         silver = stage_silver(warehouse.read(tables.BRONZE_ARTICLES), master)
-        drafts = concurrently(warehouse.spark, *[partial(prepare, table) for table in tables.STAR_TABLES])
+        drafts = concurrently(
+            warehouse.spark, *[partial(prepare, table) for table in tables.STAR_TABLES]
+        )
         for table, draft in zip(tables.STAR_TABLES, drafts):
             warehouse.replace(table, draft)
     merging.refresh_views(warehouse)
@@ -147,7 +157,7 @@ def rebuild(
 def _merge_and_log(
     warehouse: Warehouse, silver: DataFrame, master: MasterData, refused: list[str]
 ) -> DataFrame:
-    """Merge all but the `refused` batches; return how each batch, refused or not, grew the tables."""
+    """Merge all but the `refused` batches; return how each offered batch grew the tables."""
     accepted = outside_batches(silver, refused)
     before = {table: warehouse.read(table) for table in load_log.LOGGED_TABLES}
     growth, _ = concurrently(

@@ -19,8 +19,8 @@ from ledgerline.runtime import concurrently
 from ledgerline.sources.scratch import store
 from ledgerline.sources.warehouse import Draft, Warehouse
 
-LATEST_VIEW = "vw_company_arr_latest"
-QUARTERLY_VIEW = "vw_company_arr_quarterly"
+LATEST_VIEW = "company_arr_latest"
+QUARTERLY_VIEW = "company_arr_quarterly"
 
 # The record that arrived last wins, not the one that is merged last. So batches can be loaded late,
 # twice or in any grouping, and the tables end up the same.
@@ -89,7 +89,9 @@ def merge_gold(
     """
 
     def prepare(table: tables.Table) -> Draft:
-        return prepare_merge(warehouse, table, gold_source(table, silver, master), GOLD_RULES[table])
+        return prepare_merge(
+            warehouse, table, gold_source(table, silver, master), GOLD_RULES[table]
+        )
 
     drafts = concurrently(warehouse.spark, *[partial(prepare, table) for table in targets])
     with warehouse.transaction():
@@ -97,12 +99,12 @@ def merge_gold(
 
 
 def refresh_views(warehouse: Warehouse) -> None:
-    """Point the session's latest-ARR and quarterly views at the fact table as it is now."""
+    """Point the warehouse's latest-ARR and quarterly views at the fact table as it is now."""
     fact = warehouse.read(tables.FACT).select(
         "article_id", "company_key", "observed_date", "arr_usd", "date_status"
     )
-    latest_arr(fact).createOrReplaceTempView(LATEST_VIEW)
-    quarterly_arr(fact).createOrReplaceTempView(QUARTERLY_VIEW)
+    warehouse.define_view(LATEST_VIEW, latest_arr(fact))
+    warehouse.define_view(QUARTERLY_VIEW, quarterly_arr(fact))
 
 
 def row_counts(warehouse: Warehouse, counted: Sequence[tables.Table]) -> DataFrame:

@@ -26,4 +26,6 @@ def report_metric(warehouse: Warehouse, model: str, metric: DataFrame) -> None:
     """Store and log a model's one-row result on its holdout rows."""
     labelled = metric.withColumns({"model": F.lit(model), "measured_at": F.current_timestamp()})
     row = warehouse.append(tables.MODEL_METRICS, labelled).first()
-    log.info("%s: %s is %s on %d holdout rows", model, row.metric, row.metric_value, row.holdout_rows)
+    log.info(
+        "%s: %s is %s on %d holdout rows", model, row.metric, row.metric_value, row.holdout_rows
+    )

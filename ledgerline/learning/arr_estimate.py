@@ -61,5 +61,8 @@ def holdout_error(estimates: DataFrame) -> DataFrame:
 
 
 def _features(industries: list[str]) -> Column:
-    features = [*map(F.expr, NUMERIC_FEATURES), *[F.col("industry_std") == code for code in industries]]
+    features = [
+        *map(F.expr, NUMERIC_FEATURES),
+        *[F.col("industry_std") == code for code in industries],
+    ]
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))

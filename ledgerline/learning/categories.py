@@ -25,9 +25,13 @@ def predict_categories(articles: DataFrame) -> DataFrame:
     split = data_split("article_sk", F.col("category_std") == UNKNOWN, "unlabelled")
     texts = store(articles.withColumn("data_split", split).select(*kept, "title", "summary"))
     is_train = F.col("data_split") == TRAIN
-    codes = sorted(code for (code,) in texts.where(is_train).select("category_std").distinct().collect())
+    codes = sorted(
+        code for (code,) in texts.where(is_train).select("category_std").distinct().collect()
+    )
     if not codes:
-        return texts.selectExpr(*kept, "string(NULL) AS predicted_category", "double(NULL) AS confidence")
+        return texts.selectExpr(
+            *kept, "string(NULL) AS predicted_category", "double(NULL) AS confidence"
+        )
 
     # Headline words count twice. The empty term gives even a wordless article a feature.
     terms = F.concat(words("title"), words("title"), words("summary"), F.array(F.lit("")))
@@ -42,7 +46,11 @@ def predict_categories(articles: DataFrame) -> DataFrame:
         .withColumn("chances", chances)
         .withColumn("confidence", F.array_max("chances"))
         .withColumn("place", F.expr("int(array_position(chances, confidence))"))
-        .select(*kept, F.element_at(F.lit(codes), F.col("place")).alias("predicted_category"), "confidence")
+        .select(
+            *kept,
+            F.element_at(F.lit(codes), F.col("place")).alias("predicted_category"),
+            "confidence",
+        )
     )
 
 

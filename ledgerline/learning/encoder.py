@@ -20,7 +20,9 @@ def encode_articles(articles: DataFrame, dimensions: int) -> DataFrame:
     """A unit vector per article, as `ARTICLE_EMBEDDINGS` declares it. Wordless texts share one."""
     phrasing = PipelineModel(
         [
-            StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True, locale="en_US"),
+            StopWordsRemover(
+                inputCol="words", outputCol="terms", caseSensitive=True, locale="en_US"
+            ),
             NGram(inputCol="terms", outputCol="pairs"),
         ]
     )

@@ -24,10 +24,8 @@ def topic_clusters(vectors: DataFrame, topics: int = 8, seed: int = 0) -> DataFr
     stored, size = store_measured(vectors.select("article_id", "embedding"))
     units = with_unit_vector(stored).selectExpr("article_id", "unit AS features")
     if size["count"]:
-        means = KMeans(
-            k=topics, seed=seed, maxIter=MOST_PASSES, tol=CENTRE_TOLERANCE, predictionCol="cluster_id"
-        )
-        members = means.fit(units).transform(units)
+        means = KMeans(k=topics, seed=seed, maxIter=MOST_PASSES, tol=CENTRE_TOLERANCE)
+        members = means.setPredictionCol("cluster_id").fit(units).transform(units)
     else:
         members = units.withColumn("cluster_id", F.lit(0))
 

@@ -12,7 +12,8 @@ Short entries
 
 Long entries
     These have too many subsequences. They are cut into disjoint pieces instead. Every unmatched
-    character spoils at most one piece, so enough pieces must occur near the same place in the probe.
+    character spoils at most one piece, so enough pieces must occur near the same place in the
+    probe.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ INDEX_ROW_BYTES = 64
 LAYOUT_SAMPLE = 3_000
 DEFAULT_LAYOUT = (3, 0)
 MOST_PICKS_PER_END = 7
+TYPICAL_SLACK = 3
 # Making a signature row costs about as much as comparing it with this many others.
 ROW_COST = 10
 
@@ -60,8 +62,11 @@ class FuzzyIndex:
         self._spark = entries.sparkSession
         self._column = column
         length = F.length(column)
-        self.entries, size = store_measured(entries, longest=F.max(length), characters=F.sum(length))
-        self._count, self._longest, self._characters = size["count"], size["longest"], size["characters"]
+        self.entries, size = store_measured(
+            entries, longest=F.max(length), characters=F.sum(length)
+        )
+        self._count, self._longest = size["count"], size["longest"]
+        self._characters = size["characters"]
         self._layout = DEFAULT_LAYOUT
         if self._count > LAYOUT_SAMPLE:
             drawn = self.entries.select(column).orderBy(F.xxhash64(column)).take(LAYOUT_SAMPLE)
@@ -96,10 +101,11 @@ class FuzzyIndex:
         longest = min(self._longest, bound.longest_short_text)
         entries = self._entries(f"entry_size <= {longest}")
         probes = probes.where(f"probe_size <= {bound.longest_partner(longest)}")
+        most_index_rows = self._count * _signature_count(self._layout, bound.slack(longest))
         shared = self._join(
             _signatures(probes, "probe", self._layout, bound),
             _signatures(entries, "entry", self._layout, bound),
-            self._count * _signature_count(self._layout, bound.slack(longest)) * (INDEX_ROW_BYTES + longest),
+            most_index_rows * (INDEX_ROW_BYTES + longest),
         )
         possible = f"""
             {bound.needed} <= least(
@@ -117,7 +123,8 @@ class FuzzyIndex:
             _pieces(entries, "entry", piece, step=piece),
             self._characters // piece * INDEX_ROW_BYTES,
         )
-        probe_slack, entry_slack = f"(probe_size - {bound.needed})", f"(entry_size - {bound.needed})"
+        probe_slack = f"(probe_size - {bound.needed})"
+        entry_slack = f"(entry_size - {bound.needed})"
         return (
             shared.where(f"least({probe_slack}, {entry_slack}) >= 0")
             .where(f"probe_start - entry_start BETWEEN -{entry_slack} AND {probe_slack}")
@@ -179,7 +186,8 @@ def cheapest_layout(sample: list[str], count: int) -> tuple[int, int]:
         alike = Counter((text[:head], text[::-1][:tail]) for text in sample).values()
         collision = sum(size * (size - 1) for size in alike) / len(sample) ** 2
         # Collisions too rare for the sample to show are taken to fall tenfold with each character.
-        return _signature_count(layout, slack=3) * (ROW_COST + count * max(collision, 0.1 ** sum(layout)))
+        rivals = count * max(collision, 0.1 ** sum(layout))
+        return _signature_count(layout, TYPICAL_SLACK) * (ROW_COST + rivals)
 
     layouts = product(range(MOST_PICKS_PER_END + 1), repeat=2)
     return min((layout for layout in layouts if sum(layout) >= sum(DEFAULT_LAYOUT)), key=cost)
@@ -190,13 +198,17 @@ def _signature_count(layout: tuple[int, int], slack: int) -> int:
 
 
 def _texts(rows: DataFrame, column: str, side: str) -> DataFrame:
-    return rows.where(f"{column} != ''").selectExpr(f"{column} AS {side}", f"length({column}) AS {side}_size")
+    return rows.where(f"{column} != ''").selectExpr(
+        f"{column} AS {side}", f"length({column}) AS {side}_size"
+    )
 
 
 def _spread(texts: DataFrame, side: str) -> DataFrame:
     """Fix the number of partitions: the texts look small, but each grows into many rows."""
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    return texts.repartition(cores if is_small(texts) else max(cores, shuffle_width(texts.sparkSession)), side)
+    return texts.repartition(
+        cores if is_small(texts) else max(cores, shuffle_width(texts.sparkSession)), side
+    )
 
 
 def _signatures(texts: DataFrame, side: str, layout: tuple[int, int], bound: _Bound) -> DataFrame:
@@ -209,7 +221,9 @@ def _signatures(texts: DataFrame, side: str, layout: tuple[int, int], bound: _Bo
     slack = bound.slack_sql(f"{side}_size")
     # Where the picks from both ends can cross, each end may pass over the same characters.
     before_tail = f"IF({side}_size - {slack} < {length}, 0, skips_{head})"
-    rows = texts.selectExpr("*", f"{LETTER_BITS.format(text=side)} AS {side}_letters", "0 AS skips_0")
+    rows = texts.selectExpr(
+        "*", f"{LETTER_BITS.format(text=side)} AS {side}_letters", "0 AS skips_0"
+    )
     picks = []
     for n in range(1, length + 1):
         so_far = before_tail if n == head + 1 else f"skips_{n - 1}"
@@ -231,7 +245,8 @@ def _pieces(texts: DataFrame, side: str, length: int, step: int) -> DataFrame:
     The long text itself is replaced by its hash, until few pairs are left.
     """
     starts = f"sequence(1, greatest({side}_size - {length} + 1, 1), {step})"
-    return texts.selectExpr("*", f"xxhash64({side}) AS hash", f"explode({starts}) AS {side}_start").selectExpr(
+    cut = texts.selectExpr("*", f"xxhash64({side}) AS hash", f"explode({starts}) AS {side}_start")
+    return cut.selectExpr(
         f"hash AS {side}",
         f"{side}_size",
         f"{side}_start",

@@ -68,7 +68,9 @@ def _by_bands(values: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
         counts.groupBy("_group", "band")
         .agg(F.sum("count").alias("band_size"))
         .withColumn("n", F.sum("band_size").over(group))
-        .withColumn("band_start", F.sum("band_size").over(group.orderBy("band")) - F.col("band_size"))
+        .withColumn(
+            "band_start", F.sum("band_size").over(group.orderBy("band")) - F.col("band_size")
+        )
         .where(holds_a_rank)
     )
 

@@ -25,7 +25,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast `rows` by itself, under ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether `rows` are within ``spark.sql.autoBroadcastJoinThreshold``."""
     options = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= options.autoBroadcastJoinThreshold()
 

@@ -15,7 +15,9 @@ def company_profiles(dim_company: DataFrame, dim_article: DataFrame, fact: DataF
     matched = dim_article.where("company_key IS NOT NULL")
     articles = matched.groupBy("company_key").agg(
         F.expr("count(*) AS article_count"),
-        F.expr("count_if(company_match_method IN ('fuzzy', 'alias_lossy')) AS uncertain_match_count"),
+        F.expr(
+            "count_if(company_match_method IN ('fuzzy', 'alias_lossy')) AS uncertain_match_count"
+        ),
         F.expr("count(DISTINCT author) AS author_count"),
         F.expr("min(published_date) AS first_published"),
         F.expr("max(published_date) AS last_published"),

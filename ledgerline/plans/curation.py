@@ -49,7 +49,9 @@ def review_queue(silver: DataFrame, resolver: NameResolver) -> DataFrame:
         )
         .withColumn("match_form", match_form("company_name_raw", resolver.settings.legal_suffixes))
     )
-    near_misses = Lookup(resolver.closest_entries(names, resolver.settings.review_score), ["match_form"])
+    near_misses = Lookup(
+        resolver.closest_entries(names, resolver.settings.review_score), ["match_form"]
+    )
     return (
         near_misses.onto(names, spread_by=["company_name_raw"])
         .withColumnRenamed("company_name", "best_candidate")
@@ -65,7 +67,9 @@ def unmatched_clusters(matched: DataFrame, settings: Settings) -> DataFrame:
     form = match_form("company_name_raw", settings.legal_suffixes).alias("match_form")
     counts = matched.where(IS_UNMATCHED_NAME).groupBy(form).agg(F.count("*").alias("record_count"))
     index = FuzzyIndex(counts.where("match_form != ''"), "match_form")
-    links = index.matches(index.entries, settings.accept_score).selectExpr("probe AS a", "entry AS b")
+    links = index.matches(index.entries, settings.accept_score).selectExpr(
+        "probe AS a", "entry AS b"
+    )
     labels = connected_components(links).withColumnRenamed("node", "match_form")
     members = index.entries.join(labels, "match_form", "left").selectExpr(
         "match_form", "record_count", "coalesce(component, match_form) AS cluster_id"

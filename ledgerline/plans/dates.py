@@ -43,9 +43,12 @@ def conventions(records: DataFrame, source: str = "published_date") -> DataFrame
 def convention_lookup(records: DataFrame, source: str = "published_date") -> Lookup:
     """The conventions of whole batches, stored and ready for `with_date`.
 
-    A convention depends only on which numeric dates occur, so just the distinct ones are classified.
+    A convention depends only on which numeric dates occur, so just the distinct ones are
+    classified.
     """
-    numeric = records.where(F.col(source).rlike(NUMERIC_START)).select("batch_id", source).distinct()
+    numeric = (
+        records.where(F.col(source).rlike(NUMERIC_START)).select("batch_id", source).distinct()
+    )
     found = conventions(numeric, source).select(*CONVENTION_KEY, "convention")
     return Lookup(store(found), CONVENTION_KEY)
 

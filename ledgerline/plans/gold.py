@@ -211,7 +211,9 @@ def described_facts(
     fact: DataFrame, dim_article: DataFrame, dim_company: DataFrame, ai_export: DataFrame
 ) -> DataFrame:
     """Every fact with its headline, company and codes, and whether the AI export holds it."""
-    firms = Lookup(dim_company.select("company_key", "company_name", "industry_std"), ["company_key"])
+    firms = Lookup(
+        dim_company.select("company_key", "company_name", "industry_std"), ["company_key"]
+    )
     return (
         firms.onto(fact, spread_by=["article_id"])
         .join(dim_article.select("article_id", "title", "category_std"), "article_id", "left")

@@ -25,7 +25,9 @@ def restatements(records: DataFrame) -> DataFrame:
     hashes = F.array(*[F.xxhash64(blank_to_null(name)) for name in ARTICLE_FIELDS])
     deliveries = (
         on_all_cores(records, ARRIVAL_ORDER)
-        .select(*ARRIVAL_ORDER, article_ref().alias("article_id"), "revenue", hashes.alias("fields"))
+        .select(
+            *ARRIVAL_ORDER, article_ref().alias("article_id"), "revenue", hashes.alias("fields")
+        )
         .where("article_id IS NOT NULL")
     )
     articles = OrderedGroups(deliveries, ["article_id"], ARRIVAL_ORDER)
@@ -34,7 +36,9 @@ def restatements(records: DataFrame) -> DataFrame:
         for place, name in enumerate(ARTICLE_FIELDS)
     }
     return (
-        articles.with_previous(articles.rows, {"previous": F.struct("batch_id", "revenue", "fields")})
+        articles.with_previous(
+            articles.rows, {"previous": F.struct("batch_id", "revenue", "fields")}
+        )
         .where("previous IS NOT NULL")
         .select(
             *ARRIVAL_ORDER,
@@ -65,11 +69,12 @@ def observation_versions(silver: DataFrame) -> DataFrame:
     starts = groups.with_previous(groups.rows, {"previous": F.struct(*figure)}).where(
         ~F.struct(*figure).eqNullSafe(F.col("previous"))
     )
-    versions = groups.with_previous(
-        groups.numbered(starts, "version_num"), {"valid_to_batch": F.col("batch_id")}, backwards=True
-    )
+    numbered = groups.numbered(starts, "version_num")
+    versions = groups.with_previous(numbered, {"valid_to_batch": F.col("batch_id")}, backwards=True)
     return ARR_HISTORY.public(
-        versions.selectExpr("*", "batch_id AS valid_from_batch", "valid_to_batch IS NULL AS is_current")
+        versions.selectExpr(
+            "*", "batch_id AS valid_from_batch", "valid_to_batch IS NULL AS is_current"
+        )
     )
 
 

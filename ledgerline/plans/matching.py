@@ -60,8 +60,11 @@ class NameResolver:
         Adds ``match_form``, ``company_name`` and ``match_method``; the last two stay null where no
         tier hits. Exact and alias matches compare the raw text. An alias target is taken as it is.
         """
-        is_listed = self.companies.where(F.col("company_name") == F.col("company_name_raw").outer()).exists()
-        by_form = Lookup(self._registry.selectExpr("match_form", "company_name AS registry_name"), ["match_form"])
+        spelling = F.col("company_name_raw")
+        is_listed = self.companies.where(F.col("company_name") == spelling.outer()).exists()
+        by_form = Lookup(
+            self._registry.selectExpr("match_form", "company_name AS registry_name"), ["match_form"]
+        )
         by_alias = self.aliases.where(has_text("company_name")).selectExpr(
             "alias_name AS company_name_raw", "company_name AS alias_target", "is_lossy"
         )
@@ -69,7 +72,7 @@ class NameResolver:
         return (
             by_form.onto(spellings.withColumn("match_form", form), spread_by=["company_name_raw"])
             .join(by_alias, "company_name_raw", "left")
-            .withColumn("exact_name", F.when(is_listed, F.col("company_name_raw")))
+            .withColumn("exact_name", F.when(is_listed, spelling))
             .selectExpr(
                 "company_name_raw",
                 "match_form",
@@ -89,7 +92,9 @@ class NameResolver:
         """
         entries = self.index.entries.withColumnRenamed("match_form", "entry")
         scored = self.index.matches(forms, threshold).join(entries, "entry")
-        best = top_per_key(scored, ["probe"], [F.desc("score"), "first_row_num", "entry"], 1, "rank")
+        best = top_per_key(
+            scored, ["probe"], [F.desc("score"), "first_row_num", "entry"], 1, "rank"
+        )
         return best.selectExpr("probe AS match_form", "company_name", "score AS match_score")
 
     def resolve(self, records: DataFrame, source: str = "company_name") -> Lookup:
@@ -101,9 +106,12 @@ class NameResolver:
         direct, _ = concurrently(
             records.sparkSession, lambda: store(self.direct_matches(spellings)), lambda: self.index
         )
-        left_over = direct.where("match_method IS NULL AND match_form != ''").select("company_name_raw", "match_form")
-        fuzzy = self.closest_entries(left_over, self.settings.accept_score).join(left_over, "match_form")
-        scored = store(fuzzy.selectExpr("company_name_raw", "company_name", "'fuzzy' AS match_method"))
+        left_over = direct.where("match_method IS NULL AND match_form != ''").drop("company_name")
+        scored = store(
+            self.closest_entries(left_over, self.settings.accept_score)
+            .join(left_over, "match_form")
+            .selectExpr("company_name_raw", "company_name", "'fuzzy' AS match_method")
+        )
         settled = direct.where("match_method IS NOT NULL").drop("match_form")
         return Lookup(settled.unionByName(scored), ["company_name_raw"])
 

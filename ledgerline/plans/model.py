@@ -69,8 +69,8 @@ class CleanArticles:
     """Silver, and what is selected from it, for landed records.
 
     Dates are read in the light of their batch, so `records` must hold whole batches, or else be a
-    part of `whole_batches`. The first use resolves the distinct company names. The tables themselves
-    stay lazy, so each caller reads and parses only the columns that it needs.
+    part of `whole_batches`. The first use resolves the distinct company names. The tables
+    themselves stay lazy, so each caller reads and parses only the columns that it needs.
     """
 
     records: DataFrame
@@ -85,7 +85,9 @@ class CleanArticles:
         """`narrowed_to` all deliveries of the articles whose ``article_id`` is in `articles`."""
         wanted = Lookup(articles.select(article_ref().alias("article")).distinct(), ["article"])
         identified = self.records.withColumn("article", article_ref())
-        return self.narrowed_to(wanted.onto(identified, spread_by=tables.ARRIVAL_ORDER, how="left_semi").drop("article"))
+        return self.narrowed_to(
+            wanted.onto(identified, spread_by=tables.ARRIVAL_ORDER, how="left_semi").drop("article")
+        )
 
     def with_values(self, rows: DataFrame) -> DataFrame:
         """Read the raw date and the raw amount of `rows`, such as those of `matched`."""
@@ -110,8 +112,10 @@ class CleanArticles:
     @cached_property
     def parsed(self) -> DataFrame:
         """Every record with company, date and amount: all that the fact and the quarantine need."""
-        spark = self.records.sparkSession
-        return with_company(*concurrently(spark, lambda: self.with_values(self._raw()), lambda: self.names))
+        values, names = concurrently(
+            self.records.sparkSession, lambda: self.with_values(self._raw()), lambda: self.names
+        )
+        return with_company(values, names)
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -132,7 +136,9 @@ class CleanArticles:
     def ai_articles(self) -> DataFrame:
         """The AI export, still with the columns that decided who qualifies."""
         master = self.master
-        return gold.ai_articles(self.fact, gold.articles(self.silver), master.dim_company, master.settings)
+        return gold.ai_articles(
+            self.fact, gold.articles(self.silver), master.dim_company, master.settings
+        )
 
     def _batches(self) -> DataFrame:
         return self.records if self.whole_batches is None else self.whole_batches

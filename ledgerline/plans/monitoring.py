@@ -100,7 +100,8 @@ def reconciliation(silver: DataFrame) -> DataFrame:
 def landed_files(file_log: DataFrame, bronze: DataFrame) -> DataFrame:
     """Every logged file with the records and distinct articles that bronze holds for it."""
     contents = bronze.groupBy(F.col("source_file").alias("file_name"), "batch_id").agg(
-        F.count("*").alias("bronze_rows"), F.count_distinct(article_ref()).alias("distinct_articles")
+        F.count("*").alias("bronze_rows"),
+        F.count_distinct(article_ref()).alias("distinct_articles"),
     )
     verdicts = file_log.select("file_name", "batch_id", "landed")
     return verdicts.join(contents, ["file_name", "batch_id"], "left").fillna(0)

@@ -6,7 +6,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.vectors import COSINE_SCALE, QUERY_CHUNK, packed, unit_matrix, unusable_reason
+from ledgerline.functions.vectors import (
+    COSINE_SCALE,
+    QUERY_CHUNK,
+    packed,
+    unit_matrix,
+    unusable_reason,
+)
 from ledgerline.operators.selection import top_per_key
 from ledgerline.operators.tiles import score_in_tiles
 from ledgerline.runtime import ship_with_tasks, shuffle_width
@@ -65,7 +71,9 @@ def hybrid_search(
         .join(candidates.groupBy(*SPACE).agg(F.count("*").alias("candidate_count")), SPACE)
     )
     tasks = shuffle_width(searches.sparkSession)
-    hits = score_in_tiles(seekers, candidates, sizes, SPACE, _search_tile, HITS, page_rows=QUERY_CHUNK, tasks=tasks)
+    hits = score_in_tiles(
+        seekers, candidates, sizes, SPACE, _search_tile, HITS, page_rows=QUERY_CHUNK, tasks=tasks
+    )
     order = [F.desc("cosine"), "article_id"]
     return (
         top_per_key(hits, ["search_id"], order, size["most_results"], "result_rank")
@@ -103,6 +111,8 @@ def _passes(articles: pa.Table, search: dict) -> np.ndarray:
     passes = np.ones(len(articles), bool)
     for criterion, (attribute, comparison) in CRITERIA.items():
         if search[criterion] is not None:
-            holds = pc.call_function(comparison, [articles[attribute], pa.scalar(search[criterion])])
+            holds = pc.call_function(
+                comparison, [articles[attribute], pa.scalar(search[criterion])]
+            )
             passes &= holds.fill_null(False).to_numpy()
     return passes

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,8 @@ def newest_batch(rows: DataFrame) -> str | None:
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in scratch space."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+    """An empty warehouse in scratch space, whose views replace nobody else's."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"), f"vw_{uuid.uuid4().hex}_")
 
 
 def unpacked(spark: SparkSession, data_dir: str, archive: tables.Table) -> str:

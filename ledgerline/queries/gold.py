@@ -24,9 +24,10 @@ def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_article(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article dimension: each article's latest delivery. Records without an id are set aside."""
+    """The article dimension, from the latest deliveries. Records without an id are set aside."""
     warehouse, articles = new_warehouse(spark), clean_articles(spark, data_dir)
-    rows, without_id = gold.articles(articles.silver), batch_rules.records_without_id(articles.records)
+    rows = gold.articles(articles.silver)
+    without_id = batch_rules.records_without_id(articles.records)
     with warehouse.transaction():
         stored, _ = concurrently(
             spark,
@@ -62,7 +63,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ai_articles_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AI articles of 2022 to 2024 that report over $50M, with their company; also written as CSV."""
+    """AI articles of 2022 to 2024 that report over $50M, with their company; also as CSV."""
     export = store(tables.AI_EXPORT.public(clean_articles(spark, data_dir).ai_articles))
     CsvExports(spark, scratch_path(spark, "exports")).publish({tables.AI_EXPORT: export})
     return export

@@ -22,7 +22,9 @@ from ledgerline.sources.scratch import store
 
 def article_embedding_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 384-wide vector for each article's latest title and summary, kept in the vector store."""
-    encoded = encoder.encode_articles(_latest_texts(spark, data_dir), DEFAULT_SETTINGS.embedding_dimensions)
+    encoded = encoder.encode_articles(
+        _latest_texts(spark, data_dir), DEFAULT_SETTINGS.embedding_dimensions
+    )
     return store_encodings(new_warehouse(spark), encoded)
 
 
@@ -32,7 +34,9 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = taxonomy.with_code(_latest_texts(spark, data_dir), "category_raw", "category_std")
     keyed = articles.withColumn("article_sk", article_key("article_id"))
     predictions = store(categories.predict_categories(keyed))
-    report_metric(new_warehouse(spark), "category_classifier", categories.holdout_accuracy(predictions))
+    report_metric(
+        new_warehouse(spark), "category_classifier", categories.holdout_accuracy(predictions)
+    )
     return predictions
 
 
@@ -47,9 +51,13 @@ def company_arr_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = clean_articles(spark, data_dir)
     latest = latest_arr(stored_figures(articles))
     estimates = arr_estimate.estimate_arr(articles.master.dim_company, latest)
-    report_metric(new_warehouse(spark), "company_arr_estimate", arr_estimate.holdout_error(estimates))
+    report_metric(
+        new_warehouse(spark), "company_arr_estimate", arr_estimate.holdout_error(estimates)
+    )
     return estimates
 
 
 def _latest_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.latest_deliveries(with_raw_fields(on_all_cores(records(spark, data_dir), tables.ARRIVAL_ORDER)))
+    return gold.latest_deliveries(
+        with_raw_fields(on_all_cores(records(spark, data_dir), tables.ARRIVAL_ORDER))
+    )

@@ -145,4 +145,4 @@ def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse, articles = new_warehouse(spark), clean_articles(spark, data_dir)
     warehouse.replace(tables.FACT, articles.audited_fact)
     merging.refresh_views(warehouse)
-    return spark.table(name)
+    return warehouse.view(name)

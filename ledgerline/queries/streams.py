@@ -75,7 +75,9 @@ def stream_embedding_join(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Replay(arrivals, increment_of("source_file")),
         lambda: Replay(vectors, increment_of("embedded_at")),
     )
-    _catch_up(lambda: embeddings.pair_with_vectors(left.stream, right.stream, warehouse), left, right)
+    _catch_up(
+        lambda: embeddings.pair_with_vectors(left.stream, right.stream, warehouse), left, right
+    )
     return warehouse.read(tables.EMBEDDING_LAGS)
 
 

@@ -50,13 +50,15 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the history in one run and the newest batch in the next; return the load log."""
     warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
     records = common.records(spark, data_dir)
-    loading.ingest(warehouse, records.where(F.col("batch_id") < common.newest_batch(records)), master)
+    loading.ingest(
+        warehouse, records.where(F.col("batch_id") < common.newest_batch(records)), master
+    )
     loading.ingest(warehouse, records, master)
     return tables.LOAD_LOG.public(warehouse.read(tables.LOAD_LOG))
 
 
 def backfill_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reprocess `BACKFILL_RANGE` with a fixed parser; return the fact and what became of each row."""
+    """Reprocess `BACKFILL_RANGE` with a fixed parser; say what became of each observation."""
     warehouse, articles = common.new_warehouse(spark), common.clean_articles(spark, data_dir)
     master = articles.master
     with warehouse.transaction():
@@ -78,7 +80,7 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.replace(tables.BRONZE_COMPANY_METADATA, master.company_list)
     loading.rebuild(warehouse, master.aliases, master.category_map)
     stored = {table.name: warehouse.read(table) for table in tables.STAR_TABLES}
-    stored["company_arr_latest"] = spark.table(merging.LATEST_VIEW)
+    stored[merging.LATEST_VIEW] = warehouse.view(merging.LATEST_VIEW)
     return union_all(manifests.key_summary(name, rows) for name, rows in stored.items())
 
 

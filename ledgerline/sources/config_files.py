@@ -37,12 +37,16 @@ class ConfigFolder:
         """The other names of companies."""
         lossy = self._yaml("lossy_aliases", yaml.BaseLoader)
         targets = self._yaml(tables.COMPANY_ALIASES.name, yaml.BaseLoader) | lossy
-        return self._table(tables.COMPANY_ALIASES, [(name, to, name in lossy) for name, to in targets.items()])
+        return self._table(
+            tables.COMPANY_ALIASES, [(name, to, name in lossy) for name, to in targets.items()]
+        )
 
     def category_map(self) -> DataFrame:
         """The taxonomy."""
         entries = enumerate(self._yaml(tables.CATEGORY_MAP.name, yaml.BaseLoader).items())
-        return self._table(tables.CATEGORY_MAP, [(code, place, labels or []) for place, (code, labels) in entries])
+        return self._table(
+            tables.CATEGORY_MAP, [(code, place, labels or []) for place, (code, labels) in entries]
+        )
 
     def _table(self, table: tables.Table, otherwise: list[tuple]) -> DataFrame:
         if self._folder.holds(f"{table.name}.parquet"):

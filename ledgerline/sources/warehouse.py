@@ -43,10 +43,14 @@ class Draft:
 
 
 class Warehouse:
-    """The tables stored under `path`. A table that was never written reads as empty."""
+    """The tables stored under `path`. A table that was never written reads as empty.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Views belong to the session, so warehouses that share one need different `view_prefix` values.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, view_prefix: str = "vw_") -> None:
         self.spark = spark
+        self._view_prefix = view_prefix
         self._root = Folder(spark, path)
         self._manifests = Folder(spark, f"{self._root.uri}/manifests")
         self._state = self._published()
@@ -96,6 +100,14 @@ class Warehouse:
         kept = base.join(replaced, list(table.key), "left_anti")
         return self._newest(table, upserts).unionByName(kept)
 
+    def define_view(self, name: str, rows: DataFrame) -> None:
+        """Offer `rows` to the session's SQL as ``<view_prefix><name>``."""
+        rows.createOrReplaceTempView(self._view_prefix + name)
+
+    def view(self, name: str) -> DataFrame:
+        """The view that was last defined under this name."""
+        return self.spark.table(self._view_prefix + name)
+
     def row_count(self, table: Table) -> int:
         """The number of rows in the table."""
         return self.read(table).count() if self.has(table) else 0
@@ -163,7 +175,9 @@ class Warehouse:
         if size(upserts) >= FOLD_SHARE * size(self._state.base[table.name]):
             self.compact(table)
         else:
-            self._state.upserts[table.name] = [self.draft(table, self._newest(table, upserts)).folder]
+            self._state.upserts[table.name] = [
+                self.draft(table, self._newest(table, upserts)).folder
+            ]
 
     def _newest(self, table: Table, upserts: list[str]) -> DataFrame:
         if len(upserts) == 1:
@@ -192,7 +206,9 @@ class Warehouse:
 
     def _published(self) -> _Manifest:
         names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return _Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else _Manifest()
+        return (
+            _Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else _Manifest()
+        )
 
 
 def _manifest_name(version: int) -> str:

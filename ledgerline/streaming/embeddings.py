@@ -1,4 +1,4 @@
-"""Join the stream of articles to the stream of their vectors, to see how soon they are searchable."""
+"""Join the streams of articles and of their vectors, to see how soon articles are searchable."""
 
 from __future__ import annotations
 
@@ -66,7 +66,9 @@ def _pairs(records: DataFrame, vectors: DataFrame, horizon: timedelta) -> DataFr
     embedded = vectors.selectExpr("*", f"explode(array({period}, {period} - 1)) AS period")
     keys = ["article_id", "period"]
     return (
-        salted_join(landed, embedded, keys, hot=hot_groups(landed, keys), spread_by=tables.ARRIVAL_ORDER)
+        salted_join(
+            landed, embedded, keys, hot=hot_groups(landed, keys), spread_by=tables.ARRIVAL_ORDER
+        )
         .withColumn("lag", F.unix_micros("embedded_at") - F.unix_micros("ingested_at"))
         .where(f"lag BETWEEN 0 AND {span}")
         .selectExpr("*", "lag DIV 1000000 AS lag_seconds")

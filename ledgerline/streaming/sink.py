@@ -1,8 +1,8 @@
 """Apply a stream's micro-batches to a warehouse exactly once.
 
 None of these streams may drop late data, so no watermark could ever shrink a state store. Their
-state lives in warehouse tables instead, where it is columnar, can be queried and need not fit on the
-executors.
+state lives in warehouse tables instead, where it is columnar, can be queried and need not fit on
+the executors.
 """
 
 from __future__ import annotations

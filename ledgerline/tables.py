@@ -52,7 +52,9 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The stored table without rows, in a form that the optimizer knows to be empty."""
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in _types(self.stored_schema).items()]
+        nulls = [
+            f"CAST(NULL AS {kind}) AS {name}" for name, kind in _types(self.stored_schema).items()
+        ]
         return spark.range(0).selectExpr(*nulls).limit(0)
 
 
@@ -326,8 +328,9 @@ LATEST_ARR = Table(
 )
 HOURLY_FAILURES = Table(
     "hourly_failures",
-    "window_start timestamp, record_count bigint, missing_count bigint, not_disclosed_count bigint, "
-    "unparseable_count bigint, fuzzy_count bigint, no_match_count bigint, parse_failure_rate double",
+    "window_start timestamp, record_count bigint, missing_count bigint, "
+    "not_disclosed_count bigint, unparseable_count bigint, fuzzy_count bigint, "
+    "no_match_count bigint, parse_failure_rate double",
     key=("window_start",),
 )
 SEEN_CONTENT = Table(

@@ -16,7 +16,9 @@ def csv_files(data_dir: str) -> list[tuple[dict, list[str], list[dict]]]:
         text = io.StringIO(file["file_text"].removeprefix("\N{BYTE ORDER MARK}"), newline="")
         header, *lines = [line for line in csv.reader(text) if line] or [[]]
         padded = [line + [""] * len(header) for line in lines]
-        parsed.append((file, header, [{name: line[header.index(name)] for name in header} for line in padded]))
+        parsed.append(
+            (file, header, [{name: line[header.index(name)] for name in header} for line in padded])
+        )
     return parsed
 
 
@@ -40,7 +42,9 @@ def file_checks(data_dir: str) -> list[dict]:
     for file, header, records in csv_files(data_dir):
         counts = [text for record in records if (text := record.get("word_count", "").strip())]
         numbers = [text for text in counts if re.fullmatch(r"[+-]?\d{1,9}(\.0*)?", text)]
-        missing, added = set(tables.ARTICLE_FIELDS) - set(header), set(header) - set(tables.ARTICLE_FIELDS)
+        missing, added = (
+            set(tables.ARTICLE_FIELDS) - set(header), set(header) - set(tables.ARTICLE_FIELDS)
+        )
         retyped = bool(counts) and not numbers
         checks.append(
             {
@@ -78,8 +82,13 @@ def bronze_companies(data_dir: str) -> list[dict]:
             rows.append(
                 {
                     "company_name": name,
-                    **{key: None if given.get(key) is None else str(given[key]) for key in tables.COMPANY_FIELDS},
-                    "missing_fields": ",".join(sorted(set(tables.COMPANY_FIELDS) - set(given))) or None,
+                    **{
+                        key: None if given.get(key) is None else str(given[key])
+                        for key in tables.COMPANY_FIELDS
+                    },
+                    "missing_fields": ",".join(
+                        sorted(set(tables.COMPANY_FIELDS) - set(given))
+                    ) or None,
                     "source_file": file["file_name"],
                     "source_row_num": number,
                     "batch_id": file["batch_id"],
@@ -90,6 +99,10 @@ def bronze_companies(data_dir: str) -> list[dict]:
 
 def delivered_companies(data_dir: str) -> list[dict]:
     """The complete, named entries in arrival order, numbered to follow any company list."""
-    usable = [row for row in bronze_companies(data_dir) if not row["missing_fields"] and row["company_name"].strip()]
+    usable = [
+        row
+        for row in bronze_companies(data_dir)
+        if not row["missing_fields"] and row["company_name"].strip()
+    ]
     usable.sort(key=lambda row: [row[name] for name in tables.ARRIVAL_ORDER])
     return [{**row, "source_row_num": 10**12 + place} for place, row in enumerate(usable)]

@@ -7,7 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerline.runtime import BROADCAST_BYTES, GROUP_ROWS, VECTOR_BLOCK_ROWS, WHOLE_FILE_BYTES, build_session
+from ledgerline.runtime import (
+    BROADCAST_BYTES,
+    GROUP_ROWS,
+    VECTOR_BLOCK_ROWS,
+    WHOLE_FILE_BYTES,
+    build_session,
+)
 from ledgerline.sources.warehouse import Warehouse
 from tests import odd_tables
 from tests.support import configured, write_tables

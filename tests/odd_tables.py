@@ -15,7 +15,9 @@ import numpy as np
 from ledgerline import tables
 
 START = datetime(2024, 12, 20, 23, 30, tzinfo=timezone.utc)
-BATCHES = [f"BATCH_{day}T020000" for day in ("20231101", "20240101", "20240701", "20241201", "20250301")]
+BATCHES = [
+    f"BATCH_{day}T020000" for day in ("20231101", "20240101", "20240701", "20241201", "20250301")
+]
 CLEAN_BATCHES = BATCHES[1::2]
 LONG_NAME = "Quillon Harbourside International Maritime Logistics and Cold Storage Partners"
 
@@ -51,31 +53,141 @@ CATEGORIES = [
 SPELLINGS = [
     *[company[0] for company in COMPANIES],
     *[alias[0] for alias in ALIASES],
-    *["veltrix systems, inc.", "Veltirx Systems", "Brumador Labs", "Brumadore Labs\tLLC", "Brmdore Lbs"],
-    *["Zanthorium Works", "Zanthorum Works", "Zanthorm Work", "Zanthor Wor", "vlx", "Orbanite Inc Ltd"],
-    *["Orbanxyz", "!!!", "", None, LONG_NAME.replace("Cold", "Bold"), LONG_NAME[:-19], LONG_NAME[::-1]],
+    *[
+        "veltrix systems, inc.",
+        "Veltirx Systems",
+        "Brumador Labs",
+        "Brumadore Labs\tLLC",
+        "Brmdore Lbs",
+    ],
+    *[
+        "Zanthorium Works",
+        "Zanthorum Works",
+        "Zanthorm Work",
+        "Zanthor Wor",
+        "vlx",
+        "Orbanite Inc Ltd",
+    ],
+    *[
+        "Orbanxyz",
+        "!!!",
+        "",
+        None,
+        LONG_NAME.replace("Cold", "Bold"),
+        LONG_NAME[:-19],
+        LONG_NAME[::-1],
+    ],
 ]
 GOOD_AMOUNTS = [
-    *["$5.2B", "$75.5M", "$5.2 billion", "$5,200,000,000", "61M USD", "61musd", "€2,100,000,000", "£1B"],
-    *["¥300,000,000,000", "$10.0M - $20.0M", "$10 - $20M", "€10M - 20M", "$2.5", "$3.5", "\xa0$ 9 MILLION\t"],
+    *[
+        "$5.2B",
+        "$75.5M",
+        "$5.2 billion",
+        "$5,200,000,000",
+        "61M USD",
+        "61musd",
+        "€2,100,000,000",
+        "£1B",
+    ],
+    *[
+        "¥300,000,000,000",
+        "$10.0M - $20.0M",
+        "$10 - $20M",
+        "€10M - 20M",
+        "$2.5",
+        "$3.5",
+        "\xa0$ 9 MILLION\t",
+    ],
     *["+1.5e9", ".5b", "5.m", "$50,000,000", "$50,000,001", "9e18"],
 ]
 BAD_AMOUNTS = [
-    *[None, "", " ", "N/A", " - ", "null", " NOT DISCLOSED ", "not  disclosed", "$5M USD", "5M EUR", "$500K"],
-    *["$10M-$20M", "1 - 2 - 3", "$5M - ", "nan", "inf", "5d", "0x1p3", "1_000", "1e19", "1e999 - -1e999"],
+    *[
+        None,
+        "",
+        " ",
+        "N/A",
+        " - ",
+        "null",
+        " NOT DISCLOSED ",
+        "not  disclosed",
+        "$5M USD",
+        "5M EUR",
+        "$500K",
+    ],
+    *[
+        "$10M-$20M",
+        "1 - 2 - 3",
+        "$5M - ",
+        "nan",
+        "inf",
+        "5d",
+        "0x1p3",
+        "1_000",
+        "1e19",
+        "1e999 - -1e999",
+    ],
     *["USD 70M", " usd80M", "USD 5M - USD 6M", ",$5", "٥"],
 ]
 GOOD_DATES = [
-    *["2022-02-17", " 2023-11-30\n", "21 feb 2020", "1  MAY\t2023", "October 19, 2022", "2024-09-11T23:59:59Z"],
-    *["04/05/2023", "4/4/2022", "03-11-2024", "12-10-2021", "0001-01-01", "1582-10-10", "9999-12-31"],
+    *[
+        "2022-02-17",
+        " 2023-11-30\n",
+        "21 feb 2020",
+        "1  MAY\t2023",
+        "October 19, 2022",
+        "2024-09-11T23:59:59Z",
+    ],
+    *[
+        "04/05/2023",
+        "4/4/2022",
+        "03-11-2024",
+        "12-10-2021",
+        "0001-01-01",
+        "1582-10-10",
+        "9999-12-31",
+    ],
 ]
 BAD_DATES = [
-    *[None, "", "sometime", "2022/02/17", "2023-02-30", "13/13/2023", "21 February 2020", "Oct 19, 2022"],
-    *["0000-01-01", "2021-09-11T24:00:00Z", "00/10/2020", "31 Apr 2021", "1 Sept 2021", "99999999999"],
+    *[
+        None,
+        "",
+        "sometime",
+        "2022/02/17",
+        "2023-02-30",
+        "13/13/2023",
+        "21 February 2020",
+        "Oct 19, 2022",
+    ],
+    *[
+        "0000-01-01",
+        "2021-09-11T24:00:00Z",
+        "00/10/2020",
+        "31 Apr 2021",
+        "1 Sept 2021",
+        "99999999999",
+    ],
+]
+# Per batch: evidence for month first, for day first, for both, for neither, and one for each
+# family.
+TELLING_DATES = [
+    ["02/23/2023"],
+    ["23/02/2023"],
+    ["02/23/2023", "30/02/2023"],
+    [],
+    ["1/31/2024", "31-1-2024"],
+]
+TEXTS = [
+    'He said "so", twice',
+    " padded ",
+    "a|b",
+    "two\nlines",
+    "cr\r\nlf",
+    "lone\rcr",
+    "back\\",
+    "😀",
+    "",
+    None,
 ]
-# Per batch: evidence for month first, for day first, for both, for neither, and one for each family.
-TELLING_DATES = [["02/23/2023"], ["23/02/2023"], ["02/23/2023", "30/02/2023"], [], ["1/31/2024", "31-1-2024"]]
-TEXTS = ['He said "so", twice', " padded ", "a|b", "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "😀", "", None]
 WORD_COUNTS = ["812", "812.0", " 7 ", "1,204", "812 words", "-1", "99999999999", "", None]
 LABELS = ["Machine Minds", " KÜNSTLICHE  intelligenz", "Payments", "shared", "Blockchain", "", None]
 
@@ -87,7 +199,9 @@ def build(seed: int = 7) -> dict[tables.Table, list[dict]]:
     return {
         tables.ARTICLE_RECORDS: dice.sample(records, len(records)),
         tables.ARTICLE_FILES: _named(tables.ARTICLE_FILES, _article_files(dice)),
-        tables.COMPANY_METADATA: _named(tables.COMPANY_METADATA, [(*row, n) for n, row in enumerate(COMPANIES)]),
+        tables.COMPANY_METADATA: _named(
+            tables.COMPANY_METADATA, [(*row, n) for n, row in enumerate(COMPANIES)]
+        ),
         tables.COMPANY_FILES: _named(tables.COMPANY_FILES, _company_files()),
         tables.COMPANY_ALIASES: _named(tables.COMPANY_ALIASES, ALIASES),
         tables.CATEGORY_MAP: _named(tables.CATEGORY_MAP, CATEGORIES),
@@ -118,13 +232,20 @@ def _article(dice: random.Random, article_id: str | None) -> dict:
 def _records(dice: random.Random) -> list[dict]:
     records = []
     for number, batch in enumerate(BATCHES):
-        articles = [_article(dice, dice.choice(["A{}", "A{}", " A{}\t"]).format(n)) for n in range(60 + 15 * number)]
+        articles = [
+            _article(dice, dice.choice(["A{}", "A{}", " A{}\t"]).format(n))
+            for n in range(60 + 15 * number)
+        ]
         if batch not in CLEAN_BATCHES:
             articles += [_article(dice, "A0") for _ in range(70)]
             articles += [_article(dice, blank) for blank in (None, "", " \t") * 3]
-            articles += [{**article, "revenue": dice.choice(["$0", "-5M"])} for article in articles[5:15]]
+            articles += [
+                {**article, "revenue": dice.choice(["$0", "-5M"])} for article in articles[5:15]
+            ]
             articles += articles[20:23]
-        articles += [{**_article(dice, f"T{date}"), "published_date": date} for date in TELLING_DATES[number]]
+        articles += [
+            {**_article(dice, f"T{date}"), "published_date": date} for date in TELLING_DATES[number]
+        ]
         for place, article in enumerate(articles):
             records.append(
                 {
@@ -143,10 +264,15 @@ def _article_files(dice: random.Random) -> list[tuple]:
 
     def text(header: list[str], count: int = 25, end: str = "\r\n", **fixed: str) -> str:
         buffer = io.StringIO()
-        writer = csv.writer(buffer, lineterminator=end, quoting=dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+        writer = csv.writer(
+            buffer, lineterminator=end, quoting=dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        )
         writer.writerow(header)
         for _ in range(count):
-            article = {**_article(dice, dice.choice([f"F{dice.randrange(60)}"] * 9 + [" "])), **fixed}
+            article = {
+                **_article(dice, dice.choice([f"F{dice.randrange(60)}"] * 9 + [" "])),
+                **fixed,
+            }
             writer.writerow([article.pop(name, "extra") for name in header])
         return buffer.getvalue()
 
@@ -167,12 +293,24 @@ def _article_files(dice: random.Random) -> list[tuple]:
 
 
 def _company_files() -> list[tuple]:
-    whole = json.dumps(dict(zip(tables.COMPANY_FIELDS, [2011, "Tromsø", 412.0, "Machine Minds", True, None])))
-    other = json.dumps(dict(zip([*tables.COMPANY_FIELDS, "ceo"], [None, "", "5", "Payments", "true", "X", "Y"])))
+    whole = json.dumps(
+        dict(zip(tables.COMPANY_FIELDS, [2011, "Tromsø", 412.0, "Machine Minds", True, None]))
+    )
+    other = json.dumps(
+        dict(zip([*tables.COMPANY_FIELDS, "ceo"], [None, "", "5", "Payments", "true", "X", "Y"]))
+    )
     return [
-        ("b.json", "B1", f'{{"Newcomer": {whole}, "veltrix systems": {whole}, "Newcomer": {other}}}'),
+        (
+            "b.json",
+            "B1",
+            f'{{"Newcomer": {whole}, "veltrix systems": {whole}, "Newcomer": {other}}}',
+        ),
         ("a.json", "B2", f'{{"T\\u00e5r\\u00e9zild": {whole}, " ": {whole}, "Newcomer": {whole}}}'),
-        ("partial.json", "B2", '{"Orbanite": {"founded_year": 1.50}, "Nil": null, "List": [1], "": 3}'),
+        (
+            "partial.json",
+            "B2",
+            '{"Orbanite": {"founded_year": 1.50}, "Nil": null, "List": [1], "": 3}',
+        ),
         ("none.json", "B2", " {} "),
         ("cut.json", "B2", f'{{"Lost": {whole}'),
         ("trailing.json", "B3", f'{{"Lost": {whole}}} and more'),
@@ -193,9 +331,18 @@ def _embeddings(dice: random.Random) -> list[tuple]:
         shared = _vector(dice, dimensions)
         unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
         for _ in range(150):
-            rare = [dice.choice(unusable), _vector(dice, 3), [2 * x for x in shared], [-x for x in shared]]
-            vector = dice.choice([shared] * 4 + [_vector(dice, dimensions)] * 6 + [dice.choice(rare)] * 2)
-            rows.append((f"A{dice.randrange(130)}", model, START + timedelta(hours=2 * len(rows)), vector))
+            rare = [
+                dice.choice(unusable),
+                _vector(dice, 3),
+                [2 * x for x in shared],
+                [-x for x in shared],
+            ]
+            vector = dice.choice(
+                [shared] * 4 + [_vector(dice, dimensions)] * 6 + [dice.choice(rare)] * 2
+            )
+            rows.append(
+                (f"A{dice.randrange(130)}", model, START + timedelta(hours=2 * len(rows)), vector)
+            )
     rows.append(("A1", "lonely", START + timedelta(hours=168), [1.0]))
     rows.append(("A1", "lonely", START + timedelta(hours=168, microseconds=1), [2.0]))
     return rows + rows[::7]
@@ -203,9 +350,16 @@ def _embeddings(dice: random.Random) -> list[tuple]:
 
 def _searches(dice: random.Random) -> list[tuple]:
     unset = dict.fromkeys(["category_code", "year_min", "year_max", "min_arr_usd"])
-    limits = [{"category_code": "AI_ML"}, {"year_min": 2023, "year_max": 2024}, {"min_arr_usd": 50_000_000}, {}]
+    limits = [
+        {"category_code": "AI_ML"},
+        {"year_min": 2023, "year_max": 2024},
+        {"min_arr_usd": 50_000_000},
+        {},
+    ]
     asked = [("newsvec-2", _vector(dice, 384), unset | limit, 40) for limit in limits]
     asked += [("newsvec-1", _vector(dice, 6), None, top_k) for top_k in (None, 0, -1, 1, 10**9)]
-    asked += [("newsvec-2", vector, None, 3) for vector in (None, [0.0] * 384, _vector(dice, 3), [1.0])]
+    asked += [
+        ("newsvec-2", vector, None, 3) for vector in (None, [0.0] * 384, _vector(dice, 3), [1.0])
+    ]
     asked += [("retired", _vector(dice, 6), None, 3)]
     return [(number, *search) for number, search in enumerate(asked)]

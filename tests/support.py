@@ -46,11 +46,15 @@ def stop_at(method: str, table: Table) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         return write(warehouse, written, rows)
 
-    with patch.object(Warehouse, method, write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Warehouse, method, write_or_stop), pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         yield
 
 
-def write_tables(folder: Path, contents: Mapping[Table, list[dict]], like: str | None = None) -> str:
+def write_tables(
+    folder: Path, contents: Mapping[Table, list[dict]], like: str | None = None
+) -> str:
     """Write input tables to a data folder. With `like`, the other tables are copied from there."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in INPUT_TABLES:
@@ -98,7 +102,9 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _sort_key(row: dict) -> list[tuple[str, float]]:
-    cells = [("", value) if isinstance(value, float) else (str(value), 0.0) for value in row.values()]
+    cells = [
+        ("", value) if isinstance(value, float) else (str(value), 0.0) for value in row.values()
+    ]
     return [(text, 0.0) for text, _ in cells] + cells
 
 

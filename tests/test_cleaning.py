@@ -23,12 +23,16 @@ def evaluated(spark, values, expression):
 
 
 def amounts(spark, values, settings=DEFAULT_SETTINGS):
-    return {row.value: row for row in with_amount(texts(spark, values), "value", settings).collect()}
+    return {
+        row.value: row for row in with_amount(texts(spark, values), "value", settings).collect()
+    }
 
 
 def read_dates(spark, batches):
     rows = [(batch, "file", 0, value) for batch, values in batches.items() for value in values]
-    records = spark.createDataFrame(rows, "batch_id string, source_file string, source_row_num long, value string")
+    records = spark.createDataFrame(
+        rows, "batch_id string, source_file string, source_row_num long, value string"
+    )
     parsed = dates.with_date(records, "value", dates.convention_lookup(records, "value"))
     return {
         (row.batch_id, row.value): (row.published_date, row.date_status, row.date_convention_used)
@@ -63,7 +67,10 @@ def test_a_failed_amount_has_only_a_status(spark):
     expected = {
         **dict.fromkeys([None, "", "\t", "N/A", " - ", "None"], "missing"),
         **dict.fromkeys([" NOT Disclosed", "undisclosed"], "not_disclosed"),
-        **dict.fromkeys(["eight figures", "$5M USD", "$500K", "$1M-$2M", "1 - 2 - 3", "nan", "5d"], "unparseable"),
+        **dict.fromkeys(
+            ["eight figures", "$5M USD", "$500K", "$1M-$2M", "1 - 2 - 3", "nan", "5d"],
+            "unparseable",
+        ),
     }
     for value, row in amounts(spark, expected).items():
         assert (row.arr_status, row.currency_inferred) == (expected[value], False)
@@ -85,12 +92,22 @@ def test_settings_teach_the_amount_parser(spark):
         read_leading_usd=True,
     )
     found = amounts(spark, ["₹5 crore", " USD 500K", "0", "$5M"], settings)
-    assert [row.arr_usd or row.arr_status for row in found.values()] == [600_000, 500_000, "missing", "unparseable"]
+    assert [row.arr_usd or row.arr_status for row in found.values()] == [
+        600_000,
+        500_000,
+        "missing",
+        "unparseable",
+    ]
 
 
 @pytest.mark.parametrize(
     "fields",
-    [{"fx_rates": {"USD": 1}}, {"currency_signs": {"US$": "USD"}}, {"review_score": 0.95}, {"medium_company_max": 1}],
+    [
+        {"fx_rates": {"USD": 1}},
+        {"currency_signs": {"US$": "USD"}},
+        {"review_score": 0.95},
+        {"medium_company_max": 1},
+    ],
 )
 def test_contradictory_settings_are_refused(fields):
     with pytest.raises(ValueError):
@@ -100,7 +117,15 @@ def test_contradictory_settings_are_refused(fields):
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
 def test_unambiguous_dates_are_parsed_and_impossible_ones_are_not(spark, zone):
     good = ["2023-03-09", " 2023-03-09T23:59:59Z", "9 mar 2023", "MARCH\t09,  2023"]
-    bad = [None, "2023/03/09", "2023-02-29", "9 March 2023", "Mar 9, 2023", "0000-03-09", "2023-03-09T24:00:00Z"]
+    bad = [
+        None,
+        "2023/03/09",
+        "2023-02-29",
+        "9 March 2023",
+        "Mar 9, 2023",
+        "0000-03-09",
+        "2023-03-09T24:00:00Z",
+    ]
     with configured(spark, {"spark.sql.session.timeZone": zone}):
         found = read_dates(spark, {"batch": good + bad})
     assert {found["batch", value] for value in good} == {(date(2023, 3, 9), "parsed", None)}
@@ -114,7 +139,9 @@ def test_day_and_month_order_needs_unanimous_evidence_in_the_same_batch_and_form
         "both": ["02/23/2023", "02/24/2023", "23/02/2023"],
         "dashes": ["02-23-2023"],
     }
-    found = read_dates(spark, {batch: [*values, "04/05/2021"] for batch, values in evidence.items()})
+    found = read_dates(
+        spark, {batch: [*values, "04/05/2021"] for batch, values in evidence.items()}
+    )
     assert {batch: found[batch, "04/05/2021"] for batch in evidence} == {
         "months": (date(2021, 4, 5), "parsed", "month_first"),
         "days": (date(2021, 5, 4), "parsed", "day_first"),
@@ -137,22 +164,48 @@ def test_whole_numbers(spark):
 
 
 def test_match_forms_lose_one_legal_suffix(spark):
-    expected = {" Vel-Trix, Inc. ": "veltrix", "Veltrix Corp Ltd": "veltrixcorp", "Zinc": "zinc", " Inc.": "inc", "Åå": ""}
+    expected = {
+        " Vel-Trix, Inc. ": "veltrix",
+        "Veltrix Corp Ltd": "veltrixcorp",
+        "Zinc": "zinc",
+        " Inc.": "inc",
+        "Åå": "",
+    }
     assert evaluated(spark, expected, text.match_form("value", LEGAL_SUFFIXES)) == expected
 
 
 def test_labels_get_the_code_of_the_last_entry_that_lists_them(spark):
     category_map = spark.createDataFrame(
-        [("LATE", 5, ["shared "]), ("EARLY", 1, ["Big  Data", "Shared", None, ""]), ("NONE", 9, None)],
+        [
+            ("LATE", 5, ["shared "]),
+            ("EARLY", 1, ["Big  Data", "Shared", None, ""]),
+            ("NONE", 9, None),
+        ],
         tables.CATEGORY_MAP.schema,
     )
-    expected = {"\tBIG data": "EARLY", "Shared": "LATE", "BigData": "UNKNOWN", "": "UNKNOWN", None: "UNKNOWN"}
-    assert dict(Taxonomy(category_map).with_code(texts(spark, expected), "value", "code", "value").collect()) == expected
+    expected = {
+        "\tBIG data": "EARLY",
+        "Shared": "LATE",
+        "BigData": "UNKNOWN",
+        "": "UNKNOWN",
+        None: "UNKNOWN",
+    }
+    assert (
+        dict(
+            Taxonomy(category_map)
+            .with_code(texts(spark, expected), "value", "code", "value")
+            .collect()
+        )
+        == expected
+    )
 
 
 def test_size_bands_include_their_upper_bounds(spark):
     expected = {"9999": "Small", "10000": "Medium", "30000": "Medium", "30001": "Large", None: None}
-    assert evaluated(spark, expected, gold.size_band(F.col("value").cast("int"), DEFAULT_SETTINGS)) == expected
+    assert (
+        evaluated(spark, expected, gold.size_band(F.col("value").cast("int"), DEFAULT_SETTINGS))
+        == expected
+    )
 
 
 def test_keys_are_stable_namespaced_and_null_for_blanks(spark):
@@ -161,4 +214,6 @@ def test_keys_are_stable_namespaced_and_null_for_blanks(spark):
     assert found[" "] is found[None] is None
 
     kinds = (keys.company_key, keys.article_key, keys.observation_key, keys.value_hash)
-    assert len(set(texts(spark, ["a1"]).select(*[kind("value") for kind in kinds]).first())) == len(kinds)
+    assert len(
+        set(texts(spark, ["a1"]).select(*[kind("value") for kind in kinds]).first())
+    ) == len(kinds)

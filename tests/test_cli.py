@@ -9,11 +9,14 @@ from ledgerline import tables
 from ledgerline.cli import main
 from ledgerline.jobs.run import open_warehouse
 
-ARTICLES = """article_id,title,summary,company_name,published_date,category,revenue,url,author,word_count
+ARTICLES = """\
+article_id,title,summary,company_name,published_date,category,revenue,url,author,word_count
 N1,Veltrix grows,"Up, again",Veltrix Inc.,02/23/2023,ML,$80M,https://news.example/1,Ana,300
 N2,Veltrix again,,No,"March 1, 2024",Cloud,USD 95M,https://news.example/2,,
 """
-COMPANIES = {"Veltrix": dict(zip(tables.COMPANY_FIELDS, [2006, "Oslo", 12000, "Cloud", False, None]))}
+COMPANIES = {
+    "Veltrix": dict(zip(tables.COMPANY_FIELDS, [2006, "Oslo", 12000, "Cloud", False, None]))
+}
 CONFIG = {"company_aliases.yaml": "No: Veltrix", "category_map.yaml": "AI_ML: [ML]\nCLOUD: [Cloud]"}
 
 
@@ -26,11 +29,25 @@ def folders(spark, tmp_path):
 
 
 def run(folder: Path, *options: str) -> None:
-    main(["run", "--articles", f"{folder}/news.csv", "--companies", f"{folder}/firms.json", "--batch-id", "B1", *options])
+    main(
+        [
+            "run",
+            "--articles",
+            f"{folder}/news.csv",
+            "--companies",
+            f"{folder}/firms.json",
+            "--batch-id",
+            "B1",
+            *options,
+        ]
+    )
 
 
 def exported(folder: Path, number: int) -> dict[str, str]:
-    return {part.parent.name: part.read_text() for part in folder.glob(f"out/exports/export-{number:06d}/*/*.csv")}
+    return {
+        part.parent.name: part.read_text()
+        for part in folder.glob(f"out/exports/export-{number:06d}/*/*.csv")
+    }
 
 
 def test_run_twice_then_backfill_and_rebuild(spark, folders, tmp_path, capsys):
@@ -38,9 +55,16 @@ def test_run_twice_then_backfill_and_rebuild(spark, folders, tmp_path, capsys):
     run(tmp_path, *folders)
     assert capsys.readouterr().out.count("fact_arr_observation: 1 rows") == 2
     assert exported(tmp_path, 1) == exported(tmp_path, 2)
-    assert 'N1,Veltrix grows,Veltrix,2023-02-23,ML,80000000,"Up, again"' in exported(tmp_path, 2)["ai_articles_enriched"]
+    assert 'N1,Veltrix grows,Veltrix,2023-02-23,ML,80000000,"Up, again"' in exported(
+        tmp_path, 2
+    )["ai_articles_enriched"]
     warehouse = open_warehouse(spark, str(tmp_path / "out"))
-    layers = (tables.BRONZE_ARTICLES, tables.BRONZE_COMPANIES, tables.SILVER_ARTICLES, tables.QUARANTINE)
+    layers = (
+        tables.BRONZE_ARTICLES,
+        tables.BRONZE_COMPANIES,
+        tables.SILVER_ARTICLES,
+        tables.QUARANTINE,
+    )
     assert [warehouse.row_count(table) for table in layers] == [2, 1, 2, 1]
 
     (tmp_path / "settings.yaml").write_text("read_leading_usd: true")

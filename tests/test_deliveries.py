@@ -48,12 +48,16 @@ def test_added_columns_can_be_read_back_from_bronze(spark, any_dir):
 
     headers = {file["file_name"]: frozenset(header) for file, header, _ in files}
     pairs = {(headers[cell["source_file"]], cell["schema_version"]) for cell in dicts(cells)}
-    assert len(pairs) == len({header for header, _ in pairs}) == len({version for _, version in pairs})
+    assert (
+        len(pairs) == len({header for header, _ in pairs}) == len({version for _, version in pairs})
+    )
 
 
 def test_streamed_files_land_unless_their_own_schema_is_broken(spark, any_dir):
     expected = []
-    for (file, _, records), check in zip(brute_force.csv_files(any_dir), brute_force.file_checks(any_dir)):
+    for (file, _, records), check in zip(
+        brute_force.csv_files(any_dir), brute_force.file_checks(any_dir)
+    ):
         landed = records if check["file_ok"] else []
         expected.append(
             {
@@ -61,29 +65,46 @@ def test_streamed_files_land_unless_their_own_schema_is_broken(spark, any_dir):
                 "batch_id": file["batch_id"],
                 "landed": check["file_ok"],
                 "bronze_rows": len(landed),
-                "distinct_articles": len({record["article_id"].strip() for record in landed} - {""}),
+                "distinct_articles": len(
+                    {record["article_id"].strip() for record in landed} - {""}
+                ),
             }
         )
     assert_same_rows(streams.stream_file_ingest(spark, any_dir), expected)
 
 
 def test_company_files_overwrite_the_dimension(spark, any_dir, tmp_path):
-    from_files = write_tables(tmp_path, {tables.COMPANY_METADATA: brute_force.delivered_companies(any_dir)}, any_dir)
+    from_files = write_tables(
+        tmp_path, {tables.COMPANY_METADATA: brute_force.delivered_companies(any_dir)}, any_dir
+    )
     stored, delivered = (
-        {row["company_key"]: row for row in dicts(stated("dim_company", folder))} for folder in (any_dir, from_files)
+        {row["company_key"]: row for row in dicts(stated("dim_company", folder))} for folder in (
+            any_dir,
+            from_files,
+        )
     )
+    actions = {(True, False): "kept", (True, True): "updated", (False, True): "inserted"}
     expected = [
-        {**row, "merge_action": "kept" if key not in delivered else "updated" if key in stored else "inserted"}
+        {
+            **row,
+            "merge_action": actions[key in stored, key in delivered],
+        }
         for key, row in (stored | delivered).items()
     ]
     assert_same_rows(warehouse_queries.dim_company_merge(spark, any_dir), expected)
 
 
 def test_whole_run_models_the_accepted_batches(spark, any_dir, tmp_path):
-    accepted = {check["batch_id"] for check in brute_force.file_checks(any_dir) if check["batch_accepted"]}
+    accepted = {
+        check["batch_id"] for check in brute_force.file_checks(any_dir) if check["batch_accepted"]
+    }
     inputs = {
-        tables.ARTICLE_RECORDS: [row for row in brute_force.bronze_articles(any_dir) if row["batch_id"] in accepted],
-        tables.COMPANY_METADATA: read_rows(any_dir, tables.COMPANY_METADATA) + brute_force.delivered_companies(any_dir),
+        tables.ARTICLE_RECORDS: [
+            row for row in brute_force.bronze_articles(any_dir) if row["batch_id"] in accepted
+        ],
+        tables.COMPANY_METADATA: read_rows(
+            any_dir, tables.COMPANY_METADATA
+        ) + brute_force.delivered_companies(any_dir),
     }
     folder = write_tables(tmp_path, inputs, any_dir)
     articles = {row["article_id"]: row for row in dicts(stated("dim_article", folder))}
@@ -91,9 +112,24 @@ def test_whole_run_models_the_accepted_batches(spark, any_dir, tmp_path):
     exported = set(stated("ai_articles_enriched", folder)["article_id"].to_pylist())
     expected = [
         {
-            **{name: fact[name] for name in ("article_id", "observed_date", "arr_usd", "company_age_at_obs", "batch_id")},
-            **{name: articles.get(fact["article_id"], {}).get(name) for name in ("title", "category_std")},
-            **{name: companies.get(fact["company_key"], {}).get(name) for name in ("company_name", "industry_std")},
+            **{
+                name: fact[name]
+                for name in (
+                    "article_id",
+                    "observed_date",
+                    "arr_usd",
+                    "company_age_at_obs",
+                    "batch_id",
+                )
+            },
+            **{
+                name: articles.get(fact["article_id"], {}).get(name)
+                for name in ("title", "category_std")
+            },
+            **{
+                name: companies.get(fact["company_key"], {}).get(name)
+                for name in ("company_name", "industry_std")
+            },
             "in_ai_export": fact["article_id"] in exported,
         }
         for fact in dicts(stated("fact_arr_observation", folder))
@@ -123,4 +159,6 @@ def test_master_data_check_finds_every_planted_problem(spark, odd_dir):
         ("variant_conflict", "category_map", "shared", None),
     ]
     assert len(colliding) == 4
-    assert Counter(map(tuple, quality.reference_data_check(spark, odd_dir).collect())) == Counter(expected)
+    assert Counter(
+        map(tuple, quality.reference_data_check(spark, odd_dir).collect())
+    ) == Counter(expected)

@@ -18,13 +18,19 @@ from tests.support import assert_same_rows, dicts, read_rows, stated
 
 
 def test_quantiles_are_within_one_percent_in_rank(spark, any_dir):
-    industries = {row["company_key"]: row["industry_std"] for row in dicts(stated("dim_company", any_dir))}
+    industries = {
+        row["company_key"]: row["industry_std"] for row in dicts(stated("dim_company", any_dir))
+    }
     groups = defaultdict(list)
     for fact in dicts(stated("fact_arr_observation", any_dir)):
-        groups[industries.get(fact["company_key"], "UNKNOWN"), fact["observed_date"].year].append(fact["arr_usd"])
+        groups[industries.get(fact["company_key"], "UNKNOWN"), fact["observed_date"].year].append(
+            fact["arr_usd"]
+        )
 
     found = reports.arr_quantiles_approx(spark, any_dir).collect()
-    assert sorted(row[:3] for row in found) == sorted((*group, p) for group in groups for p in PERCENTILES)
+    assert sorted(row[:3] for row in found) == sorted(
+        (*group, p) for group in groups for p in PERCENTILES
+    )
     for row in found:
         amounts, share = groups[row[:2]], row.percentile / 100
         assert row.observation_count == len(amounts) and row.arr_usd in amounts
@@ -35,9 +41,19 @@ def test_quantiles_are_within_one_percent_in_rank(spark, any_dir):
 def test_distinct_counts_are_within_five_percent(spark, any_dir):
     records = read_rows(any_dir, tables.ARTICLE_RECORDS)
     found = dicts(reports.batch_cardinality_approx(spark, any_dir))
-    assert {row["batch_id"]: row["record_count"] for row in found} == Counter(r["batch_id"] for r in records)
-    for name, field, clean in (("articles", "article_id", str.strip), ("names", "company_name", str), ("authors", "author", str)):
-        values = [(record["batch_id"], clean(record[field])) for record in records if (record[field] or "").strip()]
+    assert {row["batch_id"]: row["record_count"] for row in found} == Counter(
+        r["batch_id"] for r in records
+    )
+    for name, field, clean in (
+        ("articles", "article_id", str.strip),
+        ("names", "company_name", str),
+        ("authors", "author", str),
+    ):
+        values = [
+            (record["batch_id"], clean(record[field]))
+            for record in records
+            if (record[field] or "").strip()
+        ]
         for row in found:
             own = len({value for batch, value in values if batch == row["batch_id"]})
             to_date = len({value for batch, value in values if batch <= row["batch_id"]})
@@ -46,11 +62,20 @@ def test_distinct_counts_are_within_five_percent(spark, any_dir):
 
 
 def test_frequent_failures_are_those_on_one_percent_of_a_stage(spark, any_dir):
-    failures = [row for row in dicts(stated("quarantine_record", any_dir)) if row["raw_value"] is not None]
+    failures = [
+        row for row in dicts(stated("quarantine_record", any_dir)) if row["raw_value"] is not None
+    ]
     stages = Counter(row["failure_stage"] for row in failures)
     expected = [
-        {"failure_stage": stage, "raw_value": value, "stage_rows": stages[stage], "estimated_count": count}
-        for (stage, value), count in Counter((row["failure_stage"], row["raw_value"]) for row in failures).items()
+        {
+            "failure_stage": stage,
+            "raw_value": value,
+            "stage_rows": stages[stage],
+            "estimated_count": count,
+        }
+        for (stage, value), count in Counter(
+            (row["failure_stage"], row["raw_value"]) for row in failures
+        ).items()
         if 100 * count >= stages[stage]
     ]
     assert_same_rows(reports.frequent_failures_approx(spark, any_dir), expected)
@@ -60,9 +85,13 @@ def test_approximate_neighbours_find_nine_tenths_of_the_nearest(spark, any_dir):
     exact = dicts(stated("article_similarity", any_dir))
     bars = defaultdict(lambda: 1.0)
     for row in exact:
-        bars[row["article_id"], row["model_name"]] = min(row["cosine"], bars[row["article_id"], row["model_name"]])
+        bars[row["article_id"], row["model_name"]] = min(
+            row["cosine"], bars[row["article_id"], row["model_name"]]
+        )
     found = vectors.article_similarity_approx(spark, any_dir).collect()
-    hits = Counter(row.model_name for row in found if row.cosine >= bars[row.article_id, row.model_name] - 1e-5)
+    hits = Counter(
+        row.model_name for row in found if row.cosine >= bars[row.article_id, row.model_name] - 1e-5
+    )
     for model, count in Counter(row["model_name"] for row in exact).items():
         assert 0.9 * count <= hits[model] <= count
 
@@ -76,7 +105,9 @@ def test_topics_are_compact_and_their_distances_are_right(spark, any_dir):
     found = learning.article_topic_clusters(spark, any_dir).toPandas()
     assert sorted(found.article_id) == sorted(units)
     if units:
-        points, clusters = np.array([units[name] for name in found.article_id]), found.cluster_id.to_numpy()
+        points, clusters = np.array(
+            [units[name] for name in found.article_id]
+        ), found.cluster_id.to_numpy()
         gaps = {c: ((points - points[clusters == c].mean(0)) ** 2).sum(1) for c in set(clusters)}
         own = np.array([gaps[cluster][row] for row, cluster in enumerate(clusters)])
         assert set(clusters) <= set(range(8))
@@ -99,17 +130,27 @@ def test_every_article_gets_a_category_that_was_seen_in_training(spark, any_dir)
 
 
 def test_categories_are_predicted_for_two_thirds_of_the_holdout(spark, data_dir):
-    holdout = learning.category_classifier(spark, data_dir).where("data_split = 'holdout'").toPandas()
+    holdout = (
+        learning.category_classifier(spark, data_dir).where("data_split = 'holdout'").toPandas()
+    )
     assert (holdout.predicted_category == holdout.category_std).mean() >= 0.65
 
 
 def test_holdout_labels_influence_no_prediction(spark):
     articles = spark.createDataFrame(
-        [("a", "1", "AI_ML", "neural nets", None), ("b", "2", "PAY", None, "card fees"), ("0", "3", "PAY", "neural", "")],
+        [
+            ("a", "1", "AI_ML", "neural nets", None),
+            ("b", "2", "PAY", None, "card fees"),
+            ("0", "3", "PAY", "neural", ""),
+        ],
         "article_sk string, article_id string, category_std string, title string, summary string",
     )
-    relabelled = articles.withColumn("category_std", F.expr("IF(article_sk = '0', 'OTHER', category_std)"))
-    assert_same_rows(*[predict_categories(rows).drop("category_std") for rows in (articles, relabelled)])
+    relabelled = articles.withColumn(
+        "category_std", F.expr("IF(article_sk = '0', 'OTHER', category_std)")
+    )
+    assert_same_rows(
+        *[predict_categories(rows).drop("category_std") for rows in (articles, relabelled)]
+    )
 
 
 def test_one_known_category_is_predicted_for_all_and_none_gives_nulls(spark):
@@ -118,13 +159,19 @@ def test_one_known_category_is_predicted_for_all_and_none_gives_nulls(spark):
         "article_sk string, article_id string, category_std string, title string, summary string",
     )
     assert [row[-2:] for row in predict_categories(articles).collect()] == [("AI_ML", 1.0)] * 2
-    assert [row[-2:] for row in predict_categories(articles.where("article_sk = 'b'")).collect()] == [(None, None)]
+    assert [
+        row[-2:] for row in predict_categories(articles.where("article_sk = 'b'")).collect()
+    ] == [(None, None)]
 
 
 def test_every_company_gets_a_positive_estimate(spark, any_dir):
-    latest = {row["company_key"]: row["arr_usd"] for row in dicts(stated("company_arr_latest", any_dir))}
+    latest = {
+        row["company_key"]: row["arr_usd"] for row in dicts(stated("company_arr_latest", any_dir))
+    }
     found = learning.company_arr_estimate(spark, any_dir).collect()
-    assert sorted(row.company_key for row in found) == sorted(stated("dim_company", any_dir)["company_key"].to_pylist())
+    assert sorted(row.company_key for row in found) == sorted(
+        stated("dim_company", any_dir)["company_key"].to_pylist()
+    )
     for row in found:
         held_out = "holdout" if row.company_key[0] in "012" else "train"
         assert row.latest_arr_usd == latest.get(row.company_key)
@@ -134,7 +181,12 @@ def test_every_company_gets_a_positive_estimate(spark, any_dir):
 
 def test_arr_estimates_beat_the_median_on_the_holdout(spark, data_root):
     folder = str(data_root / "sf0.1")
-    found = estimate_arr(*[spark.createDataFrame(stated(name, folder)) for name in ("dim_company", "company_arr_latest")])
+    found = estimate_arr(
+        *[
+            spark.createDataFrame(stated(name, folder))
+            for name in ("dim_company", "company_arr_latest")
+        ]
+    )
     rows = found.collect()
     typical = median(row.latest_arr_usd for row in rows if row.data_split == "train")
     holdout = [row for row in rows if row.data_split == "holdout"]
@@ -144,7 +196,9 @@ def test_arr_estimates_beat_the_median_on_the_holdout(spark, data_root):
 
 def test_every_article_is_stored_with_a_unit_vector(spark, any_dir):
     found = dicts(learning.article_embedding_build(spark, any_dir))
-    assert sorted(row["article_id"] for row in found) == sorted(stated("dim_article", any_dir)["article_id"].to_pylist())
+    assert sorted(row["article_id"] for row in found) == sorted(
+        stated("dim_article", any_dir)["article_id"].to_pylist()
+    )
     for row in found:
         assert len(row["embedding"]) == row["dimensions"] == 384
         assert np.linalg.norm(row["embedding"]) == pytest.approx(1, abs=1e-6)
@@ -160,6 +214,8 @@ def test_shared_wording_brings_articles_close(spark):
         ],
         "article_id string, title string, summary string",
     )
-    found = {row.article_id: np.array(row.embedding) for row in encode_articles(articles, 384).collect()}
+    found = {
+        row.article_id: np.array(row.embedding) for row in encode_articles(articles, 384).collect()
+    }
     assert (found["first"] == found["same"]).all()
     assert found["first"] @ found["related"] > 0.4 > 0.2 > found["first"] @ found["other"]

@@ -21,22 +21,45 @@ def mistyped(dice, word, letters):
 
 
 def all_pairs(probes, entries, threshold):
-    matchers = [SequenceMatcher(None, probe, entry, autojunk=False) for probe in set(probes) for entry in entries]
-    close = [matcher for matcher in matchers if matcher.real_quick_ratio() >= threshold <= matcher.quick_ratio()]
-    return sorted((matcher.a, matcher.b, matcher.ratio()) for matcher in close if matcher.ratio() >= threshold)
+    matchers = [
+        SequenceMatcher(None, probe, entry, autojunk=False)
+        for probe in set(probes)
+        for entry in entries
+    ]
+    close = [
+        matcher
+        for matcher in matchers
+        if matcher.real_quick_ratio() >= threshold <= matcher.quick_ratio()
+    ]
+    return sorted(
+        (matcher.a, matcher.b, matcher.ratio()) for matcher in close if matcher.ratio() >= threshold
+    )
 
 
 @pytest.mark.parametrize(
-    ("threshold", "layout"), [(0.7, (3, 3)), (0.8, (3, 0)), (0.8, (1, 2)), (0.9, (4, 0)), (0.9, (0, 4)), (1.0, (2, 2))]
+    ("threshold", "layout"), [
+        (0.7, (3, 3)),
+        (0.8, (3, 0)),
+        (0.8, (1, 2)),
+        (0.9, (4, 0)),
+        (0.9, (0, 4)),
+        (1.0, (2, 2)),
+    ]
 )
 def test_no_pair_is_missed_at_any_length(spark, monkeypatch, threshold, layout):
     monkeypatch.setattr(fuzzy, "DEFAULT_LAYOUT", layout)
     dice, letters = random.Random(3), "abcdefgh1qé"
-    entries = sorted({"".join(dice.choices(letters, k=size)) for size in [*range(1, 56), *range(1, 30), 230] * 2})
+    entries = sorted(
+        {"".join(dice.choices(letters, k=size)) for size in [*range(1, 56), *range(1, 30), 230] * 2}
+    )
     probes = [mistyped(dice, entry, letters) for entry in entries for _ in range(3)]
     probes += [entry[cut:] for entry in entries for cut in (len(entry) * 2 // 11, len(entry) // 3)]
-    probes += ["z" * pad + entry for entry in entries for pad in (len(entry) * 2 // 9, len(entry) // 2)]
-    found = FuzzyIndex(forms(spark, entries), "form").matches(forms(spark, [*probes, None, ""]), threshold)
+    probes += [
+        "z" * pad + entry for entry in entries for pad in (len(entry) * 2 // 9, len(entry) // 2)
+    ]
+    found = FuzzyIndex(forms(spark, entries), "form").matches(
+        forms(spark, [*probes, None, ""]), threshold
+    )
     assert sorted(map(tuple, found.collect())) == all_pairs(probes, entries, threshold)
 
 
@@ -44,7 +67,9 @@ def test_names_that_share_their_start_are_still_all_found(spark, tight_limits, m
     monkeypatch.setattr(fuzzy, "CROWDED_PROBES", 10)
     monkeypatch.setattr(fuzzy, "LAYOUT_SAMPLE", 50)
     dice, letters = random.Random(5), "abcdefghijkl"
-    entries = sorted({start + "".join(dice.choices(letters, k=7)) for start in ["international", ""] * 60})
+    entries = sorted(
+        {start + "".join(dice.choices(letters, k=7)) for start in ["international", ""] * 60}
+    )
     probes = [mistyped(dice, entry, letters) for entry in entries]
     found = FuzzyIndex(forms(spark, entries), "form").matches(forms(spark, probes), 0.9)
     assert sorted(map(tuple, found.collect())) == all_pairs(probes, entries, 0.9)
@@ -59,7 +84,9 @@ def test_signatures_come_from_the_end_at_which_the_entries_differ(pattern, varyi
 
 
 def test_a_score_of_exactly_the_threshold_passes(spark):
-    found = FuzzyIndex(forms(spark, ["brumadorex"]), "form").matches(forms(spark, ["brumadoerx", "burmadoerx"]), 0.9)
+    found = FuzzyIndex(forms(spark, ["brumadorex"]), "form").matches(
+        forms(spark, ["brumadoerx", "burmadoerx"]), 0.9
+    )
     assert list(map(tuple, found.collect())) == [("brumadoerx", "brumadorex", 0.9)]
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import tables
-from ledgerline.jobs import landing, loading, merging
+from ledgerline.jobs import landing, loading
 from ledgerline.jobs.batches import in_batches
 from ledgerline.queries import common
 from ledgerline.queries import warehouse as warehouse_queries
@@ -30,7 +30,9 @@ def master(spark, odd_dir):
 def assert_gold_is_built_from(warehouse, data_dir):
     for table in tables.STAR_TABLES:
         assert_same_rows(table.public(warehouse.read(table)), stated(table.name, data_dir))
-    assert_same_rows(warehouse.spark.table(merging.LATEST_VIEW), stated("company_arr_latest", data_dir))
+    assert_same_rows(
+        warehouse.spark.table("vw_company_arr_latest"), stated("company_arr_latest", data_dir)
+    )
 
 
 def test_merging_the_newest_batch_stamps_only_its_rows(spark, any_dir):
@@ -49,7 +51,9 @@ def test_backfill_applies_the_fix_inside_its_range_only(spark, any_dir, tmp_path
     fixed_dir = write_tables(tmp_path, {tables.ARTICLE_RECORDS: fixed}, any_dir)
 
     def winners(folder):
-        offers = sorted(dicts(stated("offered_observations", folder)), key=lambda offer: offer["arrival"])
+        offers = sorted(
+            dicts(stated("offered_observations", folder)), key=lambda offer: offer["arrival"]
+        )
         return {offer["arr_observation_id"]: offer for offer in offers}
 
     delivered = {row["arrival"]: row for row in dicts(stated("cleaned_articles", any_dir))}
@@ -58,7 +62,13 @@ def test_backfill_applies_the_fix_inside_its_range_only(spark, any_dir, tmp_path
         arrival = row.pop("arrival")
         row["source_value_raw"] = delivered[arrival]["revenue_raw"]
         row["source_value_hash"] = delivered[arrival]["source_value_hash"]
-        action = "inserted" if key not in before else "unchanged" if before[key]["arrival"] == arrival else "replaced"
+        action = (
+            "inserted"
+            if key not in before
+            else "unchanged"
+            if before[key]["arrival"] == arrival
+            else "replaced"
+        )
         expected.append({**row, "backfill_action": action})
     assert_same_rows(warehouse_queries.backfill_reprocess(spark, any_dir), expected)
 
@@ -72,18 +82,30 @@ def test_repeating_a_backfill_changes_nothing(warehouse, records, master):
     assert_same_rows(warehouse.read(tables.FACT), once)
 
 
-def test_strict_load_refuses_batches_whole_and_can_be_repeated(warehouse, records, master, odd_dir, tmp_path, caplog):
+def test_strict_load_refuses_batches_whole_and_can_be_repeated(
+    warehouse, records, master, odd_dir, tmp_path, caplog
+):
     report = loading.load_strictly(warehouse, records, master).orderBy("batch_id").collect()
     assert [turn.batch_id for turn in report if turn.accepted] == CLEAN_BATCHES
     assert f"batch {BATCHES[0]} is refused" in caplog.text
 
-    (again,) = loading.load_strictly(warehouse, in_batches(records, CLEAN_BATCHES[-1:]), master).collect()
+    (again,) = loading.load_strictly(
+        warehouse, in_batches(records, CLEAN_BATCHES[-1:]), master
+    ).collect()
     assert again[3:] == report[-1][3:]
-    clean = [row for row in read_rows(odd_dir, tables.ARTICLE_RECORDS) if row["batch_id"] in CLEAN_BATCHES]
-    assert_gold_is_built_from(warehouse, write_tables(tmp_path / "clean", {tables.ARTICLE_RECORDS: clean}, odd_dir))
-
-
-def test_ingest_resumes_after_a_stop_between_two_tables(spark, warehouse, records, master, odd_dir, tmp_path):
+    clean = [
+        row
+        for row in read_rows(odd_dir, tables.ARTICLE_RECORDS)
+        if row["batch_id"] in CLEAN_BATCHES
+    ]
+    assert_gold_is_built_from(
+        warehouse, write_tables(tmp_path / "clean", {tables.ARTICLE_RECORDS: clean}, odd_dir)
+    )
+
+
+def test_ingest_resumes_after_a_stop_between_two_tables(
+    spark, warehouse, records, master, odd_dir, tmp_path
+):
     assert loading.ingest(warehouse, in_batches(records, BATCHES[:2]), master) == BATCHES[:2]
     articles_before = warehouse.row_count(tables.DIM_ARTICLE)
     with stop_at("upsert", tables.FACT):
@@ -94,10 +116,17 @@ def test_ingest_resumes_after_a_stop_between_two_tables(spark, warehouse, record
     assert loading.ingest(reopened, records, master) == BATCHES[2:]
     assert reopened.row_count(tables.BRONZE_ARTICLES) == records.count()
     assert_gold_is_built_from(reopened, odd_dir)
-    assert_same_rows(tables.LOAD_LOG.public(reopened.read(tables.LOAD_LOG)), stated("incremental_ingest", odd_dir))
+    assert_same_rows(
+        tables.LOAD_LOG.public(reopened.read(tables.LOAD_LOG)),
+        stated("incremental_ingest", odd_dir),
+    )
 
     rules = ("article_id_not_null", "arr_usd_positive")
-    unloadable = sum(row["violations"] for row in dicts(stated("constraint_check", odd_dir)) if row["rule_name"] in rules)
+    unloadable = sum(
+        row["violations"]
+        for row in dicts(stated("constraint_check", odd_dir))
+        if row["rule_name"] in rules
+    )
     assert reopened.row_count(tables.VIOLATING_RECORDS) == unloadable > 0
 
     files = set(tmp_path.rglob("*"))
@@ -105,10 +134,14 @@ def test_ingest_resumes_after_a_stop_between_two_tables(spark, warehouse, record
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_rebuild_drops_what_bronze_does_not_yield_and_survives_a_stop(warehouse, records, master, odd_dir):
+def test_rebuild_drops_what_bronze_does_not_yield_and_survives_a_stop(
+    warehouse, records, master, odd_dir
+):
     landing.land_article_records(warehouse, records)
     warehouse.replace(tables.BRONZE_COMPANY_METADATA, master.company_list)
-    leftovers = warehouse.replace(tables.DIM_COMPANY, master.dim_company.withColumn("company_key", F.md5("company_key")))
+    leftovers = warehouse.replace(
+        tables.DIM_COMPANY, master.dim_company.withColumn("company_key", F.md5("company_key"))
+    )
 
     with stop_at("replace", tables.QUARANTINE):
         loading.rebuild(warehouse, master.aliases, master.category_map)

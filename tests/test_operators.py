@@ -26,13 +26,23 @@ def test_quantiles_are_exact(spark, any_limits):
         "copies": [5] * 50 + [9] * 50,
         None: [0, 0, None, *range(30)],
     }
-    rows = [(key, value) for key, values in {**groups, "nulls": [None] * 20}.items() for value in values]
+    rows = [
+        (key, value) for key, values in {**groups, "nulls": [None] * 20}.items() for value in values
+    ]
     shares = {"least": 0, "lower": 0.25, "middle": 0.5, "most": 1}
     frame = spark.createDataFrame(rows, "key string, value long")
-    found = {row.key: row[1:] for row in group_quantiles(frame, ["key"], "value", shares, F.count("*").alias("n")).collect()}
+    found = {
+        row.key: row[1:]
+        for row in group_quantiles(
+            frame, ["key"], "value", shares, F.count("*").alias("n")
+        ).collect()
+    }
     assert found.pop("nulls") == (None, None, None, None, 20)
     assert found == {
-        key: (*np.quantile([value for value in values if value is not None], list(shares.values())), len(values))
+        key: (
+            *np.quantile([value for value in values if value is not None], list(shares.values())),
+            len(values),
+        )
         for key, values in groups.items()
     }
 
@@ -40,25 +50,46 @@ def test_quantiles_are_exact(spark, any_limits):
 @pytest.mark.parametrize("backwards", [False, True])
 def test_positions_and_previous_values_carry_across_slices(spark, any_limits, backwards):
     dice = random.Random(2)
-    rows = [(dice.choice(["hot", "warm", f"k{n % 40}"]), n, dice.choice([n, *[None] * 20])) for n in range(300)]
-    groups = OrderedGroups(spark.createDataFrame(rows, "key string, time int, mark int"), ["key"], ["time"])
+    rows = [
+        (dice.choice(["hot", "warm", f"k{n % 40}"]), n, dice.choice([n, *[None] * 20]))
+        for n in range(300)
+    ]
+    groups = OrderedGroups(
+        spark.createDataFrame(rows, "key string, time int, mark int"), ["key"], ["time"]
+    )
     numbered = groups.numbered(groups.rows.where("time % 7 != 0"), "position", backwards=backwards)
-    found = groups.with_previous(numbered, {"last_mark": F.col("mark"), "last_time": F.col("time")}, backwards=backwards)
+    found = groups.with_previous(
+        numbered, {"last_mark": F.col("mark"), "last_time": F.col("time")}, backwards=backwards
+    )
 
     seen, expected = defaultdict(list), {}
     for key, time, mark in [row for row in rows if row[1] % 7][:: -1 if backwards else 1]:
         marks = [None, *[earlier for _, earlier in seen[key] if earlier is not None]]
         expected[time] = (len(seen[key]) + 1, marks[-1], seen[key][-1][0] if seen[key] else None)
         seen[key].append((time, mark))
-    assert {row.time: (row.position, row.last_mark, row.last_time) for row in found.collect()} == expected
+    assert (
+        {row.time: (row.position, row.last_mark, row.last_time) for row in found.collect()}
+        == expected
+    )
 
 
 def test_components_follow_long_chains_and_large_stars(spark, any_limits):
     chain = [f"c{number:03d}" for number in random.Random(3).sample(range(60), 60)]
     leaves = [f"s{number:02d}" for number in range(40)]
-    edges = [*zip(chain, chain[1:]), *[(leaf, "star") for leaf in leaves], ("😀", "ﬁ"), ("ﬁ", "😀"), ("loop", "loop")]
+    edges = [
+        *zip(chain, chain[1:]),
+        *[(leaf, "star") for leaf in leaves],
+        ("😀", "ﬁ"),
+        ("ﬁ", "😀"),
+        ("loop", "loop"),
+    ]
     found = dict(connected_components(spark.createDataFrame(edges, "a string, b string")).collect())
-    assert found == {**dict.fromkeys(chain, "c000"), **dict.fromkeys([*leaves, "star"], "s00"), "😀": "ﬁ", "ﬁ": "ﬁ"}
+    assert found == {
+        **dict.fromkeys(chain, "c000"),
+        **dict.fromkeys([*leaves, "star"], "s00"),
+        "😀": "ﬁ",
+        "ﬁ": "ﬁ",
+    }
 
 
 def test_a_thin_probe_finds_the_hot_group(spark):
@@ -70,7 +101,9 @@ def test_a_thin_probe_finds_the_hot_group(spark):
 def test_a_lookup_is_broadcast_only_within_its_measured_limit(spark):
     table = spark.range(100).selectExpr("id AS key", "repeat('x', 1000) AS text")
     for limit, fits in ((200_000, True), (50_000, False)):
-        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES.option: limit}):
+        with configured(
+            spark, {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES.option: limit}
+        ):
             joined = Lookup(table, ["key"]).onto(spark.range(10).toDF("key"), spread_by=["key"])
             assert ("BroadcastHashJoin" in physical_plan(joined)) == fits
 
@@ -79,7 +112,11 @@ def test_a_shuffled_lookup_spreads_its_hot_key_and_keeps_every_row(spark, tight_
     rows = spark.range(3000).selectExpr("id", "IF(id < 2000, 0, id) AS key")
     lookup = Lookup(spark.range(2500).selectExpr("id AS key", "id + 1 AS successor"), ["key"])
     with configured(spark, {"spark.sql.adaptive.enabled": False}):
-        joined = lookup.onto(rows, spread_by=["id"]).withColumn("task", F.spark_partition_id()).toPandas()
+        joined = (
+            lookup.onto(rows, spread_by=["id"])
+            .withColumn("task", F.spark_partition_id())
+            .toPandas()
+        )
     assert sorted(joined.id) == list(range(3000))
     assert ((joined.successor == joined.key + 1) == (joined.key < 2500)).all()
     assert joined.task.value_counts().max() < 1200

@@ -33,7 +33,9 @@ NOTES = Table("notes", "batch_id string, note string", partition_by=("batch_id",
 @pytest.fixture
 def accounts(spark):
     def build(*rows):
-        return spark.createDataFrame([(*row, None) for row in rows], ACCOUNTS.stored_schema).repartition(1)
+        return spark.createDataFrame(
+            [(*row, None) for row in rows], ACCOUNTS.stored_schema
+        ).repartition(1)
 
     return build
 
@@ -51,7 +53,9 @@ def test_merge_inserts_overwrites_with_nulls_and_never_deletes(warehouse, accoun
     merge(warehouse, ACCOUNTS, accounts((2, "b", None, 5), (3, "c", "new", 3)))
     merge(warehouse, ACCOUNTS, accounts())
     assert contents(warehouse) == [(1, "a", "kept", 1), (2, "b", None, 5), (3, "c", "new", 3)]
-    first, second, third = (row.updated_at for row in warehouse.read(ACCOUNTS).orderBy("id").collect())
+    first, second, third = (
+        row.updated_at for row in warehouse.read(ACCOUNTS).orderBy("id").collect()
+    )
     assert first < second == third
 
 
@@ -64,14 +68,23 @@ def test_columns_that_the_source_lacks_keep_their_values(spark, warehouse, accou
 def test_a_rule_lets_the_later_row_stand_and_combines_columns(warehouse, accounts):
     merge(warehouse, ACCOUNTS, accounts((1, "a", "2", 1), (2, "b", "2", 1)))
     rule = MergeRule(keep_later=["note"], combine={"amount": F.try_add})
-    merge(warehouse, ACCOUNTS, accounts((1, "late", "1", 10), (2, "newer", "3", 10), (3, "c", None, 10)), rule)
+    merge(
+        warehouse,
+        ACCOUNTS,
+        accounts((1, "late", "1", 10), (2, "newer", "3", 10), (3, "c", None, 10)),
+        rule,
+    )
     assert contents(warehouse) == [(1, "a", "2", 11), (2, "newer", "3", 11), (3, "c", None, 10)]
 
 
 def test_a_source_that_breaks_constraints_leaves_the_table_intact(warehouse, accounts):
     merge(warehouse, ACCOUNTS, accounts((1, "a", None, 1)))
     with pytest.raises(ConstraintError) as refusal:
-        merge(warehouse, ACCOUNTS, accounts((1, "a", None, 0), (2, "b", "", 1), (2, None, "", 1), (None, "b", "", 1)))
+        merge(
+            warehouse,
+            ACCOUNTS,
+            accounts((1, "a", None, 0), (2, "b", "", 1), (2, None, "", 1), (None, "b", "", 1)),
+        )
     assert refusal.value.violations == {
         "amount_positive": 1,
         "id_not_null": 1,
@@ -102,17 +115,32 @@ def test_a_second_writer_is_noticed(spark, warehouse, accounts):
 
 
 @pytest.mark.parametrize(("fold_share", "base_survives"), [(0.1, False), (100, True)])
-def test_upserts_are_tidied_without_changing_the_table(warehouse, accounts, monkeypatch, fold_share, base_survives):
+def test_upserts_are_tidied_without_changing_the_table(
+    warehouse, accounts, monkeypatch, fold_share, base_survives
+):
     monkeypatch.setattr(storage, "MOST_UPSERTS", 3)
     monkeypatch.setattr(storage, "FOLD_SHARE", fold_share)
-    (base,) = warehouse.replace(ACCOUNTS, accounts((0, "base", None, 1), (1, "a", None, 1))).inputFiles()
+    (base,) = warehouse.replace(
+        ACCOUNTS, accounts((0, "base", None, 1), (1, "a", None, 1))
+    ).inputFiles()
     for amount in range(2, 6):
         warehouse.upsert(ACCOUNTS, accounts((1, "a", None, amount), (amount, "new", None, 1)))
-    assert contents(warehouse) == [(0, "base", None, 1), (1, "a", None, 5), *[(n, "new", None, 1) for n in range(2, 6)]]
+    assert contents(warehouse) == [
+        (0, "base", None, 1),
+        (1, "a", None, 5),
+        *[(n, "new", None, 1) for n in range(2, 6)],
+    ]
     files = warehouse.read(ACCOUNTS).inputFiles()
     assert len(files) <= 3 and (base in files) == base_survives
 
 
+def test_warehouses_in_one_session_keep_their_own_views(spark, warehouse, tmp_path):
+    other = Warehouse(spark, str(tmp_path / "other"), view_prefix="other_")
+    warehouse.define_view("numbers", spark.range(1))
+    other.define_view("numbers", spark.range(2))
+    assert (warehouse.view("numbers").count(), spark.table("other_numbers").count()) == (1, 2)
+
+
 def test_any_label_survives_as_a_partition(spark, warehouse):
     rows = [(label, "note") for label in ("007", "", "a/b=c%20", "2024-01-01")]
     warehouse.append(NOTES, NOTES.empty(spark))
@@ -121,7 +149,21 @@ def test_any_label_survives_as_a_partition(spark, warehouse):
 
 
 def test_csv_export_keeps_every_value_and_the_order_across_files(spark, accounts, tmp_path):
-    notes = ['"', 'say "a", b', " pad\t", "lf\n", "\r\ncrlf", "cr\r", "\\", '\\"', "#hash", "\x00", "😀", "null", None]
+    notes = [
+        '"',
+        'say "a", b',
+        " pad\t",
+        "lf\n",
+        "\r\ncrlf",
+        "cr\r",
+        "\\",
+        '\\"',
+        "#hash",
+        "\x00",
+        "😀",
+        "null",
+        None,
+    ]
     rows = accounts(*[(number, "name", note, 5_200_000_000) for number, note in enumerate(notes)])
     exports = CsvExports(spark, str(tmp_path))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
@@ -142,12 +184,16 @@ def test_only_a_complete_export_replaces_the_previous_one(spark, accounts, tmp_p
     exports = CsvExports(spark, str(tmp_path))
     exports.publish({ACCOUNTS: accounts((1, "a", None, 1))})
     with pytest.raises(Exception, match="disk full"):
-        exports.publish({ACCOUNTS: accounts((2, "b", None, 1)).withColumn("name", F.raise_error("disk full"))})
+        exports.publish(
+            {ACCOUNTS: accounts((2, "b", None, 1)).withColumn("name", F.raise_error("disk full"))}
+        )
     assert exports.read(ACCOUNTS).collect() == [(1, "a", None, 1)]
 
     folder = exports.publish({ACCOUNTS: accounts()})
     assert exports.read(ACCOUNTS).isEmpty()
-    assert [part.read_text() for part in local(folder).glob("accounts/*.csv")] == ["id,name,note,amount\n"]
+    assert [part.read_text() for part in local(folder).glob("accounts/*.csv")] == [
+        "id,name,note,amount\n"
+    ]
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):

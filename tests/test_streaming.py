@@ -30,21 +30,29 @@ def test_a_micro_batch_counts_once_wherever_the_stream_stops(spark, warehouse, o
 
     # This stop comes after the warehouse has the micro-batch, but before Spark knows that.
     replay.release(1)
-    with patch.object(TemporaryFolder, "remove", side_effect=OSError), pytest.raises(StreamingQueryException):
+    with patch.object(TemporaryFolder, "remove", side_effect=OSError), pytest.raises(
+        StreamingQueryException
+    ):
         catch_up()
     replay.release(2)
     catch_up()
 
     expected = stated("stream_resend_filter", odd_dir)
     assert_same_rows(warehouse.read(tables.SEEN_CONTENT), expected)
-    assert_same_rows(warehouse.read(tables.DISTINCT_CONTENT).select("source_value_hash"), expected.select([0]))
+    assert_same_rows(
+        warehouse.read(tables.DISTINCT_CONTENT).select("source_value_hash"), expected.select([0])
+    )
 
 
 def test_late_and_repeated_batches_overwrite_nothing_newer(spark, warehouse, odd_dir, tmp_path):
-    records, master, feed = common.records(spark, odd_dir), common.master_data(spark, odd_dir), str(tmp_path / "feed")
+    records, master, feed = common.records(spark, odd_dir), common.master_data(spark, odd_dir), str(
+        tmp_path / "feed"
+    )
     for batches in (BATCHES[2:], BATCHES[:3]):
         in_batches(records, batches).write.mode("append").parquet(feed)
-        articles.merge_facts(read_feed(spark, feed, tables.ARTICLE_RECORDS.schema), warehouse, master).awaitTermination()
+        articles.merge_facts(
+            read_feed(spark, feed, tables.ARTICLE_RECORDS.schema), warehouse, master
+        ).awaitTermination()
     fact = tables.FACT.public(warehouse.read(tables.FACT), "first_batch_id")
     assert_same_rows(fact, stated("stream_fact_upsert", odd_dir))
     assert_same_rows(warehouse.read(tables.QUARANTINE), stated("quarantine_record", odd_dir))
@@ -55,16 +63,27 @@ def test_a_restatement_withdraws_the_earlier_figure(spark, warehouse, odd_dir, t
     master, feed = common.master_data(spark, odd_dir), str(tmp_path / "feed")
     fields = ("article_id", "company_name", "published_date", "revenue")
     deliveries = {
-        "B1": [("a", "VLX", "2023-01-01", "$1"), ("b", "VLX", "2024-01-01", "$2"), ("c", "Inc", "2024-01-01", "$3")],
+        "B1": [
+            ("a", "VLX", "2023-01-01", "$1"),
+            ("b", "VLX", "2024-01-01", "$2"),
+            ("c", "Inc", "2024-01-01", "$3"),
+        ],
         "B2": [("b", "Orbanite", "2022-01-01", "$100"), ("c", "Orbanite", "2022-01-01", "$201")],
     }
     for batch, rows in deliveries.items():
         lineage = {"batch_id": batch, "source_file": "file"}
-        records = [dict(zip(fields, row), source_row_num=place, **lineage) for place, row in enumerate(rows)]
-        spark.createDataFrame(records, tables.ARTICLE_RECORDS.schema).write.mode("append").parquet(feed)
+        records = [
+            dict(zip(fields, row), source_row_num=place, **lineage)
+            for place, row in enumerate(rows)
+        ]
+        spark.createDataFrame(
+            records, tables.ARTICLE_RECORDS.schema
+        ).write.mode("append").parquet(feed)
         stream = read_feed(spark, feed, tables.ARTICLE_RECORDS.schema)
         articles.track_latest_arr(stream, warehouse, master).awaitTermination()
-    found = warehouse.read(tables.LATEST_ARR).selectExpr("year(observed_date)", "arr_usd", "observation_count")
+    found = warehouse.read(tables.LATEST_ARR).selectExpr(
+        "year(observed_date)", "arr_usd", "observation_count"
+    )
     assert sorted(found.collect()) == [(2022, 150.5, 2), (2023, 1.0, 1)]
 
 
@@ -73,13 +92,25 @@ def test_a_running_file_stream_lands_and_refuses_new_files(warehouse, tmp_path):
     batch.mkdir(parents=True)
     query = articles.land_files(str(batch.parent), warehouse, interval="100 milliseconds")
     try:
-        for name, text in (("empty.csv", ""), ("good.csv", ",".join(tables.ARTICLE_FIELDS) + "\nA1")):
+        for name, text in (
+            ("empty.csv", ""),
+            ("good.csv", ",".join(tables.ARTICLE_FIELDS) + "\nA1"),
+        ):
             (tmp_path / name).write_text(text)
             (tmp_path / name).rename(batch / name)
             query.processAllAvailable()
             query.processAllAvailable()
     finally:
         query.stop()
-    log = {row.file_name: row.refusal_reason for row in warehouse.read(tables.ARTICLE_FILE_LOG).collect()}
-    assert log == {"good.csv": None, "empty.csv": "missing columns: " + ",".join(sorted(tables.ARTICLE_FIELDS))}
-    assert warehouse.read(tables.BRONZE_ARTICLES).select("article_id", "batch_id").collect() == [("A1", "B1")]
+    log = {
+        row.file_name: row.refusal_reason
+        for row in warehouse.read(tables.ARTICLE_FILE_LOG).collect()
+    }
+    assert log == {
+        "good.csv": None,
+        "empty.csv": "missing columns: " + ",".join(sorted(tables.ARTICLE_FIELDS)),
+    }
+    assert (
+        warehouse.read(tables.BRONZE_ARTICLES).select("article_id", "batch_id").collect()
+        == [("A1", "B1")]
+    )
