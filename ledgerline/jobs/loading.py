@@ -38,7 +38,7 @@ def stage_silver(records: DataFrame, master: MasterData) -> DataFrame:
 
 
 def check_batches(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
-    """Judge each batch of stored silver rows alone. Store the results and the offending records."""
+    """Check each batch of stored silver rows alone. Store the results and the offending records."""
     counted = batch_rules.with_repeat_counts(silver)
     with warehouse.transaction():
         results, _ = concurrently(

@@ -16,7 +16,6 @@ from ledgerline.plans import gold
 from ledgerline.plans.arr_series import latest_arr, quarterly_arr
 from ledgerline.plans.model import MasterData
 from ledgerline.runtime import concurrently
-from ledgerline.sources.scratch import store
 from ledgerline.sources.warehouse import Draft, Warehouse
 
 LATEST_VIEW = "company_arr_latest"
@@ -53,7 +52,7 @@ def prepare_merge(
     target = warehouse.read(table)
     offered = table.supplied(source.withColumn("updated_at", F.current_timestamp()))
     if warehouse.has(table):
-        rows = merged_rows(target, store(offered), table.key, rule)
+        rows = merged_rows(target, offered, table.key, rule)
     else:
         rows = offered.unionByName(target, allowMissingColumns=True)
     return checked_draft(warehouse, table, rows)

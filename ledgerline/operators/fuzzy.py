@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.gestalt import matched_characters
 from ledgerline.operators.joins import salted_join
-from ledgerline.operators.sizing import groups_above, is_small
-from ledgerline.runtime import BROADCAST_BYTES, shuffle_width
+from ledgerline.operators.sizing import costly_tasks, groups_above
+from ledgerline.runtime import BROADCAST_BYTES
 from ledgerline.sources.scratch import store_measured
 
 # Entries with more slack than this count as long.
@@ -205,10 +205,7 @@ def _texts(rows: DataFrame, column: str, side: str) -> DataFrame:
 
 def _spread(texts: DataFrame, side: str) -> DataFrame:
     """Fix the number of partitions: the texts look small, but each grows into many rows."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return texts.repartition(
-        cores if is_small(texts) else max(cores, shuffle_width(texts.sparkSession)), side
-    )
+    return texts.repartition(costly_tasks(texts), side)
 
 
 def _signatures(texts: DataFrame, side: str, layout: tuple[int, int], bound: _Bound) -> DataFrame:

@@ -8,6 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.sizing import is_small
+from ledgerline.sources.scratch import store
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -31,12 +34,14 @@ def merged_rows(
 ) -> DataFrame:
     """The whole new row for each key of `source`, which must be unique by key.
 
-    A source null overwrites; a column that the source lacks keeps the target's value. The target is
-    first cut down to the source's keys, so a small source does not shuffle a large target.
+    A source null overwrites; a column that the source lacks keeps the target's value. A large
+    target is first cut down to the source's keys, so that a small source does not shuffle it.
     """
     key = list(key)
-    matching = target.join(source.select(*key), key, "left_semi")
-    paired = source.join(matching.select(*key, F.struct("*").alias("_old")), key, "left")
+    if not is_small(target):
+        source = store(source)
+        target = target.join(source.select(*key), key, "left_semi")
+    paired = source.join(target.select(*key, F.struct("*").alias("_old")), key, "left")
     is_new = F.isnull(f"_old.{key[0]}")
 
     def old_and_new(names: Sequence[str]) -> tuple[Column, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from ledgerline.runtime import GROUP_ROWS
+from ledgerline.runtime import GROUP_ROWS, shuffle_width
 
 # A group at the row limit is expected this often in the probe, and half of that marks it as hot.
 # The chance of overlooking such a group is below one in ten billion.
@@ -17,6 +17,8 @@ PROBE_HITS = 200
 MOST_HOT_KEYS = 10_000
 # Rows that can be told apart take about this much even when compressed.
 LEAST_ROW_BYTES = 4
+# Less input than this is not worth a task of its own.
+LEAST_TASK_BYTES = 32 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,15 +32,22 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= options.autoBroadcastJoinThreshold()
 
 
+def costly_tasks(rows: DataFrame) -> int:
+    """Into how many tasks to divide costly per-row work on `rows`."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if is_small(rows):
+        return min(cores, 1 + estimated_bytes(rows) // LEAST_TASK_BYTES)
+    return max(cores, shuffle_width(spark))
+
+
 def on_all_cores(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal a small table out to all cores before costly per-row work.
+    """Deal a small table out to the cores before costly per-row work.
 
     Spark reads a few megabytes in one task. A larger table is split by its scan and is returned as
     it is, without a shuffle.
     """
-    if not is_small(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    return rows.repartition(costly_tasks(rows), *by) if is_small(rows) else rows
 
 
 def total_bytes(rows: DataFrame) -> Column:

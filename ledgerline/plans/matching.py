@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import has_text, match_form
 from ledgerline.operators.fuzzy import FuzzyIndex
-from ledgerline.operators.joins import Lookup
-from ledgerline.operators.selection import top_per_key
+from ledgerline.operators.joins import Lookup, salted_join
+from ledgerline.operators.sizing import hot_groups
 from ledgerline.runtime import concurrently
 from ledgerline.settings import DEFAULT_SETTINGS, Settings
 from ledgerline.sources.scratch import lasting_property, store
@@ -90,12 +90,15 @@ class NameResolver:
 
         Returns ``match_form``, ``company_name`` and ``match_score``. The earliest entry wins a tie.
         """
-        entries = self.index.entries.withColumnRenamed("match_form", "entry")
-        scored = self.index.matches(forms, threshold).join(entries, "entry")
-        best = top_per_key(
-            scored, ["probe"], [F.desc("score"), "first_row_num", "entry"], 1, "rank"
+        entries = Lookup(self.index.entries.withColumnRenamed("match_form", "entry"), ["entry"])
+        return (
+            entries.onto(self.index.matches(forms, threshold), spread_by=["probe"], how="inner")
+            .groupBy(F.col("probe").alias("match_form"))
+            .agg(
+                F.expr("min_by(company_name, struct(-score, first_row_num, entry)) company_name"),
+                F.max("score").alias("match_score"),
+            )
         )
-        return best.selectExpr("probe AS match_form", "company_name", "score AS match_score")
 
     def resolve(self, records: DataFrame, source: str = "company_name") -> Lookup:
         """Resolve the names in the column `source`, ready for `with_company`.
@@ -107,13 +110,15 @@ class NameResolver:
             records.sparkSession, lambda: store(self.direct_matches(spellings)), lambda: self.index
         )
         left_over = direct.where("match_method IS NULL AND match_form != ''").drop("company_name")
-        scored = store(
-            self.closest_entries(left_over, self.settings.accept_score)
-            .join(left_over, "match_form")
-            .selectExpr("company_name_raw", "company_name", "'fuzzy' AS match_method")
-        )
+        fuzzy = salted_join(
+            left_over,
+            self.closest_entries(left_over, self.settings.accept_score),
+            ["match_form"],
+            hot=hot_groups(left_over, ["match_form"]),
+            spread_by=["company_name_raw"],
+        ).selectExpr("company_name_raw", "company_name", "'fuzzy' AS match_method")
         settled = direct.where("match_method IS NOT NULL").drop("match_form")
-        return Lookup(settled.unionByName(scored), ["company_name_raw"])
+        return Lookup(settled.unionByName(store(fuzzy)), ["company_name_raw"])
 
 
 def with_company(records: DataFrame, names: Lookup) -> DataFrame:

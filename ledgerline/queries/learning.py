@@ -25,7 +25,7 @@ def article_embedding_build(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encoder.encode_articles(
         _latest_texts(spark, data_dir), DEFAULT_SETTINGS.embedding_dimensions
     )
-    return store_encodings(new_warehouse(spark), encoded)
+    return store_encodings(new_warehouse(spark), encoded).drop("embedded_at", "version_count")
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerline.functions.text import article_ref
 from ledgerline.jobs import landing, loading, merging
 from ledgerline.operators.joins import Lookup
 from ledgerline.operators.merge import MergeRule, merged_rows
-from ledgerline.operators.selection import top_per_key
+from ledgerline.operators.selection import last_per_key
 from ledgerline.plans import monitoring
 from ledgerline.plans.arr_series import latest_arr
 from ledgerline.plans.model import CleanArticles, MasterData
@@ -98,7 +98,7 @@ def count_failures(
 
     def apply(batch: DataFrame) -> None:
         outcomes = with_amount(CleanArticles(batch, master).matched, "revenue_raw", master.settings)
-        counts = store(monitoring.hourly_counts(outcomes))
+        counts = monitoring.hourly_counts(outcomes)
         hours = merged_rows(warehouse.read(table), counts, table.key, ADD_COUNTS)
         warehouse.upsert(table, monitoring.with_failure_rate(hours))
 
@@ -127,15 +127,12 @@ def filter_resends(
             )
             .select(*key, "first.*", "times_seen", "last_batch_id")
         )
-        distinct = top_per_key(arrivals, key, tables.ARRIVAL_ORDER, 1, "copy")
-
-        def count_sightings() -> None:
-            counted = merged_rows(seen, store(sightings), key, FIRST_SIGHTING)
-            warehouse.upsert(tables.SEEN_CONTENT, counted)
-
-        def keep_new_content() -> None:
-            warehouse.append(tables.DISTINCT_CONTENT, distinct.join(seen, key, "left_anti"))
-
-        concurrently(warehouse.spark, count_sightings, keep_new_content)
+        counted = merged_rows(seen, sightings, key, FIRST_SIGHTING)
+        unseen = last_per_key(arrivals, key, tables.ARRIVAL_ORDER).join(seen, key, "left_anti")
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.upsert(tables.SEEN_CONTENT, counted),
+            lambda: warehouse.append(tables.DISTINCT_CONTENT, unseen),
+        )
 
     return sink.start(records, warehouse, "filter_resends", apply, interval)

@@ -12,6 +12,7 @@ from ledgerline.jobs.batches import in_batches
 from ledgerline.queries import common
 from ledgerline.queries import warehouse as warehouse_queries
 from ledgerline.settings import Settings
+from ledgerline.sources.inbox import read_inbox
 from ledgerline.sources.warehouse import Warehouse
 from tests.odd_tables import BATCHES, CLEAN_BATCHES
 from tests.support import assert_same_rows, dicts, read_rows, stated, stop_at, write_tables
@@ -134,6 +135,22 @@ def test_ingest_resumes_after_a_stop_between_two_tables(
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_batch_that_grows_is_loaded_again_and_its_dates_are_reread(
+    spark, warehouse, master, tmp_path
+):
+    batch = tmp_path / "inbox" / "batch_id=B1"
+    batch.mkdir(parents=True)
+    months = []
+    for article, date in (("first", "04/05/2023"), ("second", "02/23/2023")):
+        (batch / f"{article}.csv").write_text(f"article_id,published_date\n{article},{date}")
+        landing.land_article_files(warehouse, read_inbox(spark, str(batch.parent)))
+        assert loading.load_pending(warehouse, master) == ["B1"]
+        stored = warehouse.read(tables.DIM_ARTICLE).select("article_id", "published_month")
+        months.append(dict(stored.collect()))
+    assert months == [{"first": 5}, {"first": 4, "second": 2}]
+    assert warehouse.row_count(tables.BRONZE_ARTICLES) == 2
+
+
 def test_rebuild_drops_what_bronze_does_not_yield_and_survives_a_stop(
     warehouse, records, master, odd_dir
 ):

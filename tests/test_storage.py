@@ -65,7 +65,7 @@ def test_columns_that_the_source_lacks_keep_their_values(spark, warehouse, accou
     assert contents(warehouse) == [(1, "a", "kept", 9)]
 
 
-def test_a_rule_lets_the_later_row_stand_and_combines_columns(warehouse, accounts):
+def test_a_rule_lets_the_later_row_stand_and_combines_columns(warehouse, accounts, any_limits):
     merge(warehouse, ACCOUNTS, accounts((1, "a", "2", 1), (2, "b", "2", 1)))
     rule = MergeRule(keep_later=["note"], combine={"amount": F.try_add})
     merge(
