@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline import tables
 from ledgerline.jobs.batches import batch_ids, in_batches, outside_batches
 from ledgerline.operators.joins import Lookup
+from ledgerline.operators.sizing import on_all_cores
 from ledgerline.plans.audits import company_file_problems
 from ledgerline.runtime import concurrently
 from ledgerline.sources import article_csv, company_json
@@ -79,7 +80,8 @@ def land_article_records(warehouse: Warehouse, records: DataFrame) -> None:
     if warehouse.has(tables.BRONZE_LOG):
         records = outside_batches(records, batch_ids(warehouse.read(tables.BRONZE_LOG)))
     if not records.isEmpty():
-        _append_articles(warehouse, article_csv.with_standard_header(records))
+        rows = article_csv.with_standard_header(on_all_cores(records, ["batch_id"]))
+        _append_articles(warehouse, rows)
 
 
 def land_company_files(warehouse: Warehouse, files: DataFrame) -> None:

@@ -35,7 +35,8 @@ def date_conventions(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's date, its format, and whether the order of day and month was a guess."""
     landed = records(spark, data_dir)
-    return dates.with_date(landed, "published_date", dates.convention_lookup(landed)).select(
+    spread = on_all_cores(landed, ARRIVAL_ORDER)
+    return dates.with_date(spread, "published_date", dates.convention_lookup(landed)).select(
         *ARRIVAL_ORDER, "published_date", "date_status", "date_family", "date_convention_used"
     )
 
