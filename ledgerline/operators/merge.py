@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import Lookup
 from ledgerline.operators.sizing import is_small
 from ledgerline.sources.scratch import store
 
@@ -40,7 +41,7 @@ def merged_rows(
     key = list(key)
     if not is_small(target):
         source = store(source)
-        target = target.join(source.select(*key), key, "left_semi")
+        target = Lookup(source.select(*key), key).onto(target, spread_by=key, how="left_semi")
     paired = source.join(target.select(*key, F.struct("*").alias("_old")), key, "left")
     is_new = F.isnull(f"_old.{key[0]}")
 

@@ -13,21 +13,25 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline import tables
 from ledgerline.plans import monitoring
 from ledgerline.queries.common import master_data, new_warehouse, records
-from ledgerline.runtime import concurrently
+from ledgerline.runtime import concurrently, configured
 from ledgerline.sources import inbox
 from ledgerline.sources.inputs import read_input
 from ledgerline.sources.scratch import scratch_path
 from ledgerline.streaming import articles, embeddings
 from ledgerline.streaming.feeds import REPLAY_INCREMENTS, Replay, increment_of
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land article files as they arrive; list each file with its verdict and its bronze rows."""
     warehouse, path = new_warehouse(spark), scratch_path(spark, "inbox")
     archive = read_input(spark, data_dir, tables.ARTICLE_FILES)
-    for number in range(REPLAY_INCREMENTS):
-        inbox.unpack(archive.where(increment_of("file_name") == number), path)
-        articles.land_files(path, warehouse).awaitTermination()
+    # By default, Spark looks up each file of a micro-batch in a task of its own.
+    with configured(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        for number in range(REPLAY_INCREMENTS):
+            inbox.unpack(archive.where(increment_of("file_name") == number), path)
+            articles.land_files(path, warehouse).awaitTermination()
     return monitoring.landed_files(
         warehouse.read(tables.ARTICLE_FILE_LOG), warehouse.read(tables.BRONZE_ARTICLES)
     )

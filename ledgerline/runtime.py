@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import contextvars
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -30,6 +31,22 @@ def build_session(options: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ledgerline").config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
+    """Set session options for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @dataclass(frozen=True)
 class Limit:
     """A size limit that can be overridden in the Spark configuration.

@@ -13,10 +13,11 @@ from ledgerline.runtime import (
     VECTOR_BLOCK_ROWS,
     WHOLE_FILE_BYTES,
     build_session,
+    configured,
 )
 from ledgerline.sources.warehouse import Warehouse
 from tests import odd_tables
-from tests.support import configured, write_tables
+from tests.support import write_tables
 
 TIGHT_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,

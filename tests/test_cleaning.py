@@ -10,8 +10,8 @@ from ledgerline.functions import keys, text
 from ledgerline.functions.amounts import with_amount
 from ledgerline.plans import dates, gold
 from ledgerline.plans.taxonomy import Taxonomy
+from ledgerline.runtime import configured
 from ledgerline.settings import DEFAULT_SETTINGS, LEGAL_SUFFIXES, Settings
-from tests.support import configured
 
 
 def texts(spark, values):

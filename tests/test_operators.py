@@ -12,8 +12,8 @@ from ledgerline.operators.joins import Lookup
 from ledgerline.operators.quantiles import group_quantiles
 from ledgerline.operators.sequences import OrderedGroups
 from ledgerline.operators.sizing import groups_above
-from ledgerline.runtime import BROADCAST_BYTES
-from tests.support import configured, physical_plan
+from ledgerline.runtime import BROADCAST_BYTES, configured
+from tests.support import physical_plan
 
 
 def test_quantiles_are_exact(spark, any_limits):

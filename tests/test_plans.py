@@ -9,7 +9,8 @@ from ledgerline.jobs.batches import in_batches
 from ledgerline.jobs.landing import land_article_records
 from ledgerline.plans import gold
 from ledgerline.queries import common
-from tests.support import configured, physical_plan
+from ledgerline.runtime import configured
+from tests.support import physical_plan
 
 # The JVM never compiles a method with more bytecode than this.
 JIT_METHOD_LIMIT = 8000

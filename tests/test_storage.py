@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from ledgerline.jobs.merging import merge
 from ledgerline.operators.constraints import ConstraintError
 from ledgerline.operators.merge import MergeRule
+from ledgerline.runtime import configured
 from ledgerline.sources import warehouse as storage
 from ledgerline.sources.csv_export import CsvExports
 from ledgerline.sources.scratch import scratch_scope, store
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.tables import Table
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows
 
 ACCOUNTS = Table(
     "accounts",
