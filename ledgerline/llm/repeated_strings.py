@@ -19,11 +19,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bwt import prefix_intervals
 from ledgerline.llm.corpus import KEY, KEY_SCHEMA, distinct_texts, keyed_texts
+from ledgerline.llm.expressions import let
 from ledgerline.llm.removal import runs_by_document, without_runs
 from ledgerline.llm.staging import balanced_join, map_batches, recurring, staged
 from ledgerline.llm.words import hash_each, packed_bytes, scrambled
@@ -79,10 +80,16 @@ def _distinct_pieces(docs: DataFrame, places: DataFrame) -> DataFrame:
     wanted = firsts.groupBy("place.doc", "place.version").agg(
         F.collect_list(F.struct(*PIECE, "weight", "anchor_at", "place.start", "size")).alias("cuts")
     )
-    raw = distinct_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    cuts = raw.join(wanted, list(KEY)).select("text", F.inline("cuts"))
-    cut = F.substring("text", F.col("start") + 1, F.col("size"))
-    return cuts.select(*PIECE, "weight", "anchor_at", cut.alias("bytes"))
+
+    def cut_from(raw: Column) -> Column:
+        return F.transform(
+            "cuts", lambda cut: cut.withField("bytes", raw.substr(cut["start"] + 1, cut["size"]))
+        )
+
+    sources = distinct_texts(docs).join(wanted, list(KEY))
+    return sources.select(F.inline(let(F.col("text").cast("binary"), cut_from))).drop(
+        "start", "size"
+    )
 
 
 def _repeated_windows(pieces: DataFrame, length: int, band: int) -> DataFrame:
