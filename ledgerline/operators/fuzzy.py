@@ -11,9 +11,9 @@ Short entries
     entries share a signature even if many start or end alike.
 
 Long entries
-    These have too many subsequences. They are cut into disjoint pieces instead. Every unmatched
-    character spoils at most one piece, so enough pieces must occur near the same place in the
-    probe.
+    These have too many subsequences. But the unmatched characters are too few to put two into every
+    stretch of a few matched ones. So a pair must share several *grams* near the same place, each
+    solid in one text and with at most one character left out in the other.
 """
 
 from __future__ import annotations
@@ -28,12 +28,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.gestalt import matched_characters
 from ledgerline.operators.joins import salted_join
+from ledgerline.operators.selection import filter_in_place
 from ledgerline.operators.sizing import costly_tasks, groups_above
 from ledgerline.runtime import BROADCAST_BYTES
 from ledgerline.sources.scratch import store_measured
 
 # Entries with more slack than this count as long.
 MOST_SLACK = 7
+LONGEST_GRAM = 8
 # A signature with this many probes has its comparisons dealt out to all partitions.
 CROWDED_PROBES = 4_000
 # What an index row takes in memory besides its text.
@@ -86,6 +88,8 @@ class FuzzyIndex:
         if self._longest > bound.longest_short_text:
             pairs = pairs.unionByName(self._long_candidates(texts, bound))
         sized = pairs.selectExpr("*", "length(probe) AS probe_size", "length(entry) AS entry_size")
+        edits = f"probe_size + entry_size - 2 * {bound.needed}"
+        sized = filter_in_place(sized, F.expr(f"levenshtein(probe, entry) <= {edits}"))
         matched = matched_characters(F.col("probe"), F.col("entry"), F.expr(bound.needed))
         return (
             sized.withColumn("matched", matched)
@@ -115,22 +119,23 @@ class FuzzyIndex:
         return shared.where(possible).select("probe", "entry").distinct()
 
     def _long_candidates(self, probes: DataFrame, bound: _Bound) -> DataFrame:
-        shortest, piece = bound.longest_short_text + 1, bound.piece_length
+        shortest, gram = bound.longest_short_text + 1, bound.gram_length
         entries = self._entries(f"entry_size >= {shortest}")
         probes = probes.where(f"probe_size >= {shortest - bound.slack(shortest)}")
         shared = self._join(
-            _pieces(probes, "probe", piece, step=1),
-            _pieces(entries, "entry", piece, step=piece),
-            self._characters // piece * INDEX_ROW_BYTES,
+            grams(probes, "probe", gram),
+            grams(entries, "entry", gram),
+            self._characters * gram * INDEX_ROW_BYTES,
         )
         probe_slack = f"(probe_size - {bound.needed})"
         entry_slack = f"(entry_size - {bound.needed})"
+        spoiled = f"{gram - 1} * ({probe_slack} + {entry_slack}) DIV 2"
         return (
             shared.where(f"least({probe_slack}, {entry_slack}) >= 0")
             .where(f"probe_start - entry_start BETWEEN -{entry_slack} AND {probe_slack}")
             .groupBy("probe", "probe_size", "entry", "entry_size")
             .count()
-            .where(f"count >= entry_size DIV {piece} - {probe_slack} - {entry_slack}")
+            .where(f"count >= {bound.needed} - {gram - 1} - {spoiled}")
             .selectExpr("probe AS probe_hash", "entry AS entry_hash")
             .join(probes, F.expr("xxhash64(probe) = probe_hash"))
             .join(entries, F.expr("xxhash64(entry) = entry_hash"))
@@ -159,9 +164,11 @@ class _Bound:
         self._share = ratio / (2 - ratio)
         spare = max(1 - self._share, Fraction(1, 100))
         self.longest_short_text = math.ceil((MOST_SLACK + 1) / spare) - 1
-        # The longest pieces of which a long entry has more than its longest partner can spoil.
-        spoiled = spare / self._share
-        self.piece_length = max(1, int(1 / (spoiled + Fraction(1, self.longest_short_text + 1))))
+        # Of the m - q + 1 stretches of q matched characters, each unmatched character lies within
+        # q - 1, and it takes two to spoil one. Grams are as long as surely leaves one unspoiled.
+        matched = math.ceil((self.longest_short_text + 1) * self._share)
+        unmatched = 2 * matched * (1 - ratio) / ratio
+        self.gram_length = min(LONGEST_GRAM, math.ceil(matched / (1 + unmatched / 2)))
 
     def longest_partner(self, size: int) -> int:
         return int(size / self._share)
@@ -236,16 +243,26 @@ def _signatures(texts: DataFrame, side: str, layout: tuple[int, int], bound: _Bo
     )
 
 
-def _pieces(texts: DataFrame, side: str, length: int, step: int) -> DataFrame:
-    """One row per substring of `length` characters, starting at every `step`-th character.
+def grams(texts: DataFrame, side: str, length: int) -> DataFrame:
+    """One row per start in a text and per way of taking `length` characters, skipping one or none.
 
-    The long text itself is replaced by its hash, until few pairs are left.
+    A signature also says whether the entry's gram has a skip, and a probe's gram with a skip asks
+    only for solid ones. The long text itself is replaced by its hash, until few pairs are left.
     """
-    starts = f"sequence(1, greatest({side}_size - {length} + 1, 1), {step})"
-    cut = texts.selectExpr("*", f"xxhash64({side}) AS hash", f"explode({starts}) AS {side}_start")
-    return cut.selectExpr(
-        f"hash AS {side}",
-        f"{side}_size",
-        f"{side}_start",
-        f"xxhash64(substr({side}, {side}_start, {length})) AS signature",
+    start = f"{side}_start"
+    solid, skipping = [length], range(1, length)
+    if side == "entry":
+        shapes = [*product(solid, [False]), *product(skipping, [True])]
+    else:
+        shapes = [*product(solid, [False, True]), *product(skipping, [False])]
+    listed = ", ".join(f"struct({head} AS head, {skips} AS entry_skips)" for head, skips in shapes)
+    gram = f"substr({side}, {start}, head) || substr({side}, {start} + head + 1, {length} - head)"
+    return (
+        texts.selectExpr("*", f"xxhash64({side}) AS hash")
+        .selectExpr("*", f"explode(sequence(1, {side}_size)) AS {start}")
+        .selectExpr("*", f"inline(array({listed}))")
+        .where(f"{start} + {length} - int(head = {length}) <= {side}_size")
+        .selectExpr(
+            f"hash AS {side}", f"{side}_size", start, f"xxhash64({gram}, entry_skips) AS signature"
+        )
     )

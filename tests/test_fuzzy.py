@@ -1,7 +1,9 @@
 """The similarity join finds exactly the pairs that scoring all of them finds."""
 
 import random
+import string
 from difflib import SequenceMatcher
+from unittest.mock import patch
 
 import pytest
 
@@ -63,6 +65,22 @@ def test_no_pair_is_missed_at_any_length(spark, monkeypatch, threshold, layout):
     assert sorted(map(tuple, found.collect())) == all_pairs(probes, entries, threshold)
 
 
+def test_long_names_join_on_far_fewer_rows_than_all_pairs(spark):
+    dice, letters = random.Random(4), string.ascii_lowercase
+    entries = ["".join(dice.choices(letters, k=dice.randint(24, 60))) for _ in range(250)]
+    probes = [mistyped(dice, mistyped(dice, entry, letters), letters) for entry in entries]
+    index = FuzzyIndex(forms(spark, entries), "form")
+    with patch.object(fuzzy, "grams", wraps=fuzzy.grams) as grams:
+        found = index.matches(forms(spark, probes), 0.8)
+    assert sorted(map(tuple, found.collect())) == all_pairs(probes, entries, 0.8)
+
+    asked, listed = (fuzzy.grams(*call.args) for call in grams.call_args_list)
+    related = spark.createDataFrame(zip(probes, entries), "probe string, entry string")
+    related = related.selectExpr("xxhash64(probe) AS probe", "xxhash64(entry) AS entry")
+    by_chance = asked.join(listed, "signature").join(related, related.columns, "left_anti")
+    assert by_chance.count() < len(probes) * len(entries) / 25
+
+
 def test_names_that_share_their_start_are_still_all_found(spark, tight_limits, monkeypatch):
     monkeypatch.setattr(fuzzy, "CROWDED_PROBES", 10)
     monkeypatch.setattr(fuzzy, "LAYOUT_SAMPLE", 50)
