@@ -17,6 +17,7 @@ SPACE = r"\p{IsWhite_Space}"
 
 # A cast to double also takes "5d", "0x1p3" and "inf", so texts are checked against this first.
 DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+DECIMAL_PARTS = r"(?=[\d.])(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?"
 
 
 def any_of(words: Iterable[str]) -> str:
@@ -53,7 +54,12 @@ def whole_number(text: Column | str) -> Column:
     digits = F.regexp_extract(text, rf"\A{SPACE}*+({DECIMAL}){SPACE}*+\z", 1)
     # A miss is nulled before the cast, because try_cast pays for an exception on every failure.
     number = F.nullif(digits, F.lit("")).cast("double")
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    # A double would round 411.99999999999999999, so the digits decide whether the value is whole.
+    units, fraction, exponent = (F.regexp_extract(text, DECIMAL_PARTS, n) for n in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(units, fraction), F.lit("0")))
+    point = F.length(units) + F.zeroifnull(F.nullif(exponent, F.lit("")).cast("double"))
+    is_whole = ~F.regexp_like(text, F.lit("[.eE]")) | (significant <= F.greatest(point, F.lit(0)))
+    return F.when(is_whole, number.try_cast("int"))
 
 
 def is_true(text: Column | str) -> Column:

@@ -8,3 +8,5 @@ FROM (
     WHERE regexp_full_match(text, '{{space}}*{{decimal}}{{space}}*')
 )
 WHERE number = floor(number) AND number BETWEEN -2147483648 AND 2147483647
+    AND trim(regexp_replace(text, '[eE].*|\D', '', 'g'), '0')
+        = trim(CAST(abs(TRY_CAST(number AS HUGEINT)) AS VARCHAR), '0')

@@ -160,6 +160,8 @@ def test_trimming_and_blank_checks_agree_on_what_white_space_is(spark):
 def test_whole_numbers(spark):
     expected = {"2006.0": 2006, " +1e3\t": 1000, "-2147483648": -(2**31)}
     expected |= dict.fromkeys(["2147483648", "3.5", "12,400", "500+", "5d", "", None])
+    expected |= {"4120e-1": 412, ".5e1": 5, "0e-400": 0, "0.00": 0, "007.": 7}
+    expected |= dict.fromkeys(["411.99999999999999999", "1e-400", "1e400", "15e-1"])
     assert evaluated(spark, expected, text.whole_number("value")) == expected
 
 
