@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,16 @@ from ledgerline.learning.features import HOLDOUT, TRAIN, data_split, words
 from ledgerline.plans.taxonomy import UNKNOWN
 from ledgerline.sources.scratch import store
 
-VOCABULARY_SIZE = 2**17
+# Every term is hashed to one of this many features. Most stay unused, so each is smoothed little.
+FEATURES = 2**17
+SMOOTHING = 0.01
 
 
 def predict_categories(articles: DataFrame) -> DataFrame:
     """Every article with its ``data_split``, ``predicted_category`` and ``confidence``.
 
-    The model sees only the text and code of the ``train`` rows. Fitting takes two pre-aggregated
-    passes, and the model's size is bounded by the taxonomy and `VOCABULARY_SIZE`.
+    The model sees only the text and code of the ``train`` rows. Fitting takes one pre-aggregated
+    pass over all their terms, and the model's size is bounded by the taxonomy and `FEATURES`.
     """
     kept = ["article_sk", "article_id", "category_std", "data_split"]
     split = data_split("article_sk", F.col("category_std") == UNKNOWN, "unlabelled")
@@ -35,11 +37,10 @@ def predict_categories(articles: DataFrame) -> DataFrame:
 
     # Headline words count twice. The empty term gives even a wordless article a feature.
     terms = F.concat(words("title"), words("title"), words("summary"), F.array(F.lit("")))
-    worded = texts.withColumn("terms", terms)
-    counting = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    featured = counting.fit(worded.where(is_train)).transform(worded)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
+    featured = hashing.transform(texts.withColumn("terms", terms))
     label = F.array_position(F.lit(codes), F.col("category_std")) - 1
-    model = NaiveBayes().fit(featured.where(is_train).withColumn("label", label))
+    model = NaiveBayes(smoothing=SMOOTHING).fit(featured.where(is_train).withColumn("label", label))
     chances = vector_to_array(F.col("probability"))
     return (
         model.transform(featured)

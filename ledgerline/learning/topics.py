@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -11,21 +13,28 @@ from pyspark.sql import functions as F
 from ledgerline.plans.similarity import with_unit_vector
 from ledgerline.sources.scratch import store, store_measured
 
-MOST_PASSES = 60
+log = logging.getLogger(__name__)
+
 # Training ends when no centre moves further than this; the vectors have unit length.
 CENTRE_TOLERANCE = 0.005
 
 
-def topic_clusters(vectors: DataFrame, topics: int = 8, seed: int = 0) -> DataFrame:
+def topic_clusters(
+    vectors: DataFrame, topics: int = 8, seed: int = 0, most_passes: int = 1000
+) -> DataFrame:
     """Each article's ``cluster_id``, its squared distance to the cluster's mean, and the size.
 
-    The vectors must be usable and equally long. They are scaled to unit length first.
+    The vectors must be usable and equally long. They are scaled to unit length first. Training
+    runs until the centres settle, and logs a warning if it uses up `most_passes`.
     """
     stored, size = store_measured(vectors.select("article_id", "embedding"))
     units = with_unit_vector(stored).selectExpr("article_id", "unit AS features")
     if size["count"]:
-        means = KMeans(k=topics, seed=seed, maxIter=MOST_PASSES, tol=CENTRE_TOLERANCE)
-        members = means.setPredictionCol("cluster_id").fit(units).transform(units)
+        means = KMeans(k=topics, seed=seed, maxIter=most_passes, tol=CENTRE_TOLERANCE)
+        model = means.setPredictionCol("cluster_id").fit(units)
+        if model.summary.numIter >= most_passes:
+            log.warning("the topics may not have settled after %d pass(es)", most_passes)
+        members = model.transform(units)
     else:
         members = units.withColumn("cluster_id", F.lit(0))
 

@@ -12,6 +12,7 @@ from ledgerline import tables
 from ledgerline.learning.arr_estimate import estimate_arr
 from ledgerline.learning.categories import predict_categories
 from ledgerline.learning.encoder import encode_articles
+from ledgerline.learning.topics import topic_clusters
 from ledgerline.plans.sketches import PERCENTILES
 from ledgerline.queries import learning, reports, vectors
 from tests.support import assert_same_rows, dicts, read_rows, stated
@@ -82,13 +83,29 @@ def test_frequent_failures_are_those_on_one_percent_of_a_stage(spark, any_dir):
 
 
 def test_approximate_neighbours_find_nine_tenths_of_the_nearest(spark, any_dir):
-    exact = dicts(stated("article_similarity", any_dir))
+    assert_nine_tenths(spark, any_dir, dicts(stated("article_similarity", any_dir)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_neighbours_keep_their_recall_over_many_cells(spark, data_root, scale):
+    data_dir = str(data_root / scale)
+    assert_nine_tenths(spark, data_dir, dicts(vectors.article_similarity(spark, data_dir)))
+
+
+def test_topics_that_have_not_settled_are_reported(spark, caplog):
+    points = enumerate(np.random.default_rng(0).normal(size=(60, 4)).tolist())
+    rows = spark.createDataFrame(points, "article_id string, embedding array<double>")
+    topic_clusters(rows, most_passes=1)
+    assert "may not have settled" in caplog.text
+
+
+def assert_nine_tenths(spark, data_dir, exact):
     bars = defaultdict(lambda: 1.0)
     for row in exact:
         bars[row["article_id"], row["model_name"]] = min(
             row["cosine"], bars[row["article_id"], row["model_name"]]
         )
-    found = vectors.article_similarity_approx(spark, any_dir).collect()
+    found = vectors.article_similarity_approx(spark, data_dir).collect()
     hits = Counter(
         row.model_name for row in found if row.cosine >= bars[row.article_id, row.model_name] - 1e-5
     )
