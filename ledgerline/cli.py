@@ -59,7 +59,7 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _top(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _existing_warehouse(spark, options)
-    merging.refresh_views(warehouse)
+    merging.define_views(warehouse)
     leaders = top_companies(warehouse.view(merging.LATEST_VIEW), options.count)
     for rank, company_key, observed_date, arr_usd, _ in leaders.collect():
         print(f"{rank:>3} {company_key} {observed_date} {arr_usd:>20,.0f}")
@@ -95,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--articles", required=True, help="inbox of article CSV files")
     whole.add_argument("--companies", required=True, help="inbox of company JSON files")
     whole.add_argument(
-        "--batch-id", help="take each inbox, a file or plain folder, as this one batch"
+        "--batch-id",
+        help="take each inbox as this one batch; by default, plain files get the time of the run",
     )
     whole.add_argument("--skip-warehouse", action="store_true", help="keep only the CSV files")
     whole.set_defaults(command=_run)

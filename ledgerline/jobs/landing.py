@@ -38,10 +38,10 @@ class Gate(Enum):
     PER_BATCH = auto()
 
 
-def check_article_files(runs: DataFrame) -> DataFrame:
+def check_article_files(split: DataFrame) -> DataFrame:
     """Check the schemas of split files without loading them; log each batch with a broken one."""
     checked, found = store_measured(
-        article_csv.check_files(runs), broken=F.expr("count_if(NOT file_ok)")
+        article_csv.check_files(split), broken=F.expr("count_if(NOT file_ok)")
     )
     if found["broken"]:
         first = F.expr(f"min(file_name || ' (' || {REFUSAL_REASON} || ')')")
@@ -62,12 +62,12 @@ def land_article_files(warehouse: Warehouse, files: DataFrame, gate: Gate = Gate
             files = _not_logged(files, landed)
         if files is None:
             return
-        runs = split_files(files)
+        split = split_files(files)
         if gate is Gate.OPEN:
             verdicts = files.selectExpr(*FILE_KEY, "true AS landed", "NULL AS refusal_reason")
         else:
-            verdicts = _verdicts(runs, gate)
-        rows = article_csv.article_rows(_without(runs, verdicts.where("NOT landed")))
+            verdicts = _verdicts(split, gate)
+        rows = article_csv.article_rows(_without(split, verdicts.where("NOT landed")))
         concurrently(
             warehouse.spark,
             lambda: _append_articles(warehouse, rows),
@@ -108,8 +108,8 @@ def land_company_files(warehouse: Warehouse, files: DataFrame) -> None:
         log.warning("%d unreadable file(s), see %s", unreadable, tables.COMPANY_FILE_PROBLEMS.name)
 
 
-def _verdicts(runs: DataFrame, gate: Gate) -> DataFrame:
-    checked, lands = check_article_files(runs), "file_ok"
+def _verdicts(split: DataFrame, gate: Gate) -> DataFrame:
+    checked, lands = check_article_files(split), "file_ok"
     if gate is Gate.PER_BATCH:
         checked, lands = article_csv.with_batch_verdict(checked), "batch_accepted"
     return checked.selectExpr(

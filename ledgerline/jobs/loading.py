@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,30 +12,38 @@ from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.jobs import merging
-from ledgerline.jobs.batches import batch_ids, in_batches, outside_batches
+from ledgerline.jobs.batches import batch_ids, in_batches
 from ledgerline.jobs.companies import stored_company_list
 from ledgerline.jobs.landing import land_article_records
+from ledgerline.operators.sizing import is_small
 from ledgerline.plans import batch_rules, load_log
 from ledgerline.plans.model import CleanArticles, MasterData
 from ledgerline.runtime import concurrently
 from ledgerline.settings import DEFAULT_SETTINGS, Settings
-from ledgerline.sources.scratch import scratch_scope, store
+from ledgerline.sources.scratch import scratch_path, scratch_scope, store
 from ledgerline.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def write_silver(warehouse: Warehouse, articles: CleanArticles) -> DataFrame:
-    """Store the silver rows and return them, after checking that no record was lost or doubled."""
-    draft = warehouse.draft(tables.SILVER_ARTICLES, articles.silver)
-    cleaned, landed = concurrently(warehouse.spark, draft.rows.count, articles.records.count)
-    if cleaned != landed:
+def write_silver(warehouse: Warehouse, records: DataFrame, master: MasterData) -> DataFrame:
+    """Clean whole batches into their partitions of stored silver, and return those rows.
+
+    Raises `ValueError` if a record was lost or doubled.
+    """
+    silver = CleanArticles(records, master).silver
+    if is_small(records):
+        silver = silver.hint("rebalance", "batch_id")
+    draft, landed = concurrently(
+        warehouse.spark, lambda: warehouse.draft(tables.SILVER_ARTICLES, silver), records.count
+    )
+    if (cleaned := draft.rows.count()) != landed:
         raise ValueError(f"silver has {cleaned} rows for {landed} landed records")
-    return warehouse.upsert(tables.SILVER_ARTICLES, draft)
+    return warehouse.replace_partitions(tables.SILVER_ARTICLES, draft)
 
 
 def stage_silver(records: DataFrame, master: MasterData) -> DataFrame:
-    """Clean whole batches once, for several gold tables to read."""
+    """Clean whole batches into scratch space, for several gold tables to read."""
     return store(tables.SILVER_ARTICLES.public(CleanArticles(records, master).silver))
 
 
@@ -59,22 +69,31 @@ def set_aside_unloadable(warehouse: Warehouse, silver: DataFrame) -> None:
 def load_strictly(warehouse: Warehouse, records: DataFrame, master: MasterData) -> DataFrame:
     """Offer the batches of `records` in order, refusing whole any that breaks a constraint.
 
-    Returns `LOAD_REPORT` rows. Whether a batch is accepted does not depend on the others, and the
-    latest record of a key wins anyway, so all accepted batches go in with one merge.
+    Returns `LOAD_REPORT` rows, with the stored tables counted after each batch's turn.
     """
-    with scratch_scope(warehouse.spark), warehouse.transaction():
-        silver = stage_silver(records, master)
-        checks = check_batches(warehouse, silver)
-        broken = sorted(
-            checks.where("NOT passed").select("batch_id", "violations", "rule_name").collect()
-        )
-        for rule in broken:
-            log.warning("batch %s is refused: %d record(s) violate %s", *rule)
-        growth = _merge_and_log(warehouse, silver, master, [rule.batch_id for rule in broken])
-        report = load_log.load_report(checks, growth, warehouse.row_count(tables.DIM_COMPANY))
-        stored = warehouse.upsert(tables.LOAD_REPORT, report)
-    merging.refresh_views(warehouse)
-    return stored
+    spark = warehouse.spark
+
+    def merge_and_count(rows: DataFrame, targets: Sequence[tables.Table]) -> list[int]:
+        merging.merge_gold(warehouse, rows, master, targets)
+        counts = dict(merging.row_counts(warehouse, tables.STAR_TABLES).collect())
+        return [counts[table.name] for table in tables.STAR_TABLES]
+
+    with scratch_scope(spark), warehouse.transaction():
+        silver = write_silver(Warehouse(spark, scratch_path(spark, "offered")), records, master)
+        violations = Counter()
+        for check in sorted(check_batches(warehouse, silver).collect()):
+            violations[check.batch_id] += check.violations
+            if not check.passed:
+                refusal = check.batch_id, check.violations, check.rule_name
+                log.warning("batch %s is refused: %d record(s) violate %s", *refusal)
+
+        sizes, turns = merge_and_count(silver.limit(0), tables.STAR_TABLES), []
+        for batch, broken in violations.items():
+            if not broken:
+                sizes = merge_and_count(in_batches(silver, [batch]), load_log.LOGGED_TABLES)
+            turns.append((batch, not broken, broken, *sizes))
+        report = spark.createDataFrame(turns, tables.LOAD_REPORT.schema)
+        return warehouse.upsert(tables.LOAD_REPORT, report.hint("rebalance"))
 
 
 def ingest(warehouse: Warehouse, records: DataFrame, master: MasterData) -> list[str]:
@@ -89,44 +108,48 @@ def load_pending(warehouse: Warehouse, master: MasterData) -> list[str]:
     Records that would break a constraint are set aside. The merges and the load log are published
     together, so after a stop the same batches are simply still pending.
     """
-    landed = warehouse.read(tables.BRONZE_LOG).groupBy("batch_id")
-    sizes = landed.agg(F.sum("record_count").alias("record_count"))
+    sizes = landed_sizes(warehouse)
     pending = batch_ids(sizes.join(warehouse.read(tables.LOAD_LOG), sizes.columns, "left_anti"))
-    if pending:
-        with scratch_scope(warehouse.spark), warehouse.transaction():
-            silver = stage_silver(
-                in_batches(warehouse.read(tables.BRONZE_ARTICLES), pending), master
-            )
+    with scratch_scope(warehouse.spark), warehouse.transaction():
+        merging.define_views(warehouse)
+        if pending:
+            records = in_batches(warehouse.read(tables.BRONZE_ARTICLES), pending)
+            silver = write_silver(warehouse, records, master)
+            before = {table: warehouse.read(table) for table in load_log.LOGGED_TABLES}
             concurrently(
                 warehouse.spark,
-                lambda: _merge_and_log(warehouse, silver, master, refused=[]),
+                lambda: warehouse.upsert(tables.LOAD_LOG, load_log.table_growth(silver, before)),
+                lambda: merging.merge_gold(warehouse, silver, master),
                 lambda: set_aside_unloadable(warehouse, silver),
             )
-    merging.refresh_views(warehouse)
     return pending
 
 
+def landed_sizes(warehouse: Warehouse) -> DataFrame:
+    """The ``record_count`` of each batch in bronze, from its log."""
+    landed = warehouse.read(tables.BRONZE_LOG).groupBy("batch_id")
+    return landed.agg(F.sum("record_count").alias("record_count"))
+
+
 def reprocess(warehouse: Warehouse, master: MasterData, first_batch: str, last_batch: str) -> None:
     """Clean a range of bronze batches again, ends included, and merge the result.
 
-    That renews the fact, and the article dimension and the quarantine where the warehouse has them.
-    A row from a record that arrived later is never replaced. Observations that come out as they are
-    stored keep their ``updated_at``, so repeating a backfill changes nothing.
+    That renews the range's silver and the fact, and the article dimension and the quarantine where
+    the warehouse has them. A row from a record that arrived later is never replaced. Observations
+    that come out as they are stored keep their ``updated_at``, so a repeat changes nothing.
     """
     bronze = warehouse.read(tables.BRONZE_ARTICLES)
-    articles = CleanArticles(
-        bronze.where(F.col("batch_id").between(first_batch, last_batch)), master
-    )
+    records = bronze.where(F.col("batch_id").between(first_batch, last_batch))
     content = F.struct(*tables.FACT.columns, "source_file", "source_row_num")
     stored = warehouse.read(tables.FACT).select(*tables.FACT.key, content.alias("stored"))
     others = list(filter(warehouse.has, (tables.DIM_ARTICLE, tables.QUARANTINE)))
     with scratch_scope(warehouse.spark), warehouse.transaction():
-        if others:
-            merging.merge_gold(warehouse, articles.silver, master, others)
-        compared = articles.audited_fact.join(stored, list(tables.FACT.key), "left")
+        silver = write_silver(warehouse, records, master)
+        merging.merge_gold(warehouse, silver, master, others)
+        offered = merging.gold_source(tables.FACT, silver, master)
+        compared = offered.join(stored, list(tables.FACT.key), "left")
         changed = compared.where(~content.eqNullSafe(F.col("stored")))
         merging.merge(warehouse, tables.FACT, changed, merging.GOLD_RULES[tables.FACT])
-    merging.refresh_views(warehouse)
 
 
 def rebuild(
@@ -135,7 +158,7 @@ def rebuild(
     category_map: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> None:
-    """Replace the star schema and the quarantine by replaying all of stored bronze.
+    """Replace silver, the star schema and the quarantine by replaying all of stored bronze.
 
     The old tables stay in place until all new ones are written and checked.
     """
@@ -145,25 +168,14 @@ def rebuild(
 
     with scratch_scope(warehouse.spark), warehouse.transaction():
         master = MasterData(stored_company_list(warehouse), aliases, category_map, settings)
-        silver = stage_silver(warehouse.read(tables.BRONZE_ARTICLES), master)
+        silver, _ = concurrently(
+            warehouse.spark,
+            lambda: write_silver(warehouse, warehouse.read(tables.BRONZE_ARTICLES), master),
+            lambda: warehouse.replace(tables.SILVER_COMPANIES, master.silver_companies),
+        )
         drafts = concurrently(
             warehouse.spark, *[partial(prepare, table) for table in tables.STAR_TABLES]
         )
         for table, draft in zip(tables.STAR_TABLES, drafts):
             warehouse.replace(table, draft)
-    merging.refresh_views(warehouse)
-
-
-def _merge_and_log(
-    warehouse: Warehouse, silver: DataFrame, master: MasterData, refused: list[str]
-) -> DataFrame:
-    """Merge all but the `refused` batches; return how each offered batch grew the tables."""
-    accepted = outside_batches(silver, refused)
-    before = {table: warehouse.read(table) for table in load_log.LOGGED_TABLES}
-    growth, _ = concurrently(
-        warehouse.spark,
-        lambda: store(load_log.table_growth(silver, accepted, before)),
-        lambda: merging.merge_gold(warehouse, accepted, master),
-    )
-    warehouse.upsert(tables.LOAD_LOG, outside_batches(growth, refused))
-    return growth
+        merging.define_views(warehouse)

@@ -12,10 +12,12 @@ from ledgerline import tables
 from ledgerline.operators.constraints import require_valid
 from ledgerline.operators.merge import OVERWRITE, MergeRule, merged_rows
 from ledgerline.operators.selection import union_all
+from ledgerline.operators.sizing import is_small
 from ledgerline.plans import gold
 from ledgerline.plans.arr_series import latest_arr, quarterly_arr
 from ledgerline.plans.model import MasterData
 from ledgerline.runtime import concurrently
+from ledgerline.sources.scratch import store
 from ledgerline.sources.warehouse import Draft, Warehouse
 
 LATEST_VIEW = "company_arr_latest"
@@ -38,7 +40,7 @@ def merge(
 
     Returns the rows that were written. See `prepare_merge` for the details.
     """
-    return warehouse.upsert(table, prepare_merge(warehouse, table, source, rule))
+    return _upsert_all(warehouse, {table: prepare_merge(warehouse, table, source, rule)})[table]
 
 
 def prepare_merge(
@@ -49,13 +51,15 @@ def prepare_merge(
     Columns that the source lacks keep their stored values, and ``updated_at`` becomes the present
     time. Raises `ConstraintError` if the rows would break a constraint of the table.
     """
-    target = warehouse.read(table)
     offered = table.supplied(source.withColumn("updated_at", F.current_timestamp()))
-    if warehouse.has(table):
-        rows = merged_rows(target, offered, table.key, rule)
-    else:
-        rows = offered.unionByName(target, allowMissingColumns=True)
-    return checked_draft(warehouse, table, rows)
+    if not warehouse.has(table):
+        rows = offered.unionByName(table.empty(warehouse.spark), allowMissingColumns=True)
+        return checked_draft(warehouse, table, rows)
+    target = warehouse.read(table)
+    if not is_small(target):
+        offered = store(offered)
+        target = warehouse.read_around(table, offered)
+    return checked_draft(warehouse, table, merged_rows(target, offered, table.key, rule))
 
 
 def checked_draft(warehouse: Warehouse, table: tables.Table, rows: DataFrame) -> Draft:
@@ -93,17 +97,15 @@ def merge_gold(
         )
 
     drafts = concurrently(warehouse.spark, *[partial(prepare, table) for table in targets])
-    with warehouse.transaction():
-        return {table: warehouse.upsert(table, draft) for table, draft in zip(targets, drafts)}
+    return _upsert_all(warehouse, dict(zip(targets, drafts)))
 
 
-def refresh_views(warehouse: Warehouse) -> None:
-    """Point the warehouse's latest-ARR and quarterly views at the fact table as it is now."""
-    fact = warehouse.read(tables.FACT).select(
-        "article_id", "company_key", "observed_date", "arr_usd", "date_status"
-    )
-    warehouse.define_view(LATEST_VIEW, latest_arr(fact))
-    warehouse.define_view(QUARTERLY_VIEW, quarterly_arr(fact))
+def define_views(warehouse: Warehouse) -> None:
+    """Offer the latest-ARR and quarterly views, which follow the fact table. This runs no job."""
+    read = ("company_key", "observed_date", "arr_usd", "date_status")
+    define = partial(warehouse.define_view, table=tables.FACT)
+    define(LATEST_VIEW, build=lambda fact: latest_arr(fact.select(*read), lazy=True))
+    define(QUARTERLY_VIEW, build=lambda fact: quarterly_arr(fact.select(*read), lazy=True))
 
 
 def row_counts(warehouse: Warehouse, counted: Sequence[tables.Table]) -> DataFrame:
@@ -112,3 +114,13 @@ def row_counts(warehouse: Warehouse, counted: Sequence[tables.Table]) -> DataFra
         warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
         for table in counted
     )
+
+
+def _upsert_all(
+    warehouse: Warehouse, drafts: dict[tables.Table, Draft]
+) -> dict[tables.Table, DataFrame]:
+    with warehouse.transaction():
+        if tables.FACT in drafts:
+            define_views(warehouse)
+        upserts = [partial(warehouse.upsert, table, draft) for table, draft in drafts.items()]
+        return dict(zip(drafts, concurrently(warehouse.spark, *upserts)))

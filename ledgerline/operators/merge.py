@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import Lookup
 from ledgerline.operators.sizing import is_small
-from ledgerline.sources.scratch import store
 
 
 @dataclass(frozen=True)
@@ -36,11 +35,11 @@ def merged_rows(
     """The whole new row for each key of `source`, which must be unique by key.
 
     A source null overwrites; a column that the source lacks keeps the target's value. A large
-    target is first cut down to the source's keys, so that a small source does not shuffle it.
+    target is first cut down to the source's keys, so that a small source does not shuffle it; the
+    source is then read twice.
     """
     key = list(key)
     if not is_small(target):
-        source = store(source)
         target = Lookup(source.select(*key), key).onto(target, spread_by=key, how="left_semi")
     paired = source.join(target.select(*key, F.struct("*").alias("_old")), key, "left")
     is_new = F.isnull(f"_old.{key[0]}")

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sizing import hot_groups
+from ledgerline.operators.sizing import hot_groups, may_have_hot_groups
 from ledgerline.sources.scratch import store
 
 # A band spans 0.01% of its values' size, so all 64-bit amounts fit in under half a million bands.
@@ -20,10 +20,15 @@ BANDS_PER_LOG = 10_000
 
 
 def group_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, *aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    *aggregates: Column,
+    lazy: bool = False,
 ) -> DataFrame:
     """`group_quantiles` for just the median, in the column `name`."""
-    return group_quantiles(rows, keys, value, {name: 0.5}, *aggregates)
+    return group_quantiles(rows, keys, value, {name: 0.5}, *aggregates, lazy=lazy)
 
 
 def group_quantiles(
@@ -32,13 +37,18 @@ def group_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     *aggregates: Column,
+    lazy: bool = False,
 ) -> DataFrame:
     """One row per group, with its `keys`, a double column per quantile, and the `aggregates`.
 
     Quantile q is interpolated at position ``q * (n - 1)`` of the n sorted non-null values. `rows`
-    may be read more than once, so store it first if it is costly.
+    may be read more than once, so store it first if it is costly. A `lazy` plan is built without
+    running a job: it does not look for hot groups, but treats all groups of a large table as hot.
     """
-    hot = hot_groups(rows, keys)
+    if lazy:
+        hot = F.lit(True) if may_have_hot_groups(rows) else None
+    else:
+        hot = hot_groups(rows, keys)
     number = F.col(value).cast("double")
     gathered = F.sort_array(F.collect_list(number if hot is None else F.when(~hot, number)))
     groups = rows.groupBy(*keys).agg(gathered.alias("_sorted"), *aggregates)
@@ -50,14 +60,16 @@ def group_quantiles(
     if hot is not None:
         group = F.struct(*keys).alias("_group")
         values = rows.where(hot & number.isNotNull()).select(group, number.alias("value"))
-        groups = groups.select("*", group).join(_by_bands(values, quantiles), "_group", "left")
+        counts = values.groupBy("_group", "value").count()
+        banded = _by_bands(counts if lazy else store(counts), quantiles)
+        groups = groups.select("*", group).join(banded, "_group", "left")
         results = {name: f"coalesce(_hot_{name}, {small})" for name, small in results.items()}
     return groups.selectExpr(*keys, *[f"{sql} AS {name}" for name, sql in results.items()], *others)
 
 
-def _by_bands(values: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+def _by_bands(counts: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     band = f"floor(signum(value) * log1p(abs(value)) * {BANDS_PER_LOG}) AS band"
-    counts = store(values.groupBy("_group", "value").count().selectExpr("*", band))
+    counts = counts.selectExpr("*", band)
 
     group = Window.partitionBy("_group")
     holds_a_rank = " OR ".join(

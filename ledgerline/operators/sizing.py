@@ -61,12 +61,16 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.sum(size)
 
 
+def may_have_hot_groups(rows: DataFrame) -> bool:
+    """False if all of `rows` would not be too much for one task. This runs no job."""
+    return estimated_bytes(rows) > GROUP_ROWS.of(rows.sparkSession) * LEAST_ROW_BYTES
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the rows of groups too large for one task, or None if there are none."""
-    row_limit = GROUP_ROWS.of(rows.sparkSession)
-    if estimated_bytes(rows) <= row_limit * LEAST_ROW_BYTES:
+    if not may_have_hot_groups(rows):
         return None
-    return groups_above(rows, keys, row_limit)
+    return groups_above(rows, keys, GROUP_ROWS.of(rows.sparkSession))
 
 
 def groups_above(rows: DataFrame, keys: Sequence[str], row_limit: int) -> Column | None:

@@ -22,19 +22,25 @@ DAYS_PER_YEAR = 365.25
 IS_AMBIGUOUS = "date_status = 'ambiguous_resolved'"
 
 
-def daily_arr(fact: DataFrame, keys: Sequence[str] = ("company_key",)) -> DataFrame:
+def daily_arr(
+    fact: DataFrame, keys: Sequence[str] = ("company_key",), *, lazy: bool = False
+) -> DataFrame:
     """The median ``arr_usd`` and ``observation_count_on_date`` per key and ``observed_date``."""
     count = F.count("*").alias("observation_count_on_date")
-    return group_medians(fact, [*keys, "observed_date"], "arr_usd", "arr_usd", count)
+    return group_medians(fact, [*keys, "observed_date"], "arr_usd", "arr_usd", count, lazy=lazy)
 
 
-def latest_arr(fact: DataFrame, keys: Sequence[str] = ("company_key",)) -> DataFrame:
-    """`daily_arr` on the last observed day of each key."""
+def latest_arr(
+    fact: DataFrame, keys: Sequence[str] = ("company_key",), *, lazy: bool = False
+) -> DataFrame:
+    """`daily_arr` on the last observed day of each key. Building a `lazy` plan runs no job."""
     last_days = fact.groupBy(*keys).agg(F.max("observed_date").alias("observed_date"))
-    on_last_day = Lookup(last_days, [*keys, "observed_date"]).onto(
-        fact, spread_by=["article_id"], how="left_semi"
-    )
-    return daily_arr(on_last_day, keys)
+    day = last_days.columns
+    if lazy:
+        on_last_day = fact.join(last_days, day, "left_semi")
+    else:
+        on_last_day = Lookup(last_days, day).onto(fact, spread_by=["article_id"], how="left_semi")
+    return daily_arr(on_last_day, keys, lazy=lazy)
 
 
 def top_companies(latest: DataFrame, count: int = 10) -> DataFrame:
@@ -44,7 +50,7 @@ def top_companies(latest: DataFrame, count: int = 10) -> DataFrame:
     return latest.orderBy(*order).limit(count).select(rank, "*")
 
 
-def quarterly_arr(fact: DataFrame) -> DataFrame:
+def quarterly_arr(fact: DataFrame, *, lazy: bool = False) -> DataFrame:
     """Median, extremes and amount of evidence per company and quarter that has observations."""
     return group_medians(
         fact.withColumns(calendar_parts("observed_date", "observed")),
@@ -55,6 +61,7 @@ def quarterly_arr(fact: DataFrame) -> DataFrame:
         F.max("arr_usd").alias("max_arr_usd"),
         F.count("*").alias("observation_count"),
         F.count_if(F.expr(IS_AMBIGUOUS)).alias("ambiguous_count"),
+        lazy=lazy,
     )
 
 

@@ -23,7 +23,21 @@ from ledgerline.operators.selection import (
 )
 from ledgerline.plans.silver import QUALIFIES, STAGE_FAILS
 from ledgerline.settings import Settings
-from ledgerline.tables import ARRIVAL_ORDER, DIM_COMPANY, FACT
+from ledgerline.tables import ARRIVAL_ORDER, ARTICLE_TEXT, DIM_COMPANY, FACT
+
+# The silver columns that decide the rows of `star`.
+STAR_INPUTS = (
+    *ARRIVAL_ORDER,
+    "article_id",
+    "company_name",
+    "match_method",
+    "published_date",
+    "date_status",
+    "arr_usd",
+    "arr_status",
+    "category_raw",
+    "category_std",
+)
 
 # The silver columns that explain a failure at each stage, and that hold the refused text.
 FAILURE_REASONS = {
@@ -163,17 +177,18 @@ def quarantine(silver: DataFrame) -> DataFrame:
     )
 
 
-def star(fact: DataFrame, dim_article: DataFrame, dim_company: DataFrame) -> DataFrame:
-    """The facts with their article and company. A fact that lacks either one is dropped."""
+def star(
+    fact: DataFrame,
+    dim_article: DataFrame,
+    dim_company: DataFrame,
+    text: Sequence[str] = ARTICLE_TEXT,
+) -> DataFrame:
+    """The facts with their article and company. A fact that lacks either one is dropped.
+
+    `text` names the article's text columns, or a reference by which they are attached later.
+    """
     described = dim_article.select(
-        "article_id",
-        "title",
-        "summary",
-        "url",
-        "published_date",
-        "published_year",
-        "category_raw",
-        "category_std",
+        "article_id", *text, "published_date", "published_year", "category_raw", "category_std"
     )
     measured = fact.select(
         "article_id", "company_key", "observed_date", "arr_usd", "company_age_at_obs"
@@ -188,22 +203,21 @@ def star(fact: DataFrame, dim_article: DataFrame, dim_company: DataFrame) -> Dat
 def ai_articles(
     fact: DataFrame, dim_article: DataFrame, dim_company: DataFrame, settings: Settings
 ) -> DataFrame:
+    """The AI export of three gold tables."""
+    return about_ai(star(fact, dim_article, dim_company), settings)
+
+
+def about_ai(star_rows: DataFrame, settings: Settings) -> DataFrame:
     """Large observations of the export years whose article or whose company is about AI."""
     is_ai = F.lit(settings.ai_code).isin(F.col("category_std"), F.col("industry_std"))
-    return (
-        star(fact, dim_article, dim_company)
-        .where(
-            is_ai
-            & F.col("published_year").between(settings.ai_year_min, settings.ai_year_max)
-            & (F.col("arr_usd") > settings.ai_min_arr_usd)
-        )
-        .withColumnsRenamed(
-            {
-                "category_raw": "category",
-                "industry_raw": "industry",
-                "company_age_at_obs": "company_age",
-            }
-        )
+    in_years = F.col("published_year").between(settings.ai_year_min, settings.ai_year_max)
+    chosen = star_rows.where(is_ai & in_years & (F.col("arr_usd") > settings.ai_min_arr_usd))
+    return chosen.withColumnsRenamed(
+        {
+            "category_raw": "category",
+            "industry_raw": "industry",
+            "company_age_at_obs": "company_age",
+        }
     )
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.functions.amounts import with_amount
 from ledgerline.functions.text import article_ref
 from ledgerline.operators.joins import Lookup
+from ledgerline.operators.selection import union_all
 from ledgerline.operators.sizing import on_all_cores
 from ledgerline.plans import gold, silver
 from ledgerline.plans.dates import convention_lookup, with_date
@@ -33,6 +36,14 @@ class MasterData:
     category_map: DataFrame
     settings: Settings = DEFAULT_SETTINGS
 
+    def digest(self) -> str:
+        """A text that changes whenever a row of the three tables or a setting does."""
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)").alias("row_hash")
+        sources = (self.company_list, self.aliases, self.category_map)
+        hashes = union_all(rows.select(row_hash) for rows in sources)
+        (total,) = hashes.agg(F.sum("row_hash")).first()
+        return hashlib.sha256(f"{total} {self.settings}".encode()).hexdigest()
+
     @lasting_property
     def taxonomy(self) -> Taxonomy:
         """Maps categories and industries to codes."""
@@ -117,27 +128,54 @@ class CleanArticles:
         )
         return with_company(values, names)
 
+    def stored_outcomes(self) -> DataFrame:
+        """`parsed`, stored without the columns that only the article dimension needs."""
+        return store(self.parsed.drop(*tables.ARTICLE_TEXT, "author", "word_count", "category_raw"))
+
     @cached_property
     def silver(self) -> DataFrame:
         """`parsed` with the category code: the whole silver layer."""
         return self.master.taxonomy.with_code(self.parsed, "category_raw", "category_std")
 
-    @property
-    def fact(self) -> DataFrame:
-        """The observations with their companies' ages."""
-        return gold.with_company_age(gold.observations(self.parsed), self.master.founding_years)
-
     @property
     def audited_fact(self) -> DataFrame:
-        """`fact` with the audit columns that a warehouse stores."""
+        """The observations with their companies' ages and the columns that a warehouse audits."""
         return gold.audited_fact(self.parsed, self.master.founding_years)
 
+    @property
+    def star(self) -> DataFrame:
+        """Every observation with its article and company."""
+        return self._with_text(self._star_without_text())
+
+    @property
+    def ai_selection(self) -> DataFrame:
+        """The rows of the AI export with the columns that decided who qualifies, but no text."""
+        return gold.about_ai(self._star_without_text(), self.master.settings)
+
     @property
     def ai_articles(self) -> DataFrame:
-        """The AI export, still with the columns that decided who qualifies."""
-        master = self.master
-        return gold.ai_articles(
-            self.fact, gold.articles(self.silver), master.dim_company, master.settings
+        """`ai_selection` with the articles' text."""
+        return self._with_text(self.ai_selection)
+
+    def _star_without_text(self) -> DataFrame:
+        """The records are parsed once, into a narrow table from which both sides are chosen."""
+        narrow = store(self.silver.select(*gold.STAR_INPUTS))
+        fact = gold.with_company_age(gold.observations(narrow), self.master.founding_years)
+        articles = gold.latest_deliveries(narrow).withColumns(
+            {"published_year": F.year("published_date"), "record": F.struct(*tables.ARRIVAL_ORDER)}
+        )
+        return gold.star(fact, articles, self.master.dim_company, text=["record"])
+
+    def _with_text(self, rows: DataFrame) -> DataFrame:
+        """Put the text of each ``record`` in that column's place."""
+        texts = silver.without_blanks(self.records, tables.ARTICLE_TEXT).select(
+            F.struct(*tables.ARRIVAL_ORDER).alias("record"), *tables.ARTICLE_TEXT
+        )
+        place = rows.columns.index("record")
+        return (
+            Lookup(rows, ["record"])
+            .onto(texts, spread_by=["record"], how="inner")
+            .select(*rows.columns[:place], *tables.ARTICLE_TEXT, *rows.columns[place + 1 :])
         )
 
     def _batches(self) -> DataFrame:

@@ -65,4 +65,5 @@ def silver_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed record with raw value, parsed value and status side by side."""
-    return write_silver(new_warehouse(spark), clean_articles(spark, data_dir))
+    articles = clean_articles(spark, data_dir)
+    return write_silver(new_warehouse(spark), articles.records, articles.master)

@@ -40,12 +40,13 @@ def dim_article(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_arr_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ARR observations, at most one per article. Candidates that cannot load are set aside."""
     warehouse, articles = new_warehouse(spark), clean_articles(spark, data_dir)
-    rows = articles.audited_fact
+    outcomes = articles.stored_outcomes()
+    rows = gold.audited_fact(outcomes, articles.master.founding_years)
     with warehouse.transaction():
         stored, _ = concurrently(
             spark,
             lambda: warehouse.replace(tables.FACT, rows),
-            lambda: set_aside_unloadable(warehouse, articles.parsed),
+            lambda: set_aside_unloadable(warehouse, outcomes),
         )
     return tables.FACT.public(stored)
 
@@ -58,8 +59,7 @@ def quarantine_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star schema flattened for analysts: every observation with its article and company."""
-    articles = clean_articles(spark, data_dir)
-    return gold.star(articles.fact, gold.articles(articles.silver), articles.master.dim_company)
+    return clean_articles(spark, data_dir).star
 
 
 def ai_articles_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

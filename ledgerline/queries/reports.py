@@ -116,7 +116,7 @@ def category_coverage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def ai_qualification_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the AI export qualify by category, by industry or by both."""
     articles = clean_articles(spark, data_dir)
-    return coverage.ai_routes(articles.ai_articles, articles.master.settings)
+    return coverage.ai_routes(articles.ai_selection, articles.master.settings)
 
 
 def arr_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +144,5 @@ def _figures(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFram
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse, articles = new_warehouse(spark), clean_articles(spark, data_dir)
     warehouse.replace(tables.FACT, articles.audited_fact)
-    merging.refresh_views(warehouse)
+    merging.define_views(warehouse)
     return warehouse.view(name)

@@ -68,8 +68,8 @@ BROADCAST_BYTES = Limit("spark.ledgerline.broadcastBytes", 64 * 1024 * 1024)
 GROUP_ROWS = Limit("spark.ledgerline.groupRows", 1_000_000)
 # The most vectors that a task holds as one matrix.
 VECTOR_BLOCK_ROWS = Limit("spark.ledgerline.vectorBlockRows", 16_384)
-# The largest CSV file that one task reads whole.
-WHOLE_FILE_BYTES = Limit("spark.ledgerline.wholeFileBytes", 64 * 1024 * 1024)
+# The largest delivered file. One task holds a file whole, so reading a larger one is an error.
+WHOLE_FILE_BYTES = Limit("spark.ledgerline.wholeFileBytes", 256 * 1024 * 1024)
 
 
 def shuffle_width(spark: SparkSession) -> int:

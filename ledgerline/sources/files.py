@@ -43,14 +43,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small file that readers see whole or not at all."""
-        draft = f"draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Make `text` the content of a small UTF-8 file."""
+        stream = self._fs.create(self._path(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that readers see whole or not at all."""
+        draft = f"draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:

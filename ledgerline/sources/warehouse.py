@@ -1,59 +1,67 @@
-"""A folder of Parquet tables whose changes become visible all at once.
+"""A folder of partitioned Parquet tables whose changes become visible all at once.
 
-Plain Parquet has no ``MERGE`` and cannot be overwritten while it is read. So every write goes to a
-new folder, and a small numbered manifest says which folders make up each table. A job that stops
-before its manifest exists has changed nothing. One writer at a time is assumed.
+Plain Parquet cannot be overwritten while it is read. So every write goes to new folders, and a
+small numbered manifest points to the folders that make up each table. Reading is a plain scan of
+them. A job that stops before its manifest exists has changed nothing. One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.selection import last_per_key, union_all
+from ledgerline.operators.joins import Lookup
+from ledgerline.runtime import shuffle_width
 from ledgerline.sources.files import Folder
-from ledgerline.tables import Table
-
-# Upserts are kept beside a table's base rows until there are this many. They are then combined
-# into one, or folded into the base if they have grown to this share of it.
-MOST_UPSERTS = 8
-FOLD_SHARE = 0.1
+from ledgerline.tables import KEY_BUCKET, Table
 
 
 @dataclass
 class _Manifest:
+    key_buckets: int
     version: int = 0
-    base: dict[str, list[str]] = field(default_factory=dict)
-    upserts: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     stream_epochs: dict[str, int] = field(default_factory=dict)
+    inputs: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written in a table's folder, and can be checked, but are no part of it yet."""
 
-    folder: str
+    folders: list[str]
     rows: DataFrame
 
 
 class Warehouse:
     """The tables stored under `path`. A table that was never written reads as empty.
 
+    Tables that are partitioned by `KEY_BUCKET` have `key_buckets` partitions. The number is fixed
+    by the warehouse's first write, and defaults to the session's number of shuffle partitions.
     Views belong to the session, so warehouses that share one need different `view_prefix` values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, view_prefix: str = "vw_") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        view_prefix: str = "vw_",
+        key_buckets: int | None = None,
+    ) -> None:
         self.spark = spark
         self._view_prefix = view_prefix
+        self._views: dict[str, tuple[Table, Callable[[DataFrame], DataFrame]]] = {}
+        self._viewed_folders: dict[str, list[str]] = {}
         self._root = Folder(spark, path)
         self._manifests = Folder(spark, f"{self._root.uri}/manifests")
-        self._state = self._published()
+        self._state = self._published() or _Manifest(key_buckets or shuffle_width(spark))
         self._in_transaction = False
 
     @property
@@ -83,75 +91,83 @@ class Warehouse:
             raise
         finally:
             self._in_transaction = False
+        self._repoint_views()
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
-        return table.name in self._current().base
+        return table.name in self._current().folders
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, audit columns included. Later writes do not change the result."""
-        if not self.has(table):
-            return table.empty(self.spark)
-        base = self._scan(table, self._state.base[table.name])
-        upserts = self._state.upserts.get(table.name)
-        if not upserts:
-            return base
-        replaced = self._scan(table, upserts).select(*table.key)
-        kept = base.join(replaced, list(table.key), "left_anti")
-        return self._newest(table, upserts).unionByName(kept)
-
-    def define_view(self, name: str, rows: DataFrame) -> None:
-        """Offer `rows` to the session's SQL as ``<view_prefix><name>``."""
-        rows.createOrReplaceTempView(self._view_prefix + name)
+        return self._scan(table, self._folders(table))
 
-    def view(self, name: str) -> DataFrame:
-        """The view that was last defined under this name."""
-        return self.spark.table(self._view_prefix + name)
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Only those partitions of the table in which the stored `rows` would lie."""
+        if not table.partition_by or not self._folders(table):
+            return self.read(table)
+        places = table.supplied(rows).select(self._partition_of(table)).distinct().collect()
+        return self._scan(table, self._folders(table), [place for (place,) in places])
 
     def row_count(self, table: Table) -> int:
         """The number of rows in the table."""
         return self.read(table).count() if self.has(table) else 0
 
-    def draft(self, table: Table, rows: DataFrame) -> Draft:
+    def define_view(self, name: str, table: Table, build: Callable[[DataFrame], DataFrame]) -> None:
+        """Offer ``build(table)`` to the session's SQL as ``<view_prefix><name>``.
+
+        The view follows every change that is published through this object.
+        """
+        self._views[name] = table, build
+        self._viewed_folders.pop(name, None)
+        self._repoint_views()
+
+    def view(self, name: str) -> DataFrame:
+        """A defined view, over the table as any writer last published it."""
+        self._repoint_views()
+        return self.spark.table(self._view_prefix + name)
+
+    def draft(self, table: Table, rows: DataFrame | Draft) -> Draft:
         """Write `rows` with the table's declared types, without changing the table."""
-        folder = f"write_id=w{uuid.uuid4().hex}"
-        writer = table.storable(rows).write.partitionBy(*table.partition_by)
-        writer.parquet(f"{self.path}/{table.name}/{folder}")
-        return Draft(folder, self._scan(table, [folder]))
+        if isinstance(rows, Draft):
+            return rows
+        write = f"write_id=w{uuid.uuid4().hex}"
+        path, rows = f"{self.path}/{table.name}/{write}", table.storable(rows)
+        if not table.partition_by:
+            rows.write.parquet(path)
+            return Draft([write], self._scan(table, [write]))
+        if table.partition_by == KEY_BUCKET:
+            rows = rows.withColumn(KEY_BUCKET, self._partition_of(table))
+            rows = rows.hint("rebalance", KEY_BUCKET)
+        rows.write.partitionBy(table.partition_by).parquet(path)
+        folders = self._partitions_in(table, write)
+        return Draft(folders, self._scan(table, folders))
 
     def replace(self, table: Table, rows: DataFrame | Draft) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        draft = rows if isinstance(rows, Draft) else self.draft(table, rows)
-        with self.transaction():
-            self._state.base[table.name] = [draft.folder]
-            self._state.upserts.pop(table.name, None)
-        return draft.rows
+        return self._publish(table, self.draft(table, rows), beside=[])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
+        return self._publish(table, self.draft(table, rows), self._folders(table))
+
+    def replace_partitions(self, table: Table, rows: DataFrame | Draft) -> DataFrame:
+        """Make `rows` the whole of the partitions they lie in, and return them as stored."""
         draft = self.draft(table, rows)
-        with self.transaction():
-            self._state.base.setdefault(table.name, []).append(draft.folder)
-        return draft.rows
+        return self._publish(table, draft, self._untouched(table, draft))
 
     def upsert(self, table: Table, rows: DataFrame | Draft) -> DataFrame:
         """Insert or overwrite whole rows, which must be unique by key, and return them as stored.
 
-        Only `rows` are written, so the cost follows the size of the change and not of the table.
+        Only the partitions that `rows` lie in are read and written again.
         """
-        if not self.has(table):
-            return self.replace(table, rows)
-        draft = rows if isinstance(rows, Draft) else self.draft(table, rows)
-        with self.transaction():
-            upserts = self._state.upserts.setdefault(table.name, [])
-            upserts.append(draft.folder)
-            if len(upserts) >= MOST_UPSERTS:
-                self._tidy(table)
-        return draft.rows
-
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder, so that reading it needs no join."""
-        self.replace(table, self.read(table))
+        draft = self.draft(table, rows)
+        others = self._untouched(table, draft)
+        if others != self._folders(table):
+            replaced = Lookup(draft.rows.select(*table.key), table.key)
+            around = self.read_around(table, draft.rows)
+            survivors = replaced.onto(around, spread_by=table.key, how="left_anti")
+            others += self.draft(table, survivors).folders
+        return self._publish(table, draft, others)
 
     def claim_epoch(self, stream_id: str, epoch: int) -> bool:
         """Record a stream's micro-batch in the open transaction; false if it was applied before."""
@@ -160,43 +176,63 @@ class Warehouse:
         self._state.stream_epochs[stream_id] = epoch
         return True
 
+    def claim_input(self, name: str, version: str) -> bool:
+        """Record an input's version in the open transaction; false if it is the one on record."""
+        is_new = self._state.inputs.get(name) != version
+        self._state.inputs[name] = version
+        return is_new
+
     def unused_folders(self, table: Table) -> list[str]:
         """Superseded and abandoned folders of the table, for a retention job to remove."""
-        state = self._current()
-        used = {*state.base.get(table.name, []), *state.upserts.get(table.name, [])}
         home = Folder(self.spark, f"{self.path}/{table.name}")
-        return [f"{home.uri}/{name}" for name in home.names() if name not in used]
-
-    def _tidy(self, table: Table) -> None:
-        def size(folders: list[str]) -> int:
-            return sum(self._root.size_of(f"{table.name}/{folder}") for folder in folders)
-
-        upserts = self._state.upserts[table.name]
-        if size(upserts) >= FOLD_SHARE * size(self._state.base[table.name]):
-            self.compact(table)
-        else:
-            self._state.upserts[table.name] = [
-                self.draft(table, self._newest(table, upserts)).folder
-            ]
-
-    def _newest(self, table: Table, upserts: list[str]) -> DataFrame:
-        if len(upserts) == 1:
-            return self._scan(table, upserts)
-        numbered = union_all(
-            self._scan(table, [folder]).withColumn("_upsert", F.lit(number))
-            for number, folder in enumerate(upserts)
-        )
-        return last_per_key(numbered, table.key, ["_upsert"]).drop("_upsert")
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        folders = home.names()
+        if table.partition_by:
+            folders = [found for write in folders for found in self._partitions_in(table, write)]
+        return [f"{home.uri}/{name}" for name in sorted({*folders} - {*self._folders(table)})]
+
+    def _folders(self, table: Table) -> list[str]:
+        return self._current().folders.get(table.name, [])
+
+    def _partitions_in(self, table: Table, write: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/{table.name}/{write}").names()
+        return [f"{write}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
+
+    def _partition_of(self, table: Table) -> Column:
+        if table.partition_by != KEY_BUCKET:
+            return F.col(table.partition_by)
+        return F.pmod(F.xxhash64(*table.key), F.lit(self._current().key_buckets))
+
+    def _untouched(self, table: Table, draft: Draft) -> list[str]:
+        """The table's folders in other partitions than the draft's."""
+        touched = {folder.partition("/")[2] for folder in draft.folders}
+        return [old for old in self._folders(table) if old.partition("/")[2] not in touched]
+
+    def _publish(self, table: Table, draft: Draft, beside: list[str]) -> DataFrame:
+        with self.transaction():
+            self._state.folders[table.name] = beside + draft.folders
+        return draft.rows
+
+    def _scan(self, table: Table, folders: list[str], places: list | None = None) -> DataFrame:
+        if not folders:
+            return table.empty(self.spark)
         home = f"{self.path}/{table.name}"
         reader = self.spark.read.schema(table.stored_schema)
         paths = [f"{home}/{folder}" for folder in folders]
         if not table.partition_by:
             return reader.parquet(*paths)
         # Spark reads an empty partition value back as null, and moves the column to the end.
-        rows = reader.option("basePath", home).parquet(*paths)
-        return table.storable(rows.fillna("", list(table.partition_by)))
+        rows = reader.option("basePath", home).parquet(*paths).fillna("", table.partition_by)
+        if places is not None:
+            rows = rows.where(F.col(table.partition_by).isin(places))
+        return table.storable(rows)
+
+    def _repoint_views(self) -> None:
+        if self._in_transaction:
+            return
+        for name, (table, build) in self._views.items():
+            if self._viewed_folders.get(name) != self._folders(table):
+                build(self.read(table)).createOrReplaceTempView(self._view_prefix + name)
+                self._viewed_folders[name] = self._folders(table)
 
     def _current(self) -> _Manifest:
         newer = _manifest_name(self._state.version + 1)
@@ -204,11 +240,9 @@ class Warehouse:
             self._state = self._published()
         return self._state
 
-    def _published(self) -> _Manifest:
+    def _published(self) -> _Manifest | None:
         names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return (
-            _Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else _Manifest()
-        )
+        return _Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else None
 
 
 def _manifest_name(version: int) -> str:

@@ -25,9 +25,6 @@ from ledgerline.sources.scratch import store
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import sink
 
-# Silver columns that only the article dimension needs.
-ARTICLE_TEXT = ("title", "summary", "url", "author", "word_count", "category_raw")
-
 ADD_COUNTS = MergeRule(combine=dict.fromkeys(monitoring.HOURLY_COUNTS, operator.add))
 FIRST_SIGHTING = MergeRule(
     keep_earlier=tables.ARRIVAL_ORDER,
@@ -41,8 +38,8 @@ def land_files(path: str, warehouse: Warehouse, interval: str | None = None) ->
 
     def apply(files: DataFrame) -> None:
         logged = warehouse.read(tables.ARTICLE_FILE_LOG)
-        unread = inbox.unread_files(spark, path).join(logged, inbox.FILE_KEY, "left_anti")
-        landing.land_article_files(warehouse, files.unionByName(unread), landing.Gate.PER_FILE)
+        empty = inbox.empty_files(spark, path).join(logged, inbox.FILE_KEY, "left_anti")
+        landing.land_article_files(warehouse, files.unionByName(empty), landing.Gate.PER_FILE)
 
     return sink.start(inbox.stream_inbox(spark, path), warehouse, "land_files", apply, interval)
 
@@ -53,7 +50,7 @@ def merge_facts(
     """Keep the fact and the quarantine current. Batches must arrive whole, but in any order."""
 
     def apply(batches: DataFrame) -> None:
-        silver = store(CleanArticles(batches, master).parsed.drop(*ARTICLE_TEXT))
+        silver = CleanArticles(batches, master).stored_outcomes()
         concurrently(
             warehouse.spark,
             lambda: merging.merge_gold(warehouse, silver, master, [tables.FACT, tables.QUARANTINE]),
@@ -73,8 +70,8 @@ def track_latest_arr(
     """
 
     def apply(batches: DataFrame) -> None:
-        before = warehouse.read(tables.FACT)
-        offered = CleanArticles(batches, master).audited_fact
+        offered = store(tables.FACT.storable(CleanArticles(batches, master).audited_fact))
+        before = warehouse.read_around(tables.FACT, offered)
         written = merging.merge(warehouse, tables.FACT, offered, merging.GOLD_RULES[tables.FACT])
         withdrawn = before.join(written, list(tables.FACT.key), "left_semi")
         companies = written.unionByName(withdrawn).select("company_key").distinct()
@@ -115,10 +112,9 @@ def filter_resends(
     key = list(tables.SEEN_CONTENT.key)
 
     def apply(batch: DataFrame) -> None:
-        seen = warehouse.read(tables.SEEN_CONTENT)
         arrivals = with_fingerprint(batch).where("article_id IS NOT NULL")
         first = F.min(F.struct(*tables.ARRIVAL_ORDER, article_ref().alias("article_id")))
-        sightings = (
+        sightings = store(
             arrivals.groupBy(*key)
             .agg(
                 first.alias("first"),
@@ -127,6 +123,9 @@ def filter_resends(
             )
             .select(*key, "first.*", "times_seen", "last_batch_id")
         )
+        nearby = warehouse.read_around(tables.SEEN_CONTENT, sightings)
+        sighted = Lookup(sightings.select(*key), key)
+        seen = store(sighted.onto(nearby, spread_by=key, how="left_semi"))
         counted = merged_rows(seen, sightings, key, FIRST_SIGHTING)
         unseen = last_per_key(arrivals, key, tables.ARRIVAL_ORDER).join(seen, key, "left_anti")
         concurrently(

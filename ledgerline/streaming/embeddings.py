@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,12 +13,14 @@ from ledgerline.functions.text import article_ref
 from ledgerline.functions.vectors import unusable_reason
 from ledgerline.operators.joins import salted_join
 from ledgerline.operators.sizing import hot_groups
-from ledgerline.runtime import concurrently
+from ledgerline.runtime import concurrently, shuffle_width
 from ledgerline.sources.scratch import store
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import sink
+from ledgerline.tables import Table
 
 ONE_WEEK = timedelta(hours=168)
+MICROSECOND = timedelta(microseconds=1)
 
 
 def pair_with_vectors(
@@ -31,7 +33,8 @@ def pair_with_vectors(
     """Append to `EMBEDDING_LAGS` each record with each usable vector that follows within `horizon`.
 
     Keys and times of both sides are kept for good, so a pair is found exactly once: in the
-    micro-batch that brings its second half, however late that is.
+    micro-batch that brings its second half, however late that is. They are stored by week, and a
+    micro-batch reads only the weeks within `horizon` of its own rows.
     """
     identified = records.withColumn("article_id", article_ref()).where("article_id IS NOT NULL")
     usable = embeddings.where(unusable_reason("embedding").isNull())
@@ -39,16 +42,27 @@ def pair_with_vectors(
         tables.VECTOR_ARRIVALS.public(usable), allowMissingColumns=True
     )
 
+    def stored_near(table: Table, batch: DataFrame, moment: Column, reach: timedelta) -> DataFrame:
+        weeks = F.sequence(_week(moment), _week(moment, reach))
+        wanted = batch.select(F.explode(weeks).alias("week"))
+        return table.public(warehouse.read_around(table, wanted))
+
+    def keep(table: Table, rows: DataFrame, moment: str) -> DataFrame:
+        by_week = rows.withColumn("week", _week(F.col(moment)))
+        by_week = by_week.repartitionByRange(shuffle_width(warehouse.spark), "week", "article_id")
+        return table.public(warehouse.append(table, by_week))
+
     def apply(batch: DataFrame) -> None:
         batch = store(batch)
-        old_records = warehouse.read(tables.RECORD_ARRIVALS)
-        old_vectors = warehouse.read(tables.VECTOR_ARRIVALS)
+        old_records = stored_near(tables.RECORD_ARRIVALS, batch, F.col("embedded_at"), -horizon)
+        own_moment = F.coalesce("embedded_at", "ingested_at")
+        old_vectors = stored_near(tables.VECTOR_ARRIVALS, batch, own_moment, horizon)
         vectors = tables.VECTOR_ARRIVALS.public(batch.where("embedded_at IS NOT NULL")).distinct()
         unseen = vectors.join(old_vectors, vectors.columns, "left_anti")
         new_records, new_vectors = concurrently(
             warehouse.spark,
-            lambda: warehouse.append(tables.RECORD_ARRIVALS, batch.where("embedded_at IS NULL")),
-            lambda: warehouse.append(tables.VECTOR_ARRIVALS, unseen),
+            lambda: keep(tables.RECORD_ARRIVALS, batch.where("embedded_at IS NULL"), "ingested_at"),
+            lambda: keep(tables.VECTOR_ARRIVALS, unseen, "embedded_at"),
         )
         pairs = _pairs(new_records, old_vectors.unionByName(new_vectors), horizon).unionByName(
             _pairs(old_records, new_vectors, horizon)
@@ -58,9 +72,13 @@ def pair_with_vectors(
     return sink.start(arrivals, warehouse, "pair_with_vectors", apply, interval)
 
 
+def _week(moment: Column, shift: timedelta = timedelta()) -> Column:
+    return F.floor((F.unix_micros(moment) + shift // MICROSECOND) / (ONE_WEEK // MICROSECOND))
+
+
 def _pairs(records: DataFrame, vectors: DataFrame, horizon: timedelta) -> DataFrame:
     """An interval join. A vector lies in its record's period of `horizon`, or in the next one."""
-    span = horizon // timedelta(microseconds=1)
+    span = horizon // MICROSECOND
     landed = records.selectExpr("*", f"unix_micros(ingested_at) DIV {span} AS period")
     period = f"unix_micros(embedded_at) DIV {span}"
     embedded = vectors.selectExpr("*", f"explode(array({period}, {period} - 1)) AS period")

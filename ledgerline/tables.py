@@ -7,6 +7,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+# In place of a partition column: partition by a hash of the key.
+KEY_BUCKET = "key_bucket"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -23,7 +26,7 @@ class Table:
     required: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
     export_order: tuple[str, ...] = ()
 
     @property
@@ -92,6 +95,9 @@ COMPANY_FIELDS = (
     "stock_ticker",
 )
 
+# The long fields, which no rule reads.
+ARTICLE_TEXT = ("title", "summary", "url")
+
 # These three identify a landed record, and sorting by them gives the order of arrival.
 ARRIVAL_ORDER = ("batch_id", "source_file", "source_row_num")
 _LINEAGE = "batch_id string, source_file string, source_row_num bigint"
@@ -141,13 +147,13 @@ BRONZE_ARTICLES = Table(
     f"{_strings(ARTICLE_FIELDS)}, source_file string, batch_id string, ingested_at timestamp, "
     "source_row_num bigint",
     audit="added_cells map<string,string>, schema_version string",
-    partition_by=("batch_id",),
+    partition_by="batch_id",
 )
 BRONZE_COMPANIES = Table(
     "bronze_companies",
     f"company_name string, {_strings(COMPANY_FIELDS)}, missing_fields string, source_file string, "
     "source_row_num bigint, batch_id string, ingested_at timestamp",
-    partition_by=("batch_id",),
+    partition_by="batch_id",
 )
 BRONZE_COMPANY_METADATA = Table("bronze_company_metadata", COMPANY_METADATA.schema)
 BRONZE_LOG = Table("bronze_log", "batch_id string, record_count bigint")
@@ -155,6 +161,7 @@ ARTICLE_FILE_LOG = Table(
     "article_file_log",
     "batch_id string, file_name string, landed boolean, refusal_reason string",
     key=("batch_id", "file_name"),
+    partition_by="batch_id",
 )
 COMPANY_FILE_LOG = Table("company_file_log", "batch_id string, file_name string")
 
@@ -170,6 +177,7 @@ SILVER_ARTICLES = Table(
     "arr_usd bigint, arr_status string, parse_method string, source_currency string, "
     "fx_rate_applied double, currency_inferred boolean, source_value_hash string",
     key=ARRIVAL_ORDER,
+    partition_by="batch_id",
 )
 SILVER_COMPANIES = Table(
     "silver_companies",
@@ -189,6 +197,7 @@ DIM_COMPANY = Table(
     key=("company_key",),
     required=("company_name",),
     export_order=("company_key",),
+    partition_by=KEY_BUCKET,
 )
 DIM_ARTICLE = Table(
     "dim_article",
@@ -201,6 +210,7 @@ DIM_ARTICLE = Table(
     required=("article_id",),
     unique=("article_id",),
     export_order=("article_id",),
+    partition_by=KEY_BUCKET,
 )
 FACT = Table(
     "fact_arr_observation",
@@ -225,6 +235,7 @@ FACT = Table(
     ),
     checks={"arr_usd_positive": "arr_usd > 0"},
     export_order=("arr_observation_id",),
+    partition_by=KEY_BUCKET,
 )
 QUARANTINE = Table(
     "quarantine_record",
@@ -234,6 +245,7 @@ QUARANTINE = Table(
     key=("quarantine_id",),
     required=("source_file", "source_row_num", "failure_stage", "batch_id"),
     export_order=("failure_stage", "article_id", "quarantine_id"),
+    partition_by=KEY_BUCKET,
 )
 AI_EXPORT = Table(
     "ai_articles_enriched",
@@ -272,6 +284,7 @@ VIOLATING_RECORDS = Table(
     "violating_records",
     f"{_LINEAGE}, rule_name string, article_id string, revenue_raw string",
     key=(*ARRIVAL_ORDER, "rule_name"),
+    partition_by="batch_id",
 )
 COMPANY_FILE_PROBLEMS = Table(
     "company_file_problems", "problem string, source_name string, subject string, detail string"
@@ -305,6 +318,7 @@ VECTOR_STORE = Table(
     "article_embedding",
     f"{ARTICLE_EMBEDDINGS.schema}, dimensions int, version_count bigint",
     key=("article_id", "model_name"),
+    partition_by=KEY_BUCKET,
 )
 VECTOR_LOG = Table(
     "article_embedding_log",
@@ -338,15 +352,24 @@ SEEN_CONTENT = Table(
     f"source_value_hash string, article_id string, {_LINEAGE}, times_seen bigint, "
     "last_batch_id string",
     key=("source_value_hash",),
+    partition_by=KEY_BUCKET,
 )
 DISTINCT_CONTENT = Table(
     "distinct_content",
     f"source_value_hash string, {_strings(ARTICLE_FIELDS)}",
     key=("source_value_hash",),
 )
-RECORD_ARRIVALS = Table("record_arrivals", f"{_LINEAGE}, article_id string, ingested_at timestamp")
+RECORD_ARRIVALS = Table(
+    "record_arrivals",
+    f"{_LINEAGE}, article_id string, ingested_at timestamp",
+    audit="week bigint",
+    partition_by="week",
+)
 VECTOR_ARRIVALS = Table(
-    "vector_arrivals", "article_id string, model_name string, embedded_at timestamp"
+    "vector_arrivals",
+    "article_id string, model_name string, embedded_at timestamp",
+    audit="week bigint",
+    partition_by="week",
 )
 EMBEDDING_LAGS = Table(
     "embedding_lags",

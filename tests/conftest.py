@@ -11,7 +11,6 @@ from ledgerline.runtime import (
     BROADCAST_BYTES,
     GROUP_ROWS,
     VECTOR_BLOCK_ROWS,
-    WHOLE_FILE_BYTES,
     build_session,
     configured,
 )
@@ -24,7 +23,6 @@ TIGHT_LIMITS = {
     BROADCAST_BYTES.option: 0,
     GROUP_ROWS.option: 8,
     VECTOR_BLOCK_ROWS.option: 24,
-    WHOLE_FILE_BYTES.option: 3000,
 }
 BUILT_DATA = {"awkward": "odd_dir", "tight": "odd_dir_with_tight_limits", "empty": "empty_dir"}
 

@@ -1,6 +1,7 @@
 """The command line, from a first delivery to a backfill. The companies and articles are made up."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -36,8 +37,6 @@ def run(folder: Path, *options: str) -> None:
             f"{folder}/news.csv",
             "--companies",
             f"{folder}/firms.json",
-            "--batch-id",
-            "B1",
             *options,
         ]
     )
@@ -51,8 +50,11 @@ def exported(folder: Path, number: int) -> dict[str, str]:
 
 
 def test_run_twice_then_backfill_and_rebuild(spark, folders, tmp_path, capsys):
-    run(tmp_path, *folders)
-    run(tmp_path, *folders)
+    silver_files = []
+    for _ in range(2):
+        run(tmp_path, *folders, "--batch-id", "B1")
+        silver_files.append(set(tmp_path.glob("out/warehouse/silver_*/**/*.parquet")))
+    assert silver_files[0] == silver_files[1] != set()
     assert capsys.readouterr().out.count("fact_arr_observation: 1 rows") == 2
     assert exported(tmp_path, 1) == exported(tmp_path, 2)
     assert 'N1,Veltrix grows,Veltrix,2023-02-23,ML,80000000,"Up, again"' in exported(
@@ -63,21 +65,33 @@ def test_run_twice_then_backfill_and_rebuild(spark, folders, tmp_path, capsys):
         tables.BRONZE_ARTICLES,
         tables.BRONZE_COMPANIES,
         tables.SILVER_ARTICLES,
+        tables.SILVER_COMPANIES,
         tables.QUARANTINE,
     )
-    assert [warehouse.row_count(table) for table in layers] == [2, 1, 2, 1]
+    assert [warehouse.row_count(table) for table in layers] == [2, 1, 2, 1, 1]
+
+    def silver_amounts():
+        return {row.arr_usd for row in warehouse.read(tables.SILVER_ARTICLES).collect()}
 
     (tmp_path / "settings.yaml").write_text("read_leading_usd: true")
     main(["backfill", *folders, "B0", "B9"])
     main(["top", *folders[2:]])
     assert capsys.readouterr().out.split()[-2:] == ["2024-03-01", "95,000,000"]
+    assert silver_amounts() == {80_000_000, 95_000_000}
 
+    (tmp_path / "settings.yaml").write_text("read_leading_usd: true\nscale_words: {m: 1000}")
     main(["rebuild", *folders])
     assert "quarantine_record: 0 rows" in capsys.readouterr().out
+    assert silver_amounts() == {80_000, 95_000}
+
+    (tmp_path / "settings.yaml").write_text("read_leading_usd: true\nscale_words: {m: 1}")
+    run(tmp_path, *folders, "--batch-id", "B1")
+    assert silver_amounts() == {80, 95}
 
 
-def test_the_warehouse_can_be_skipped(folders, tmp_path):
+def test_a_plain_file_gets_a_fresh_label_and_the_warehouse_can_be_skipped(folders, tmp_path):
     run(tmp_path, *folders, "--skip-warehouse")
     assert set(exported(tmp_path, 1)) == {table.name for table in tables.GOLD_TABLES}
+    assert re.search(r",BATCH_\d{8}T\d{6}\n", exported(tmp_path, 1)["fact_arr_observation"])
     with pytest.raises(SystemExit, match="no warehouse"):
         main(["top", *folders[2:]])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import tables
-from ledgerline.jobs import landing, loading
+from ledgerline.jobs import landing, loading, merging
 from ledgerline.jobs.batches import in_batches
 from ledgerline.queries import common
 from ledgerline.queries import warehouse as warehouse_queries
@@ -104,6 +104,26 @@ def test_strict_load_refuses_batches_whole_and_can_be_repeated(
     )
 
 
+def test_strict_load_reports_what_is_stored(warehouse, records, master, monkeypatch):
+    monkeypatch.setattr(merging, "merge_gold", lambda *_: None)
+    report = loading.load_strictly(warehouse, in_batches(records, CLEAN_BATCHES), master)
+    assert {turn[3:] for turn in report.collect()} == {(0, 0, 0, 0)}
+
+
+def test_views_run_no_job_and_show_a_restatement(spark, warehouse, odd_dir, tight_limits):
+    fact = spark.createDataFrame(stated("fact_arr_observation", odd_dir))
+    merging.merge(warehouse, tables.FACT, fact)
+    for name in (merging.LATEST_VIEW, merging.QUARTERLY_VIEW):
+        assert_same_rows(spark.table(f"vw_{name}"), stated(name, odd_dir))
+    merging.merge(warehouse, tables.FACT, fact.withColumn("arr_usd", F.lit(999)))
+    assert {row.arr_usd for row in spark.table("vw_company_arr_latest").collect()} == {999}
+
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs())
+    merging.define_views(warehouse)
+    assert max(jobs()) == last_job
+
+
 def test_ingest_resumes_after_a_stop_between_two_tables(
     spark, warehouse, records, master, odd_dir, tmp_path
 ):

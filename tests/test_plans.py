@@ -1,13 +1,14 @@
 """The physical plans keep the properties that make them scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from ledgerline import tables
 from ledgerline.jobs.batches import in_batches
 from ledgerline.jobs.landing import land_article_records
-from ledgerline.plans import gold
+from ledgerline.plans import gold, model
 from ledgerline.queries import common
 from ledgerline.runtime import configured
 from tests.support import physical_plan
@@ -45,6 +46,15 @@ def test_a_report_reads_no_article_text_and_parses_once(articles):
     assert plan.count("rint(") == 1
 
 
+@pytest.mark.parametrize("result", ["star", "ai_articles"])
+def test_text_is_attached_last_and_nothing_is_parsed_again(articles, tight_limits, result):
+    with patch.object(model, "store", wraps=model.store) as store:
+        plan = physical_plan(getattr(articles, result))
+    (narrow,) = (physical_plan(call.args[0]) for call in store.call_args_list)
+    assert narrow.count("rint(") == 1 and "summary" not in narrow and "rint(" not in plan
+    assert len(re.findall(r"\) Exchange\nInput .*summary", plan)) == 1
+
+
 def test_generated_methods_stay_small_enough_to_be_compiled(spark, articles):
     with configured(spark, {"spark.sql.adaptive.enabled": False}):
         code = physical_plan(tables.SILVER_ARTICLES.public(articles.silver), "codegen")

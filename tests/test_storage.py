@@ -1,6 +1,7 @@
 """Stored tables, checked merges, CSV exports and scratch space."""
 
 import csv
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,13 +11,11 @@ from pyspark.sql import functions as F
 from ledgerline.jobs.merging import merge
 from ledgerline.operators.constraints import ConstraintError
 from ledgerline.operators.merge import MergeRule
-from ledgerline.runtime import configured
-from ledgerline.sources import warehouse as storage
 from ledgerline.sources.csv_export import CsvExports
 from ledgerline.sources.scratch import scratch_scope, store
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.tables import Table
-from tests.support import assert_same_rows
+from ledgerline.tables import KEY_BUCKET, Table
+from tests.support import assert_same_rows, physical_plan
 
 ACCOUNTS = Table(
     "accounts",
@@ -27,8 +26,9 @@ ACCOUNTS = Table(
     unique=("name",),
     checks={"amount_positive": "amount > 0"},
     export_order=("note", "id"),
+    partition_by=KEY_BUCKET,
 )
-NOTES = Table("notes", "batch_id string, note string", partition_by=("batch_id",))
+NOTES = Table("notes", "batch_id string, note string", partition_by="batch_id")
 
 
 @pytest.fixture
@@ -115,31 +115,35 @@ def test_a_second_writer_is_noticed(spark, warehouse, accounts):
     assert contents(warehouse) == [(2, "quick", None, 1)]
 
 
-@pytest.mark.parametrize(("fold_share", "base_survives"), [(0.1, False), (100, True)])
-def test_upserts_are_tidied_without_changing_the_table(
-    warehouse, accounts, monkeypatch, fold_share, base_survives
-):
-    monkeypatch.setattr(storage, "MOST_UPSERTS", 3)
-    monkeypatch.setattr(storage, "FOLD_SHARE", fold_share)
-    (base,) = warehouse.replace(
-        ACCOUNTS, accounts((0, "base", None, 1), (1, "a", None, 1))
-    ).inputFiles()
-    for amount in range(2, 6):
-        warehouse.upsert(ACCOUNTS, accounts((1, "a", None, amount), (amount, "new", None, 1)))
-    assert contents(warehouse) == [
-        (0, "base", None, 1),
-        (1, "a", None, 5),
-        *[(n, "new", None, 1) for n in range(2, 6)],
-    ]
-    files = warehouse.read(ACCOUNTS).inputFiles()
-    assert len(files) <= 3 and (base in files) == base_survives
+def test_a_small_merge_reads_and_rewrites_only_its_partition(warehouse, accounts, any_limits):
+    rows = [(number, f"name {number}", None, 1) for number in range(100)]
+    before = set(warehouse.replace(ACCOUNTS, accounts(*rows)).inputFiles())
+    rows[7] = (7, "name 7", "restated", 2)
+    target = warehouse.read_around(ACCOUNTS, accounts(rows[7]))
+    assert re.search(r"PartitionFilters: .*key_bucket#\d+ = \d", physical_plan(target))
+
+    merge(warehouse, ACCOUNTS, accounts(rows[7]))
+    after = warehouse.read(ACCOUNTS)
+    assert len(before) == 8 and len(before & set(after.inputFiles())) == 7
+    assert contents(warehouse) == rows and "Join" not in physical_plan(after)
+
+
+def test_the_first_write_fixes_the_number_of_buckets(spark, accounts, tmp_path):
+    for buckets in (3, 5):
+        warehouse = Warehouse(spark, str(tmp_path), key_buckets=buckets)
+        warehouse.upsert(ACCOUNTS, accounts(*[(n, "name", None, buckets) for n in range(20)]))
+    assert contents(warehouse) == [(n, "name", None, 5) for n in range(20)]
+    assert len(warehouse.read(ACCOUNTS).inputFiles()) == 3
 
 
-def test_warehouses_in_one_session_keep_their_own_views(spark, warehouse, tmp_path):
+def test_views_follow_the_table_of_their_own_warehouse(spark, warehouse, accounts, tmp_path):
     other = Warehouse(spark, str(tmp_path / "other"), view_prefix="other_")
-    warehouse.define_view("numbers", spark.range(1))
-    other.define_view("numbers", spark.range(2))
-    assert (warehouse.view("numbers").count(), spark.table("other_numbers").count()) == (1, 2)
+    for each in (warehouse, other):
+        each.define_view("ids", ACCOUNTS, lambda rows: rows.select("id"))
+    other.upsert(ACCOUNTS, accounts((1, "a", None, 1)))
+    assert (spark.table("vw_ids").count(), spark.table("other_ids").count()) == (0, 1)
+    Warehouse(spark, warehouse.path).upsert(ACCOUNTS, accounts((2, "b", None, 1)))
+    assert warehouse.view("ids").collect() == [(2,)]
 
 
 def test_any_label_survives_as_a_partition(spark, warehouse):
@@ -166,9 +170,8 @@ def test_csv_export_keeps_every_value_and_the_order_across_files(spark, accounts
         None,
     ]
     rows = accounts(*[(number, "name", note, 5_200_000_000) for number, note in enumerate(notes)])
-    exports = CsvExports(spark, str(tmp_path))
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        folder = exports.publish({ACCOUNTS: rows.repartition(3)})
+    exports = CsvExports(spark, str(tmp_path), part_rows=4)
+    folder = exports.publish({ACCOUNTS: rows.repartition(3)})
     assert_same_rows(exports.read(ACCOUNTS), ACCOUNTS.public(rows))
 
     parts, records = sorted(local(folder).glob("accounts/*.csv")), []
@@ -181,6 +184,16 @@ def test_csv_export_keeps_every_value_and_the_order_across_files(spark, accounts
     ]
 
 
+def test_a_repeated_export_has_equal_files_and_a_fixed_path_names_it(spark, accounts, tmp_path):
+    rows = accounts(*[(n, "name", f"note {n % 7}" if n % 3 else None, 1) for n in range(3000)])
+    exports, found = CsvExports(spark, str(tmp_path), part_rows=500), []
+    for partitions in (2, 5):
+        folder = local(exports.publish({ACCOUNTS: rows.repartition(partitions)}))
+        assert tmp_path / (tmp_path / "CURRENT").read_text().strip() == folder
+        found.append({part.name: part.read_bytes() for part in folder.glob("accounts/*.csv")})
+    assert found[0] == found[1] and len(found[0]) > 3
+
+
 def test_only_a_complete_export_replaces_the_previous_one(spark, accounts, tmp_path):
     exports = CsvExports(spark, str(tmp_path))
     exports.publish({ACCOUNTS: accounts((1, "a", None, 1))})

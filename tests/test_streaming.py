@@ -85,6 +85,7 @@ def test_a_restatement_withdraws_the_earlier_figure(spark, warehouse, odd_dir, t
         "year(observed_date)", "arr_usd", "observation_count"
     )
     assert sorted(found.collect()) == [(2022, 150.5, 2), (2023, 1.0, 1)]
+    assert {row.arr_usd for row in spark.table("vw_company_arr_latest").collect()} == {1.0, 150.5}
 
 
 def test_a_running_file_stream_lands_and_refuses_new_files(warehouse, tmp_path):
