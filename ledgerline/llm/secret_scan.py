@@ -47,15 +47,16 @@ KEY_ALPHABETS = (
 )
 # Common parts of names in program code, which a corpus of prose may lack.
 CODE_WORDS = """
-    abstract account add address application archive async backup balance buffer build cache callback
-    check class client column config connection context controller count create current customer
-    data default delete dependency display document download element error event exception export
-    factory field file filter find format function get global group handler header http image index
-    input instance item java job json key layout length library list load lock manager map maximum
-    message method minimum model module name network number object option output package page parse
-    path payment policy project property provider public query queue read request response result
-    review schema search server service session set size source start state storage string support
-    system table test thread timeout type update user util validate value version view window worker
+    abstract account add address application archive async backup balance buffer build cache
+    callback check class client column config connection context controller count create current
+    customer data default delete dependency display document download element error event exception
+    export factory field file filter find format function get global group handler header http image
+    index input instance item java job json key layout length library list load lock manager map
+    maximum message method minimum model module name network number object option output package
+    page parse path payment policy project property provider public query queue read request
+    response result review schema search server service session set size source start state storage
+    string support system table test thread timeout type update user util validate value version
+    view window worker
 """.split()
 
 
