@@ -1,4 +1,4 @@
-"""Command line: run the whole job, backfill or rebuild its warehouse, or ask it for the leaders."""
+"""Command line: run the whole job, keep its warehouse and index current, or list the leaders."""
 
 from __future__ import annotations
 
@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 
 from ledgerline import tables
 from ledgerline.jobs import loading, merging
-from ledgerline.jobs.companies import stored_company_list
+from ledgerline.jobs.aliases import approve_aliases
+from ledgerline.jobs.companies import stored_company_list, with_approvals
+from ledgerline.jobs.refresh import refresh
 from ledgerline.jobs.run import RunResult, open_warehouse, publish, run
+from ledgerline.jobs.search_index import SearchIndex
 from ledgerline.plans.arr_series import top_companies
-from ledgerline.plans.model import MasterData
+from ledgerline.plans.model import CleanArticles, MasterData
 from ledgerline.runtime import build_session
 from ledgerline.sources.config_files import ConfigFolder
 from ledgerline.sources.warehouse import Warehouse
@@ -42,11 +45,33 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _report(result)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, master = _warehouse_and_master_data(spark, options)
+    result = refresh(warehouse, options.articles, master, options.output, options.batch_id)
+    moved = dict(result.changes.groupBy("batch_id").count().collect())
+    for batch in result.applied:
+        print(f"{batch}: the latest ARR of {moved.get(batch, 0):,} companies moved")
+    for batch in result.refused:
+        print(f"{batch}: refused, see {tables.ARTICLE_FILE_LOG.name}")
+
+
+def _approve(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, master = _warehouse_and_master_data(spark, options)
+    approved = spark.read.csv(options.aliases, header=True, escape='"', multiLine=True)
+    effects = approve_aliases(warehouse, approved, master)
+    print(f"rematched: {effects.count():,} records")
+    _report(publish(warehouse, options.output, master.settings))
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, master = _warehouse_and_master_data(spark, options)
+    articles = CleanArticles(warehouse.read(tables.BRONZE_ARTICLES), master)
+    folder = SearchIndex(spark, options.output).build(articles, options.skip_embeddings)
+    print(f"CSV files: {folder}")
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    config, warehouse = ConfigFolder(spark, options.config), _existing_warehouse(spark, options)
-    master = MasterData(
-        stored_company_list(warehouse), config.aliases(), config.category_map(), config.settings()
-    )
+    warehouse, master = _warehouse_and_master_data(spark, options)
     loading.reprocess(warehouse, master, options.first_batch, options.last_batch)
     _report(publish(warehouse, options.output, master.settings))
 
@@ -72,6 +97,16 @@ def _existing_warehouse(spark: SparkSession, options: argparse.Namespace) -> War
     return warehouse
 
 
+def _warehouse_and_master_data(
+    spark: SparkSession, options: argparse.Namespace
+) -> tuple[Warehouse, MasterData]:
+    config, warehouse = ConfigFolder(spark, options.config), _existing_warehouse(spark, options)
+    master = MasterData(
+        stored_company_list(warehouse), config.aliases(), config.category_map(), config.settings()
+    )
+    return warehouse, with_approvals(warehouse, master)
+
+
 def _report(result: RunResult) -> None:
     for name, count in result.row_counts.items():
         print(f"{name}: {count:,} rows")
@@ -101,6 +136,25 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--skip-warehouse", action="store_true", help="keep only the CSV files")
     whole.set_defaults(command=_run)
 
+    scheduled = commands.add_parser(
+        "refresh", parents=[config], help="apply new article batches and report what moved"
+    )
+    scheduled.add_argument("--articles", required=True, help="inbox of article CSV files")
+    scheduled.add_argument("--batch-id", help="take the whole inbox as this one batch")
+    scheduled.set_defaults(command=_refresh)
+
+    approve = commands.add_parser(
+        "approve", parents=[config], help="apply approved aliases to the stored tables"
+    )
+    approve.add_argument("aliases", help="CSV file with the columns alias_name and company_name")
+    approve.set_defaults(command=_approve)
+
+    index = commands.add_parser(
+        "index", parents=[config], help="encode the articles and find related ones"
+    )
+    index.add_argument("--skip-embeddings", action="store_true", help="only renew the exports")
+    index.set_defaults(command=_index)
+
     backfill = commands.add_parser(
         "backfill", parents=[config], help="reprocess a range of batches"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ledgerline.functions.text import has_text
 from ledgerline.jobs.landing import land_company_files
 from ledgerline.jobs.merging import merge
 from ledgerline.operators.sequences import OrderedGroups
-from ledgerline.plans import gold, silver
+from ledgerline.plans import gold, matching, silver
 from ledgerline.plans.model import MasterData
 from ledgerline.runtime import concurrently
 from ledgerline.sources.scratch import scratch_scope, store
@@ -60,6 +62,19 @@ def stored_company_list(warehouse: Warehouse) -> DataFrame:
     return store(metadata.unionByName(tables.COMPANY_METADATA.public(numbered)))
 
 
+def aliases_in_force(warehouse: Warehouse, configured: DataFrame) -> DataFrame:
+    """The `configured` aliases, overridden by those that were approved for this warehouse."""
+    listed = tables.COMPANY_ALIASES.public(configured, "false AS is_approved")
+    return matching.overridden(listed, warehouse.read(tables.STORED_ALIASES).where("is_approved"))
+
+
+def with_approvals(warehouse: Warehouse, master: MasterData) -> MasterData:
+    """`master` with the warehouse's `aliases_in_force`."""
+    if not warehouse.has(tables.STORED_ALIASES):
+        return master
+    return replace(master, aliases=aliases_in_force(warehouse, master.aliases))
+
+
 def _usable_entries(warehouse: Warehouse) -> DataFrame:
     entries = warehouse.read(tables.BRONZE_COMPANIES)
     return entries.where(F.isnull("missing_fields") & has_text("company_name"))

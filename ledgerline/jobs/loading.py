@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline import tables
 from ledgerline.jobs import merging
 from ledgerline.jobs.batches import batch_ids, in_batches
-from ledgerline.jobs.companies import stored_company_list
+from ledgerline.jobs.companies import stored_company_list, with_approvals
 from ledgerline.jobs.landing import land_article_records
 from ledgerline.operators.sizing import is_small
 from ledgerline.plans import batch_rules, load_log
@@ -29,9 +29,9 @@ log = logging.getLogger(__name__)
 def write_silver(warehouse: Warehouse, records: DataFrame, master: MasterData) -> DataFrame:
     """Clean whole batches into their partitions of stored silver, and return those rows.
 
-    Raises `ValueError` if a record was lost or doubled.
+    The warehouse's approved aliases apply. Raises `ValueError` if a record was lost or doubled.
     """
-    silver = CleanArticles(records, master).silver
+    silver = CleanArticles(records, with_approvals(warehouse, master)).silver
     if is_small(records):
         silver = silver.hint("rebalance", "batch_id")
     draft, landed = concurrently(
@@ -71,7 +71,7 @@ def load_strictly(warehouse: Warehouse, records: DataFrame, master: MasterData)
 
     Returns `LOAD_REPORT` rows, with the stored tables counted after each batch's turn.
     """
-    spark = warehouse.spark
+    spark, master = warehouse.spark, with_approvals(warehouse, master)
 
     def merge_and_count(rows: DataFrame, targets: Sequence[tables.Table]) -> list[int]:
         merging.merge_gold(warehouse, rows, master, targets)

@@ -59,6 +59,13 @@ def review_queue(silver: DataFrame, resolver: NameResolver) -> DataFrame:
     )
 
 
+def suggested_aliases(queue: DataFrame) -> DataFrame:
+    """Each spelling of a `review_queue` that has a near miss, as an alias of that company."""
+    return queue.where("best_candidate IS NOT NULL").selectExpr(
+        "company_name_raw AS alias_name", "best_candidate AS company_name"
+    )
+
+
 def unmatched_clusters(matched: DataFrame, settings: Settings) -> DataFrame:
     """Group the unmatched match forms that are linked by a chain of accepted similarity scores.
 

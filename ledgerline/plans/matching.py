@@ -126,3 +126,22 @@ def with_company(records: DataFrame, names: Lookup) -> DataFrame:
     return names.onto(records, spread_by=["source_file", "source_row_num"]).withColumn(
         "match_method", F.coalesce("match_method", F.lit(NO_MATCH))
     )
+
+
+def overridden(aliases: DataFrame, by: DataFrame) -> DataFrame:
+    """Both alias lists together. Where they share an ``alias_name``, the second one counts."""
+    return aliases.join(by, "alias_name", "left_anti").unionByName(by)
+
+
+def rematched(silver: DataFrame, aliases: DataFrame, resolver: NameResolver) -> DataFrame:
+    """The silver rows, spelled like one of `aliases`, that `resolver` matches differently."""
+    spellings = aliases.selectExpr("alias_name AS company_name_raw")
+    match = F.struct("company_name", "match_method")
+    affected = (
+        Lookup(spellings, ["company_name_raw"])
+        .onto(silver, spread_by=["source_file", "source_row_num"], how="left_semi")
+        .withColumn("earlier_match", match)
+        .drop("company_name", "match_method")
+    )
+    resolved = with_company(affected, resolver.resolve(spellings, "company_name_raw"))
+    return resolved.where(~match.eqNullSafe(F.col("earlier_match"))).drop("earlier_match")

@@ -137,6 +137,11 @@ class CleanArticles:
         """`parsed` with the category code: the whole silver layer."""
         return self.master.taxonomy.with_code(self.parsed, "category_raw", "category_std")
 
+    @property
+    def latest_texts(self) -> DataFrame:
+        """The last delivery of each article, with nothing parsed or resolved."""
+        return gold.latest_deliveries(self._raw())
+
     @property
     def audited_fact(self) -> DataFrame:
         """The observations with their companies' ages and the columns that a warehouse audits."""

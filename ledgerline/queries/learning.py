@@ -9,12 +9,10 @@ from ledgerline.functions.keys import article_key
 from ledgerline.jobs.summaries import report_metric
 from ledgerline.jobs.vectors import store_encodings
 from ledgerline.learning import arr_estimate, categories, encoder, topics
-from ledgerline.operators.sizing import on_all_cores
-from ledgerline.plans import gold, similarity
+from ledgerline.plans import similarity
 from ledgerline.plans.arr_series import latest_arr
-from ledgerline.plans.silver import with_raw_fields
 from ledgerline.plans.taxonomy import Taxonomy
-from ledgerline.queries.common import clean_articles, new_warehouse, records, stored_figures
+from ledgerline.queries.common import clean_articles, new_warehouse, stored_figures
 from ledgerline.settings import DEFAULT_SETTINGS
 from ledgerline.sources.inputs import read_input
 from ledgerline.sources.scratch import store
@@ -22,16 +20,16 @@ from ledgerline.sources.scratch import store
 
 def article_embedding_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 384-wide vector for each article's latest title and summary, kept in the vector store."""
-    encoded = encoder.encode_articles(
-        _latest_texts(spark, data_dir), DEFAULT_SETTINGS.embedding_dimensions
-    )
+    texts = clean_articles(spark, data_dir).latest_texts
+    encoded = encoder.encode_articles(texts, DEFAULT_SETTINGS.embedding_dimensions)
     return store_encodings(new_warehouse(spark), encoded).drop("embedded_at", "version_count")
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested taxonomy code for every article, learned from titles and summaries."""
     taxonomy = Taxonomy(read_input(spark, data_dir, tables.CATEGORY_MAP))
-    articles = taxonomy.with_code(_latest_texts(spark, data_dir), "category_raw", "category_std")
+    texts = clean_articles(spark, data_dir).latest_texts
+    articles = taxonomy.with_code(texts, "category_raw", "category_std")
     keyed = articles.withColumn("article_sk", article_key("article_id"))
     predictions = store(categories.predict_categories(keyed))
     report_metric(
@@ -55,9 +53,3 @@ def company_arr_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         new_warehouse(spark), "company_arr_estimate", arr_estimate.holdout_error(estimates)
     )
     return estimates
-
-
-def _latest_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.latest_deliveries(
-        with_raw_fields(on_all_cores(records(spark, data_dir), tables.ARRIVAL_ORDER))
-    )

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.jobs import companies, landing, loading, merging
+from ledgerline.jobs.aliases import approve_aliases
+from ledgerline.jobs.refresh import load_history, refresh
 from ledgerline.jobs.run import run
 from ledgerline.operators.merge import with_merge_action
 from ledgerline.operators.selection import union_all
-from ledgerline.plans import gold, history, manifests
+from ledgerline.plans import curation, gold, history, manifests
 from ledgerline.queries import common
 from ledgerline.runtime import concurrently
-from ledgerline.sources.scratch import scratch_path
+from ledgerline.sources.scratch import scratch_path, store
 
 # The batches that are cleaned again once the parser reads amounts like "USD 5M".
 BACKFILL_RANGE = ("BATCH_20240101T000000", "BATCH_20241231T235959")
@@ -40,6 +42,25 @@ def arr_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.described_facts(*map(result.warehouse.read, read))
 
 
+def scheduled_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply each delivered batch to a standing warehouse; list whose latest ARR it moved."""
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    inbox, _ = concurrently(
+        spark,
+        lambda: common.unpacked(spark, data_dir, tables.ARTICLE_FILES),
+        lambda: load_history(warehouse, common.records(spark, data_dir), master),
+    )
+    return refresh(warehouse, inbox, master, scratch_path(spark, "output")).changes
+
+
+def alias_approval_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approve every near miss of the review queue; list the records recovered and their effect."""
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    load_history(warehouse, common.records(spark, data_dir), master)
+    queue = curation.review_queue(warehouse.read(tables.SILVER_ARTICLES), master.resolver)
+    return approve_aliases(warehouse, store(curation.suggested_aliases(queue)), master)
+
+
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load batch after batch, refusing those that break a constraint; report each batch's turn."""
     articles = common.clean_articles(spark, data_dir)

@@ -8,9 +8,10 @@ assumed.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -112,6 +113,10 @@ class Warehouse:
         """The number of rows in the table."""
         return self.read(table).count() if self.has(table) else 0
 
+    def version_of(self, tables: Iterable[Table]) -> str:
+        """A text that changes whenever rows are written to one of the tables. No row is read."""
+        return hashlib.sha256(json.dumps([*map(self._folders, tables)]).encode()).hexdigest()
+
     def define_view(self, name: str, table: Table, build: Callable[[DataFrame], DataFrame]) -> None:
         """Offer ``build(table)`` to the session's SQL as ``<view_prefix><name>``.
 

@@ -12,6 +12,7 @@ from ledgerline import tables
 from ledgerline.functions.amounts import with_amount
 from ledgerline.functions.text import article_ref
 from ledgerline.jobs import landing, loading, merging
+from ledgerline.jobs.companies import with_approvals
 from ledgerline.operators.joins import Lookup
 from ledgerline.operators.merge import MergeRule, merged_rows
 from ledgerline.operators.selection import last_per_key
@@ -48,6 +49,7 @@ def merge_facts(
     records: DataFrame, warehouse: Warehouse, master: MasterData, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the fact and the quarantine current. Batches must arrive whole, but in any order."""
+    master = with_approvals(warehouse, master)
 
     def apply(batches: DataFrame) -> None:
         silver = CleanArticles(batches, master).stored_outcomes()
@@ -68,6 +70,7 @@ def track_latest_arr(
     A restatement can move an article to another company, so both the companies that the merged
     observations now name and those that they named before are worked out again.
     """
+    master = with_approvals(warehouse, master)
 
     def apply(batches: DataFrame) -> None:
         offered = store(tables.FACT.storable(CleanArticles(batches, master).audited_fact))
@@ -91,7 +94,7 @@ def count_failures(
     records: DataFrame, warehouse: Warehouse, master: MasterData, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `HOURLY_FAILURES` current: each micro-batch adds its counts to the hours it touches."""
-    table = tables.HOURLY_FAILURES
+    table, master = tables.HOURLY_FAILURES, with_approvals(warehouse, master)
 
     def apply(batch: DataFrame) -> None:
         outcomes = with_amount(CleanArticles(batch, master).matched, "revenue_raw", master.settings)

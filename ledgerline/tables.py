@@ -165,6 +165,11 @@ ARTICLE_FILE_LOG = Table(
 )
 COMPANY_FILE_LOG = Table("company_file_log", "batch_id string, file_name string")
 
+# The aliases in force at the last approval. The approved ones override the configured list.
+STORED_ALIASES = Table(
+    "company_aliases", COMPANY_ALIASES.schema, audit="is_approved boolean", key=("alias_name",)
+)
+
 # Silver: the same rows, with raw value, parsed value and status side by side
 
 SILVER_ARTICLES = Table(
@@ -275,6 +280,13 @@ LOAD_REPORT = Table(
     "article_rows bigint, fact_rows bigint, quarantine_rows bigint",
     key=("batch_id",),
 )
+LATEST_ARR_CHANGES = Table(
+    "latest_arr_changes",
+    "batch_id string, company_key string, change_kind string, previous_observed_date date, "
+    "previous_arr_usd double, previous_observation_count_on_date bigint, observed_date date, "
+    "arr_usd double, observation_count_on_date bigint",
+    key=("batch_id", "company_key"),
+)
 BATCH_CHECKS = Table(
     "batch_checks",
     "batch_id string, rule_name string, rows_checked bigint, violations bigint, passed boolean",
@@ -330,6 +342,23 @@ NEIGHBOURS = Table(
     "article_id string, model_name string, neighbour_rank int, similar_article_id string, "
     "cosine double",
     key=("article_id", "model_name", "neighbour_rank"),
+    export_order=("article_id", "model_name", "neighbour_rank"),
+)
+INDEX_VECTORS = Table(
+    "article_vectors",
+    "article_id string, model_name string, embedding array<float>",
+    key=("article_id", "model_name"),
+)
+# In CSV files, a vector is a JSON array.
+VECTOR_EXPORT = Table(
+    INDEX_VECTORS.name,
+    "article_id string, model_name string, embedding string",
+    export_order=INDEX_VECTORS.key,
+)
+EXTENDED_AI_EXPORT = Table(
+    AI_EXPORT.name,
+    f"{AI_EXPORT.schema}, embedding string, top_similar_articles string",
+    export_order=AI_EXPORT.export_order,
 )
 
 # Tables that streams maintain

@@ -9,6 +9,8 @@ import pytest
 from ledgerline import tables
 from ledgerline.cli import main
 from ledgerline.jobs.run import open_warehouse
+from ledgerline.jobs.search_index import SearchIndex
+from tests.support import stop_at
 
 ARTICLES = """\
 article_id,title,summary,company_name,published_date,category,revenue,url,author,word_count
@@ -95,3 +97,47 @@ def test_a_plain_file_gets_a_fresh_label_and_the_warehouse_can_be_skipped(folder
     assert re.search(r",BATCH_\d{8}T\d{6}\n", exported(tmp_path, 1)["fact_arr_observation"])
     with pytest.raises(SystemExit, match="no warehouse"):
         main(["top", *folders[2:]])
+
+
+def test_approve_then_refresh_and_index(spark, folders, tmp_path, capsys):
+    def deliver(name: str, text: str) -> str:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+        return str(tmp_path / name)
+
+    def amounts() -> dict[str, int]:
+        return {row.article_id: row.arr_usd for row in warehouse.read(tables.FACT).collect()}
+
+    unlisted = ARTICLES.replace("Veltrix Inc.", "VX")
+    deliver("news.csv", unlisted)
+    run(tmp_path, *folders, "--batch-id", "B1")
+    warehouse = open_warehouse(spark, str(tmp_path / "out"))
+    assert amounts() == {}
+    main(["approve", *folders, deliver("approved.csv", "alias_name,company_name\nVX,Veltrix\n")])
+    assert amounts() == {"N1": 80_000_000}
+
+    deliver("inbox/batch_id=B1/more.csv", unlisted.replace("N1", "N8"))
+    deliver("inbox/batch_id=B2/news.csv", unlisted.replace("N1", "N3"))
+    deliver("inbox/batch_id=B3/news.csv", unlisted.replace("N1", "N9").replace("revenue", "sales"))
+    refresh = ["refresh", *folders, "--articles", str(tmp_path / "inbox")]
+    with stop_at("replace", tables.AI_EXPORT):
+        main(refresh)
+    assert amounts() == {"N1": 80_000_000, "N3": 80_000_000}
+    layers = (tables.BRONZE_ARTICLES, tables.SILVER_ARTICLES, *tables.STAR_TABLES)
+    version = warehouse.version_of(layers)
+    for _ in range(2):
+        main(refresh)
+        assert (tmp_path / "out/exports/CURRENT").read_text() == "export-000003\n"
+    assert "N3" in exported(tmp_path, 3)["ai_articles_enriched"]
+    assert "B3: refused" in capsys.readouterr().out
+    assert warehouse.version_of(layers) == version
+
+    main([*refresh[:-1], deliver("news.csv", unlisted.replace("$80M", "$81M"))])
+    assert amounts() == {"N1": 81_000_000, "N3": 80_000_000}
+
+    index = SearchIndex(spark, str(tmp_path / "out"))
+    for options, related in ((["--skip-embeddings"], [None, None]), ([], ["N3,N2", "N1,N2"])):
+        main(["index", *folders, *options])
+        rows = index.exports.read(tables.EXTENDED_AI_EXPORT).collect()
+        assert [row.top_similar_articles for row in rows] == related
+    assert len(json.loads(rows[0].embedding)) == 384
