@@ -10,8 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.staging import balanced_join, staged
+from ledgerline.operators.selection import top_per_key
+from ledgerline.operators.sequences import OrderedGroups
 from ledgerline.sources.scratch import store, store_measured
 
+# Up to this many paths per conversation, Spark ranks on both sides of the shuffle, and no message
+# is on enough paths to be a hot key.
+FEW_BRANCHES = 1000
+
 
 def as_replies(turns: DataFrame) -> DataFrame:
     """Flat rows (``conv_id``, ``turn``, ``role``, ``text``) as messages that each answer the last.
@@ -41,22 +47,20 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     A path scores the mean of its messages; ties go to the longer path, then to the smaller leaf
     id. A null or NaN score is 0, a null role or text is empty, and null ``conv_id`` is one
     conversation. A message whose parent is null or absent is a root. Messages without an id, and
-    those on or below a cycle, are on no path. Of rows with one id, the best-scored counts.
+    those on or below a cycle, are on no path. Of rows with one id, the best-scored counts. A tree
+    may have any number of paths: neither its ranking nor its root is left to a single task.
     """
+    few = branches is not None and branches <= FEW_BRANCHES
     nodes = store(_distinct_messages(messages))
     jumps = _jump_tables(nodes)
     answered = nodes.select(F.col("parent").alias("node")).distinct()
     leaves = jumps[-1].where("above IS NULL").join(answered, "node", "left_anti")
-    leaves = leaves.withColumn("score", F.col("total") / F.col("depth"))
-    by_merit = Window.partitionBy("node.conv_id").orderBy(F.desc("score"), F.desc("depth"), "node")
-    leaves = leaves.withColumn("rank", F.row_number().over(by_merit))
-    if branches is not None:
-        leaves = leaves.where(F.col("rank") <= branches)
+    leaves = _ranked(leaves.withColumn("score", F.col("total") / F.col("depth")), branches, few)
 
     branch = F.struct("node.conv_id", F.col("node.id").alias("leaf_id"), "rank", "score")
-    steps = _walk_up(leaves.select(branch.alias("branch"), "node", "depth"), jumps[:-1])
+    steps = _walk_up(leaves.select(branch.alias("branch"), "node", "depth"), jumps[:-1], few)
     in_order = F.sort_array(F.collect_list(F.struct("depth", "turn")))
-    paths = steps.join(nodes.select("node", "turn"), "node").groupBy("branch")
+    paths = _by_node(steps, nodes.select("node", "turn"), "inner", few).groupBy("branch")
     return paths.agg(in_order["turn"].alias("turns")).select("branch.*", "turns")
 
 
@@ -101,12 +105,31 @@ def _jump_tables(nodes: DataFrame) -> list[DataFrame]:
         table = table.where("above IS NULL").union(doubled)
 
 
-def _walk_up(steps: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+def _ranked(leaves: DataFrame, branches: int | None, few: bool) -> DataFrame:
+    """The best `branches` leaves of each conversation, with their ``rank``."""
+    merit = {"tree": F.struct("node.conv_id"), "loss": -F.col("score"), "brevity": -F.col("depth")}
+    leaves, order = leaves.withColumns(merit), ["loss", "brevity", "node"]
+    if few:
+        best = top_per_key(leaves, ["tree"], order, branches, "rank")
+        return best.withColumn("rank", F.col("rank").cast("bigint"))
+    trees = OrderedGroups(store(leaves), ["tree"], order)
+    ranked = trees.numbered(trees.rows, "rank")
+    return ranked if branches is None else ranked.where(F.col("rank") <= branches)
+
+
+def _by_node(steps: DataFrame, table: DataFrame, how: str, few: bool) -> DataFrame:
+    """Join a table of nodes to the steps of paths, of which very many may meet near a root."""
+    if few:
+        return steps.join(table, "node", how)
+    return balanced_join(store(steps), table, ["node"], how)
+
+
+def _walk_up(steps: DataFrame, jumps: list[DataFrame], few: bool) -> DataFrame:
     """Add every ancestor of the given nodes, by the longest jumps first."""
     for level in reversed(range(len(jumps))):
         ancestors = jumps[level].where("above IS NOT NULL").select("node", "above")
         here = F.struct("node", "depth")
         there = F.struct(F.col("above").alias("node"), (F.col("depth") - 2**level).alias("depth"))
-        steps = steps.join(ancestors, "node", "left")
+        steps = _by_node(steps, ancestors, "left", few)
         steps = steps.select("branch", F.inline(F.array(here, there))).where("node IS NOT NULL")
     return steps
