@@ -26,6 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Places that no match of the split pattern spans or looks across: where white space begins, and
 # where punctuation follows a letter or digit.
 SAFE_BOUNDARY = r"(?<=\S)(?=[ \t\r\n])|(?<=[A-Za-z0-9一-龥])(?=\p{P})"
+PACKED_ID = np.dtype("<u4")
 
 
 @dataclass(frozen=True, eq=False)
@@ -84,6 +85,28 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decoded(rows["token_ids"]))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`docs` plus the ``packed_ids`` of each text, and the bytes that these are ``decoded`` to.
+
+    The ids are those of `encode`, as little-endian unsigned 32-bit integers, ready for a token
+    file. A task needs one Python worker for this, where `encode` and then `decode` need two.
+    """
+    bound_arrow_batches(docs.sparkSession)
+    outputs = ["packed_ids", "decoded"]
+
+    @F.arrow_udf("packed_ids binary, decoded binary")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _Codec(vocabulary)
+        for texts in batches:
+            packed = [codec.encode(text).astype(PACKED_ID).tobytes() for text in texts.to_pylist()]
+            raw = [codec.decode(np.frombuffer(ids, PACKED_ID)) for ids in packed]
+            columns = [pa.array(values, pa.binary()) for values in (packed, raw)]
+            yield pa.StructArray.from_arrays(columns, outputs)
+
+    both = token_ids(text_of(docs))
+    return docs.withColumns({name: both[name] for name in outputs})
+
+
 class _Codec:
     """The tokenizer of one task."""
 

@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,20 +72,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its token count, and digests of its ids and of the bytes they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            ids = lists.values.to_numpy().astype("<u4")
-            ranges = pairwise(lists.offsets.to_pylist())
-            yield pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in ranges])
-
-    vocabulary = byte_bpe.Vocabulary.load()
-    encoded = byte_bpe.encode(read_input(spark, data_dir, DOCUMENTS), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    docs = read_input(spark, data_dir, DOCUMENTS)
+    return byte_bpe.round_trip(docs, byte_bpe.Vocabulary.load()).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
+        (F.length("packed_ids") / byte_bpe.PACKED_ID.itemsize).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 
 from ledgerline.llm import queries
-from ledgerline.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode
+from ledgerline.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode, round_trip
 from tests.llm.support import assert_carried, documents, read_table, table
 from tests.support import dicts, physical_plan
 
@@ -48,6 +48,19 @@ def test_a_huge_run_of_white_space_survives_the_round_trip(spark, vocabulary):
     assert row["decoded"] == text.encode()
 
 
+def test_packed_ids_of_odd_texts_decode_to_them(spark, vocabulary, plain):
+    texts = [None, "", "", "<|endoftext|>", "\0", "漢😀 it's", "word " * 50_000]
+    docs = documents(spark, [(None, text) for text in texts], "packed_ids", "decoded")
+    rows = dicts(round_trip(docs, vocabulary))
+    assert [row["text"] for row in rows] == texts
+    assert_carried(rows)
+    for row in rows:
+        ids = plain.encode_ordinary(row["text"] or "")
+        assert row["packed_ids"] == struct.pack(f"<{len(ids)}I", *ids)
+        assert row["decoded"] == (row["text"] or "").encode()
+    assert round_trip(documents(spark, []), vocabulary).collect() == []
+
+
 def test_decoding_gives_raw_bytes_or_null(spark, vocabulary):
     half_character = vocabulary.ranks[b"\xc3"]
     lists = [[half_character], [], None, [1, None], [10**6], [-5]]
