@@ -4,6 +4,9 @@ Texts are read twice: word for word, and as templates in which every number, nam
 typed placeholder. Windows of both readings are hash-joined with those of the benchmark. Windows on
 one diagonal form an alignment, which counts only if it fills the slots consistently: what is one
 value in the item must be one value in the document, and the other way round.
+
+A phrase that many items share, such as a question stem, pairs no document with them. It is looked
+up only for the pairs that a rarer window has made, which loses no match.
 """
 
 from __future__ import annotations
@@ -72,6 +75,10 @@ class Matching:
     least_words: int = 13
     least_share: float = 0.8
 
+    def enough(self, n_words: Column) -> Column:
+        """How many words of an item of `n_words` must be covered."""
+        return F.ceil(F.least(F.lit(self.least_words), n_words * self.least_share)).cast("int")
+
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -118,16 +125,15 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     found = store(map_batches(keyed_texts(docs), find, f"{KEY_SCHEMA}, {WINDOW_SCHEMA}"))
     found = found.selectExpr(*KEY, "window", "place AS found_at", "words AS found")
 
-    alignments = _alignments(balanced_join(found, item_windows, ["window"]))
+    alignments = _alignments(_hits(found, item_windows, matching))
     covered = (
         alignments.where(_consistency(F.col("fillings")) >= matching.least_consistency)
         .withColumn("place", F.explode("places"))
         .groupBy(*KEY, "item", "item_id", "n_words")
         .agg(F.count_distinct("place").alias("matched"), F.max("changed").alias("changed"))
     )
-    enough = F.least(F.lit(matching.least_words), F.col("n_words") * matching.least_share)
     return (
-        covered.where(F.col("matched") >= enough)
+        covered.where(F.col("matched") >= matching.enough(F.col("n_words")))
         .groupBy(*KEY)
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -137,6 +143,36 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     )
 
 
+def _hits(found: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """All equal windows of each document and item that have an anchor in common."""
+    marked, size = store_measured(
+        _with_anchors(item_windows, matching), common=F.count_if(~F.col("anchor"))
+    )
+    anchored = balanced_join(found, marked.where("anchor"), ["window"])
+    if not size["common"]:
+        return anchored
+    pairs = store(anchored.select(*KEY, "item").distinct())
+    wanted = balanced_join(pairs, marked.where("NOT anchor"), ["item"])
+    return anchored.unionByName(balanced_join(found, wanted, [*KEY, "window"]))
+
+
+def _with_anchors(item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """Mark as ``anchor`` all but an item's commonest windows, which together cover too little."""
+    uses = store(item_windows.groupBy("window").agg(F.count("*").alias("uses")))
+    counted = balanced_join(item_windows, uses, ["window"])
+    covered = F.explode(F.sequence("place", F.col("place") + F.size("words") - 1))
+    from_commonest = F.sort_array(F.collect_list("uses"), asc=False)
+    limits = (
+        counted.select("item", "n_words", "uses", covered.alias("word"))
+        .groupBy("item", "n_words", "word")
+        .agg(F.max("uses").alias("uses"))
+        .groupBy("item", "n_words")
+        .agg(F.get(from_commonest, matching.enough(F.col("n_words")) - 1).alias("most_uses"))
+    )
+    anchor = F.coalesce(F.col("uses") <= F.col("most_uses"), F.lit(True)).alias("anchor")
+    return counted.join(limits, ["item", "n_words"]).select(*item_windows.columns, anchor)
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per document, item and diagonal: the item's ``places`` and how its slots are filled."""
     words = hits.select(

@@ -3,7 +3,7 @@
 import random
 import re
 
-from ledgerline.llm import queries
+from ledgerline.llm import decontamination, queries
 from ledgerline.llm.decontamination import drop_contaminated, flag_contamination
 from tests.llm.support import assert_carried, documents, prose, read_table, table
 from tests.support import dicts
@@ -63,3 +63,24 @@ def test_a_whole_corpus_against_a_plain_search(spark, data_dir):
     assert len(found) == len(texts) and any(row["contaminated"] for row in found)
     for row in found:
         assert row["item_ids"] == [i for i in sorted(items) if items[i] in texts[row["doc_id"]]]
+
+
+def test_a_stem_that_all_items_share_pairs_nothing_but_still_counts(spark, monkeypatch):
+    draw = random.Random(12)
+    stem = "which of the following statements is true about the given"
+    endings = [prose(draw, 12).split() for _ in range(200)]
+    items = [(item, " ".join([stem, *ending])) for item, ending in enumerate(endings)]
+    texts = [f"{stem} {prose(draw, 12)}" for _ in range(200)]
+    texts += [" ".join([stem, *endings[7][:count]]) for count in (2, 3)]
+    joined, aligned = [], decontamination._alignments
+
+    def counted(hits):
+        joined.append(hits.count())
+        return aligned(hits)
+
+    monkeypatch.setattr(decontamination, "_alignments", counted)
+    benchmark = table(spark, items, queries.BENCHMARK.schema)
+    flagged = flag_contamination(documents(spark, enumerate(texts)), benchmark)
+    leaks = flagged.where("contaminated").select("doc_id", "item_ids", "matched_words")
+    assert leaks.collect() == [(201, [7], 13)]
+    assert joined[0] < len(texts)
