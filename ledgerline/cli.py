@@ -41,6 +41,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         settings=config.settings(),
         batch_id=options.batch_id,
         skip_warehouse=options.skip_warehouse,
+        key_buckets=options.key_buckets,
     )
     _report(result)
 
@@ -134,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         help="take each inbox as this one batch; by default, plain files get the time of the run",
     )
     whole.add_argument("--skip-warehouse", action="store_true", help="keep only the CSV files")
+    whole.add_argument("--key-buckets", type=int, help="partitions per table of a new warehouse")
     whole.set_defaults(command=_run)
 
     scheduled = commands.add_parser(

@@ -60,10 +60,10 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company list, typed and with its industry codes."""
     companies = master_data(spark, data_dir).silver_companies
-    return new_warehouse(spark).replace(tables.SILVER_COMPANIES, companies)
+    return new_warehouse(spark, data_dir).replace(tables.SILVER_COMPANIES, companies)
 
 
 def silver_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed record with raw value, parsed value and status side by side."""
     articles = clean_articles(spark, data_dir)
-    return write_silver(new_warehouse(spark), articles.records, articles.master)
+    return write_silver(new_warehouse(spark, data_dir), articles.records, articles.master)

@@ -18,14 +18,14 @@ from ledgerline.sources.scratch import scratch_path, store
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company dimension, with deterministic keys and size bands."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     load_company_list(warehouse, master_data(spark, data_dir))
     return warehouse.read(tables.DIM_COMPANY)
 
 
 def dim_article(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article dimension, from the latest deliveries. Records without an id are set aside."""
-    warehouse, articles = new_warehouse(spark), clean_articles(spark, data_dir)
+    warehouse, articles = new_warehouse(spark, data_dir), clean_articles(spark, data_dir)
     rows = gold.articles(articles.silver)
     without_id = batch_rules.records_without_id(articles.records)
     with warehouse.transaction():
@@ -39,7 +39,7 @@ def dim_article(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_arr_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ARR observations, at most one per article. Candidates that cannot load are set aside."""
-    warehouse, articles = new_warehouse(spark), clean_articles(spark, data_dir)
+    warehouse, articles = new_warehouse(spark, data_dir), clean_articles(spark, data_dir)
     outcomes = articles.stored_outcomes()
     rows = gold.audited_fact(outcomes, articles.master.founding_years)
     with warehouse.transaction():
@@ -54,7 +54,7 @@ def fact_arr_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed amount, company or date, with its stage, reason, raw text and lineage."""
     failures = gold.quarantine(clean_articles(spark, data_dir).parsed)
-    return new_warehouse(spark).replace(tables.QUARANTINE, failures)
+    return new_warehouse(spark, data_dir).replace(tables.QUARANTINE, failures)
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:

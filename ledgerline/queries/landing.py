@@ -31,12 +31,12 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the company JSON files, landed as text with file, number and batch."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     landing.land_company_files(warehouse, delivered_files(spark, data_dir, tables.COMPANY_FILES))
     return warehouse.read(tables.BRONZE_COMPANIES)
 
 
 def _landed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     landing.land_article_files(warehouse, delivered_files(spark, data_dir, tables.ARTICLE_FILES))
     return warehouse.read(tables.BRONZE_ARTICLES)

@@ -127,7 +127,7 @@ def arr_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct articles, spellings and authors, per batch and to date."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     summaries.sketch_new_batches(warehouse, records(spark, data_dir))
     return sketches.batch_cardinalities(warehouse.read(tables.BATCH_SKETCHES))
 
@@ -142,7 +142,7 @@ def _figures(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFram
 
 
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    warehouse, articles = new_warehouse(spark), clean_articles(spark, data_dir)
+    warehouse, articles = new_warehouse(spark, data_dir), clean_articles(spark, data_dir)
     warehouse.replace(tables.FACT, articles.audited_fact)
     merging.define_views(warehouse)
     return warehouse.view(name)

@@ -25,7 +25,7 @@ LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land article files as they arrive; list each file with its verdict and its bronze rows."""
-    warehouse, path = new_warehouse(spark), scratch_path(spark, "inbox")
+    warehouse, path = new_warehouse(spark, data_dir), scratch_path(spark, "inbox")
     archive = read_input(spark, data_dir, tables.ARTICLE_FILES)
     # By default, Spark looks up each file of a micro-batch in a task of its own.
     with configured(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
@@ -39,7 +39,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as kept by a stream of whole batches, with each article's first batch."""
-    warehouse, master = new_warehouse(spark), master_data(spark, data_dir)
+    warehouse, master = new_warehouse(spark, data_dir), master_data(spark, data_dir)
     replay = Replay(records(spark, data_dir), increment_of("batch_id"))
     _catch_up(lambda: articles.merge_facts(replay.stream, warehouse, master), replay)
     return tables.FACT.public(warehouse.read(tables.FACT), "first_batch_id")
@@ -47,7 +47,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_company_arr_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's latest ARR as kept while articles and their restatements stream in."""
-    warehouse, master = new_warehouse(spark), master_data(spark, data_dir)
+    warehouse, master = new_warehouse(spark, data_dir), master_data(spark, data_dir)
     replay = Replay(records(spark, data_dir), increment_of("batch_id"))
     _catch_up(lambda: articles.track_latest_arr(replay.stream, warehouse, master), replay)
     return warehouse.read(tables.LATEST_ARR)
@@ -55,7 +55,7 @@ def stream_company_arr_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and company failures per hour of ingestion, to catch a format change early."""
-    warehouse, master = new_warehouse(spark), master_data(spark, data_dir)
+    warehouse, master = new_warehouse(spark, data_dir), master_data(spark, data_dir)
     replay = Replay(records(spark, data_dir), increment_of("source_file"))
     _catch_up(lambda: articles.count_failures(replay.stream, warehouse, master), replay)
     return warehouse.read(tables.HOURLY_FAILURES)
@@ -63,7 +63,7 @@ def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct article content in the stream, with its first delivery and its resends."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     replay = Replay(records(spark, data_dir), increment_of("source_file"))
     _catch_up(lambda: articles.filter_resends(replay.stream, warehouse), replay)
     return warehouse.read(tables.SEEN_CONTENT)
@@ -71,7 +71,7 @@ def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_embedding_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered article paired with the vectors that followed within a week, and the lag."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, data_dir)
     arrivals = tables.RECORD_ARRIVALS.public(records(spark, data_dir))
     vectors = read_input(spark, data_dir, tables.ARTICLE_EMBEDDINGS)
     left, right = concurrently(

@@ -37,6 +37,7 @@ def arr_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
         company_metadata=master.company_list,
         aliases=master.aliases,
         category_map=master.category_map,
+        key_buckets=common.key_buckets(spark, data_dir),
     )
     read = (tables.FACT, tables.DIM_ARTICLE, tables.DIM_COMPANY, tables.AI_EXPORT)
     return gold.described_facts(*map(result.warehouse.read, read))
@@ -44,7 +45,7 @@ def arr_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each delivered batch to a standing warehouse; list whose latest ARR it moved."""
-    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    warehouse, master = common.new_warehouse(spark, data_dir), common.master_data(spark, data_dir)
     inbox, _ = concurrently(
         spark,
         lambda: common.unpacked(spark, data_dir, tables.ARTICLE_FILES),
@@ -55,7 +56,7 @@ def scheduled_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alias_approval_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approve every near miss of the review queue; list the records recovered and their effect."""
-    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    warehouse, master = common.new_warehouse(spark, data_dir), common.master_data(spark, data_dir)
     load_history(warehouse, common.records(spark, data_dir), master)
     queue = curation.review_queue(warehouse.read(tables.SILVER_ARTICLES), master.resolver)
     return approve_aliases(warehouse, store(curation.suggested_aliases(queue)), master)
@@ -64,12 +65,13 @@ def alias_approval_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load batch after batch, refusing those that break a constraint; report each batch's turn."""
     articles = common.clean_articles(spark, data_dir)
-    return loading.load_strictly(common.new_warehouse(spark), articles.records, articles.master)
+    warehouse = common.new_warehouse(spark, data_dir)
+    return loading.load_strictly(warehouse, articles.records, articles.master)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the history in one run and the newest batch in the next; return the load log."""
-    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    warehouse, master = common.new_warehouse(spark, data_dir), common.master_data(spark, data_dir)
     records = common.records(spark, data_dir)
     loading.ingest(
         warehouse, records.where(F.col("batch_id") < common.newest_batch(records)), master
@@ -80,7 +82,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess `BACKFILL_RANGE` with a fixed parser; say what became of each observation."""
-    warehouse, articles = common.new_warehouse(spark), common.clean_articles(spark, data_dir)
+    warehouse = common.new_warehouse(spark, data_dir)
+    articles = common.clean_articles(spark, data_dir)
     master = articles.master
     with warehouse.transaction():
         before, _ = concurrently(
@@ -96,7 +99,7 @@ def backfill_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold from stored bronze alone; summarise the keys of each table and of the view."""
-    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    warehouse, master = common.new_warehouse(spark, data_dir), common.master_data(spark, data_dir)
     landing.land_article_records(warehouse, common.records(spark, data_dir))
     warehouse.replace(tables.BRONZE_COMPANY_METADATA, master.company_list)
     loading.rebuild(warehouse, master.aliases, master.category_map)
@@ -107,7 +110,8 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest batch into the stored fact of all earlier ones; return the merged table."""
-    warehouse, articles = common.new_warehouse(spark), common.clean_articles(spark, data_dir)
+    warehouse = common.new_warehouse(spark, data_dir)
+    articles = common.clean_articles(spark, data_dir)
     newest, silver = concurrently(
         spark, lambda: common.newest_batch(articles.records), lambda: articles.parsed
     )
@@ -123,7 +127,7 @@ def fact_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_company_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delivered company files to the stored dimension; return the merged table."""
-    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    warehouse, master = common.new_warehouse(spark, data_dir), common.master_data(spark, data_dir)
     files, _ = concurrently(
         spark,
         lambda: common.delivered_files(spark, data_dir, tables.COMPANY_FILES),

@@ -23,6 +23,15 @@ from ledgerline.runtime import shuffle_width
 from ledgerline.sources.files import Folder
 from ledgerline.tables import KEY_BUCKET, Table
 
+BUCKET_BYTES = 128 * 1024 * 1024
+# Buckets grow beyond their intended size rather than beyond this number, which bounds the manifest.
+MOST_KEY_BUCKETS = 16_384
+
+
+def key_buckets_for(table_bytes: int) -> int:
+    """How many key buckets suit tables that will take about `table_bytes` in storage."""
+    return min(MOST_KEY_BUCKETS, 1 + table_bytes // BUCKET_BYTES)
+
 
 @dataclass
 class _Manifest:
