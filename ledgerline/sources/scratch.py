@@ -82,6 +82,27 @@ def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
     return stored, {name: observed.get(name) or 0 for name in measures}
 
 
+class Relay:
+    """Storage for a loop in which each table is made from the one before it.
+
+    Only the newest table is kept, so the loop needs room for two however long it runs.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._parent = scratch_path(spark, "relay")
+        self._held: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `store`, but what the previous call returned can no longer be read afterwards."""
+        folder = TemporaryFolder(self._spark, self._parent)
+        rows.write.parquet(f"{folder.uri}/rows")
+        if self._held:
+            self._held.remove()
+        self._held = folder
+        return self._spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+
+
 @functools.cache
 def _session_folder(spark: SparkSession, root: str) -> TemporaryFolder:
     return TemporaryFolder(spark, root)
