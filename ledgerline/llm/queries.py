@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from ledgerline.llm import byte_bpe
 from ledgerline.llm.chat_template import ChatTemplate, format_reply_trees
 from ledgerline.llm.decontamination import flag_contamination
 from ledgerline.llm.expressions import total_length
+from ledgerline.llm.jaccard_join import similarity_classes
 from ledgerline.llm.language_id import identify_languages, train_language_model
+from ledgerline.llm.merkle import build_manifest, fold_proof, leaf_digest
 from ledgerline.llm.near_duplicates import near_duplicate_classes
 from ledgerline.llm.nearest_neighbours import nearest_neighbours
 from ledgerline.llm.repeated_strings import remove_repeated_strings
@@ -17,7 +21,10 @@ from ledgerline.llm.reply_trees import as_replies
 from ledgerline.llm.secret_scan import bootstrap_samples, find_secrets, train_secret_model
 from ledgerline.llm.sentence_spans import remove_repeated_sentences
 from ledgerline.llm.sharding import assign_shards
+from ledgerline.llm.vector_codes import compress_vectors
+from ledgerline.operators.joins import Lookup
 from ledgerline.sources.inputs import read_input
+from ledgerline.sources.scratch import store
 from ledgerline.tables import Table
 
 DOCUMENTS = Table(
@@ -26,6 +33,7 @@ DOCUMENTS = Table(
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
 CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
+LABELLED_EMBEDDINGS = Table(EMBEDDINGS.name, f"{EMBEDDINGS.schema}, label bigint")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +112,50 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(read_input(spark, data_dir, DOCUMENTS), range(256))
 
 
+def manifest_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its place in the Merkle manifest, and whether its proof leads to the root.
+
+    To show that a change is caught, about a seventh are presented with an ``n_chars`` one too high.
+    """
+    is_altered = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(0)
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    altered = {"n_chars": F.col("n_chars").cast("decimal(20)") + 1}
+    presented = F.when(is_altered, leaf_digest(*[altered.get(name, name) for name in fields]))
+    docs = read_input(spark, data_dir, DOCUMENTS).withColumn("presented", presented)
+
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    proven = build_manifest(docs, fields, carry=["presented"]).proofs()
+    return proven.select(
+        "item.doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        fold_proof(F.coalesce("item.presented", "leaf"), "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its 8-byte code and error, its label's error, and a digest of the codebooks."""
+    compression = compress_vectors(read_input(spark, data_dir, LABELLED_EMBEDDINGS))
+    listed = ",".join(map(str, compression.codebooks.ravel()))
+    # In a struct, null labels join like any other.
+    codes = store(compression.codes.withColumn("label", F.struct("label")))
+    totals = Lookup(codes.groupBy("label").agg(F.sum("error").alias("label_error")), ["label"])
+    return totals.onto(codes, spread_by=["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class under the exact join of 5-word shingle sets that are 80% alike."""
+    return similarity_classes(read_input(spark, data_dir, DOCUMENTS))
+
+
 def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation of a flat table: digests of what reads back from its formatted text."""
     formatted = F.col("formatted")
