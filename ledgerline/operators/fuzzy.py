@@ -14,6 +14,9 @@ Long entries
     These have too many subsequences. But the unmatched characters are too few to put two into every
     stretch of a few matched ones. So a pair must share several *grams* near the same place, each
     solid in one text and with at most one character left out in the other.
+
+    A word that many entries have would still pair them all. So a probe leaves out the places of its
+    commonest grams and asks for as many fewer, with shorter grams if that leaves more to spare.
 """
 
 from __future__ import annotations
@@ -27,15 +30,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.gestalt import matched_characters
-from ledgerline.operators.joins import salted_join
-from ledgerline.operators.selection import filter_in_place
+from ledgerline.operators.joins import Lookup, salted_join
+from ledgerline.operators.selection import filter_in_place, union_all
 from ledgerline.operators.sizing import costly_tasks, groups_above
 from ledgerline.runtime import BROADCAST_BYTES
-from ledgerline.sources.scratch import store_measured
+from ledgerline.sources.scratch import store, store_measured
 
 # Entries with more slack than this count as long.
 MOST_SLACK = 7
 LONGEST_GRAM = 8
+# A gram is common if the entries have it more often than this.
+COMMON_GRAM = 32
 # A signature with this many probes has its comparisons dealt out to all partitions.
 CROWDED_PROBES = 4_000
 # What an index row takes in memory besides its text.
@@ -122,20 +127,23 @@ class FuzzyIndex:
         shortest, gram = bound.longest_short_text + 1, bound.gram_length
         entries = self._entries(f"entry_size >= {shortest}")
         probes = probes.where(f"probe_size >= {shortest - bound.slack(shortest)}")
-        shared = self._join(
-            grams(probes, "probe", gram),
-            grams(entries, "entry", gram),
-            self._characters * gram * INDEX_ROW_BYTES,
-        )
+        asked, listed, lengths = grams(probes, "probe", gram), grams(entries, "entry", gram), [gram]
+        if self._count > COMMON_GRAM and not _common_grams(listed).isEmpty():
+            lengths = sorted({gram, gram // 2 + 1})
+            listed = union_all(grams(entries, "entry", length) for length in lengths)
+            asked = union_all(grams(probes, "probe", length) for length in lengths)
+            asked = _without_commonest(asked, _common_grams(listed), bound)
+        else:
+            asked = asked.withColumn("left_out", F.lit(0))
+        shared = self._join(asked, listed, self._characters * sum(lengths) * INDEX_ROW_BYTES)
         probe_slack = f"(probe_size - {bound.needed})"
         entry_slack = f"(entry_size - {bound.needed})"
-        spoiled = f"{gram - 1} * ({probe_slack} + {entry_slack}) DIV 2"
         return (
             shared.where(f"least({probe_slack}, {entry_slack}) >= 0")
             .where(f"probe_start - entry_start BETWEEN -{entry_slack} AND {probe_slack}")
-            .groupBy("probe", "probe_size", "entry", "entry_size")
+            .groupBy("probe", "probe_size", "probe_gram", "left_out", "entry", "entry_size")
             .count()
-            .where(f"count >= {bound.needed} - {gram - 1} - {spoiled}")
+            .where(f"count >= {bound.shared_grams} - left_out")
             .selectExpr("probe AS probe_hash", "entry AS entry_hash")
             .join(probes, F.expr("xxhash64(probe) = probe_hash"))
             .join(entries, F.expr("xxhash64(entry) = entry_hash"))
@@ -169,6 +177,17 @@ class _Bound:
         matched = math.ceil((self.longest_short_text + 1) * self._share)
         unmatched = 2 * matched * (1 - ratio) / ratio
         self.gram_length = min(LONGEST_GRAM, math.ceil(matched / (1 + unmatched / 2)))
+        # SQL for the fewest places in the probe at which such a pair shares a gram.
+        spoiled = f"(probe_gram - 1) * (probe_size + entry_size - 2 * {self.needed}) DIV 2"
+        self.shared_grams = f"({self.needed} - (probe_gram - 1) - {spoiled})"
+
+    def spare_places_sql(self) -> str:
+        """How many places a probe can leave out and still share a gram with every long partner."""
+        slack = self.slack_sql("probe_size")
+        shortest = f"greatest({self.longest_short_text + 1}, probe_size - {slack})"
+        longest = f"int(probe_size * {self._share.denominator}L DIV {self._share.numerator})"
+        shared = f"transform(sequence({shortest}, {longest}), entry_size -> {self.shared_grams})"
+        return f"int(greatest(array_min({shared}) - 1, 0))"
 
     def longest_partner(self, size: int) -> int:
         return int(size / self._share)
@@ -263,6 +282,43 @@ def grams(texts: DataFrame, side: str, length: int) -> DataFrame:
         .selectExpr("*", f"inline(array({listed}))")
         .where(f"{start} + {length} - int(head = {length}) <= {side}_size")
         .selectExpr(
-            f"hash AS {side}", f"{side}_size", start, f"xxhash64({gram}, entry_skips) AS signature"
+            f"hash AS {side}",
+            f"{side}_size",
+            start,
+            f"{length} AS {side}_gram",
+            f"xxhash64({gram}, entry_skips) AS signature",
         )
     )
+
+
+def _common_grams(listed: DataFrame) -> DataFrame:
+    return listed.groupBy("signature").count().where(F.col("count") > COMMON_GRAM)
+
+
+def _without_commonest(asked: DataFrame, common: DataFrame, bound: _Bound) -> DataFrame:
+    """Each probe's grams of one length, but for the ``left_out`` places that join the most entries.
+
+    The length is the one whose remaining places join the fewest.
+    """
+    probe = ["probe", "probe_size", "probe_gram"]
+    costly = "IF(cost > 0, struct(cost, probe_start), NULL)"
+    remaining = "aggregate(slice(places.cost, spare + 1, size(places)), 0L, (sum, one) -> sum + one)"
+    choice = "struct(probe_gram, slice(places.probe_start, 1, spare) AS starts)"
+    plans = (
+        Lookup(store(common), ["signature"])
+        .onto(asked, spread_by=["probe"])
+        .groupBy(*probe, "probe_start")
+        .agg(F.sum("count").alias("cost"))
+        .groupBy(*probe)
+        .agg(F.expr(f"sort_array(collect_list({costly}), false) AS places"))
+        .withColumn("spare", F.expr(bound.spare_places_sql()))
+        .groupBy("probe")
+        .agg(F.expr(f"min_by({choice}, struct({remaining}, -probe_gram)) AS choice"))
+        .select("probe", "choice.*")
+    )
+    return (
+        asked.join(store(plans), ["probe", "probe_gram"])
+        .where("NOT array_contains(starts, probe_start)")
+        .withColumn("left_out", F.size("starts"))
+        .drop("starts")
+    )

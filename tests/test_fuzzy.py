@@ -5,6 +5,7 @@ import string
 from difflib import SequenceMatcher
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from ledgerline.operators import fuzzy
@@ -81,6 +82,39 @@ def test_long_names_join_on_far_fewer_rows_than_all_pairs(spark):
     assert by_chance.count() < len(probes) * len(entries) / 25
 
 
+def test_long_names_that_share_a_word_join_on_rows_in_proportion_to_their_number(spark):
+    dice, letters, joined = random.Random(7), string.ascii_lowercase, []
+    for count in (500, 2000):
+        stems = ["".join(dice.choices(letters, k=dice.randint(32, 44))) for _ in range(count)]
+        entries = [f"{stem[:12]}international{stem[12:]}" for stem in stems]
+        probes = [mistyped(dice, entry, letters) for entry in entries]
+        index, join = FuzzyIndex(forms(spark, entries), "form"), FuzzyIndex._join
+        with patch.object(FuzzyIndex, "_join", autospec=True, side_effect=join) as joins:
+            found = index.matches(forms(spark, probes), 0.9)
+        joined.append(join(*joins.call_args.args).count())
+    assert joined[1] < 5 * joined[0]
+
+    # No pair can match more characters than the two have in common, whatever their order.
+    tallies = np.array([[entry.count(letter) for letter in letters] for entry in entries])
+    expected = []
+    for probe in set(probes):
+        common = np.minimum(tallies, [probe.count(letter) for letter in letters]).sum(axis=1)
+        possible = np.flatnonzero(20 * common >= 9 * (tallies.sum(axis=1) + len(probe)))
+        expected += all_pairs([probe], [entries[place] for place in possible], 0.9)
+    assert sorted(map(tuple, found.collect())) == sorted(expected) != []
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 0.9])
+def test_leaving_out_all_that_a_probe_can_spare_loses_no_pair(spark, monkeypatch, threshold):
+    monkeypatch.setattr(fuzzy, "COMMON_GRAM", 0)
+    dice, letters = random.Random(8), "abcdefgh1qé"
+    entries = ["".join(dice.choices(letters, k=size)) for size in range(18, 70)]
+    probes = [mistyped(dice, entry, letters) for entry in entries * 3]
+    probes += [entry[cut:] for entry in entries for cut in (len(entry) * 2 // 11, len(entry) // 3)]
+    found = FuzzyIndex(forms(spark, entries), "form").matches(forms(spark, probes), threshold)
+    assert sorted(map(tuple, found.collect())) == all_pairs(probes, entries, threshold)
+
+
 def test_names_that_share_their_start_are_still_all_found(spark, tight_limits, monkeypatch):
     monkeypatch.setattr(fuzzy, "CROWDED_PROBES", 10)
     monkeypatch.setattr(fuzzy, "LAYOUT_SAMPLE", 50)
