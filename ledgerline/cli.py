@@ -1,4 +1,4 @@
-"""Command line: run the whole job, keep its warehouse and index current, or list the leaders."""
+"""Command line: run the whole job, keep its warehouse and index current, or query it."""
 
 from __future__ import annotations
 
@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from ledgerline import tables
-from ledgerline.jobs import loading, merging
+from ledgerline.jobs import catalog, loading, merging
 from ledgerline.jobs.aliases import approve_aliases
 from ledgerline.jobs.companies import stored_company_list, with_approvals
+from ledgerline.jobs.company_refresh import refresh_companies
+from ledgerline.jobs.promotion import promote_columns
 from ledgerline.jobs.refresh import refresh
-from ledgerline.jobs.run import RunResult, open_warehouse, publish, run
+from ledgerline.jobs.run import RunResult, open_warehouse, publish, publish_if_stale, run
 from ledgerline.jobs.search_index import SearchIndex
+from ledgerline.jobs.sweep import sweep
 from ledgerline.plans.arr_series import top_companies
 from ledgerline.plans.model import CleanArticles, MasterData
 from ledgerline.runtime import build_session
@@ -41,7 +44,6 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         settings=config.settings(),
         batch_id=options.batch_id,
         skip_warehouse=options.skip_warehouse,
-        key_buckets=options.key_buckets,
     )
     _report(result)
 
@@ -56,6 +58,38 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{batch}: refused, see {tables.ARTICLE_FILE_LOG.name}")
 
 
+def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, master = _warehouse_and_master_data(spark, options)
+    result = sweep(warehouse, options.articles, master, options.batch_id)
+    for action, count in sorted(result.files.groupBy("file_action").count().collect()):
+        print(f"{action}: {count:,} files")
+    publish_if_stale(warehouse, options.output, master.settings)
+
+
+def _companies(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, master = _warehouse_and_master_data(spark, options)
+    moved = refresh_companies(warehouse, options.companies, master, options.output, options.batch_id)
+    kinds = moved.groupBy("fact_change", "export_change").count()
+    for fact_change, export_change, count in sorted(kinds.collect()):
+        print(f"fact {fact_change}, export {export_change}: {count:,} observations")
+
+
+def _promote(spark: SparkSession, options: argparse.Namespace) -> None:
+    kinds = dict(column.partition(":")[::2] for column in options.columns)
+    added = promote_columns(_existing_warehouse(spark, options), kinds)
+    print(f"added: {', '.join(added) or 'nothing'}")
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    catalog.publish_names(_existing_warehouse(spark, options), options.namespace)
+    print("\n".join(f"{options.namespace}.{name}" for name in catalog.PUBLISHED_NAMES))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    catalog.publish_names(_existing_warehouse(spark, options), options.namespace)
+    catalog.answer(spark, options.namespace, options.text).show(options.rows, truncate=False)
+
+
 def _approve(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, master = _warehouse_and_master_data(spark, options)
     approved = spark.read.csv(options.aliases, header=True, escape='"', multiLine=True)
@@ -135,7 +169,6 @@ def _parser() -> argparse.ArgumentParser:
         help="take each inbox as this one batch; by default, plain files get the time of the run",
     )
     whole.add_argument("--skip-warehouse", action="store_true", help="keep only the CSV files")
-    whole.add_argument("--key-buckets", type=int, help="partitions per table of a new warehouse")
     whole.set_defaults(command=_run)
 
     scheduled = commands.add_parser(
@@ -145,6 +178,36 @@ def _parser() -> argparse.ArgumentParser:
     scheduled.add_argument("--batch-id", help="take the whole inbox as this one batch")
     scheduled.set_defaults(command=_refresh)
 
+    swept = commands.add_parser(
+        "sweep", parents=[config], help="load the new and corrected files of a folder tree"
+    )
+    swept.add_argument("--articles", required=True, help="folder tree of article CSV files")
+    swept.add_argument("--batch-id", help="the label of what arrives; by default, the time")
+    swept.set_defaults(command=_sweep)
+
+    firms = commands.add_parser(
+        "companies", parents=[config], help="apply company files to the stored articles"
+    )
+    firms.add_argument("--companies", required=True, help="inbox of company JSON files")
+    firms.add_argument("--batch-id", help="take the whole inbox as this one batch")
+    firms.set_defaults(command=_companies)
+
+    promote = commands.add_parser(
+        "promote", parents=[output], help="add delivered columns to silver and the articles"
+    )
+    promote.add_argument("columns", nargs="+", help="NAME:text, NAME:flag or NAME:integer")
+    promote.set_defaults(command=_promote)
+
+    named = argparse.ArgumentParser(add_help=False, parents=[output])
+    named.add_argument("--namespace", default="arr", help="where the catalog lists the tables")
+    commands.add_parser(
+        "publish", parents=[named], help="name the tables and views in Spark's catalog"
+    ).set_defaults(command=_publish)
+    sql = commands.add_parser("sql", parents=[named], help="answer SQL over the published names")
+    sql.add_argument("text")
+    sql.add_argument("--rows", type=int, default=100, help="the most rows to show")
+    sql.set_defaults(command=_sql)
+
     approve = commands.add_parser(
         "approve", parents=[config], help="apply approved aliases to the stored tables"
     )

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from ledgerline import tables
 from ledgerline.jobs.batches import batch_ids, in_batches, outside_batches
 from ledgerline.operators.joins import Lookup
+from ledgerline.operators.key_sets import KeySet
 from ledgerline.operators.sizing import on_all_cores
 from ledgerline.plans.audits import company_file_problems
+from ledgerline.plans.file_log import with_file_action
 from ledgerline.runtime import concurrently
 from ledgerline.sources import article_csv, company_json
 from ledgerline.sources.csv_records import split_files
@@ -22,6 +24,7 @@ from ledgerline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LOGGED = (*FILE_KEY, "content_sha256")
 REFUSAL_REASON = """
     CASE WHEN file_ok THEN 'another file of the batch was refused'
          ELSE concat_ws('; ', 'missing columns: ' || missing_columns,
@@ -38,10 +41,10 @@ class Gate(Enum):
     PER_BATCH = auto()
 
 
-def check_article_files(split: DataFrame) -> DataFrame:
+def check_article_files(split: DataFrame, *carried: str) -> DataFrame:
     """Check the schemas of split files without loading them; log each batch with a broken one."""
     checked, found = store_measured(
-        article_csv.check_files(split), broken=F.expr("count_if(NOT file_ok)")
+        article_csv.check_files(split, *carried), broken=F.expr("count_if(NOT file_ok)")
     )
     if found["broken"]:
         first = F.expr(f"min(file_name || ' (' || {REFUSAL_REASON} || ')')")
@@ -51,20 +54,45 @@ def check_article_files(split: DataFrame) -> DataFrame:
     return checked
 
 
+def landed_article_files(warehouse: Warehouse) -> DataFrame:
+    """The log's rows for the article files that are in bronze."""
+    return warehouse.read(tables.ARTICLE_FILE_LOG).where("landed")
+
+
+def recognised(
+    warehouse: Warehouse, file_log: tables.Table, files: DataFrame, fresh_label: str
+) -> DataFrame:
+    """Put the files with the `fresh_label` that have not changed back in the batch they landed in.
+
+    They then count as landed like any labelled file, and their text is not read again. A file whose
+    path is new, or whose content differs from its last landing, keeps the fresh label.
+    """
+    if not warehouse.has(file_log):
+        return files
+    is_gated = file_log is tables.ARTICLE_FILE_LOG
+    landed = landed_article_files(warehouse) if is_gated else warehouse.read(file_log)
+    plain = in_batches(files, [fresh_label])
+    judged = store(with_file_action(plain.select("file_name", "content_sha256"), landed))
+    arrived = KeySet(judged.where("file_action != 'unchanged'"), ["file_name"]).within(plain)
+    unchanged = judged.where("file_action = 'unchanged'").selectExpr(
+        "file_name", "last_batch_id AS batch_id", "content_sha256", "string(NULL) AS file_text"
+    )
+    return outside_batches(files, [fresh_label]).unionByName(arrived).unionByName(unchanged)
+
+
 def land_article_files(warehouse: Warehouse, files: DataFrame, gate: Gate = Gate.OPEN) -> None:
     """Append the records of CSV files to bronze, and log every file as landed or refused.
 
     A file that has landed before is skipped. One that was refused is checked again.
     """
-    landed = warehouse.read(tables.ARTICLE_FILE_LOG).where("landed")
     with scratch_scope(warehouse.spark), warehouse.transaction():
         if warehouse.has(tables.ARTICLE_FILE_LOG):
-            files = _not_logged(files, landed)
+            files = _not_logged(files, landed_article_files(warehouse))
         if files is None:
             return
         split = split_files(files)
         if gate is Gate.OPEN:
-            verdicts = files.selectExpr(*FILE_KEY, "true AS landed", "NULL AS refusal_reason")
+            verdicts = files.selectExpr(*LOGGED, "true AS landed", "NULL AS refusal_reason")
         else:
             verdicts = _verdicts(split, gate)
         rows = article_csv.article_rows(_without(split, verdicts.where("NOT landed")))
@@ -109,11 +137,11 @@ def land_company_files(warehouse: Warehouse, files: DataFrame) -> None:
 
 
 def _verdicts(split: DataFrame, gate: Gate) -> DataFrame:
-    checked, lands = check_article_files(split), "file_ok"
+    checked, lands = check_article_files(split, "content_sha256"), "file_ok"
     if gate is Gate.PER_BATCH:
         checked, lands = article_csv.with_batch_verdict(checked), "batch_accepted"
     return checked.selectExpr(
-        *FILE_KEY, f"{lands} AS landed", f"IF({lands}, NULL, {REFUSAL_REASON}) AS refusal_reason"
+        *LOGGED, f"{lands} AS landed", f"IF({lands}, NULL, {REFUSAL_REASON}) AS refusal_reason"
     )
 
 
@@ -132,4 +160,4 @@ def _not_logged(files: DataFrame, logged: DataFrame) -> DataFrame | None:
 
 def _without(files: DataFrame, unwanted: DataFrame) -> DataFrame:
     names = Lookup(unwanted.select(*FILE_KEY), FILE_KEY)
-    return names.onto(files, spread_by=files.columns, how="left_anti")
+    return names.onto(files, spread_by=FILE_KEY, how="left_anti")

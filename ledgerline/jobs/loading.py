@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +16,16 @@ from ledgerline.jobs import merging
 from ledgerline.jobs.batches import batch_ids, in_batches
 from ledgerline.jobs.companies import stored_company_list, with_approvals
 from ledgerline.jobs.landing import land_article_records
+from ledgerline.jobs.merge_series import MOST_TURNS, TURN, prepare_series
+from ledgerline.jobs.replay import Replay
 from ledgerline.operators.sizing import is_small
-from ledgerline.plans import batch_rules, load_log
+from ledgerline.plans import batch_rules, gold, load_log
 from ledgerline.plans.model import CleanArticles, MasterData
+from ledgerline.plans.promoted import with_promoted
 from ledgerline.runtime import concurrently
 from ledgerline.settings import DEFAULT_SETTINGS, Settings
-from ledgerline.sources.scratch import scratch_path, scratch_scope, store
-from ledgerline.sources.warehouse import Draft, Warehouse
+from ledgerline.sources.scratch import scratch_scope, store
+from ledgerline.sources.warehouse import Change, Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,16 +33,17 @@ log = logging.getLogger(__name__)
 def write_silver(warehouse: Warehouse, records: DataFrame, master: MasterData) -> DataFrame:
     """Clean whole batches into their partitions of stored silver, and return those rows.
 
-    The warehouse's approved aliases apply. Raises `ValueError` if a record was lost or doubled.
+    The warehouse's approved aliases and promoted columns apply. Raises `ValueError` if a record was
+    lost or doubled.
     """
-    silver = CleanArticles(records, with_approvals(warehouse, master)).silver
+    silver = _cleaned(warehouse, records, master)
     if is_small(records):
         silver = silver.hint("rebalance", "batch_id")
     draft, landed = concurrently(
         warehouse.spark, lambda: warehouse.draft(tables.SILVER_ARTICLES, silver), records.count
     )
-    if (cleaned := draft.rows.count()) != landed:
-        raise ValueError(f"silver has {cleaned} rows for {landed} landed records")
+    if draft.count != landed:
+        raise ValueError(f"silver has {draft.count} rows for {landed} landed records")
     return warehouse.replace_partitions(tables.SILVER_ARTICLES, draft)
 
 
@@ -49,7 +54,7 @@ def stage_silver(records: DataFrame, master: MasterData) -> DataFrame:
 
 def check_batches(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     """Check each batch of stored silver rows alone. Store the results and the offending records."""
-    counted = batch_rules.with_repeat_counts(silver)
+    counted = batch_rules.with_repeat_counts(silver.select(*batch_rules.RULE_COLUMNS))
     with warehouse.transaction():
         results, _ = concurrently(
             warehouse.spark,
@@ -63,37 +68,45 @@ def check_batches(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
 
 def set_aside_unloadable(warehouse: Warehouse, silver: DataFrame) -> None:
     """Record the rows that gold leaves out for lack of an id or of a positive amount."""
-    warehouse.upsert(tables.VIOLATING_RECORDS, batch_rules.unloadable_records(silver))
+    unloadable = batch_rules.unloadable_records(silver.select(*batch_rules.RULE_COLUMNS))
+    warehouse.upsert(tables.VIOLATING_RECORDS, unloadable)
 
 
 def load_strictly(warehouse: Warehouse, records: DataFrame, master: MasterData) -> DataFrame:
     """Offer the batches of `records` in order, refusing whole any that breaks a constraint.
 
-    Returns `LOAD_REPORT` rows, with the stored tables counted after each batch's turn.
+    Each accepted batch is published by itself, so a stop keeps those before it. Their merges are
+    prepared together, as a series. Returns `LOAD_REPORT` rows, with the sizes of the stored tables
+    after each batch's turn.
     """
-    spark, master = warehouse.spark, with_approvals(warehouse, master)
-
-    def merge_and_count(rows: DataFrame, targets: Sequence[tables.Table]) -> list[int]:
-        merging.merge_gold(warehouse, rows, master, targets)
-        counts = dict(merging.row_counts(warehouse, tables.STAR_TABLES).collect())
-        return [counts[table.name] for table in tables.STAR_TABLES]
-
-    with scratch_scope(spark), warehouse.transaction():
-        silver = write_silver(Warehouse(spark, scratch_path(spark, "offered")), records, master)
-        violations = Counter()
-        for check in sorted(check_batches(warehouse, silver).collect()):
-            violations[check.batch_id] += check.violations
-            if not check.passed:
-                refusal = check.batch_id, check.violations, check.rule_name
-                log.warning("batch %s is refused: %d record(s) violate %s", *refusal)
-
-        sizes, turns = merge_and_count(silver.limit(0), tables.STAR_TABLES), []
+    spark, declared = warehouse.spark, warehouse.declared(tables.SILVER_ARTICLES)
+    with scratch_scope(spark):
+        with warehouse.transaction():
+            silver, _ = concurrently(
+                spark,
+                lambda: store(declared.public(_cleaned(warehouse, records, master))),
+                lambda: merging.merge(warehouse, tables.DIM_COMPANY, master.dim_company),
+            )
+            for table in load_log.LOGGED_TABLES:
+                warehouse.apply(table, Change())
+            violations = _violations_by_batch(warehouse, silver)
+
+        waiting = [batch for batch, broken in violations.items() if not broken]
+        prepared, turns = {}, []
         for batch, broken in violations.items():
-            if not broken:
-                sizes = merge_and_count(in_batches(silver, [batch]), load_log.LOGGED_TABLES)
-            turns.append((batch, not broken, broken, *sizes))
-        report = spark.createDataFrame(turns, tables.LOAD_REPORT.schema)
-        return warehouse.upsert(tables.LOAD_REPORT, report.hint("rebalance"))
+            if not broken and batch not in prepared:
+                prepared = _prepare_turns(warehouse, silver, waiting[:MOST_TURNS], master)
+                waiting = waiting[MOST_TURNS:]
+            with warehouse.transaction():
+                for table, change in zip(load_log.LOGGED_TABLES, prepared.get(batch, ())):
+                    warehouse.apply(table, change)
+            sizes = map(warehouse.row_count, tables.STAR_TABLES)
+            turns.append(dict(zip(tables.LOAD_REPORT.columns, (batch, not broken, broken, *sizes))))
+        merging.define_views(warehouse)
+        if not turns:
+            return tables.LOAD_REPORT.empty(spark)
+        report = spark.createDataFrame(pa.Table.from_pylist(turns))
+        return warehouse.upsert(tables.LOAD_REPORT, report.coalesce(1))
 
 
 def ingest(warehouse: Warehouse, records: DataFrame, master: MasterData) -> list[str]:
@@ -116,9 +129,11 @@ def load_pending(warehouse: Warehouse, master: MasterData) -> list[str]:
             records = in_batches(warehouse.read(tables.BRONZE_ARTICLES), pending)
             silver = write_silver(warehouse, records, master)
             before = {table: warehouse.read(table) for table in load_log.LOGGED_TABLES}
+            totals = {table: warehouse.row_count(table) for table in before}
+            growth = partial(load_log.table_growth, silver, before, totals)
             concurrently(
                 warehouse.spark,
-                lambda: warehouse.upsert(tables.LOAD_LOG, load_log.table_growth(silver, before)),
+                lambda: warehouse.upsert(tables.LOAD_LOG, growth()),
                 lambda: merging.merge_gold(warehouse, silver, master),
                 lambda: set_aside_unloadable(warehouse, silver),
             )
@@ -135,21 +150,26 @@ def reprocess(warehouse: Warehouse, master: MasterData, first_batch: str, last_b
     """Clean a range of bronze batches again, ends included, and merge the result.
 
     That renews the range's silver and the fact, and the article dimension and the quarantine where
-    the warehouse has them. A row from a record that arrived later is never replaced. Observations
-    that come out as they are stored keep their ``updated_at``, so a repeat changes nothing.
+    the warehouse has them. A row from a record that arrived later is never replaced. Rows that come
+    out as they are stored are not written, so a repeat changes nothing.
+
+    The batches are published in shorter ranges. After a stop, the same call skips the finished ones.
     """
-    bronze = warehouse.read(tables.BRONZE_ARTICLES)
-    records = bronze.where(F.col("batch_id").between(first_batch, last_batch))
-    content = F.struct(*tables.FACT.columns, "source_file", "source_row_num")
-    stored = warehouse.read(tables.FACT).select(*tables.FACT.key, content.alias("stored"))
-    others = list(filter(warehouse.has, (tables.DIM_ARTICLE, tables.QUARANTINE)))
-    with scratch_scope(warehouse.spark), warehouse.transaction():
+    targets = [tables.FACT, *filter(warehouse.has, (tables.DIM_ARTICLE, tables.QUARANTINE))]
+
+    def apply(batches: list[str]) -> None:
+        records = in_batches(warehouse.read(tables.BRONZE_ARTICLES), batches)
         silver = write_silver(warehouse, records, master)
-        merging.merge_gold(warehouse, silver, master, others)
-        offered = merging.gold_source(tables.FACT, silver, master)
-        compared = offered.join(stored, list(tables.FACT.key), "left")
-        changed = compared.where(~content.eqNullSafe(F.col("stored")))
-        merging.merge(warehouse, tables.FACT, changed, merging.GOLD_RULES[tables.FACT])
+        concurrently(
+            warehouse.spark,
+            lambda: merging.merge_gold(warehouse, silver, master, targets, skip_equal=True),
+            lambda: set_aside_unloadable(warehouse, silver),
+        )
+
+    in_range = F.col("batch_id").between(first_batch, last_batch)
+    replay = Replay(warehouse, "backfill", f"{first_batch, last_batch} {_rules(warehouse, master)}")
+    replay.run(landed_sizes(warehouse).where(in_range), apply)
+    replay.finish()
 
 
 def rebuild(
@@ -160,22 +180,75 @@ def rebuild(
 ) -> None:
     """Replace silver, the star schema and the quarantine by replaying all of stored bronze.
 
-    The old tables stay in place until all new ones are written and checked.
+    Bronze is cleaned range by range into a silver that readers do not see, and gold is selected from
+    that once. After a stop, the same call skips the finished ranges, unless the master data or the
+    settings have changed. The old tables stay in place until all new ones are written and checked.
     """
+    spark, staged = warehouse.spark, warehouse.aside("rebuild")
+
+    def clean(batches: list[str]) -> None:
+        write_silver(staged, in_batches(warehouse.read(tables.BRONZE_ARTICLES), batches), master)
 
     def prepare(table: tables.Table) -> Draft:
-        return merging.checked_draft(warehouse, table, merging.gold_source(table, silver, master))
+        rows = merging.gold_source(table, staged.read(tables.SILVER_ARTICLES), master)
+        return merging.checked_draft(warehouse, table, rows)
 
-    with scratch_scope(warehouse.spark), warehouse.transaction():
+    with scratch_scope(spark):
         master = MasterData(stored_company_list(warehouse), aliases, category_map, settings)
-        silver, _ = concurrently(
-            warehouse.spark,
-            lambda: write_silver(warehouse, warehouse.read(tables.BRONZE_ARTICLES), master),
-            lambda: warehouse.replace(tables.SILVER_COMPANIES, master.silver_companies),
-        )
-        drafts = concurrently(
-            warehouse.spark, *[partial(prepare, table) for table in tables.STAR_TABLES]
-        )
-        for table, draft in zip(tables.STAR_TABLES, drafts):
-            warehouse.replace(table, draft)
-        merging.define_views(warehouse)
+        master = with_approvals(warehouse, master)
+        replay = Replay(warehouse, "rebuild", _rules(warehouse, master))
+        replay.run(landed_sizes(warehouse), clean)
+        with warehouse.transaction():
+            _, *drafts = concurrently(
+                spark,
+                lambda: warehouse.replace(tables.SILVER_COMPANIES, master.silver_companies),
+                *[partial(prepare, table) for table in tables.STAR_TABLES],
+            )
+            for table, draft in zip(tables.STAR_TABLES, drafts):
+                warehouse.replace(table, draft)
+            warehouse.take_over(tables.SILVER_ARTICLES, staged)
+            staged.clear(tables.SILVER_ARTICLES)
+            replay.finish()
+            merging.define_views(warehouse)
+
+
+def _cleaned(warehouse: Warehouse, records: DataFrame, master: MasterData) -> DataFrame:
+    silver = CleanArticles(records, with_approvals(warehouse, master)).silver
+    return with_promoted(silver, warehouse.added_columns(tables.SILVER_ARTICLES))
+
+
+def _rules(warehouse: Warehouse, master: MasterData) -> str:
+    """A text that changes with anything that cleaning depends on, besides the records."""
+    approvals = warehouse.version_of([tables.STORED_ALIASES])
+    return f"{master.digest()} {approvals} {warehouse.added_columns(tables.SILVER_ARTICLES)}"
+
+
+def _violations_by_batch(warehouse: Warehouse, silver: DataFrame) -> Mapping[str, int]:
+    violations = Counter()
+    for check in sorted(check_batches(warehouse, silver).collect()):
+        violations[check.batch_id] += check.violations
+        if not check.passed:
+            refusal = check.batch_id, check.violations, check.rule_name
+            log.warning("batch %s is refused: %d record(s) violate %s", *refusal)
+    return violations
+
+
+def _prepare_turns(
+    warehouse: Warehouse, silver: DataFrame, batches: list[str], master: MasterData
+) -> dict[str, Sequence[Change]]:
+    """What each of some batches without violations changes in the `LOGGED_TABLES`."""
+    rows = in_batches(silver, batches)
+    standard = tables.SILVER_ARTICLES.supplied(rows)
+    offers = {
+        tables.DIM_ARTICLE: lambda: gold.as_articles(rows),
+        tables.FACT: lambda: gold.fact_versions(standard, master.founding_years),
+        tables.QUARANTINE: lambda: gold.as_quarantined(gold.failures(standard)),
+    }
+    turn = F.array_position(F.lit(batches), F.col("batch_id")).cast("int") - 1
+
+    def prepare(table: tables.Table) -> list[Change]:
+        offered = offers[table]().withColumn(TURN, turn)
+        return prepare_series(warehouse, table, offered, len(batches), merging.GOLD_RULES[table])
+
+    steps = [partial(prepare, table) for table in load_log.LOGGED_TABLES]
+    return dict(zip(batches, zip(*concurrently(warehouse.spark, *steps))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.operators.constraints import require_valid
+from ledgerline.operators.key_sets import KeySet
 from ledgerline.operators.merge import OVERWRITE, MergeRule, merged_rows
-from ledgerline.operators.selection import union_all
 from ledgerline.operators.sizing import is_small
 from ledgerline.plans import gold
 from ledgerline.plans.arr_series import latest_arr, quarterly_arr
@@ -50,16 +51,25 @@ def prepare_merge(
 
     Columns that the source lacks keep their stored values, and ``updated_at`` becomes the present
     time. Raises `ConstraintError` if the rows would break a constraint of the table.
+
+    Of a large table, only the key is searched, and only the files with a match are read whole.
     """
-    offered = table.supplied(source.withColumn("updated_at", F.current_timestamp()))
-    if not warehouse.has(table):
-        rows = offered.unionByName(table.empty(warehouse.spark), allowMissingColumns=True)
+    stamped = source.withColumn("updated_at", F.current_timestamp())
+    offered, target = warehouse.declared(table).supplied(stamped), warehouse.read(table)
+    if rule.inserts and not warehouse.row_count(table):
+        rows = offered.unionByName(target, allowMissingColumns=True)
         return checked_draft(warehouse, table, rows)
-    target = warehouse.read(table)
-    if not is_small(target):
-        offered = store(offered)
-        target = warehouse.read_around(table, offered)
-    return checked_draft(warehouse, table, merged_rows(target, offered, table.key, rule))
+    if is_small(target):
+        return checked_draft(warehouse, table, merged_rows(target, offered, table.key, rule))
+
+    offered = store(offered)
+    keys = KeySet(offered, table.key)
+    matches = warehouse.locate(table, keys)
+    target = keys.within(warehouse.read_files(table, matches))
+    draft = checked_draft(warehouse, table, merged_rows(target, offered, table.key, rule))
+    if rule.skip_equal:
+        matches = warehouse.locate(table, KeySet(draft.rows, table.key), among=matches)
+    return replace(draft, matches=matches)
 
 
 def checked_draft(warehouse: Warehouse, table: tables.Table, rows: DataFrame) -> Draft:
@@ -71,11 +81,12 @@ def checked_draft(warehouse: Warehouse, table: tables.Table, rows: DataFrame) ->
 
 def gold_source(table: tables.Table, silver: DataFrame, master: MasterData) -> DataFrame:
     """What `silver` offers one of the `STAR_TABLES`, audit columns included."""
+    standard = tables.SILVER_ARTICLES.supplied
     builders = {
         tables.DIM_COMPANY: lambda: master.dim_company,
         tables.DIM_ARTICLE: lambda: gold.articles(silver),
-        tables.FACT: lambda: gold.audited_fact(silver, master.founding_years),
-        tables.QUARANTINE: lambda: gold.quarantine(silver),
+        tables.FACT: lambda: gold.audited_fact(standard(silver), master.founding_years),
+        tables.QUARANTINE: lambda: gold.quarantine(standard(silver)),
     }
     return builders[table]()
 
@@ -85,16 +96,17 @@ def merge_gold(
     silver: DataFrame,
     master: MasterData,
     targets: Sequence[tables.Table] = tables.STAR_TABLES,
+    skip_equal: bool = False,
 ) -> dict[tables.Table, DataFrame]:
     """Merge silver rows into the `targets`, and return the rows written to each.
 
-    All tables are checked before any is merged, and they are published together.
+    All tables are checked before any is merged, and they are published together. With
+    `skip_equal`, rows that come out as they are stored are left alone, ``updated_at`` included.
     """
 
     def prepare(table: tables.Table) -> Draft:
-        return prepare_merge(
-            warehouse, table, gold_source(table, silver, master), GOLD_RULES[table]
-        )
+        rule = replace(GOLD_RULES[table], skip_equal=skip_equal)
+        return prepare_merge(warehouse, table, gold_source(table, silver, master), rule)
 
     drafts = concurrently(warehouse.spark, *[partial(prepare, table) for table in targets])
     return _upsert_all(warehouse, dict(zip(targets, drafts)))
@@ -108,14 +120,6 @@ def define_views(warehouse: Warehouse) -> None:
     define(QUARTERLY_VIEW, build=lambda fact: quarterly_arr(fact.select(*read), lazy=True))
 
 
-def row_counts(warehouse: Warehouse, counted: Sequence[tables.Table]) -> DataFrame:
-    """``table_name`` and ``row_count`` for each of the stored tables."""
-    return union_all(
-        warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
-        for table in counted
-    )
-
-
 def _upsert_all(
     warehouse: Warehouse, drafts: dict[tables.Table, Draft]
 ) -> dict[tables.Table, DataFrame]:

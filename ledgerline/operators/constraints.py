@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +19,23 @@ class ConstraintError(ValueError):
         self.violations = violations
 
 
-def violations(rows: DataFrame, table: Table) -> DataFrame:
-    """``rule_name`` and ``violations`` for each rule of `table` that `rows` break."""
+def violations(rows: DataFrame, table: Table, within: Sequence[str] = ()) -> DataFrame:
+    """``rule_name`` and ``violations`` for each rule of `table` that `rows` break.
+
+    Values need only be unique among the rows that agree in the `within` columns.
+    """
     row_rules = {f"{name}_not_null": f"{name} IS NULL" for name in (*table.key, *table.required)}
     row_rules |= {name: f"NOT ({condition})" for name, condition in table.checks.items()}
     found = [explode_names(rows, row_rules, "rule_name").selectExpr("rule_name", "1L AS count")]
     for columns in (table.key, *[(name,) for name in table.unique]):
-        repeated = rows.dropna(subset=list(columns)).groupBy(*columns).count().where("count > 1")
+        values = rows.dropna(subset=list(columns)).groupBy(*columns, *within)
+        repeated = values.count().where("count > 1")
         found.append(repeated.selectExpr(f"'{'_'.join(columns)}_unique' AS rule_name", "count"))
     return union_all(found).groupBy("rule_name").agg(F.sum("count").alias("violations"))
 
 
-def require_valid(rows: DataFrame, table: Table) -> None:
+def require_valid(rows: DataFrame, table: Table, within: Sequence[str] = ()) -> None:
     """Raise `ConstraintError` unless `rows` satisfy every rule of `table`."""
-    broken = dict(violations(rows, table).collect())
+    broken = dict(violations(rows, table, within).collect())
     if broken:
         raise ConstraintError(table, broken)

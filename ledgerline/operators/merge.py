@@ -8,9 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import Lookup
-from ledgerline.operators.sizing import is_small
-
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -19,29 +16,35 @@ class MergeRule:
     The target stands if it comes strictly after the source in the `keep_later` columns, or
     strictly before it in the `keep_earlier` columns. Either way, each column in `combine` becomes a
     function of the target's and the source's value.
+
+    Without `inserts`, keys that the target lacks are ignored. With `skip_equal`, a row that would
+    change in nothing but ``updated_at`` is not written.
     """
 
     keep_later: Sequence[str] = ()
     keep_earlier: Sequence[str] = ()
     combine: Mapping[str, Callable[[Column, Column], Column]] = field(default_factory=dict)
+    inserts: bool = True
+    skip_equal: bool = False
 
 
 OVERWRITE = MergeRule()
 
 
 def merged_rows(
-    target: DataFrame, source: DataFrame, key: Sequence[str], rule: MergeRule = OVERWRITE
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    rule: MergeRule = OVERWRITE,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The whole new row for each key of `source`, which must be unique by key.
+    """The whole new row for each row of `source`, followed by its `carry` columns.
 
-    A source null overwrites; a column that the source lacks keeps the target's value. A large
-    target is first cut down to the source's keys, so that a small source does not shuffle it; the
-    source is then read twice.
+    A source null overwrites; a column that the source lacks keeps the target's value. This is a
+    plain join, so cut a large target down to the source's keys first.
     """
-    key = list(key)
-    if not is_small(target):
-        target = Lookup(source.select(*key), key).onto(target, spread_by=key, how="left_semi")
-    paired = source.join(target.select(*key, F.struct("*").alias("_old")), key, "left")
+    key, how = list(key), "left" if rule.inserts else "inner"
+    paired = source.join(target.select(*key, F.struct("*").alias("_old")), key, how)
     is_new = F.isnull(f"_old.{key[0]}")
 
     def old_and_new(names: Sequence[str]) -> tuple[Column, Column]:
@@ -61,11 +64,14 @@ def merged_rows(
         if name in rule.combine:
             combined = rule.combine[name](F.col(f"_old.{name}"), F.col(name))
             return F.when(is_new, F.col(name)).otherwise(combined)
-        return F.expr(f"IF(_stands, _old.{name}, {name})")
-
-    return paired.withColumn("_stands", stands).select(
-        *[value(name).alias(name) for name in target.columns]
-    )
+        return F.expr(f"IF(_stands, _old.`{name}`, `{name}`)")
+
+    values = [value(name).alias(name) for name in target.columns]
+    merged = paired.withColumn("_stands", stands).select(*values, *carry, "_old")
+    if rule.skip_equal:
+        old, new = old_and_new([name for name in target.columns if name != "updated_at"])
+        merged = merged.where(is_new | (old != new))
+    return merged.drop("_old")
 
 
 def with_merge_action(

@@ -67,6 +67,28 @@ def group_quantiles(
     return groups.selectExpr(*keys, *[f"{sql} AS {name}" for name, sql in results.items()], *others)
 
 
+def weighted_medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str,
+    *aggregates: Column,
+    like: DataFrame,
+) -> DataFrame:
+    """Per group, the median of distinct values that each count `weight` times, named `value`.
+
+    `like` is a stored table that is at least as large as `rows`. If it could hold a hot group, all
+    groups are narrowed by bands.
+    """
+    if not may_have_hot_groups(like):
+        return rows.groupBy(*keys).agg(F.percentile(value, 0.5, F.col(weight)).alias(value), *aggregates)
+    group = F.struct(*keys).alias("_group")
+    counts = rows.select(group, F.col(value).cast("double"), weight).toDF("_group", "value", "count")
+    groups = rows.groupBy(*keys).agg(*aggregates).select("*", group)
+    medians = groups.join(_by_bands(store(counts), {value: 0.5}), "_group")
+    return medians.withColumnRenamed(f"_hot_{value}", value).drop("_group")
+
+
 def _by_bands(counts: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     band = f"floor(signum(value) * log1p(abs(value)) * {BANDS_PER_LOG}) AS band"
     counts = counts.selectExpr("*", band)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import keys
@@ -39,6 +39,7 @@ STAR_INPUTS = (
     "category_std",
 )
 
+FAILURE_PLACE = ("source_file", "source_row_num", "failure_stage")
 # The silver columns that explain a failure at each stage, and that hold the refused text.
 FAILURE_REASONS = {
     "arr_parse": "arr_status",
@@ -88,19 +89,20 @@ def latest_deliveries(silver: DataFrame) -> DataFrame:
 
 def articles(silver: DataFrame) -> DataFrame:
     """One row per article, from its latest delivery, whether or not its values parsed."""
-    return (
-        latest_deliveries(silver)
-        .withColumns(
-            {
-                "article_sk": keys.article_key("article_id"),
-                "company_key": keys.company_key("company_name"),
-                "word_count": whole_number("word_count"),
-                **calendar_parts("published_date", "published"),
-            }
-        )
-        .withColumnsRenamed(
-            {"match_method": "company_match_method", "match_score": "company_match_score"}
-        )
+    return as_articles(latest_deliveries(silver))
+
+
+def as_articles(records: DataFrame) -> DataFrame:
+    """Give records with an id the keys and column names of the article dimension."""
+    return records.withColumns(
+        {
+            "article_sk": keys.article_key("article_id"),
+            "company_key": keys.company_key("company_name"),
+            "word_count": whole_number("word_count"),
+            **calendar_parts("published_date", "published"),
+        }
+    ).withColumnsRenamed(
+        {"match_method": "company_match_method", "match_score": "company_match_score"}
     )
 
 
@@ -148,16 +150,22 @@ def audited_fact(silver: DataFrame, founded: Lookup) -> DataFrame:
     return with_company_age(latest, founded).withColumn("updated_at", F.current_timestamp())
 
 
-def latest_failures(silver: DataFrame) -> DataFrame:
-    """Each record once for every stage that it fails, with ``failure_stage`` and its key.
+def fact_versions(silver: DataFrame, founded: Lookup) -> DataFrame:
+    """Like `audited_fact`, but a row for every delivery. No batch may hold an article twice."""
+    first_batch = F.min("batch_id").over(Window.partitionBy(*FACT.key))
+    aged = with_company_age(as_observations(qualifying(silver)), founded)
+    return aged.withColumn("first_batch_id", first_batch)
 
-    If a file lands again and fails in the same place, the latest batch supplies the row.
-    """
-    place = ["source_file", "source_row_num", "failure_stage"]
-    failures = explode_names(silver, STAGE_FAILS, "failure_stage")
-    return last_per_key(failures, place, ["batch_id"]).withColumn(
-        "quarantine_id", keys.quarantine_key(*place)
-    )
+
+def failures(silver: DataFrame) -> DataFrame:
+    """Each record once for every stage that it fails, with ``failure_stage`` and its key."""
+    failed = explode_names(silver, STAGE_FAILS, "failure_stage")
+    return failed.withColumn("quarantine_id", keys.quarantine_key(*FAILURE_PLACE))
+
+
+def latest_failures(silver: DataFrame) -> DataFrame:
+    """The `failures`. If a file lands again and fails in the same place, the latest batch counts."""
+    return last_per_key(failures(silver), FAILURE_PLACE, ["batch_id"])
 
 
 def by_stage(columns: Mapping[str, str]) -> Column:
@@ -168,13 +176,13 @@ def by_stage(columns: Mapping[str, str]) -> Column:
 
 def quarantine(silver: DataFrame) -> DataFrame:
     """One row per failed value, with the reason and the text as it was delivered."""
-    return (
-        latest_failures(silver)
-        .withColumns(
-            {"failure_reason": by_stage(FAILURE_REASONS), "raw_value": by_stage(FAILED_VALUES)}
-        )
-        .withColumnRenamed("match_candidate", "best_candidate")
-    )
+    return as_quarantined(latest_failures(silver))
+
+
+def as_quarantined(failed: DataFrame) -> DataFrame:
+    """Give `failures` the columns of the quarantine."""
+    explained = {"failure_reason": by_stage(FAILURE_REASONS), "raw_value": by_stage(FAILED_VALUES)}
+    return failed.withColumns(explained).withColumnRenamed("match_candidate", "best_candidate")
 
 
 def star(

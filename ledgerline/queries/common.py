@@ -11,10 +11,9 @@ from ledgerline import tables
 from ledgerline.plans import gold
 from ledgerline.plans.model import CleanArticles, MasterData
 from ledgerline.sources import inbox
-from ledgerline.sources.files import Folder
 from ledgerline.sources.inputs import read_input
 from ledgerline.sources.scratch import scratch_path, store
-from ledgerline.sources.warehouse import Warehouse, key_buckets_for
+from ledgerline.sources.warehouse import Warehouse
 
 # The fact columns that every report reads.
 FIGURE = ("article_id", "company_key", "observed_date", "arr_usd")
@@ -46,17 +45,9 @@ def newest_batch(rows: DataFrame) -> str | None:
     return rows.agg(F.max("batch_id")).first()[0]
 
 
-def key_buckets(spark: SparkSession, data_dir: str) -> int:
-    """Enough key buckets for the largest input table that the folder holds. No row is read."""
-    folder = Folder(spark, data_dir)
-    held = filter(folder.holds, (f"{table.name}.parquet" for table in tables.INPUT_TABLES))
-    return key_buckets_for(max(map(folder.size_of, held), default=0))
-
-
-def new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """An empty scratch warehouse, sized for the folder's tables, with views of its own."""
-    buckets = key_buckets(spark, data_dir)
-    return Warehouse(spark, scratch_path(spark, "warehouse"), f"vw_{uuid.uuid4().hex}_", buckets)
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty scratch warehouse with views of its own."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"), f"vw_{uuid.uuid4().hex}_")
 
 
 def unpacked(spark: SparkSession, data_dir: str, archive: tables.Table) -> str:

@@ -22,7 +22,7 @@ def article_embedding_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 384-wide vector for each article's latest title and summary, kept in the vector store."""
     texts = clean_articles(spark, data_dir).latest_texts
     encoded = encoder.encode_articles(texts, DEFAULT_SETTINGS.embedding_dimensions)
-    warehouse = new_warehouse(spark, data_dir)
+    warehouse = new_warehouse(spark)
     return store_encodings(warehouse, encoded).drop("embedded_at", "version_count")
 
 
@@ -34,7 +34,7 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = articles.withColumn("article_sk", article_key("article_id"))
     predictions = store(categories.predict_categories(keyed))
     report_metric(
-        new_warehouse(spark, data_dir),
+        new_warehouse(spark),
         "category_classifier",
         categories.holdout_accuracy(predictions),
     )
@@ -53,7 +53,7 @@ def company_arr_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_arr(stored_figures(articles))
     estimates = arr_estimate.estimate_arr(articles.master.dim_company, latest)
     report_metric(
-        new_warehouse(spark, data_dir),
+        new_warehouse(spark),
         "company_arr_estimate",
         arr_estimate.holdout_error(estimates),
     )

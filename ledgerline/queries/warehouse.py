@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import tables
-from ledgerline.jobs import companies, landing, loading, merging
+from ledgerline.jobs import catalog, companies, landing, loading, merging
 from ledgerline.jobs.aliases import approve_aliases
+from ledgerline.jobs.batches import batch_ids, outside_batches
+from ledgerline.jobs.company_refresh import refresh_companies
+from ledgerline.jobs.promotion import promote_columns
 from ledgerline.jobs.refresh import load_history, refresh
 from ledgerline.jobs.run import run
 from ledgerline.operators.merge import with_merge_action
 from ledgerline.operators.selection import union_all
 from ledgerline.plans import curation, gold, history, manifests
+from ledgerline.plans.load_log import LOGGED_TABLES
 from ledgerline.queries import common
 from ledgerline.runtime import concurrently
 from ledgerline.sources.scratch import scratch_path, store
 
 # The batches that are cleaned again once the parser reads amounts like "USD 5M".
 BACKFILL_RANGE = ("BATCH_20240101T000000", "BATCH_20241231T235959")
+# The columns that sources have begun to deliver, and what they hold.
+DELIVERED_COLUMNS = {"edition": "text", "paywalled": "flag"}
 
 
 def arr_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +46,6 @@ def arr_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
         company_metadata=master.company_list,
         aliases=master.aliases,
         category_map=master.category_map,
-        key_buckets=common.key_buckets(spark, data_dir),
     )
     read = (tables.FACT, tables.DIM_ARTICLE, tables.DIM_COMPANY, tables.AI_EXPORT)
     return gold.described_facts(*map(result.warehouse.read, read))
@@ -45,7 +53,7 @@ def arr_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each delivered batch to a standing warehouse; list whose latest ARR it moved."""
-    warehouse, master = common.new_warehouse(spark, data_dir), common.master_data(spark, data_dir)
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
     inbox, _ = concurrently(
         spark,
         lambda: common.unpacked(spark, data_dir, tables.ARTICLE_FILES),
@@ -56,22 +64,72 @@ def scheduled_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alias_approval_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approve every near miss of the review queue; list the records recovered and their effect."""
-    warehouse, master = common.new_warehouse(spark, data_dir), common.master_data(spark, data_dir)
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
     load_history(warehouse, common.records(spark, data_dir), master)
     queue = curation.review_queue(warehouse.read(tables.SILVER_ARTICLES), master.resolver)
     return approve_aliases(warehouse, store(curation.suggested_aliases(queue)), master)
 
 
+def company_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the delivered company files to a standing warehouse; list the observations changed."""
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    inbox, _ = concurrently(
+        spark,
+        lambda: common.unpacked(spark, data_dir, tables.COMPANY_FILES),
+        lambda: load_history(warehouse, common.records(spark, data_dir), master),
+    )
+    return refresh_companies(warehouse, inbox, master, scratch_path(spark, "output"))
+
+
+def column_promotion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all sound deliveries, promote the `DELIVERED_COLUMNS`, and list the articles with them."""
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    files, _ = concurrently(
+        spark,
+        lambda: common.delivered_files(spark, data_dir, tables.ARTICLE_FILES),
+        lambda: landing.land_article_records(warehouse, common.records(spark, data_dir)),
+    )
+    files = outside_batches(files, batch_ids(warehouse.read(tables.BRONZE_LOG)))
+    landing.land_article_files(warehouse, files, landing.Gate.PER_BATCH)
+    loading.load_pending(warehouse, master)
+    promote_columns(warehouse, DELIVERED_COLUMNS)
+    shown = ("article_sk", "article_id", "company_key", "title", "published_date")
+    return warehouse.read(tables.DIM_ARTICLE).select(*shown, *DELIVERED_COLUMNS)
+
+
+def warehouse_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history by name, load the newest batch, and say what new sessions saw of each."""
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    records, namespace = common.records(spark, data_dir), f"arr_{uuid.uuid4().hex}"
+    newest, silver = concurrently(
+        spark, lambda: common.newest_batch(records), lambda: loading.stage_silver(records, master)
+    )
+
+    def seen(load: int, name: str) -> pa.Table:
+        rows = catalog.answer(spark, namespace, f"SELECT * FROM {name}")
+        return manifests.amount_summary(name, rows).selectExpr(f"{load} load_num", "*").toArrow()
+
+    def summaries(load: int) -> list[pa.Table]:
+        return concurrently(spark, *[partial(seen, load, name) for name in catalog.PUBLISHED_NAMES])
+
+    merging.merge_gold(warehouse, silver.where(F.col("batch_id") < newest), master)
+    catalog.publish_names(warehouse, namespace)
+    first = summaries(1)
+    merging.merge_gold(warehouse, silver.where(F.col("batch_id") == newest), master, LOGGED_TABLES)
+    both = pa.concat_tables(first + summaries(2), promote_options="default")
+    return spark.createDataFrame(both)
+
+
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load batch after batch, refusing those that break a constraint; report each batch's turn."""
     articles = common.clean_articles(spark, data_dir)
-    warehouse = common.new_warehouse(spark, data_dir)
+    warehouse = common.new_warehouse(spark)
     return loading.load_strictly(warehouse, articles.records, articles.master)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the history in one run and the newest batch in the next; return the load log."""
-    warehouse, master = common.new_warehouse(spark, data_dir), common.master_data(spark, data_dir)
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
     records = common.records(spark, data_dir)
     loading.ingest(
         warehouse, records.where(F.col("batch_id") < common.newest_batch(records)), master
@@ -82,7 +140,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess `BACKFILL_RANGE` with a fixed parser; say what became of each observation."""
-    warehouse = common.new_warehouse(spark, data_dir)
+    warehouse = common.new_warehouse(spark)
     articles = common.clean_articles(spark, data_dir)
     master = articles.master
     with warehouse.transaction():
@@ -99,7 +157,7 @@ def backfill_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold from stored bronze alone; summarise the keys of each table and of the view."""
-    warehouse, master = common.new_warehouse(spark, data_dir), common.master_data(spark, data_dir)
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
     landing.land_article_records(warehouse, common.records(spark, data_dir))
     warehouse.replace(tables.BRONZE_COMPANY_METADATA, master.company_list)
     loading.rebuild(warehouse, master.aliases, master.category_map)
@@ -110,7 +168,7 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest batch into the stored fact of all earlier ones; return the merged table."""
-    warehouse = common.new_warehouse(spark, data_dir)
+    warehouse = common.new_warehouse(spark)
     articles = common.clean_articles(spark, data_dir)
     newest, silver = concurrently(
         spark, lambda: common.newest_batch(articles.records), lambda: articles.parsed
@@ -127,7 +185,7 @@ def fact_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_company_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delivered company files to the stored dimension; return the merged table."""
-    warehouse, master = common.new_warehouse(spark, data_dir), common.master_data(spark, data_dir)
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
     files, _ = concurrently(
         spark,
         lambda: common.delivered_files(spark, data_dir, tables.COMPANY_FILES),

@@ -70,6 +70,10 @@ GROUP_ROWS = Limit("spark.ledgerline.groupRows", 1_000_000)
 VECTOR_BLOCK_ROWS = Limit("spark.ledgerline.vectorBlockRows", 16_384)
 # The largest delivered file. One task holds a file whole, so reading a larger one is an error.
 WHOLE_FILE_BYTES = Limit("spark.ledgerline.wholeFileBytes", 256 * 1024 * 1024)
+# The most rows in one file of a keyed table, and so the most that one restatement copies.
+FILE_ROWS = Limit("spark.ledgerline.fileRows", 250_000)
+# The most records that a backfill or a rebuild cleans before it records its progress.
+REPLAY_RECORDS = Limit("spark.ledgerline.replayRecords", 100_000_000)
 
 
 def shuffle_width(spark: SparkSession) -> int:

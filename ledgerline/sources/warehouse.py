@@ -1,263 +1,384 @@
-"""A folder of partitioned Parquet tables whose changes become visible all at once.
+"""A folder of Parquet tables whose changes become visible all at once.
 
-Plain Parquet cannot be overwritten while it is read. So every write goes to new folders, and a
-small numbered manifest points to the folders that make up each table. Reading is a plain scan of
-them. A job that stops before its manifest exists has changed nothing. One writer at a time is
-assumed.
+Plain Parquet cannot be overwritten while it is read. So every write goes to new files, and a small
+numbered manifest points to the files that make up each table. Reading is a plain scan of them. A
+job that stops before its manifest exists has changed nothing. One writer at a time is assumed.
+
+Rows are changed by copy on write, file by file. New keys are only appended. The files that hold a
+replaced key are found through ``_metadata.file_path``, and just those are written again.
 """
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import json
+import logging
+import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, field
+from itertools import groupby
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import Lookup
-from ledgerline.runtime import shuffle_width
+from ledgerline.operators.key_sets import KeySet, bloom_filter_options
+from ledgerline.runtime import FILE_ROWS
 from ledgerline.sources.files import Folder
-from ledgerline.tables import KEY_BUCKET, Table
-
-BUCKET_BYTES = 128 * 1024 * 1024
-# Buckets grow beyond their intended size rather than beyond this number, which bounds the manifest.
-MOST_KEY_BUCKETS = 16_384
-
-
-def key_buckets_for(table_bytes: int) -> int:
-    """How many key buckets suit tables that will take about `table_bytes` in storage."""
-    return min(MOST_KEY_BUCKETS, 1 + table_bytes // BUCKET_BYTES)
+from ledgerline.sources.manifest import Manifests
+from ledgerline.tables import Table
 
+log = logging.getLogger(__name__)
 
-@dataclass
-class _Manifest:
-    key_buckets: int
-    version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    stream_epochs: dict[str, int] = field(default_factory=dict)
-    inputs: dict[str, str] = field(default_factory=dict)
+# Each write has a folder of its own. Its name starts with the number of columns added by then.
+WRITE_PREFIX = "write_id="
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written in a table's folder, and can be checked, but are no part of it yet."""
+    """Rows that are written in a table's folder, and can be checked, but are no part of it yet.
+
+    `matches` is what `Warehouse.locate` gives for their keys, if that is known already.
+    """
 
-    folders: list[str]
+    pieces: list[str]
+    count: int
     rows: DataFrame
+    matches: Mapping[str, int] | None = None
+
+
+@dataclass
+class Change:
+    """Written pieces that join a table, pieces or files that leave it, and the net gain in rows."""
+
+    added: list[str] = field(default_factory=list)
+    removed: list[str] = field(default_factory=list)
+    growth: int = 0
 
 
 class Warehouse:
     """The tables stored under `path`. A table that was never written reads as empty.
 
-    Tables that are partitioned by `KEY_BUCKET` have `key_buckets` partitions. The number is fixed
-    by the warehouse's first write, and defaults to the session's number of shuffle partitions.
     Views belong to the session, so warehouses that share one need different `view_prefix` values.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        view_prefix: str = "vw_",
-        key_buckets: int | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, view_prefix: str = "vw_") -> None:
         self.spark = spark
         self._view_prefix = view_prefix
         self._views: dict[str, tuple[Table, Callable[[DataFrame], DataFrame]]] = {}
-        self._viewed_folders: dict[str, list[str]] = {}
+        self._viewed_pieces: dict[str, list[str]] = {}
+        self._changed: dict[str, Table] = {}
+        self._shelf = ""
         self._root = Folder(spark, path)
-        self._manifests = Folder(spark, f"{self._root.uri}/manifests")
-        self._state = self._published() or _Manifest(key_buckets or shuffle_width(spark))
-        self._in_transaction = False
+        self._manifests = Manifests(Folder(spark, f"{self._root.uri}/manifests"), self._follow)
 
     @property
     def path(self) -> str:
         """The warehouse's folder, as a full URI."""
         return self._root.uri
 
-    @contextmanager
-    def transaction(self) -> Iterator[None]:
+    def transaction(self) -> AbstractContextManager:
         """Publish all writes of the block together, or none if it raises.
 
         Reads on this object see the block's own writes. A nested block joins the outer one.
         """
-        if self._in_transaction:
-            yield
-            return
-        before = asdict(self._current())
-        self._in_transaction = True
-        try:
-            yield
-            if asdict(self._state) != before:
-                self._state.version += 1
-                text = json.dumps(asdict(self._state), indent=1)
-                self._manifests.create_text(_manifest_name(self._state.version), text)
-        except BaseException:
-            self._state = _Manifest(**before)
-            raise
-        finally:
-            self._in_transaction = False
-        self._repoint_views()
+        return self._manifests.transaction()
 
-    def has(self, table: Table) -> bool:
-        """Whether the table was ever written."""
-        return table.name in self._current().folders
+    def aside(self, name: str) -> Warehouse:
+        """A second set of tables that readers do not see, such as those of an unfinished rebuild.
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now, audit columns included. Later writes do not change the result."""
-        return self._scan(table, self._folders(table))
+        It shares this warehouse's files and transactions, so `take_over` copies no row.
+        """
+        other = copy.copy(self)
+        other._shelf = f"{name}:"
+        return other
 
-    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Only those partitions of the table in which the stored `rows` would lie."""
-        if not table.partition_by or not self._folders(table):
-            return self.read(table)
-        places = table.supplied(rows).select(self._partition_of(table)).distinct().collect()
-        return self._scan(table, self._folders(table), [place for (place,) in places])
+    def declared(self, table: Table) -> Table:
+        """The table with the columns that were added to it here."""
+        return table.widened(self.added_columns(table))
+
+    def added_columns(self, table: Table) -> dict[str, str]:
+        """The types of the columns that `add_columns` gave the table, by name."""
+        return dict(self._manifests.current().added_columns.get(table.name, {}))
+
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return self._shelf + table.name in self._manifests.current().pieces
 
     def row_count(self, table: Table) -> int:
-        """The number of rows in the table."""
-        return self.read(table).count() if self.has(table) else 0
+        """The number of rows in the table, as counted while they were written. This runs no job."""
+        return self._manifests.current().row_counts.get(self._shelf + table.name, 0)
 
     def version_of(self, tables: Iterable[Table]) -> str:
-        """A text that changes whenever rows are written to one of the tables. No row is read."""
-        return hashlib.sha256(json.dumps([*map(self._folders, tables)]).encode()).hexdigest()
+        """A text that changes whenever one of the tables does. No row is read."""
+        contents = [(self._pieces(table), self.added_columns(table)) for table in tables]
+        return hashlib.sha256(json.dumps(contents).encode()).hexdigest()
 
-    def define_view(self, name: str, table: Table, build: Callable[[DataFrame], DataFrame]) -> None:
-        """Offer ``build(table)`` to the session's SQL as ``<view_prefix><name>``.
-
-        The view follows every change that is published through this object.
-        """
-        self._views[name] = table, build
-        self._viewed_folders.pop(name, None)
-        self._repoint_views()
+    def read(self, table: Table) -> DataFrame:
+        """The table as it is now, audit columns included. Later writes do not change the result."""
+        return self.read_files(table, self._pieces(table))
 
-    def view(self, name: str) -> DataFrame:
-        """A defined view, over the table as any writer last published it."""
-        self._repoint_views()
-        return self.spark.table(self._view_prefix + name)
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Only those partitions of a partitioned table in which the stored `rows` would lie."""
+        if not self.row_count(table):
+            return self.read(table)
+        places = table.supplied(rows).select(table.partition_by).distinct().collect()
+        return self.read(table).where(F.col(table.partition_by).isin([at for (at,) in places]))
+
+    def read_files(self, table: Table, files: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's files, as `locate` names them."""
+        return self.declared(table).storable(self._scan(table, list(files)))
+
+    def read_beyond(self, table: Table, other: Warehouse) -> DataFrame:
+        """The rows in those files of the table that its version in an `aside` does not share."""
+        mine, theirs = set(self._pieces(table)), set(other._pieces(table))
+        files = {*self._files_in(table, mine - theirs)} - {*self._files_in(table, theirs - mine)}
+        return self.read_files(table, sorted(files))
+
+    def locate(
+        self, table: Table, keys: KeySet, among: Iterable[str] | None = None
+    ) -> dict[str, int]:
+        """The files that hold rows of `keys`, and how many each. Only key columns are read."""
+        pieces = self._pieces(table) if among is None else list(among)
+        if not pieces:
+            return {}
+        stored = self._scan(table, pieces).select(*keys.key, "_file")
+        found = keys.within(stored).groupBy("_file").count().collect()
+        return {unquote(uri[uri.rindex(f"/{WRITE_PREFIX}") + 1 :]): rows for uri, rows in found}
 
     def draft(self, table: Table, rows: DataFrame | Draft) -> Draft:
         """Write `rows` with the table's declared types, without changing the table."""
         if isinstance(rows, Draft):
             return rows
-        write = f"write_id=w{uuid.uuid4().hex}"
-        path, rows = f"{self.path}/{table.name}/{write}", table.storable(rows)
-        if not table.partition_by:
-            rows.write.parquet(path)
-            return Draft([write], self._scan(table, [write]))
-        if table.partition_by == KEY_BUCKET:
-            rows = rows.withColumn(KEY_BUCKET, self._partition_of(table))
-            rows = rows.hint("rebalance", KEY_BUCKET)
-        rows.write.partitionBy(table.partition_by).parquet(path)
-        folders = self._partitions_in(table, write)
-        return Draft(folders, self._scan(table, folders))
+        write, counted = self._new_write(table), Observation()
+        rows = self.declared(table).storable(rows).observe(counted, F.count("*").alias("rows"))
+        folders = [table.partition_by] if table.partition_by else []
+        self._writer(table, rows).parquet(f"{self._home(table)}/{write}", partitionBy=folders)
+        count = counted.get.get("rows", 0)
+        pieces = self._partitions_in(table, write) if folders else [write] * (count > 0)
+        return Draft(pieces, count, self.read_files(table, pieces))
+
+    def draft_groups(self, table: Table, rows: DataFrame, by: Sequence[str]) -> Callable[..., str]:
+        """Write each group of the integer columns `by` apart, for a table without partitions.
+
+        Returns a function from a group's values to the piece that a `Change` can add.
+        """
+        write = self._new_write(table)
+        grouped = self.declared(table).storable(rows, *by).hint("rebalance", *by)
+        self._writer(table, grouped).parquet(f"{self._home(table)}/{write}", partitionBy=list(by))
+        return "/".join([write, *[f"{name}={{}}" for name in by]]).format
+
+    def apply(self, table: Table, change: Change) -> None:
+        """Publish a change. A folder that loses some of its files is listed file by file."""
+        with self.transaction() as manifest:
+            opened = {file.rpartition("/")[0] for file in change.removed} & {*self._pieces(table)}
+            pieces = {*self._pieces(table), *self._files_in(table, opened), *change.added}
+            rows, name = self.row_count(table) + change.growth, self._shelf + table.name
+            manifest.pieces[name] = sorted(pieces - opened - {*change.removed})
+            manifest.row_counts[name] = rows
+            self._changed[name] = table
 
     def replace(self, table: Table, rows: DataFrame | Draft) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return self._publish(table, self.draft(table, rows), beside=[])
+        draft = self.draft(table, rows)
+        self._become(table, draft.pieces, draft.count)
+        return draft.rows
+
+    def take_over(self, table: Table, other: Warehouse) -> None:
+        """Make the table what it is in another `aside` of the same warehouse."""
+        self._become(table, other._pieces(table), other.row_count(table))
+
+    def clear(self, table: Table) -> None:
+        """Make the table empty."""
+        self._become(table, [], 0)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
-        return self._publish(table, self.draft(table, rows), self._folders(table))
+        draft = self.draft(table, rows)
+        self.apply(table, Change(draft.pieces, [], draft.count))
+        return draft.rows
 
     def replace_partitions(self, table: Table, rows: DataFrame | Draft) -> DataFrame:
         """Make `rows` the whole of the partitions they lie in, and return them as stored."""
         draft = self.draft(table, rows)
-        return self._publish(table, draft, self._untouched(table, draft))
+        replaced = self._beside(table, draft)
+        lost = self.read_files(table, replaced).count() if replaced else 0
+        self.apply(table, Change(draft.pieces, replaced, draft.count - lost))
+        return draft.rows
 
     def upsert(self, table: Table, rows: DataFrame | Draft) -> DataFrame:
-        """Insert or overwrite whole rows, which must be unique by key, and return them as stored.
-
-        Only the partitions that `rows` lie in are read and written again.
-        """
+        """Insert or overwrite whole rows, which must be unique by key, and return them as stored."""
         draft = self.draft(table, rows)
-        others = self._untouched(table, draft)
-        if others != self._folders(table):
-            replaced = Lookup(draft.rows.select(*table.key), table.key)
-            around = self.read_around(table, draft.rows)
-            survivors = replaced.onto(around, spread_by=table.key, how="left_anti")
-            others += self.draft(table, survivors).folders
-        return self._publish(table, draft, others)
+        rivals = self._beside(table, draft) if draft.matches is None else draft.matches
+        if not rivals:
+            return self.append(table, draft)
+        keys = KeySet(draft.rows, table.key)
+        return self._rewrite(table, keys, draft.matches or self.locate(table, keys, rivals), draft)
+
+    def exchange(self, table: Table, keys: KeySet, rows: DataFrame) -> DataFrame:
+        """Put `rows` in the place of all rows of `keys`, and return them as stored."""
+        return self._rewrite(table, keys, self.locate(table, keys), self.draft(table, rows))
+
+    def add_columns(self, table: Table, types: Mapping[str, str]) -> None:
+        """Give the table more columns. No file is written: the older ones read them as null."""
+        with self.transaction() as manifest:
+            manifest.added_columns.setdefault(table.name, {}).update(types)
+            self._changed[table.name] = table
 
     def claim_epoch(self, stream_id: str, epoch: int) -> bool:
         """Record a stream's micro-batch in the open transaction; false if it was applied before."""
-        if self._state.stream_epochs.get(stream_id, -1) >= epoch:
+        epochs = self._manifests.current().stream_epochs
+        if epochs.get(stream_id, -1) >= epoch:
             return False
-        self._state.stream_epochs[stream_id] = epoch
+        epochs[stream_id] = epoch
         return True
 
     def claim_input(self, name: str, version: str) -> bool:
         """Record an input's version in the open transaction; false if it is the one on record."""
-        is_new = self._state.inputs.get(name) != version
-        self._state.inputs[name] = version
+        is_new = self.input_version(name) != version
+        self._manifests.current().inputs[name] = version
         return is_new
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """Superseded and abandoned folders of the table, for a retention job to remove."""
-        home = Folder(self.spark, f"{self.path}/{table.name}")
-        folders = home.names()
-        if table.partition_by:
-            folders = [found for write in folders for found in self._partitions_in(table, write)]
-        return [f"{home.uri}/{name}" for name in sorted({*folders} - {*self._folders(table)})]
+    def input_version(self, name: str) -> str:
+        """The version that was last claimed for an input, or else an empty text."""
+        return self._manifests.current().inputs.get(name, "")
 
-    def _folders(self, table: Table) -> list[str]:
-        return self._current().folders.get(table.name, [])
+    def define_view(self, name: str, table: Table, build: Callable[[DataFrame], DataFrame]) -> None:
+        """Offer ``build(table)`` to the session's SQL as ``<view_prefix><name>``.
 
-    def _partitions_in(self, table: Table, write: str) -> list[str]:
-        names = Folder(self.spark, f"{self.path}/{table.name}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
+        The view follows every change that is published through this object.
+        """
+        self._views[name] = table, build
+        self._viewed_pieces.pop(name, None)
+        self._repoint_views()
 
-    def _partition_of(self, table: Table) -> Column:
-        if table.partition_by != KEY_BUCKET:
-            return F.col(table.partition_by)
-        return F.pmod(F.xxhash64(*table.key), F.lit(self._current().key_buckets))
+    def view(self, name: str) -> DataFrame:
+        """A defined view, over the table as any writer last published it."""
+        self._repoint_views()
+        return self.spark.table(self._view_prefix + name)
 
-    def _untouched(self, table: Table, draft: Draft) -> list[str]:
-        """The table's folders in other partitions than the draft's."""
-        touched = {folder.partition("/")[2] for folder in draft.folders}
-        return [old for old in self._folders(table) if old.partition("/")[2] not in touched]
+    def name_tables(self, namespace: str, tables: Iterable[Table]) -> None:
+        """Give unpartitioned tables lasting names in a namespace of the session's catalog.
 
-    def _publish(self, table: Table, draft: Draft, beside: list[str]) -> DataFrame:
+        The manifest records this, so that every later writer keeps the names up to date.
+        """
+        if not re.fullmatch(r"\w+", namespace, re.ASCII):
+            raise ValueError(f"{namespace!r} is no plain name for a namespace")
+        location = json.dumps(f"{self.path}/namespaces/{namespace}", ensure_ascii=False)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {location}")
+        with self.transaction() as manifest:
+            for table in tables:
+                known = manifest.namespaces.get(table.name, [])
+                manifest.namespaces[table.name] = sorted({*known, namespace})
+                self._changed[table.name] = table
+
+    def unused_files(self, table: Table) -> list[str]:
+        """Superseded and abandoned files of the table, for a retention job to remove."""
+        listed = self._manifests.current().pieces.items()
+        pieces = [p for name, own in listed if name.rpartition(":")[2] == table.name for p in own]
+        stored = self._files_in(table, Folder(self.spark, self._home(table)).names())
+        unused = {*stored} - {*self._files_in(table, pieces)}
+        return [f"{self._home(table)}/{file}" for file in sorted(unused)]
+
+    def _home(self, table: Table) -> str:
+        return f"{self.path}/{table.name}"
+
+    def _pieces(self, table: Table) -> list[str]:
+        return self._manifests.current().pieces.get(self._shelf + table.name, [])
+
+    def _new_write(self, table: Table) -> str:
+        return f"{WRITE_PREFIX}{len(self.added_columns(table))}w{uuid.uuid4().hex}"
+
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        if not table.key:
+            return rows.write
+        options = bloom_filter_options(table.key[0]) if table.bloom_filtered else {}
+        return rows.write.options(maxRecordsPerFile=FILE_ROWS.of(self.spark), **options)
+
+    def _partitions_in(self, table: Table, folder: str) -> list[str]:
+        names = Folder(self.spark, f"{self._home(table)}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
+    def _files_in(self, table: Table, pieces: Iterable[str]) -> list[str]:
+        files = []
+        for piece in pieces:
+            is_folder = "=" in piece.rpartition("/")[2]
+            files += self._files_in(table, self._partitions_in(table, piece)) if is_folder else [piece]
+        return files
+
+    def _beside(self, table: Table, draft: Draft) -> list[str]:
+        """The table's pieces in the partitions that the draft has rows for."""
+
+        def partition(piece: str) -> str:
+            return piece.split("/")[1] if table.partition_by else ""
+
+        touched = set(map(partition, draft.pieces))
+        return [piece for piece in self._pieces(table) if partition(piece) in touched]
+
+    def _become(self, table: Table, pieces: list[str], count: int) -> None:
+        leaving = sorted({*self._pieces(table)} - {*pieces})
         with self.transaction():
-            self._state.folders[table.name] = beside + draft.folders
+            self.apply(table, Change(removed=leaving))
+            self.apply(table, Change(pieces, growth=count - self.row_count(table)))
+
+    def _rewrite(
+        self, table: Table, keys: KeySet, matches: Mapping[str, int], draft: Draft
+    ) -> DataFrame:
+        change = Change([*draft.pieces], [*matches], draft.count - sum(matches.values()))
+        if matches:
+            others = self.draft(table, keys.outside(self.read_files(table, matches)))
+            change.added += others.pieces
+            cost = table.name, draft.count, others.count, len(matches)
+            log.info("%s: wrote %d rows, and copied %d others from %d file(s)", *cost)
+        self.apply(table, change)
         return draft.rows
 
-    def _scan(self, table: Table, folders: list[str], places: list | None = None) -> DataFrame:
-        if not folders:
+    def _scan(self, table: Table, pieces: list[str]) -> DataFrame:
+        table, home = self.declared(table), self._home(table)
+        if not pieces:
             return table.empty(self.spark)
-        home = f"{self.path}/{table.name}"
         reader = self.spark.read.schema(table.stored_schema)
-        paths = [f"{home}/{folder}" for folder in folders]
-        if not table.partition_by:
-            return reader.parquet(*paths)
-        # Spark reads an empty partition value back as null, and moves the column to the end.
-        rows = reader.option("basePath", home).parquet(*paths).fillna("", table.partition_by)
-        if places is not None:
-            rows = rows.where(F.col(table.partition_by).isin(places))
-        return table.storable(rows)
+        if table.partition_by:
+            reader = reader.option("basePath", home)
+        rows = reader.parquet(*[f"{home}/{piece}" for piece in pieces])
+        rows = rows.selectExpr("*", "_metadata.file_path AS _file")
+        # Spark reads an empty partition value back as null.
+        return rows.fillna("", table.partition_by) if table.partition_by else rows
+
+    def _follow(self) -> None:
+        self._repoint_views()
+        while self._changed:
+            name, table = self._changed.popitem()
+            for namespace in self._manifests.current().namespaces.get(name, []):
+                if self.spark.catalog.databaseExists(f"`{namespace}`"):
+                    view = f"`{namespace}`.{table.name}"
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._as_sql(table)}")
 
     def _repoint_views(self) -> None:
-        if self._in_transaction:
+        if self._manifests.in_transaction:
             return
         for name, (table, build) in self._views.items():
-            if self._viewed_folders.get(name) != self._folders(table):
+            if self._viewed_pieces.get(name) != self._pieces(table):
                 build(self.read(table)).createOrReplaceTempView(self._view_prefix + name)
-                self._viewed_folders[name] = self._folders(table)
+                self._viewed_pieces[name] = self._pieces(table)
 
-    def _current(self) -> _Manifest:
-        newer = _manifest_name(self._state.version + 1)
-        if not self._in_transaction and self._manifests.holds(newer):
-            self._state = self._published()
-        return self._state
+    def _as_sql(self, table: Table) -> str:
+        """The public columns and ``updated_at`` of the present files, for any session to read."""
+        types, added = self.declared(table).types, list(self.added_columns(table))
+        shown = [*table.columns, *added, *{"updated_at"} & {*types}]
 
-    def _published(self) -> _Manifest | None:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return _Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else None
+        def select(absent: Sequence[str]) -> str:
+            values = [f"NULL::{types[name]}" if name in absent else f"`{name}`" for name in shown]
+            return "SELECT " + ", ".join(f"{v} AS `{name}`" for v, name in zip(values, shown))
 
+        def added_by_then(piece: str) -> int:
+            return int(piece.removeprefix(WRITE_PREFIX).partition("w")[0])
 
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
+        scans = [
+            f"{select(added[count:])} FROM parquet.`{self._home(table)}/{{{','.join(pieces)}}}`"
+            for count, pieces in groupby(self._pieces(table), added_by_then)
+        ]
+        return " UNION ALL ".join(scans) or f"{select(shown)} LIMIT 0"

@@ -11,13 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline import tables
 from ledgerline.functions.amounts import with_amount
 from ledgerline.functions.text import article_ref
-from ledgerline.jobs import landing, loading, merging
+from ledgerline.jobs import landing, latest_arr, loading, merging
 from ledgerline.jobs.companies import with_approvals
-from ledgerline.operators.joins import Lookup
+from ledgerline.operators.key_sets import KeySet
 from ledgerline.operators.merge import MergeRule, merged_rows
 from ledgerline.operators.selection import last_per_key
 from ledgerline.plans import monitoring
-from ledgerline.plans.arr_series import latest_arr
 from ledgerline.plans.model import CleanArticles, MasterData
 from ledgerline.plans.silver import with_fingerprint
 from ledgerline.runtime import concurrently
@@ -73,19 +72,9 @@ def track_latest_arr(
     master = with_approvals(warehouse, master)
 
     def apply(batches: DataFrame) -> None:
-        offered = store(tables.FACT.storable(CleanArticles(batches, master).audited_fact))
-        before = warehouse.read_around(tables.FACT, offered)
-        written = merging.merge(warehouse, tables.FACT, offered, merging.GOLD_RULES[tables.FACT])
-        withdrawn = before.join(written, list(tables.FACT.key), "left_semi")
-        companies = written.unionByName(withdrawn).select("company_key").distinct()
-        affected = Lookup(companies, ["company_key"])
-
-        fact = affected.onto(warehouse.read(tables.FACT), spread_by=["article_id"], how="left_semi")
-        fact = store(fact.select("article_id", "company_key", "observed_date", "arr_usd"))
-        counts = fact.groupBy("company_key").agg(F.count("*").alias("observation_count"))
-        others = warehouse.read(tables.LATEST_ARR).join(affected.table, "company_key", "left_anti")
-        renewed = latest_arr(fact).join(counts, "company_key")
-        warehouse.replace(tables.LATEST_ARR, others.unionByName(renewed))
+        offered = CleanArticles(batches, master).audited_fact
+        merging.merge(warehouse, tables.FACT, offered, merging.GOLD_RULES[tables.FACT])
+        latest_arr.catch_up(warehouse)
 
     return sink.start(records, warehouse, "track_latest_arr", apply, interval)
 
@@ -126,9 +115,7 @@ def filter_resends(
             )
             .select(*key, "first.*", "times_seen", "last_batch_id")
         )
-        nearby = warehouse.read_around(tables.SEEN_CONTENT, sightings)
-        sighted = Lookup(sightings.select(*key), key)
-        seen = store(sighted.onto(nearby, spread_by=key, how="left_semi"))
+        seen = store(KeySet(sightings, key).within(warehouse.read(tables.SEEN_CONTENT)))
         counted = merged_rows(seen, sightings, key, FIRST_SIGHTING)
         unseen = last_per_key(arrivals, key, tables.ARRIVAL_ORDER).join(seen, key, "left_anti")
         concurrently(

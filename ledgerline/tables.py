@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-# In place of a partition column: partition by a hash of the key.
-KEY_BUCKET = "key_bucket"
-
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table declaration. Columns are written as ``name type``, separated by comma and space.
 
     `audit` columns are kept by the warehouse for merging but are no part of reports and exports.
-    Key columns must be unique and non-null; `checks` maps rule names to SQL conditions.
+    Key columns must be unique and non-null; `checks` maps rule names to SQL conditions. The files of a
+    `bloom_filtered` table carry Bloom filters on the first key column.
     """
 
     name: str
@@ -27,6 +25,7 @@ class Table:
     unique: tuple[str, ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    bloom_filtered: bool = False
     export_order: tuple[str, ...] = ()
 
     @property
@@ -39,25 +38,33 @@ class Table:
         """The public columns followed by the audit columns."""
         return f"{self.schema}, {self.audit}" if self.audit else self.schema
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The type of each public and audit column."""
+        return _types(self.stored_schema)
+
+    def widened(self, types: Mapping[str, str]) -> Table:
+        """The same table with more public columns."""
+        added = [f"{name} {kind}" for name, kind in types.items() if name not in self.types]
+        return replace(self, schema=", ".join([self.schema, *added])) if added else self
+
     def public(self, rows: DataFrame, *extra: str) -> DataFrame:
         """`rows` cast to the public columns, followed by the `extra` ones."""
         return rows.selectExpr(*_casts(self.schema), *extra)
 
-    def storable(self, rows: DataFrame) -> DataFrame:
-        """`rows` cast to the public and audit columns."""
-        return rows.selectExpr(*_casts(self.stored_schema))
+    def storable(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """`rows` cast to the public and audit columns, followed by the `extra` ones."""
+        return rows.selectExpr(*_casts(self.stored_schema), *extra)
 
-    def supplied(self, rows: DataFrame) -> DataFrame:
-        """Those public and audit columns that `rows` have, cast to their declared types."""
+    def supplied(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Like `storable`, but only with those declared columns that `rows` have."""
         given = set(rows.columns)
-        casts = zip(_types(self.stored_schema), _casts(self.stored_schema))
-        return rows.selectExpr(*[cast for name, cast in casts if name in given])
+        casts = zip(self.types, _casts(self.stored_schema))
+        return rows.selectExpr(*[cast for name, cast in casts if name in given], *extra)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The stored table without rows, in a form that the optimizer knows to be empty."""
-        nulls = [
-            f"CAST(NULL AS {kind}) AS {name}" for name, kind in _types(self.stored_schema).items()
-        ]
+        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items()]
         return spark.range(0).selectExpr(*nulls).limit(0)
 
 
@@ -66,7 +73,7 @@ def _types(schema: str) -> dict[str, str]:
 
 
 def _casts(schema: str) -> list[str]:
-    return [f"CAST({name} AS {kind}) AS {name}" for name, kind in _types(schema).items()]
+    return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in _types(schema).items()]
 
 
 def _strings(names: tuple[str, ...]) -> str:
@@ -157,13 +164,15 @@ BRONZE_COMPANIES = Table(
 )
 BRONZE_COMPANY_METADATA = Table("bronze_company_metadata", COMPANY_METADATA.schema)
 BRONZE_LOG = Table("bronze_log", "batch_id string, record_count bigint")
+# A file's name is its path below the inbox, without the batch folder.
+_DELIVERED_FILE = "batch_id string, file_name string, content_sha256 string"
 ARTICLE_FILE_LOG = Table(
     "article_file_log",
-    "batch_id string, file_name string, landed boolean, refusal_reason string",
+    f"{_DELIVERED_FILE}, landed boolean, refusal_reason string",
     key=("batch_id", "file_name"),
     partition_by="batch_id",
 )
-COMPANY_FILE_LOG = Table("company_file_log", "batch_id string, file_name string")
+COMPANY_FILE_LOG = Table("company_file_log", _DELIVERED_FILE)
 
 # The aliases in force at the last approval. The approved ones override the configured list.
 STORED_ALIASES = Table(
@@ -202,7 +211,7 @@ DIM_COMPANY = Table(
     key=("company_key",),
     required=("company_name",),
     export_order=("company_key",),
-    partition_by=KEY_BUCKET,
+    bloom_filtered=True,
 )
 DIM_ARTICLE = Table(
     "dim_article",
@@ -215,7 +224,7 @@ DIM_ARTICLE = Table(
     required=("article_id",),
     unique=("article_id",),
     export_order=("article_id",),
-    partition_by=KEY_BUCKET,
+    bloom_filtered=True,
 )
 FACT = Table(
     "fact_arr_observation",
@@ -240,7 +249,7 @@ FACT = Table(
     ),
     checks={"arr_usd_positive": "arr_usd > 0"},
     export_order=("arr_observation_id",),
-    partition_by=KEY_BUCKET,
+    bloom_filtered=True,
 )
 QUARANTINE = Table(
     "quarantine_record",
@@ -250,7 +259,7 @@ QUARANTINE = Table(
     key=("quarantine_id",),
     required=("source_file", "source_row_num", "failure_stage", "batch_id"),
     export_order=("failure_stage", "article_id", "quarantine_id"),
-    partition_by=KEY_BUCKET,
+    bloom_filtered=True,
 )
 AI_EXPORT = Table(
     "ai_articles_enriched",
@@ -280,6 +289,11 @@ LOAD_REPORT = Table(
     "article_rows bigint, fact_rows bigint, quarantine_rows bigint",
     key=("batch_id",),
 )
+REPLAY_LOG = Table(
+    "replay_log",
+    "job string, replay_id string, first_batch_id string, batch_id string, record_count bigint, "
+    "replayed_at timestamp",
+)
 LATEST_ARR_CHANGES = Table(
     "latest_arr_changes",
     "batch_id string, company_key string, change_kind string, previous_observed_date date, "
@@ -330,7 +344,7 @@ VECTOR_STORE = Table(
     "article_embedding",
     f"{ARTICLE_EMBEDDINGS.schema}, dimensions int, version_count bigint",
     key=("article_id", "model_name"),
-    partition_by=KEY_BUCKET,
+    bloom_filtered=True,
 )
 VECTOR_LOG = Table(
     "article_embedding_log",
@@ -361,13 +375,19 @@ EXTENDED_AI_EXPORT = Table(
     export_order=AI_EXPORT.export_order,
 )
 
-# Tables that streams maintain
+# Tables that streams and refreshes maintain
 
+ARR_COUNTS = Table(
+    "company_arr_counts",
+    "company_key string, observed_date date, arr_usd bigint, observations bigint",
+    key=("company_key", "observed_date", "arr_usd"),
+)
 LATEST_ARR = Table(
     "company_arr_current",
     "company_key string, observed_date date, arr_usd double, observation_count_on_date bigint, "
     "observation_count bigint",
     key=("company_key",),
+    bloom_filtered=True,
 )
 HOURLY_FAILURES = Table(
     "hourly_failures",
@@ -381,7 +401,7 @@ SEEN_CONTENT = Table(
     f"source_value_hash string, article_id string, {_LINEAGE}, times_seen bigint, "
     "last_batch_id string",
     key=("source_value_hash",),
-    partition_by=KEY_BUCKET,
+    bloom_filtered=True,
 )
 DISTINCT_CONTENT = Table(
     "distinct_content",

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -53,6 +54,12 @@ def read_rows(data_dir: str, table: Table) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
 
 
+def stored_files(warehouse: Warehouse, table: Table) -> dict[str, int]:
+    """The files that make up a stored table, with the rows that their footers count."""
+    paths = [unquote(urlparse(uri).path) for uri in warehouse.read(table).inputFiles()]
+    return {path: pq.read_metadata(path).num_rows for path in paths}
+
+
 def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -99,6 +99,29 @@ def test_a_plain_file_gets_a_fresh_label_and_the_warehouse_can_be_skipped(folder
         main(["top", *folders[2:]])
 
 
+def test_plain_folders_land_once_and_equal_names_stay_apart(spark, folders, tmp_path, capsys):
+    for region in ("eu", "us"):
+        (tmp_path / "in" / region).mkdir(parents=True)
+        (tmp_path / "in" / region / "news.csv").write_text(ARTICLES.replace("N2", f"N2{region}"))
+    articles, companies = ["--articles", f"{tmp_path}/in"], ["--companies", f"{tmp_path}/firms.json"]
+    main(["run", *articles, *companies, *folders])
+    warehouse = open_warehouse(spark, str(tmp_path / "out"))
+    failed = warehouse.read(tables.QUARANTINE).select("source_file")
+    assert sorted(failed.collect()) == [("eu/news.csv",), ("us/news.csv",)]
+
+    layers = (tables.BRONZE_ARTICLES, tables.BRONZE_COMPANIES, tables.SILVER_ARTICLES)
+    version = warehouse.version_of([*layers, *tables.GOLD_TABLES])
+    repeats = {"run": articles + companies, "refresh": articles, "sweep": articles}
+    for command, options in {**repeats, "companies": companies}.items():
+        main([command, *options, *folders])
+        assert warehouse.version_of([*layers, *tables.GOLD_TABLES]) == version
+    assert "unchanged: 2 files" in capsys.readouterr().out
+
+    main(["promote", *folders[2:], "edition:text"])
+    main(["sql", *folders[2:], "SELECT 7000 + count(*) + count(edition) FROM dim_article"])
+    assert "7003" in capsys.readouterr().out
+
+
 def test_approve_then_refresh_and_index(spark, folders, tmp_path, capsys):
     def deliver(name: str, text: str) -> str:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)

@@ -8,14 +8,27 @@ from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.jobs import landing, loading, merging
-from ledgerline.jobs.batches import in_batches
+from ledgerline.jobs.batches import batch_ids, in_batches
+from ledgerline.operators import key_sets
+from ledgerline.operators.key_sets import KeySet
+from ledgerline.plans.load_log import LOGGED_TABLES
 from ledgerline.queries import common
 from ledgerline.queries import warehouse as warehouse_queries
+from ledgerline.runtime import BROADCAST_BYTES, REPLAY_RECORDS, configured
 from ledgerline.settings import Settings
+from ledgerline.sources.files import Folder
 from ledgerline.sources.inbox import read_inbox
 from ledgerline.sources.warehouse import Warehouse
 from tests.odd_tables import BATCHES, CLEAN_BATCHES
-from tests.support import assert_same_rows, dicts, read_rows, stated, stop_at, write_tables
+from tests.support import (
+    assert_same_rows,
+    dicts,
+    read_rows,
+    stated,
+    stop_at,
+    stored_files,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -78,9 +91,10 @@ def test_repeating_a_backfill_changes_nothing(warehouse, records, master):
     fixed = replace(master, settings=Settings(read_leading_usd=True))
     landing.land_article_records(warehouse, records)
     loading.reprocess(warehouse, fixed, BATCHES[1], BATCHES[3])
-    once = warehouse.read(tables.FACT)
+    once, files = warehouse.read(tables.FACT), stored_files(warehouse, tables.FACT)
     loading.reprocess(warehouse, fixed, BATCHES[1], BATCHES[2])
     assert_same_rows(warehouse.read(tables.FACT), once)
+    assert stored_files(warehouse, tables.FACT) == files
 
 
 def test_strict_load_refuses_batches_whole_and_can_be_repeated(
@@ -104,10 +118,76 @@ def test_strict_load_refuses_batches_whole_and_can_be_repeated(
     )
 
 
-def test_strict_load_reports_what_is_stored(warehouse, records, master, monkeypatch):
-    monkeypatch.setattr(merging, "merge_gold", lambda *_: None)
+def test_strict_load_publishes_each_batch_and_reports_what_is_stored(
+    spark, warehouse, records, master, monkeypatch
+):
+    reader, create, seen = Warehouse(spark, warehouse.path), Folder.create_text, []
+
+    def create_and_look(folder, name, text):
+        create(folder, name, text)
+        seen.append(tuple(sum(stored_files(reader, one).values()) for one in tables.STAR_TABLES))
+
+    monkeypatch.setattr(Folder, "create_text", create_and_look)
+    monkeypatch.setattr(loading, "MOST_TURNS", 1)
     report = loading.load_strictly(warehouse, in_batches(records, CLEAN_BATCHES), master)
-    assert {turn[3:] for turn in report.collect()} == {(0, 0, 0, 0)}
+    assert [turn[3:] for turn in report.orderBy("batch_id").collect()] == seen[1:-1]
+    assert seen[0] < seen[1] < seen[2]
+
+
+def test_a_small_batch_shuffles_no_unmatched_key_and_counts_no_table(
+    spark, warehouse, records, master, monkeypatch
+):
+    loading.ingest(warehouse, in_batches(records, BATCHES[:1]), master)
+    before = {table.name: warehouse.row_count(table) for table in LOGGED_TABLES}
+    small = in_batches(records, BATCHES[1:2]).where("source_row_num < 2")
+    sieved, passed, counted = KeySet.sieved, [], Warehouse.row_count
+
+    def watched(keys, rows):
+        passed.append((sieved(keys, rows).count(), rows.count()))
+        return sieved(keys, rows)
+
+    monkeypatch.setattr(KeySet, "sieved", watched)
+    monkeypatch.setattr(key_sets, "FEW_KEYS", 0)
+    # A load that counted the tables itself would not carry this error on.
+    monkeypatch.setattr(Warehouse, "row_count", lambda *asked: counted(*asked) + 1000)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES.option: 0}):
+        loading.ingest(warehouse, small, master)
+    assert max(rows for rows, _ in passed) <= 12 < max(stored for _, stored in passed)
+    for entry in in_batches(warehouse.read(tables.LOAD_LOG), BATCHES[1:2]).collect():
+        assert entry.total_rows == before[entry.table_name] + 1000 + entry.inserted_rows
+
+
+@pytest.mark.parametrize("job", ["rebuild", "backfill"])
+def test_a_stopped_replay_continues_where_it_was(
+    spark, warehouse, records, master, odd_dir, monkeypatch, job
+):
+    landing.land_article_records(warehouse, records)
+    warehouse.replace(tables.BRONZE_COMPANY_METADATA, master.company_list)
+    write_silver, cleaned = loading.write_silver, []
+
+    def clean_or_stop(target, rows, rules):
+        cleaned.append(batch_ids(rows))
+        if len(cleaned) == 2:
+            raise RuntimeError("stopped by the test")
+        return write_silver(target, rows, rules)
+
+    def replay():
+        if job == "rebuild":
+            loading.rebuild(warehouse, master.aliases, master.category_map)
+        else:
+            loading.reprocess(warehouse, master, BATCHES[0], BATCHES[-1])
+
+    monkeypatch.setattr(loading, "write_silver", clean_or_stop)
+    with configured(spark, {REPLAY_RECORDS.option: 450}):
+        with pytest.raises(RuntimeError, match="stopped by the test"):
+            replay()
+        assert warehouse.has(tables.SILVER_ARTICLES) == (job == "backfill")
+        replay()
+    assert cleaned == [BATCHES[:3], BATCHES[3:], BATCHES[3:]]
+    assert batch_ids(warehouse.read(tables.REPLAY_LOG)) == BATCHES
+    assert warehouse.input_version(f"unfinished {job}") == ""
+    for table in (tables.SILVER_ARTICLES, tables.FACT):
+        assert_same_rows(table.public(warehouse.read(table)), stated(table.name, odd_dir))
 
 
 def test_views_run_no_job_and_show_a_restatement(spark, warehouse, odd_dir, tight_limits):

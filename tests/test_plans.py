@@ -11,7 +11,6 @@ from ledgerline.jobs.landing import land_article_records
 from ledgerline.plans import gold, model
 from ledgerline.queries import common
 from ledgerline.runtime import configured
-from ledgerline.sources.warehouse import MOST_KEY_BUCKETS, key_buckets_for
 from tests.support import physical_plan
 
 # The JVM never compiles a method with more bytecode than this.
@@ -62,16 +61,6 @@ def test_generated_methods_stay_small_enough_to_be_compiled(spark, articles):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_METHOD_LIMIT
 
 
-def test_key_buckets_follow_the_size_of_the_data_and_not_the_session(spark, tmp_path):
-    with configured(spark, {"spark.sql.shuffle.partitions": 200}):
-        assert common.key_buckets(spark, str(tmp_path)) == 1
-        for name, size in {"company_metadata": 250, "category_map": 10, "unrelated": 900}.items():
-            (tmp_path / f"{name}.parquet").write_bytes(bytes(size))
-        with patch("ledgerline.sources.warehouse.BUCKET_BYTES", 100):
-            assert common.key_buckets(spark, str(tmp_path)) == 3
-    assert key_buckets_for(2**50) == MOST_KEY_BUCKETS
-
-
 def test_reading_some_batches_prunes_the_rest_of_bronze(warehouse, articles):
     land_article_records(warehouse, articles.records)
     plan = physical_plan(in_batches(warehouse.read(tables.BRONZE_ARTICLES), ["B1", "B2"]))

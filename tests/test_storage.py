@@ -1,21 +1,26 @@
 """Stored tables, checked merges, CSV exports and scratch space."""
 
 import csv
-import re
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.jobs.merge_series import TURN, prepare_series
 from ledgerline.jobs.merging import merge
+from ledgerline.operators import ranges
 from ledgerline.operators.constraints import ConstraintError
+from ledgerline.operators.key_sets import KeySet
 from ledgerline.operators.merge import MergeRule
+from ledgerline.runtime import FILE_ROWS, configured
+from ledgerline.sources import csv_export
 from ledgerline.sources.csv_export import CsvExports
 from ledgerline.sources.scratch import scratch_scope, store
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.tables import KEY_BUCKET, Table
-from tests.support import assert_same_rows, physical_plan
+from ledgerline.tables import Table
+from tests.support import assert_same_rows, physical_plan, stored_files
 
 ACCOUNTS = Table(
     "accounts",
@@ -26,9 +31,11 @@ ACCOUNTS = Table(
     unique=("name",),
     checks={"amount_positive": "amount > 0"},
     export_order=("note", "id"),
-    partition_by=KEY_BUCKET,
+    bloom_filtered=True,
+)
+NOTES = Table(
+    "notes", "batch_id string, note string", key=("batch_id", "note"), partition_by="batch_id"
 )
-NOTES = Table("notes", "batch_id string, note string", partition_by="batch_id")
 
 
 @pytest.fixture
@@ -105,7 +112,7 @@ def test_a_transaction_is_published_whole_or_not_at_all(spark, warehouse, accoun
         warehouse.upsert(ACCOUNTS, accounts((2, "b", None, 1)))
         assert warehouse.has(ACCOUNTS) and not reader.has(ACCOUNTS)
     assert contents(reader) == [(2, "b", None, 1)]
-    assert len(warehouse.unused_folders(ACCOUNTS)) == 1
+    assert len(warehouse.unused_files(ACCOUNTS)) == 1
 
 
 def test_a_second_writer_is_noticed(spark, warehouse, accounts):
@@ -115,25 +122,67 @@ def test_a_second_writer_is_noticed(spark, warehouse, accounts):
     assert contents(warehouse) == [(2, "quick", None, 1)]
 
 
-def test_a_small_merge_reads_and_rewrites_only_its_partition(warehouse, accounts, any_limits):
-    rows = [(number, f"name {number}", None, 1) for number in range(100)]
-    before = set(warehouse.replace(ACCOUNTS, accounts(*rows)).inputFiles())
-    rows[7] = (7, "name 7", "restated", 2)
-    target = warehouse.read_around(ACCOUNTS, accounts(rows[7]))
-    assert re.search(r"PartitionFilters: .*key_bucket#\d+ = \d", physical_plan(target))
+def numbered(spark, *span, note=None):
+    rows = spark.range(*span, numPartitions=1).selectExpr("int(id)", "'n' || id name", "1L amount")
+    return rows.withColumns({"note": F.lit(note).cast("string"), "updated_at": F.lit(None)})
 
-    merge(warehouse, ACCOUNTS, accounts(rows[7]))
-    after = warehouse.read(ACCOUNTS)
-    assert len(before) == 8 and len(before & set(after.inputFiles())) == 7
-    assert contents(warehouse) == rows and "Join" not in physical_plan(after)
 
+def test_new_keys_rewrite_no_row_and_a_restatement_one_file(spark, warehouse, any_limits):
+    with configured(spark, {FILE_ROWS.option: 100}):
+        warehouse.replace(ACCOUNTS, numbered(spark, 800))
+    first = stored_files(warehouse, ACCOUNTS)
+    merge(warehouse, ACCOUNTS, numbered(spark, 800, 1100))
+    second = stored_files(warehouse, ACCOUNTS)
+    assert len(first) == 8 and first.items() < second.items()
+    assert sum(second.values()) == warehouse.row_count(ACCOUNTS) == 1100
 
-def test_the_first_write_fixes_the_number_of_buckets(spark, accounts, tmp_path):
-    for buckets in (3, 5):
-        warehouse = Warehouse(spark, str(tmp_path), key_buckets=buckets)
-        warehouse.upsert(ACCOUNTS, accounts(*[(n, "name", None, buckets) for n in range(20)]))
-    assert contents(warehouse) == [(n, "name", None, 5) for n in range(20)]
-    assert len(warehouse.read(ACCOUNTS).inputFiles()) == 3
+    merge(warehouse, ACCOUNTS, numbered(spark, 207, 208, note="restated"))
+    third = stored_files(warehouse, ACCOUNTS)
+    assert len(second.keys() - third.keys()) == len(warehouse.unused_files(ACCOUNTS)) == 1
+    assert sum(third[file] for file in third.keys() - second.keys()) == 100
+    assert contents(warehouse) == [
+        (n, f"n{n}", "restated" if n == 207 else None, 1) for n in range(1100)
+    ]
+    assert warehouse.row_count(ACCOUNTS) == 1100
+    assert "Join" not in physical_plan(warehouse.read(ACCOUNTS))
+
+    merge(warehouse, ACCOUNTS, numbered(spark, 300, 1200), MergeRule(inserts=False, skip_equal=True))
+    assert stored_files(warehouse, ACCOUNTS) == third
+
+
+def test_few_keys_skip_row_groups_and_many_send_a_sieve_ahead(spark, warehouse, tight_limits):
+    scattered = numbered(spark, 40_000).withColumn("id", F.expr("id * 7919 % 40000"))
+    with configured(spark, {FILE_ROWS.option: 5000}):
+        stored = warehouse.replace(ACCOUNTS, scattered).select("id")
+
+    few = KeySet(numbered(spark, 20_000, 20_001), ["id"]).sieved(stored)
+    assert few.collect() == [(20_000,)]
+    scan = few._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 5000
+
+    many = KeySet(spark.range(0, 50_000, 50), ["id"])
+    assert 800 <= many.sieved(stored).count() < 820
+    assert ") Exchange" not in physical_plan(many.sieved(stored))
+    assert (many.within(stored).count(), many.outside(stored).count()) == (800, 39_200)
+
+
+def test_a_series_equals_its_merges_and_writes_each_version_once(spark, warehouse, any_limits):
+    with configured(spark, {FILE_ROWS.option: 10}):
+        warehouse.replace(ACCOUNTS, numbered(spark, 30, note="1"))
+    spans = [(8, 9), (5, 15), (0, 0), (12, 14), (40, 50), (13, 14)]
+    offers = [(n, f"n{n}", str(turn), 1, turn) for turn, s in enumerate(spans) for n in range(*s)]
+    offered = spark.createDataFrame(offers, f"{ACCOUNTS.schema}, {TURN} int").coalesce(1)
+    expected, written = {row[0]: row for row in contents(warehouse)}, {}
+    rule = MergeRule(keep_later=["note"])
+    for turn, change in enumerate(prepare_series(warehouse, ACCOUNTS, offered, len(spans), rule)):
+        warehouse.apply(ACCOUNTS, change)
+        expected |= {offer[0]: offer[:-1] for offer in offers if offer[-1] == turn > 0}
+        assert contents(warehouse) == sorted(expected.values())
+        assert warehouse.row_count(ACCOUNTS) == len(expected)
+        written |= stored_files(warehouse, ACCOUNTS)
+    assert sum(written.values()) < 30 + len(offers)
+    with pytest.raises(ConstraintError):
+        prepare_series(warehouse, ACCOUNTS, offered.withColumn(TURN, F.lit(0)), 1)
 
 
 def test_views_follow_the_table_of_their_own_warehouse(spark, warehouse, accounts, tmp_path):
@@ -147,10 +196,12 @@ def test_views_follow_the_table_of_their_own_warehouse(spark, warehouse, account
 
 
 def test_any_label_survives_as_a_partition(spark, warehouse):
-    rows = [(label, "note") for label in ("007", "", "a/b=c%20", "2024-01-01")]
+    rows = [(label, "note") for label in ("007", "", "a/b=c%20 +é", "2024-01-01")]
     warehouse.append(NOTES, NOTES.empty(spark))
     warehouse.append(NOTES, spark.createDataFrame(rows, NOTES.schema))
+    warehouse.upsert(NOTES, spark.createDataFrame(rows[1:], NOTES.schema))
     assert sorted(map(tuple, warehouse.read(NOTES).collect())) == sorted(rows)
+    assert warehouse.row_count(NOTES) == len(rows)
 
 
 def test_csv_export_keeps_every_value_and_the_order_across_files(spark, accounts, tmp_path):
@@ -194,6 +245,27 @@ def test_a_repeated_export_has_equal_files_and_a_fixed_path_names_it(spark, acco
     assert found[0] == found[1] and len(found[0]) > 3
 
 
+def test_an_export_sorts_only_the_parts_that_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "PAGE_BITS", 2)
+    monkeypatch.setattr(csv_export, "FEW_FILES", 4)
+    rows = numbered(spark, 0, 4000, 2)
+    changed = rows.withColumn("amount", F.expr("IF(id = 100, 2, 1)")).union(numbered(spark, 3001, 3002))
+
+    def export(home, rows):
+        exports = CsvExports(spark, str(tmp_path / home), part_rows=80)
+        with patch.object(exports, "_sort_parts", wraps=exports._sort_parts) as sort:
+            folder = local(exports.publish({ACCOUNTS: rows}))
+        files = {part.name: part.read_bytes() for part in sorted(folder.glob("accounts/*.csv"))}
+        return files, sum(len(files) - len(call.kwargs["copied"]) for call in sort.call_args_list)
+
+    files, sorted_parts = export("standing", rows)
+    assert sorted_parts == len(files) > 16
+    ids = [int(line.split(b",")[0]) for text in files.values() for line in text.splitlines()[1:]]
+    assert ids == list(range(0, 4000, 2))
+    assert export("standing", rows) == (files, 0)
+    assert export("standing", changed) == (export("fresh", changed)[0], 2)
+
+
 def test_only_a_complete_export_replaces_the_previous_one(spark, accounts, tmp_path):
     exports = CsvExports(spark, str(tmp_path))
     exports.publish({ACCOUNTS: accounts((1, "a", None, 1))})
