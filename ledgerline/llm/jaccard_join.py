@@ -1,7 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Equal sets become one node. A node with too many shingles that no other has can link with
-   nothing, and most are known to be so from a third of their shingles.
+   nothing, which is counted first on a third of the shingles, and then on all of those that remain.
 2. Each other node is indexed in one bounded shard, with nodes that share its rare shingles.
 3. A shard answers T-occurrence searches by `divide_skip`, for its own nodes and for visitors.
 
@@ -81,35 +81,34 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 @staged
 def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """For every row: `KEY`, its set's ``size``, and its class's ``first`` key and ``copies``."""
-    schema = f"{KEY_SCHEMA}, size bigint, fingerprint binary, screened array<bigint>"
-    signed = store(map_batches(keyed_texts(docs), partial(_sign, join=join), schema))
+    schema = f"{KEY_SCHEMA}, size bigint, fingerprint binary, shingles array<bigint>"
+    signed = map_batches(keyed_texts(docs), partial(_sign, join=join), schema)
+    signed = store(signed.withColumn("node", F.monotonically_increasing_id()))
+    rows = signed.drop("shingles", "node")
     nodes = store(
         signed.where("size > 0")
         .groupBy("fingerprint", "size")
-        .agg(F.min(F.struct(*KEY, "screened")).alias("least"), F.count("*").alias("copies"))
-        .select("*", "least.*", F.monotonically_increasing_id().alias("node"))
-        .drop("least")
+        .agg(F.min(F.struct(*KEY, "node")).alias("least"), F.count("*").alias("copies"))
+        .select("fingerprint", "size", "copies", "least.*")
     )
-    texts = keyed_texts(docs).join(store(_linkable(nodes, join.percent)), list(KEY))
-    texts = texts.select("node", "text").dropDuplicates(["node"])
-    sets = map_batches(texts, partial(_list_sets, join=join), "node bigint, shingles array<bigint>")
+    copies = store(signed.select("node").join(nodes, "node", "left_anti"))
+    hopeful = store(_linkable(nodes, signed.join(copies, "node", "left_anti"), join.percent))
 
-    grouped = nodes.drop("screened").join(_grouped(store(sets), join), "node", "left")
+    grouped = nodes.join(_grouped(_linkable_sets(docs, hopeful, join), join), "node", "left")
     grouped = store(grouped.withColumn("group", F.coalesce("group", "node")))
     summary = [F.min(F.struct(*KEY)).alias("first"), F.sum("copies").alias("copies")]
     classes = store(grouped.groupBy("group").agg(*summary))
     classes = store(balanced_join(grouped.select("fingerprint", "group"), classes, ["group"]))
 
-    rows = signed.drop("screened")
     worded = balanced_join(rows.where("size > 0"), classes.drop("group"), ["fingerprint"])
     wordless = rows.where("size = 0").withColumns({"first": F.struct(*KEY), "copies": F.lit(1)})
     return worded.unionByName(wordless).drop("fingerprint")
 
 
-def _linkable(nodes: DataFrame, percent: int) -> DataFrame:
-    """All nodes but those that provably share too little of their set with the rest together."""
+def _linkable(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The `nodes` but those with too many of their ``shingles`` in `sets` to themselves."""
     unshared = (
-        nodes.select("node", F.explode("screened").alias("shingle"))
+        sets.select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.max("node").alias("node"))
         .where("holders = 1")
@@ -119,10 +118,19 @@ def _linkable(nodes: DataFrame, percent: int) -> DataFrame:
     return (
         nodes.join(unshared, "node", "left")
         .where(f"(size - zeroifnull(count)) * 100 >= size * {percent}")
-        .select("node", *KEY)
+        .select("node", "size", *KEY)
     )
 
 
+@staged
+def _linkable_sets(docs: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The whole sets of those `nodes` that are `_linkable` among themselves."""
+    texts = keyed_texts(docs).join(nodes, list(KEY)).select("node", "text").dropDuplicates(["node"])
+    schema = "node bigint, shingles array<bigint>"
+    sets = store(map_batches(texts, partial(_list_sets, join=join), schema))
+    return sets.join(store(_linkable(nodes, sets, join.percent)), "node", "left_semi")
+
+
 def _grouped(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """A ``group`` for each ``node`` that may have a link; it is the same for all that are linked."""
     postings = store(_postings(sets, join.percent))
@@ -269,7 +277,7 @@ def _sign(batch: pa.RecordBatch, join: JaccardJoin) -> Iterator[dict]:
         **{name: batch[name] for name in KEY},
         "size": [len(own) for own in sets],
         "fingerprint": [xxhash.xxh3_128_digest(own) for own in sets],
-        "screened": [own[own <= highest].view(np.int64) for own in sets],
+        "shingles": [own[own <= highest].view(np.int64) for own in sets],
     }
 
 
