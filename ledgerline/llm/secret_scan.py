@@ -1,8 +1,8 @@
 """Finding and redacting secrets, in native expressions only.
 
-Three rules find secrets of known shape. Any other long token is scored by two character Markov
+Three rules find secrets of known shape. Besides, every token is scored by two character Markov
 chains, one of random strings and one of ordinary identifiers, and is a secret if the first explains
-it much better.
+it much better. A short token fails only for lack of evidence.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.corpus import bounded_sample, text_of
 from ledgerline.llm.expressions import gaps_between, let, merged_spans, running_totals, substrings
 
-ALPHABET = string.ascii_letters + string.digits + "+/_-"
+SEPARATORS = "+/_-"
+ALPHABET = string.ascii_letters + string.digits + SEPARATORS
 TOKEN_CLASS = "A-Za-z0-9+/_-"
 # Stand-ins for the characters of the alphabet, whose codes count up from 1.
 STATES = "".join(chr(1 + state) for state in range(len(ALPHABET)))
@@ -64,37 +65,41 @@ CODE_WORDS = """
 class SecretModel:
     """For each pair of characters, the log of how much likelier the step is in a random string.
 
-    A token of `least_length` characters or more is a secret if its mean ratio reaches `threshold`.
+    A token is a secret if its ratios add up to `threshold`, and to `least_per_step` on average.
     """
 
     log_ratios: tuple[float, ...]
-    threshold: float = 0.5
-    least_length: int = 20
+    threshold: float = 16.0
+    least_per_step: float = 0.5
 
     def score(self, token: Column) -> Column:
-        """The mean log-likelihood ratio per step of a token of two or more `ALPHABET` signs."""
+        """The log-likelihood ratio of a token of two or more `ALPHABET` signs."""
         table = F.lit(np.array(self.log_ratios))
 
-        def mean_ratio(states: Column) -> Column:
+        def summed(states: Column) -> Column:
             def state(at: Column) -> Column:
                 return F.ascii(F.substring(states, at, 1).cast("string")) - 1
 
-            steps = F.length(states) - 1
-            total = F.aggregate(
-                F.sequence(F.lit(1), steps),
+            return F.aggregate(
+                F.sequence(F.lit(1), F.length(states) - 1),
                 F.lit(0.0),
                 lambda so_far, at: so_far + table[state(at) * len(ALPHABET) + state(at + 1)],
             )
-            return total / steps
 
-        return let(F.translate(token, ALPHABET, STATES).cast("binary"), mean_ratio)
+        return let(F.translate(token, ALPHABET, STATES).cast("binary"), summed)
+
+    def is_random(self, token: Column) -> Column:
+        """Whether such a token is a secret."""
+        bar = F.greatest(F.lit(self.threshold), (F.octet_length(token) - 1) * self.least_per_step)
+        return self.score(token) >= bar
 
 
 def train_secret_model(samples: DataFrame, smoothing: float = 0.5) -> SecretModel:
     """Fit both chains to strings (``sample``) labelled as random or not (``is_secret``).
 
     Rows with a null and steps outside `ALPHABET` are ignored; repeated rows count each time.
-    Without samples all ratios are 0, and only the rules find secrets.
+    Without samples all ratios are 0, and only the rules find secrets. Whatever the samples are, a
+    repeated character never counts as evidence of randomness.
     """
     pairs = F.regexp_extract_all("sample", F.lit(f"(?=([{TOKEN_CLASS}]{{2}}))"), 1)
     steps = samples.select(F.col("is_secret").cast("boolean"), F.explode(pairs).alias("step"))
@@ -108,15 +113,19 @@ def train_secret_model(samples: DataFrame, smoothing: float = 0.5) -> SecretMode
         departures = seen[is_secret, step[0]] + smoothing * len(ALPHABET)
         return math.log((seen[is_secret, step] + smoothing) / departures)
 
-    every_step = map("".join, product(ALPHABET, repeat=2))
-    return SecretModel(tuple(log_chance(True, s) - log_chance(False, s) for s in every_step))
+    def log_ratio(step: str) -> float:
+        ratio = log_chance(True, step) - log_chance(False, step)
+        return min(ratio, 0.0) if step[0] == step[1] else ratio
+
+    return SecretModel(tuple(log_ratio("".join(step)) for step in product(ALPHABET, repeat=2)))
 
 
 def bootstrap_samples(docs: DataFrame, documents: int = 500, generated: int = 10_000) -> DataFrame:
     """Labelled samples for a corpus that has none.
 
-    Ordinary are the words of a sample of at most `documents` texts, and names compounded from them
-    and from `CODE_WORDS`. Secret are `generated` strings drawn evenly from `KEY_ALPHABETS`.
+    Ordinary are the words of a sample of at most `documents` texts, names compounded from them
+    and from `CODE_WORDS`, and lines of `SEPARATORS` as in rules and table borders. Secret are
+    `generated` strings drawn evenly from `KEY_ALPHABETS`.
     """
     texts = bounded_sample(docs.select("doc_id", "text"), documents, ["doc_id", "text"])
     found = F.regexp_extract_all("text", F.lit(r"(?<![\w+/])[A-Za-z][a-z]+(?![\w+/])"), 0)
@@ -127,7 +136,8 @@ def bootstrap_samples(docs: DataFrame, documents: int = 500, generated: int = 10
     )
     spellings = F.array("word", F.upper("word"), _compound_name(F.lower("word")))
     ordinary = words.select(F.explode(spellings).alias("sample"), F.lit(False).alias("is_secret"))
-    return ordinary.union(draws.select(_random_key(), F.lit(True)))
+    borders = draws.where("id % 25 = 0").select(_random_string([SEPARATORS]), F.lit(False))
+    return ordinary.union(borders).union(draws.select(_random_string(KEY_ALPHABETS), F.lit(True)))
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -135,7 +145,7 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
     Spans are ordered by start and then by `KINDS`; those of different kinds may overlap. An
     ``assign`` span is the assigned value. A null or empty text has none, texts of any length are
-    read whole, and each row is judged alone, repeated or not.
+    read whole, and each row is judged alone, repeated or not. An empty table gives no rows.
     """
     return docs.withColumn("secrets", _secret_spans(text_of(docs), model))
 
@@ -157,13 +167,18 @@ def _secret_spans(text: Column, model: SecretModel) -> Column:
         return F.when(length >= LEAST_ASSIGNED, length)
 
     def length_if_random(token: Column) -> Column:
-        return F.when(model.score(token) >= model.threshold, F.length(token))
+        return F.when(model.is_random(token), F.length(token))
 
+    # Finding the places of all tokens is costly, and most texts have no random one.
+    token = f"[{TOKEN_CLASS}]{{2,}}"
+    distinct = F.array_distinct(F.regexp_extract_all(text, F.lit(token), 0))
+    has_random = F.exists(distinct, lambda one: model.is_random(one))
+    random = F.when(has_random, _spans_of(text, "random", token, length_if_random))
     spans = F.concat(
         _spans_of(text, "assign", ASSIGNMENT, assigned_length),
         _spans_of(text, "access", ACCESS_KEY, F.length),
         _spans_of(text, "hex", HEX_STRING, F.length),
-        _spans_of(text, "random", f"[{TOKEN_CLASS}]{{{model.least_length},}}", length_if_random),
+        random.otherwise(F.array()),
     )
     return F.transform(
         F.sort_array(spans),
@@ -217,11 +232,11 @@ def _compound_name(word: Column) -> Column:
     return F.array(*styles)[_draw(F.lit("style"), len(styles))]
 
 
-def _random_key(length: int = 32) -> Column:
+def _random_string(alphabets: Sequence[str], length: int = 32) -> Column:
     def spelled(alphabet: Column) -> Column:
         return F.transform(
             F.sequence(F.lit(1), F.lit(length)),
             lambda place: F.substring(alphabet, _draw(place, F.length(alphabet)) + 1, 1),
         )
 
-    return F.array_join(let(_drawn(KEY_ALPHABETS, F.lit("alphabet")), spelled), "")
+    return F.array_join(let(_drawn(alphabets, F.lit("alphabet")), spelled), "")

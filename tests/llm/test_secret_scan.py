@@ -1,9 +1,11 @@
 """Secret scans. Every credential here is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 import string
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,16 +76,35 @@ def test_unseen_keys_score_as_random_and_unseen_names_do_not(spark, model):
     keys = ["".join(draw.choices(alphabets[i % 2], k=draw.randint(24, 60))) for i in range(300)]
     names = [name for name in dir(F) + dir(spark) + dir(pytest) if len(name) >= 16]
     rows = table(spark, [(token, token in keys) for token in keys + names], "t string, key boolean")
-    flagged = (model.score(F.col("t")) >= model.threshold).cast("int")
+    flagged = model.is_random(F.col("t")).cast("int")
     rates = dict(rows.groupBy("key").agg(F.avg(flagged)).collect())
     assert rates[True] >= 0.98 and rates[False] <= 0.05
 
 
+def test_a_score_is_the_log_ratio_of_two_smoothed_chains(spark):
+    samples = {True: ["a9Z/a9", "Zqq9a"], False: ["aqua", "a-a_Z"]}
+    rows = [(text, label) for label, texts in samples.items() for text in texts]
+    trained = train_secret_model(table(spark, rows, "sample string, is_secret boolean"))
+
+    def log_chance(token, texts):
+        steps = [step for text in texts for step in pairwise(text)]
+        starts = [first for first, _ in steps]
+        shares = [(steps.count(s) + 0.5) / (starts.count(s[0]) + 33) for s in pairwise(token)]
+        return math.log(math.prod(shares))
+
+    tokens = table(spark, [("a9",), ("aqua-Zq9",), ("+/xyz",)], "t string")
+    for token, score in tokens.select("t", trained.score(F.col("t"))).collect():
+        ratio = log_chance(token, samples[True]) - log_chance(token, samples[False])
+        assert score == pytest.approx(ratio)
+
+
 def test_redaction_replaces_each_run_once(spark, model):
     texts = {
         f'é token = "{HEX}" and {RANDOM_KEY}': 'é token = "[SECRET]" and [SECRET]',
         "getCustomerAccountBalance stays": "getCustomerAccountBalance stays",
         HEX: "[SECRET]",
+        f"use {RANDOM_KEY[:16]}, not xQ7": "use [SECRET], not xQ7",
+        **{line: line for line in ("-" * 40, "_" * 30, "A" * 30, "+---" * 9, "+-" * 20, "/" * 30)},
         "": "",
         None: None,
     }
