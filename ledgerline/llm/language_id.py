@@ -55,8 +55,9 @@ LEAST_SCRIPT_SHARE = 0.02
 GRAM_ORDERS = (1, 2, 3, 4)
 # N-grams are hashed into this many features; the one after the last stands for "no n-gram".
 FEATURES = 2**17
-# With `FEATURES`, this bounds a model at 128 MiB.
-MOST_LANGUAGES = 256
+# A text's n-grams are rated from 0, as likely as arbitrary ones, to 1, as likely as those that its
+# language was learned from. Between these two ratings, its score rises from next to nothing to full.
+FAMILIARITY = (0.6, 0.8)
 # Word scores are whole sixteenths of a nat, and one word gives no more evidence than this.
 STEPS_PER_NAT = 16
 MOST_WORD_NATS = 6
@@ -70,12 +71,14 @@ _in_word = byte_class([*string.ascii_letters.encode(), *range(0x80, 0x100)])
 class LanguageModel:
     """Log chances by feature and language, and which languages each script admits.
 
-    `languages` are ordered from the commonest. `switch_penalty` is in nats.
+    `languages` are ordered from the commonest. `usual` has two rows: each one's mean log chance of an
+    arbitrary n-gram, and of one of its own. `switch_penalty` is in nats.
     """
 
     languages: tuple[str, ...]
     log_chances: np.ndarray
     admitted: np.ndarray
+    usual: np.ndarray
     switch_penalty: float = 10.0
 
     def __post_init__(self) -> None:
@@ -84,18 +87,22 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, documents_per_language: int = 10_000, smoothing: float = 0.1
+    docs: DataFrame,
+    documents_per_language: int = 10_000,
+    smoothing: float = 0.1,
+    most_languages: int = 256,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null are ignored.
 
     A language with more than `documents_per_language` texts is learned from a sample of about that
-    many, drawn by a hash of the text. More than `MOST_LANGUAGES` labels are an error.
+    many, drawn by a hash of the text. Each language adds half a MiB to the model that every task
+    holds, so more labels than `most_languages` are an error.
     """
     labelled = docs.select("lang", "text").dropna()
     sizes = docs.select("lang").dropna().groupBy("lang").count()
-    sizes = sizes.orderBy(F.desc("count"), "lang").take(MOST_LANGUAGES + 1)
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    sizes = sizes.orderBy(F.desc("count"), "lang").take(most_languages + 1)
+    if len(sizes) > most_languages:
+        raise ValueError(f"lang has more than {most_languages} values; raise most_languages")
     languages = [language for language, _ in sizes]
     counts = np.zeros((FEATURES + len(SCRIPTS), len(languages)), np.float32)
     if languages:
@@ -108,11 +115,15 @@ def train_language_model(
 
     learned = np.flatnonzero(counts.any(axis=0))
     grams, letters = counts[:FEATURES, learned] + smoothing, counts[FEATURES:, learned]
-    log_chances = np.pad(np.log(grams / grams.sum(axis=0, dtype=float)), ((0, 1), (0, 0)))
+    log_chances = np.log(grams / grams.sum(axis=0, dtype=float))
+    # Each n-gram is rated without itself, as it would be in a text that was not learned from.
+    own = np.log(np.maximum(grams - 1, smoothing) / grams.sum(axis=0, dtype=float))
+    uses = counts[:FEATURES, learned]
     return LanguageModel(
         tuple(languages[label] for label in learned),
-        np.ascontiguousarray(log_chances, np.float32),
+        np.ascontiguousarray(np.pad(log_chances, ((0, 1), (0, 0))), np.float32),
         letters >= LEAST_SCRIPT_SHARE * letters.sum(axis=0),
+        np.array([log_chances.mean(axis=0), (own * uses).sum(axis=0) / uses.sum(axis=0)]),
     )
 
 
@@ -120,9 +131,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`docs` plus ``lang_pred``, ``score`` and ``lang_spans``, from the whole text alone.
 
     The prediction is the language whose spans hold the most letters; ties go to the commoner one.
-    The score is that share of the letters times the model's confidence in those spans. Spans are
-    in code points, and those in a script that no language uses are ``und``. A text that is null or
-    has no letter, or any text under an empty model, is ``und`` with score 0.
+    The score is that share of the letters times the model's confidence in those spans, and is
+    near 0 if their `FAMILIARITY` is low, as with junk or a language that was never learned.
+    Spans are in code points, and those in a script that no language uses are ``und``. A text that
+    is null or has no letter, or any text under an empty model, is ``und`` with score 0. Repeated
+    rows are each judged, and an empty table gives no rows.
     """
     verdict = _verdict(docs, model)
     return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "lang_spans")})
@@ -195,14 +208,14 @@ def _count_features(batch: pa.RecordBatch) -> Iterator[dict]:
         yield {"label": np.full(len(features), label), "feature": features, "seen": seen[features]}
 
 
-def _word_scores(spellings: _Spellings, model: LanguageModel, penalty: int) -> np.ndarray:
+def _word_scores(
+    spellings: _Spellings, log_chances: np.ndarray, model: LanguageModel, penalty: int
+) -> np.ndarray:
     """By word: how far each language, and lastly ``und``, trails the best that its script admits.
 
     A label that is not admitted trails by more than switching away and back could ever cost.
     """
-    by_place = sum(model.log_chances.take(row, axis=0) for row in spellings.features)
-    nats = np.add.reduceat(by_place, spellings.firsts) / len(GRAM_ORDERS)
-    nats = np.pad(nats, ((0, 0), (0, 1)))
+    nats = np.pad(log_chances / len(GRAM_ORDERS), ((0, 0), (0, 1)))
     admitted = np.column_stack([model.admitted, ~model.admitted.any(axis=1)])[spellings.scripts]
     nats -= nats.max(axis=1, keepdims=True, where=admitted, initial=-np.inf)
     steps = np.rint(np.maximum(nats, -MOST_WORD_NATS) * STEPS_PER_NAT)
@@ -219,7 +232,9 @@ def _identify(texts: pa.Array, model: LanguageModel) -> list[tuple]:
 
     penalty = round(model.switch_penalty * STEPS_PER_NAT)
     codes = words.codes[lettered]
-    scores = _word_scores(spellings, model, penalty).take(codes, axis=0)
+    by_place = sum(model.log_chances.take(row, axis=0) for row in spellings.features)
+    log_chances = np.add.reduceat(by_place, spellings.firsts)
+    scores = _word_scores(spellings, log_chances, model, penalty).take(codes, axis=0)
     opens_text = np.zeros(len(codes) + 1, bool)
     opens_text[np.searchsorted(lettered, words.bounds)] = True
     firsts, ends, labels = best_spans(scores, opens_text[:-1], penalty).T
@@ -235,6 +250,15 @@ def _identify(texts: pa.Array, model: LanguageModel) -> list[tuple]:
     shares = letters / np.maximum(letters.sum(axis=1, keepdims=True), 1)
     certainty = (shares * odds)[np.arange(len(texts)), winners] / odds.sum(axis=1)
 
+    is_won = np.repeat(won, ends - firsts)
+    holders, own = np.repeat(owners, ends - firsts)[is_won], codes[is_won]
+    grams = np.add.reduceat((spellings.features < FEATURES).sum(axis=0), spellings.firsts)
+    totals = np.bincount(holders, log_chances[own, winners[holders]], len(texts))
+    means = totals / np.maximum(np.bincount(holders, grams[own], len(texts)), 1)
+    arbitrary, learned = model.usual[:, winners]
+    rating = (means - arbitrary) / np.maximum(learned - arbitrary, 1e-9)
+    certainty *= np.interp(rating, FAMILIARITY, (0.01, 1))
+
     names = (*model.languages, UNDETERMINED)
     starts = words.characters_before(words.starts[lettered[firsts]], owners)
     stops = words.characters_before(words.ends[lettered[ends - 1]], owners)
