@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
@@ -27,60 +25,46 @@ SENTENCE_END = re.compile(
 HASH = ("hash_high", "hash_low")
 
 
-@dataclass(frozen=True)
-class Spans:
-    """A span starts at every sentence and runs for `sentences` sentences.
-
-    It runs on until it has `least_bytes`, since a few short sentences repeat by chance, and it may
-    end early at `ample_bytes`, so that a passage of few long sentences is not overlooked.
-    """
-
-    sentences: int = 3
-    least_bytes: int = 100
-    ample_bytes: int = 160
-
-
-def remove_repeated_sentences(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
+def remove_repeated_sentences(docs: DataFrame, sentences: int = 3) -> DataFrame:
     """`docs` plus ``kept_text`` and the ``removed_spans``, in the text's UTF-8 bytes.
 
+    A span is any run of that many consecutive `sentences`, however short or long they are.
     Spans are equal if they differ only in white space and the case of A-Z. The first occurrence,
     by ``doc_id`` (null last) and then position, stays; every sentence of a later one goes, with
     the white space after it. Rows equal in id and text are one document and get one result, and a
     hash orders different texts of one id. A null text is empty, and long texts are read whole.
+    Other columns are kept, and an empty table gives no rows.
     """
-    return without_runs(docs, _later_runs(docs, spans), "kept_text", "string")
+    return without_runs(docs, _later_runs(docs, sentences), "kept_text", "string")
 
 
 @staged
-def _later_runs(docs: DataFrame, spans: Spans) -> DataFrame:
+def _later_runs(docs: DataFrame, sentences: int) -> DataFrame:
     schema = f"{KEY_SCHEMA}, start int, end int, hash_high bigint, hash_low bigint"
-    hashed = store(map_batches(keyed_texts(docs), partial(_hash_spans, spans=spans), schema))
+    hash_spans = partial(_hash_spans, sentences=sentences)
+    hashed = store(map_batches(keyed_texts(docs), hash_spans, schema))
     repeated = store(recurring(hashed, "hash_high").drop("occurrences"))
     place = F.struct(*KEY, "start")
     firsts = store(repeated.groupBy(*HASH).agg(F.min(place).alias("first")))
     return runs_by_document(balanced_join(repeated, firsts, HASH).where(place != F.col("first")))
 
 
-def _spans_of(text: bytes, spans: Spans) -> Iterator[tuple[int, int, bytes]]:
-    """The start, end and 128-bit hash of each span."""
+def _spans_of(text: bytes, count: int) -> Iterator[tuple[int, int, bytes]]:
+    """The start, end and 128-bit hash of each run of `count` sentences."""
     parts = [*SENTENCE_END.split(text.lower()), b""]
     sentences = list(map(bytes.__add__, parts[::2], parts[1::2]))
     places = [0, *accumulate(map(len, sentences))]
-    plain = [b" ".join([*sentence.split(), b""]) for sentence in sentences]
-    sizes = [0, *accumulate(map(len, plain))]
-    whole = b"".join(plain)
-    for first, origin in enumerate(sizes):
-        end = min(first + spans.sentences, bisect_left(sizes, origin + spans.ample_bytes, first))
-        end = max(end, bisect_left(sizes, origin + spans.least_bytes, first))
-        if end >= len(sizes) or not plain[end - 1]:
-            return
-        if plain[first]:
-            yield places[first], places[end], xxhash.xxh3_128_digest(whole[origin : sizes[end]])
+    plain = [b" ".join(sentence.split()) for sentence in sentences]
+    for first in range(len(plain) - count + 1):
+        run = plain[first : first + count]
+        # White space at either end of a text is no sentence.
+        if run[0] and run[-1]:
+            yield places[first], places[first + count], xxhash.xxh3_128_digest(b" ".join(run))
 
 
-def _hash_spans(batch: pa.RecordBatch, spans: Spans) -> Iterator[dict]:
+def _hash_spans(batch: pa.RecordBatch, sentences: int) -> Iterator[dict]:
     texts = batch["text"].cast(pa.large_binary()).to_pylist()
-    found = [list(_spans_of(text, spans)) for text in texts]
+    found = [list(_spans_of(text, sentences)) for text in texts]
     if any(found):
         rows = np.repeat(np.arange(len(batch)), [len(own) for own in found])
         starts, ends, digests = zip(*(one for own in found for one in own))

@@ -4,25 +4,20 @@ import random
 import re
 
 from ledgerline.llm import queries
-from ledgerline.llm.sentence_spans import Spans, remove_repeated_sentences
+from ledgerline.llm.sentence_spans import remove_repeated_sentences
 from tests.llm.support import assert_carried, documents, prose, read_table
 from tests.support import dicts
 
 
-def in_one_pass(texts, spans=Spans()):
+def in_one_pass(texts, count=3):
     seen = set()
     for text in texts:
         sentences = re.findall(r"""(?s).*?(?:[.!?]["')\]]*\s+|\n\s*)|.+""", text)
         gone = set()
-        for first in range(len(sentences)):
-            for end in range(first + 1, len(sentences) + 1):
-                words = tuple("".join(sentences[first:end]).encode().lower().split())
-                size = sum(len(word) + 1 for word in words)
-                enough = end - first >= spans.sentences or size >= spans.ample_bytes
-                if enough and size >= spans.least_bytes:
-                    gone.update(range(first, end) if words in seen else [])
-                    seen.add(words)
-                    break
+        for first in range(len(sentences) - count + 1):
+            words = tuple("".join(sentences[first : first + count]).encode().lower().split())
+            gone.update(range(first, first + count) if words in seen else [])
+            seen.add(words)
         yield "".join(one for place, one in enumerate(sentences) if place not in gone)
 
 
@@ -42,19 +37,19 @@ def test_later_runs_of_three_sentences_go(spark, any_limits):
         (9, None, ""),
     ]
     docs = documents(spark, [case[:2] for case in cases], "kept_text")
-    found = dicts(remove_repeated_sentences(docs, Spans(least_bytes=1)))
+    found = dicts(remove_repeated_sentences(docs))
     assert_carried(found)
     found = [(row["doc_id"], row["text"], row["kept_text"]) for row in found]
     assert sorted(found, key=str) == sorted(cases, key=str)
 
 
-def test_short_sentences_stay_and_a_long_one_goes(spark):
+def test_a_run_of_short_sentences_goes_and_a_single_long_one_stays(spark):
     draw = random.Random(9)
     sentence = prose(draw, 55) + ". "
     long_text = "".join(prose(draw, 7) + ". " for _ in range(8000))
     rows = [(1, f"Yes. No. Maybe. {long_text}{sentence}"), (2, f"Yes. No. Maybe. {sentence}End.")]
     found = remove_repeated_sentences(documents(spark, rows)).orderBy("doc_id")
-    assert [row["kept_text"] for row in dicts(found)] == [rows[0][1], "Yes. No. Maybe. End."]
+    assert [row["kept_text"] for row in dicts(found)] == [rows[0][1], f"{sentence}End."]
 
 
 def test_a_whole_corpus(spark, data_dir):
