@@ -5,8 +5,9 @@ typed placeholder. Windows of both readings are hash-joined with those of the be
 one diagonal form an alignment, which counts only if it fills the slots consistently: what is one
 value in the item must be one value in the document, and the other way round.
 
-A phrase that many items share, such as a question stem, pairs no document with them. It is looked
-up only for the pairs that a rarer window has made, which loses no match.
+A *stem* is a phrase that many different templates share, such as an instruction. It pairs no document
+with them and is no evidence by itself: it only adds to a match that an item's own words have made.
+Items that differ only in their slots are one template, which the first of them stands for.
 """
 
 from __future__ import annotations
@@ -15,15 +16,17 @@ import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.corpus import KEY, KEY_SCHEMA, join_results, keyed_texts, with_results
 from ledgerline.llm.staging import balanced_join, map_batches, staged
-from ledgerline.llm.words import byte_class, hash_each, split_words, window_hashes
+from ledgerline.llm.words import byte_class, hash_each, packed_bytes, split_words, window_hashes
 from ledgerline.sources.scratch import store, store_measured
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
@@ -47,16 +50,23 @@ KIND_OF_WORD = {
 }
 
 WINDOW_SCHEMA = (
-    "window bigint, as_template boolean, place bigint, n_words bigint, "
+    "window bigint, as_template boolean, place bigint, first_word bigint, last_word bigint, "
     "words array<bigint>, kinds array<tinyint>"
 )
 # The sieve has this many bits per benchmark window, and 32 MiB at most.
 SIEVE_BITS_PER_WINDOW = 256
 MOST_SIEVE_BITS = 2**28
 
+# In the scripts that are written without spaces, each character counts as a word. Their punctuation
+# is in the CJK and full-width blocks, and all their UTF-8 forms start with one of these bytes.
+UNSPACED_SIGN = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+WIDE_PUNCTUATION = r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+_may_be_unspaced = byte_class(set(range(0xE0, 0xF1)) - {0xE2})
+
 _is_letter = byte_class([*string.ascii_letters.encode(), *range(0x80, 0x100)])
 _is_digit = byte_class(string.digits.encode())
 _joins_digits = byte_class(b".,:/")
+_joins_words = byte_class(b" -")
 
 
 @dataclass(frozen=True)
@@ -64,16 +74,20 @@ class Matching:
     """What counts as containing an item.
 
     Windows have `window_words` words, and a template window at least `least_literals` that are no
-    slots. A shorter item is one window; one below `least_item_words` is too short to be evidence.
-    Alignments with `least_consistency` must cover `least_words` of an item, or `least_share` of it.
+    slots. A shorter item, however short, is one window and must be found whole. Alignments with
+    `least_consistency` must cover `least_words` of an item, or `least_share` of it.
+
+    A window of more than `most_sharing` templates is a stem. A match must cover `least_own_words`
+    outside all stems, or all that the item has; an item that has none must be covered in full.
     """
 
     window_words: int = 8
     least_literals: int = 3
-    least_item_words: int = 5
     least_consistency: float = 0.8
     least_words: int = 13
     least_share: float = 0.8
+    most_sharing: int = 8
+    least_own_words: int = 3
 
     def enough(self, n_words: Column) -> Column:
         """How many words of an item of `n_words` must be covered."""
@@ -89,6 +103,7 @@ def flag_contamination(
     and a null id is left out of the list. ``matched_words`` is the most words of one item, and
     ``reparameterised`` tells whether a slot was changed. Case and punctuation do not hide a copy.
     Null and empty texts match nothing, whole texts are searched, and repeated rows are each judged.
+    An empty table gives no rows, and against an empty benchmark every row is clean.
     """
     leaks = _leaks(docs, benchmark, matching)
     no_ids = F.array().cast(leaks.schema["item_ids"].dataType)
@@ -116,7 +131,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         map_batches(
             items.withColumn("item", F.xxhash64("item_id", "text")),
             partial(_item_windows, matching=matching),
-            f"item_id {id_type}, item bigint, {WINDOW_SCHEMA}",
+            f"item_id {id_type}, item bigint, template bigint, n_words bigint, {WINDOW_SCHEMA}",
         )
     )
     widths = [width for (width,) in item_windows.select(F.size("words")).distinct().collect()]
@@ -125,15 +140,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     found = store(map_batches(keyed_texts(docs), find, f"{KEY_SCHEMA}, {WINDOW_SCHEMA}"))
     found = found.selectExpr(*KEY, "window", "place AS found_at", "words AS found")
 
-    alignments = _alignments(_hits(found, item_windows, matching))
-    covered = (
-        alignments.where(_consistency(F.col("fillings")) >= matching.least_consistency)
+    counted = store(_with_uses(item_windows, matching))
+    demands = store(_demands(counted, matching))
+    covered = store(
+        _alignments(_hits(found, counted, demands, matching))
+        .where(_consistency(F.col("fillings")) >= matching.least_consistency)
         .withColumn("place", F.explode("places"))
-        .groupBy(*KEY, "item", "item_id", "n_words")
-        .agg(F.count_distinct("place").alias("matched"), F.max("changed").alias("changed"))
+        .groupBy(*KEY, "item")
+        .agg(F.collect_set("place").alias("places"), F.max("changed").alias("changed"))
     )
+    own_words = F.size(F.array_intersect("places", "own_places"))
     return (
-        covered.where(F.col("matched") >= matching.enough(F.col("n_words")))
+        balanced_join(covered, demands, ["item"])
+        .withColumn("matched", F.size("places").cast("bigint"))
+        .where(F.col("matched") >= F.col("needed"))
+        .where(own_words >= F.least(F.lit(matching.least_own_words), F.size("own_places")))
         .groupBy(*KEY)
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -143,10 +164,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     )
 
 
-def _hits(found: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
-    """All equal windows of each document and item that have an anchor in common."""
+def _hits(found: DataFrame, counted: DataFrame, demands: DataFrame, matching: Matching) -> DataFrame:
+    """All equal windows of each document and item that have an anchor in common.
+
+    No anchors are an item's commonest windows, which together cover too little, and its stems. A
+    window of many items of one template anchors only the first.
+    """
+    is_shared = F.col("is_stem") & (F.size("own_places") > 0)
+    is_left_to_first = (F.col("uses") > matching.most_sharing) & ~F.col("is_first")
+    anchor = F.expr("(uses > most_uses) IS NOT TRUE") & ~is_shared & ~is_left_to_first
+    marked = counted.join(demands.select("item", "own_places", "most_uses"), "item")
     marked, size = store_measured(
-        _with_anchors(item_windows, matching), common=F.count_if(~F.col("anchor"))
+        marked.withColumn("anchor", anchor).drop("own_places"), common=F.count_if(~F.col("anchor"))
     )
     anchored = balanced_join(found, marked.where("anchor"), ["window"])
     if not size["common"]:
@@ -156,21 +185,38 @@ def _hits(found: DataFrame, item_windows: DataFrame, matching: Matching) -> Data
     return anchored.unionByName(balanced_join(found, wanted, [*KEY, "window"]))
 
 
-def _with_anchors(item_windows: DataFrame, matching: Matching) -> DataFrame:
-    """Mark as ``anchor`` all but an item's commonest windows, which together cover too little."""
-    uses = store(item_windows.groupBy("window").agg(F.count("*").alias("uses")))
-    counted = balanced_join(item_windows, uses, ["window"])
-    covered = F.explode(F.sequence("place", F.col("place") + F.size("words") - 1))
-    from_commonest = F.sort_array(F.collect_list("uses"), asc=False)
-    limits = (
-        counted.select("item", "n_words", "uses", covered.alias("word"))
-        .groupBy("item", "n_words", "word")
-        .agg(F.max("uses").alias("uses"))
-        .groupBy("item", "n_words")
-        .agg(F.get(from_commonest, matching.enough(F.col("n_words")) - 1).alias("most_uses"))
+def _with_uses(item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """Add how many items a window ``uses``, if it ``is_stem``, and if its item ``is_first``."""
+    least = F.min_by("item", F.struct(F.isnull("item_id"), "item_id", "item")).alias("first_item")
+    firsts = store(item_windows.groupBy("template").agg(least))
+    uses = item_windows.groupBy("window").agg(
+        F.count_distinct("item").alias("uses"),
+        (F.count_distinct("template") > matching.most_sharing).alias("is_stem"),
+    )
+    counted = balanced_join(item_windows, store(uses), ["window"])
+    return (
+        balanced_join(counted, firsts, ["template"], like=item_windows)
+        .withColumn("is_first", F.col("item") == F.col("first_item"))
+        .where("is_first OR NOT as_template")
+    )
+
+
+def _demands(counted: DataFrame, matching: Matching) -> DataFrame:
+    """Per item: its ``own_places``, the words ``needed``, and the ``most_uses`` of an anchor."""
+    item = ("item", "item_id", "n_words")
+    words = counted.withColumn("word", F.explode(F.sequence("first_word", "last_word")))
+    enough = F.when(F.size("own_places") > 0, matching.enough(F.col("n_words")))
+    return (
+        words.groupBy(*item, "word")
+        .agg(F.max("uses").alias("uses"), F.max("is_stem").alias("is_stem"))
+        .groupBy(*item)
+        .agg(
+            F.collect_list(F.when(~F.col("is_stem"), F.col("word"))).alias("own_places"),
+            F.sort_array(F.collect_list("uses"), asc=False).alias("from_commonest"),
+        )
+        .withColumn("needed", F.coalesce(enough, F.col("n_words").cast("int")))
+        .selectExpr(*item, "own_places", "needed", "get(from_commonest, needed - 1) AS most_uses")
     )
-    anchor = F.coalesce(F.col("uses") <= F.col("most_uses"), F.lit(True)).alias("anchor")
-    return counted.join(limits, ["item", "n_words"]).select(*item_windows.columns, anchor)
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -178,16 +224,14 @@ def _alignments(hits: DataFrame) -> DataFrame:
     words = hits.select(
         *KEY,
         "item",
-        "item_id",
-        "n_words",
         "as_template",
         (F.col("found_at") - F.col("place")).alias("diagonal"),
-        "place",
-        F.posexplode(F.arrays_zip("kinds", "words", "found")).alias("step", "word"),
+        F.sequence("first_word", "last_word").alias("places"),
+        F.explode(F.arrays_zip("kinds", "words", "found")).alias("word"),
     )
     word = F.col("word")
-    return words.groupBy(*KEY, "item", "item_id", "n_words", "as_template", "diagonal").agg(
-        F.collect_set(F.col("place") + F.col("step")).alias("places"),
+    return words.groupBy(*KEY, "item", "as_template", "diagonal").agg(
+        F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"),
         F.collect_set(F.when(word["kinds"] != LITERAL, word)).alias("fillings"),
         F.max(word["words"] != word["found"]).alias("changed"),
     )
@@ -238,62 +282,99 @@ def _kind(word: str, folded: str) -> int:
     return KIND_OF_WORD.get(folded) or (NAME if word[0].isupper() else LITERAL)
 
 
-class _Readings:
-    """A batch of texts, word for word and as templates."""
+def _spaced(texts: pa.Array) -> pa.Array:
+    if not _may_be_unspaced(packed_bytes(texts)[0]).any():
+        return texts
+    texts = pc.replace_substring_regex(texts, WIDE_PUNCTUATION, " ")
+    return pc.replace_substring_regex(texts, UNSPACED_SIGN, r" \0 ")
 
-    def __init__(self, batch: pa.RecordBatch, matching: Matching) -> None:
-        self.names, self.matching = batch.drop_columns(["text"]), matching
-        self.words = split_words(batch["text"], _in_word)
-        folded = [word.casefold() for word in self.words.vocabulary]
-        kinds = np.fromiter(map(_kind, self.words.vocabulary, folded), np.int8)
-        self.kinds = kinds[self.words.codes]
-        self.values = hash_each(map(str.encode, folded))[self.words.codes]
 
-    def hashes(self, width: int, as_template: bool) -> np.ndarray:
-        """The hash of the window at each word; the two readings never share one."""
-        shown = self.values
-        if as_template:
-            shown = np.where(self.kinds == LITERAL, ~shown, self.kinds.astype(np.uint64))
-        return window_hashes(shown, width).view(np.int64)
+@dataclass(frozen=True)
+class _Reading:
+    """A batch of texts as tokens. Those of text i are ``bounds[i]:bounds[i + 1]``.
+
+    Token j has a kind and a hashed value, and stands for the words ``origins[j]:origins[j + 1]``.
+    """
 
-    def rows(self, hashes: np.ndarray, firsts: np.ndarray, width: int, as_template: bool) -> dict:
+    as_template: bool
+    kinds: np.ndarray
+    values: np.ndarray
+    origins: np.ndarray
+    bounds: np.ndarray
+
+    def shown(self) -> np.ndarray:
+        """What windows are made of. The two readings never share a value."""
+        if not self.as_template:
+            return self.values
+        return np.where(self.kinds == LITERAL, ~self.values, self.kinds.astype(np.uint64))
+
+    def rows(
+        self, about: dict, hashes: np.ndarray, firsts: np.ndarray, width: int, matching: Matching
+    ) -> dict:
         """The windows at `firsts` that lie within one text and are not nearly all slots."""
-        bounds, texts = self.words.bounds, self.words.text_of(firsts)
+        texts = np.searchsorted(self.bounds, firsts, "right") - 1
         members = firsts[:, None] + np.arange(width)
-        usable = firsts + width <= bounds[texts + 1]
-        if as_template:
-            usable &= (self.kinds[members] == LITERAL).sum(axis=1) >= self.matching.least_literals
+        usable = firsts + width <= self.bounds[texts + 1]
+        if self.as_template:
+            usable &= (self.kinds[members] == LITERAL).sum(axis=1) >= matching.least_literals
         firsts, texts, members = firsts[usable], texts[usable], members[usable]
-        offsets = np.arange(len(firsts) + 1) * width
+        offsets, start = np.arange(len(firsts) + 1) * width, self.origins[self.bounds[texts]]
         return {
-            **{name: self.names[name].take(texts) for name in self.names.column_names},
+            **{name: values.take(texts) for name, values in about.items()},
             "window": hashes[firsts],
-            "as_template": np.full(len(firsts), as_template),
-            "place": firsts - bounds[texts],
-            "n_words": np.diff(bounds)[texts],
+            "as_template": np.full(len(firsts), self.as_template),
+            "place": firsts - self.bounds[texts],
+            "first_word": self.origins[firsts] - start,
+            "last_word": self.origins[firsts + width] - start - 1,
             "words": pa.ListArray.from_arrays(offsets, self.values[members.ravel()].view(np.int64)),
             "kinds": pa.ListArray.from_arrays(offsets, self.kinds[members.ravel()]),
         }
 
 
+def _readings(texts: pa.Array) -> tuple[_Reading, _Reading]:
+    """Word for word, and as templates, where a run such as "Mary Ann" or "two hundred" is a slot."""
+    words = split_words(_spaced(texts), _in_word)
+    folded = [word.casefold() for word in words.vocabulary]
+    kinds = np.fromiter(map(_kind, words.vocabulary, folded), np.int8)[words.codes]
+    values = hash_each(map(str.encode, folded))[words.codes]
+
+    runs_on = np.zeros(len(kinds) + 1, bool)
+    later = 1 + np.flatnonzero((kinds[1:] == kinds[:-1]) & np.isin(kinds[1:], (NAME, NUMBER)))
+    gaps = words.starts[later] - 1
+    runs_on[later] = (words.ends[later - 1] == gaps) & _joins_words(words.data[gaps])
+    runs_on[words.bounds] = False
+    origins = np.flatnonzero(~runs_on)
+    slots = kinds[origins[:-1]], np.add.reduceat(values, origins[:-1])
+    return (
+        _Reading(False, kinds, values, np.arange(len(runs_on)), words.bounds),
+        _Reading(True, *slots, origins, np.searchsorted(origins, words.bounds)),
+    )
+
+
 def _item_windows(batch: pa.RecordBatch, matching: Matching) -> Iterator[dict]:
-    readings = _Readings(batch, matching)
-    lengths = np.diff(readings.words.bounds)
-    widths = np.repeat(np.minimum(lengths, matching.window_words), lengths)
-    for width in np.unique(widths[np.repeat(lengths >= matching.least_item_words, lengths)]):
-        for as_template in (False, True):
-            hashes = readings.hashes(width, as_template)
+    literal, template = readings = _readings(batch["text"])
+    shown = template.shown()
+    about = {
+        **{name: batch[name] for name in ("item_id", "item")},
+        "template": hash_each(shown[a:b] for a, b in pairwise(template.bounds)).view(np.int64),
+        "n_words": np.diff(literal.bounds),
+    }
+    for reading in readings:
+        lengths = np.diff(reading.bounds)
+        widths = np.repeat(np.minimum(lengths, matching.window_words), lengths)
+        for width in np.unique(widths):
+            hashes = window_hashes(reading.shown(), width).view(np.int64)
             firsts = np.flatnonzero(widths[: len(hashes)] == width)
-            yield readings.rows(hashes, firsts, width, as_template)
+            yield reading.rows(about, hashes, firsts, width, matching)
 
 
 def _document_windows(
     batch: pa.RecordBatch, matching: Matching, widths: Sequence[int], sieve: np.ndarray
 ) -> Iterator[dict]:
-    readings = _Readings(batch, matching)
-    for width in widths:
-        for as_template in (False, True):
-            hashes = readings.hashes(width, as_template)
+    for reading in _readings(batch["text"]):
+        shown = reading.shown()
+        for width in widths:
+            hashes = window_hashes(shown, width).view(np.int64)
             firsts = np.flatnonzero(_passes(sieve, hashes))
             firsts = firsts[_passes(sieve, hashes[firsts] >> 32)]
-            yield readings.rows(hashes, firsts, width, as_template)
+            yield reading.rows({name: batch[name] for name in KEY}, hashes, firsts, width, matching)

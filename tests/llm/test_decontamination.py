@@ -16,7 +16,11 @@ ORIGINAL = QUESTION.format("Ada", 3, "km", "Ben", 5, "km", "Ben", "Ada", "Ben")
 RENAMED = QUESTION.format("Zoë", "1,200.5", "feet", "Kim", "nine", "feet", "Kim", "Zoë", "Kim")
 MUDDLED = QUESTION.format("Zoë", 4, "feet", "Kim", 7, "hours", "Lee", "Max", "Sam")
 SHORT = "which river flows through the capital"
-ITEMS = [(7, ORIGINAL), (9, ORIGINAL), (8, SHORT), (1, "the market"), (2, None), (3, "")]
+MARY, JOHN = "Mary Ann", "John Smith"
+LONGER_SLOTS = QUESTION.format(MARY, "two hundred", "km", JOHN, 5, "km", JOHN, MARY, JOHN)
+CHINESE = "小明有三个苹果，他又买了五个，请问他现在一共有多少个苹果？"
+ITEMS = [(7, ORIGINAL), (9, ORIGINAL), (8, SHORT), (1, "name the largest moon"), (2, None), (3, "")]
+ITEMS += [(4, CHINESE), (5, "zyzzyva")]
 BENCHMARK = "item_id bigint, text string"
 
 
@@ -32,6 +36,10 @@ def test_copies_and_reparameterised_questions_are_found(spark, any_limits):
         " ".join(ORIGINAL.split()[:12]): ([], False),
         " ".join(ORIGINAL.split()[12:20]): ([], False),
         MUDDLED: ([], False),
+        f"Quiz: {LONGER_SLOTS}": ([7], True),
+        f"第一题：{CHINESE}答案是八": ([4], False),
+        "Now name the largest moon, or a zyzzyva!": ([1, 5], False),
+        "name the largest planet": ([], False),
         "to the market": ([], False),
         "": ([], False),
         None: ([], False),
@@ -84,3 +92,22 @@ def test_a_stem_that_all_items_share_pairs_nothing_but_still_counts(spark, monke
     leaks = flagged.where("contaminated").select("doc_id", "item_ids", "matched_words")
     assert leaks.collect() == [(201, [7], 13)]
     assert joined[0] < len(texts)
+
+
+def test_a_long_stem_flags_nothing_and_one_item_stands_for_its_template(spark, monkeypatch):
+    draw = random.Random(13)
+    stem = prose(draw, 17)
+    items = [f"{stem} {prose(draw, 12)}" for _ in range(150)]
+    items += [ORIGINAL.replace("3", str(number)) for number in range(150)]
+    texts = [f"{stem} {item.split()[17]} {prose(draw, 11)}" for item in items[:150]]
+    paired, aligned = [], decontamination._alignments
+
+    def counted(hits):
+        paired.append(hits.select("doc", "item").distinct().count())
+        return aligned(hits)
+
+    monkeypatch.setattr(decontamination, "_alignments", counted)
+    docs = documents(spark, enumerate([*texts, items[9], RENAMED]))
+    leaks = flag_contamination(docs, table(spark, enumerate(items), BENCHMARK)).where("contaminated")
+    assert sorted(leaks.select("doc_id", "item_ids").collect()) == [(150, [9]), (151, [150])]
+    assert paired[0] <= docs.count()
