@@ -5,13 +5,14 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.llm import queries
 from ledgerline.llm.byte_bpe import Vocabulary, decode
 from ledgerline.llm.staging import arrow_schema
 from ledgerline.sources.inputs import read_input
-from tests.llm.support import prose
+from tests.llm.support import assert_carried, documents, prose
 from tests.support import dicts
 
 
@@ -40,6 +41,19 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, stage):
+    draw = random.Random(13)
+    short, long_text, question = (prose(draw, count) for count in (30, 40_000, 20))
+    rows = [(1, short), (1, short), (None, long_text), (2, None), (3, ""), (4, question)]
+    docs = documents(spark, rows).withColumns({"lang": F.lit("xx"), "n_chars": F.lit(0)})
+    found = dicts(stage(spark, docs, write_folder(tmp_path, benchmark=[(1, question)])))
+    assert_carried(found)
+    kept = {"language_id": [1, 1, 4], "near_dedup": [1, 2, 3, 4], "decontamination": [1, 1, 2, 3]}
+    ids = sorted((row["doc_id"] for row in found), key=str)
+    assert ids == [*kept.get(name, [1, 1, 2, 3, 4]), None]
+
+
 def chat_round_trip(spark, data_dir):
     return queries.chat_round_trip(read_input(spark, data_dir, queries.CONVERSATIONS))
 
@@ -53,6 +67,10 @@ def chat_round_trip(spark, data_dir):
         queries.embedding_neighbours,
         queries.token_round_trip,
         queries.document_shards,
+        queries.secret_findings,
+        queries.language_predictions,
+        queries.manifest_verification,
+        queries.embedding_codes,
         chat_round_trip,
     ],
 )

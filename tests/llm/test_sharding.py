@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from ledgerline.llm import queries
 from ledgerline.llm.sharding import assign_shards, lookup_table, write_shards
-from tests.llm.support import assert_carried, documents
+from tests.llm.support import assert_carried, documents, read_table
 from tests.support import dicts, physical_plan
 
 
@@ -38,3 +40,23 @@ def test_every_row_is_placed_without_a_shuffle_and_written(spark, tmp_path):
     sizes = dict(write_shards(placed, str(tmp_path / "shards")).collect())
     assert sizes == Counter(row["shard"] for row in found) and min(sizes.values()) > 420
     assert write_shards(placed.limit(0), str(tmp_path / "none")).isEmpty()
+
+
+def test_a_whole_corpus_against_a_table_that_is_filled_by_hand(spark, data_dir):
+    slots, owners = 65_537, {}
+    wishes = [xxhash.xxh64_intdigest(b"%d" % shard, 1) % slots for shard in range(256)]
+    for turn in range(slots):
+        shard = turn % 256
+        stride = xxhash.xxh64_intdigest(b"%d" % shard, 2) % (slots - 1) + 1
+        while wishes[shard] in owners:
+            wishes[shard] = (wishes[shard] + stride) % slots
+        owners[wishes[shard]] = shard
+
+    def slot(doc):
+        # Spark seeds the hash of the first column with 42, and each later one with the one before.
+        seed = xxhash.xxh64_intdigest(doc["doc_id"].to_bytes(8, "little", signed=True), 42)
+        hashed = xxhash.xxh64_digest(doc["text"].encode(), seed)
+        return int.from_bytes(hashed, "big", signed=True) % slots
+
+    placed = queries.document_shards(spark, data_dir).select("doc_id", "shard").collect()
+    assert dict(placed) == {d["doc_id"]: owners[slot(d)] for d in read_table(data_dir, "documents")}
