@@ -17,7 +17,7 @@ from ledgerline.llm.near_duplicates import drop_near_duplicates
 from ledgerline.llm.queries import BENCHMARK, DOCUMENTS
 from ledgerline.llm.secret_scan import bootstrap_samples, redact_secrets, train_secret_model
 from ledgerline.sources.inputs import read_input
-from ledgerline.sources.scratch import store
+from ledgerline.sources.scratch import Relay, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to shared storage."""
-    docs = read_input(spark, sf_dir, DOCUMENTS)
+    """Apply the stages to the folder's documents, writing each result to shared storage.
+
+    A stage's input and scratch space are released as soon as its result is written.
+    """
+    docs, relay = read_input(spark, sf_dir, DOCUMENTS), Relay(spark)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = relay.store(stage(spark, docs, sf_dir))
     return docs
