@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import merge_groups
-from ledgerline.llm.corpus import KEY, KEY_SCHEMA, NO_ID, keyed_texts
+from ledgerline.llm.corpus import KEY, KEY_SCHEMA, NO_ID, distinct_texts, keyed_texts
 from ledgerline.llm.divide_skip import InvertedIndex, linked_classes
 from ledgerline.llm.shingles import shingle_sets
 from ledgerline.llm.staging import balanced_join, map_batches, recurring, staged
@@ -125,7 +125,7 @@ def _linkable(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 @staged
 def _linkable_sets(docs: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """The whole sets of those `nodes` that are `_linkable` among themselves."""
-    texts = keyed_texts(docs).join(nodes, list(KEY)).select("node", "text").dropDuplicates(["node"])
+    texts = distinct_texts(docs).join(nodes, list(KEY)).select("node", "text")
     schema = "node bigint, shingles array<bigint>"
     sets = store(map_batches(texts, partial(_list_sets, join=join), schema))
     return sets.join(store(_linkable(nodes, sets, join.percent)), "node", "left_semi")
