@@ -31,8 +31,8 @@ def bounds_layout(tracked: int) -> np.dtype:
 class Assignment:
     """One pass over the points, against integer `codebooks` of shape (parts, entries, width).
 
-    `tracked` is the b of the bounds that it leaves. `drift` tells how far each entry has moved since
-    the pass before, whose bounds have a b of `tracked_before`.
+    `tracked` is the b of the bounds that it leaves. `drift` tells how far each entry has moved
+    since the pass before, whose bounds have a b of `tracked_before`.
     """
 
     codebooks: np.ndarray

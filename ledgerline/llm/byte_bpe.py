@@ -51,7 +51,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`docs` plus the ``token_ids`` of each whole text; a null or empty text has none.
 
     The strings of special tokens are ordinary text. Chunking a long text never changes its ids,
-    and each row is encoded alone, repeated or not.
+    and each row is encoded alone, repeated or not. An empty table gives no rows.
     """
     bound_arrow_batches(docs.sparkSession)
 

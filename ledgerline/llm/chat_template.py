@@ -97,5 +97,8 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate
 def format_reply_trees(
     messages: DataFrame, branches: int | None = 1, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """Each path that `best_branches` chooses, formatted as one conversation."""
+    """Each path that `best_branches` chooses, formatted as one conversation.
+
+    An empty table gives no rows.
+    """
     return format_turns(best_branches(messages, branches), template).drop("turns")

@@ -5,9 +5,10 @@ typed placeholder. Windows of both readings are hash-joined with those of the be
 one diagonal form an alignment, which counts only if it fills the slots consistently: what is one
 value in the item must be one value in the document, and the other way round.
 
-A *stem* is a phrase that many different templates share, such as an instruction. It pairs no document
-with them and is no evidence by itself: it only adds to a match that an item's own words have made.
-Items that differ only in their slots are one template, which the first of them stands for.
+A *stem* is a phrase that many different templates share, such as an instruction. It pairs no
+document with them and is no evidence by itself: it only adds to a match that an item's own words
+have made. Items that differ only in their slots are one template, which the first of them stands
+for.
 """
 
 from __future__ import annotations
@@ -164,7 +165,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     )
 
 
-def _hits(found: DataFrame, counted: DataFrame, demands: DataFrame, matching: Matching) -> DataFrame:
+def _hits(
+    found: DataFrame, counted: DataFrame, demands: DataFrame, matching: Matching
+) -> DataFrame:
     """All equal windows of each document and item that have an anchor in common.
 
     No anchors are an item's commonest windows, which together cover too little, and its stems. A
@@ -332,7 +335,7 @@ class _Reading:
 
 
 def _readings(texts: pa.Array) -> tuple[_Reading, _Reading]:
-    """Word for word, and as templates, where a run such as "Mary Ann" or "two hundred" is a slot."""
+    """Word for word, and as templates, in which "Mary Ann" or "two hundred" is one slot."""
     words = split_words(_spaced(texts), _in_word)
     folded = [word.casefold() for word in words.vocabulary]
     kinds = np.fromiter(map(_kind, words.vocabulary, folded), np.int8)[words.codes]

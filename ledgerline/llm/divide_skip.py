@@ -41,7 +41,8 @@ class InvertedIndex:
 
         lengths = self._starts[lists + 1] - self._starts[lists]
         threshold = int(needed[possible].min())
-        long_count = min(threshold - 1, int(threshold / (PROBE_COST * math.log2(lengths.max()) + 1)))
+        probe_cost = PROBE_COST * math.log2(lengths.max())
+        long_count = min(threshold - 1, int(threshold / (probe_cost + 1)))
         short, long = np.split(lists[np.argsort(lengths)], [len(lists) - long_count])
         merged = merge_skip(
             [self._members[self._starts[one] : self._starts[one + 1]].tolist() for one in short],
@@ -89,8 +90,8 @@ def merge_skip(lists: Sequence[list[int]], threshold: int) -> Iterator[tuple[int
 def linked_classes(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the number of the first set that a chain of similar ones leads to.
 
-    A class is flooded from its first set, and sets leave the index once they are reached. So a crowd
-    of near copies takes one search, and not one for each pair.
+    A class is flooded from its first set, and sets leave the index once they are reached. So a
+    crowd of near copies takes one search, and not one for each pair.
     """
     firsts = np.full(len(sets), -1)
     index, indexed = None, np.empty(0, int)

@@ -44,8 +44,8 @@ CROWDED_BUCKET = 4096
 class JaccardJoin:
     """Texts are linked if their sets of `shingle_words` have a Jaccard similarity of `percent`.
 
-    A shard has about `shard_sets` sets or `shard_shingles` shingles at most, and is copied for every
-    `page_visitors` visitors. These three bound a task and change no result.
+    A shard has about `shard_sets` sets or `shard_shingles` shingles at most, and is copied for
+    every `page_visitors` visitors. These three bound a task and change no result.
     """
 
     shingle_words: int = 5
@@ -60,10 +60,10 @@ class JaccardJoin:
 
 
 def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``class_size``.
 
-    The component is the least id that links lead to, and ``n_links`` counts the other rows that they
-    lead to, directly or not. Shingles are compared as 64-bit hashes, over whole texts of any length.
+    The component is the least id that links lead to, and its size counts the rows that they
+    connect. Shingles are compared as 64-bit hashes, over whole texts of any length.
 
     A text that is null or has no word links with nothing. Repeated rows are copies of each other, a
     null id names a component only if all its ids are null, and other columns are ignored. An empty
@@ -74,7 +74,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
         doc_id.alias("doc_id"),
         F.col("size").alias("n_shingles"),
         component_id.alias("component_id"),
-        (F.col("copies") - 1).alias("n_links"),
+        F.col("copies").alias("class_size"),
     )
 
 
@@ -132,7 +132,7 @@ def _linkable_sets(docs: DataFrame, nodes: DataFrame, join: JaccardJoin) -> Data
 
 
 def _grouped(sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """A ``group`` for each ``node`` that may have a link; it is the same for all that are linked."""
+    """A ``group`` for each ``node`` that may have a link, the same for all that are linked."""
     postings = store(_postings(sets, join.percent))
     members = store(_homes(postings, join).withColumn("group", F.col("node")))
     envoys = _envoys(postings.join(members, "node"))
@@ -225,7 +225,7 @@ def _remaining_visits(postings: DataFrame) -> DataFrame:
 def _searched(
     sets: DataFrame, members: DataFrame, visits: DataFrame, join: JaccardJoin, *, at_home: bool
 ) -> DataFrame:
-    """Links (``a``, ``b``) between groups: from the stored `visits`, and `at_home` within shards."""
+    """Links (``a``, ``b``) between groups: from stored `visits`, and `at_home` in the shards."""
     pages = F.ceil(F.count("*") / join.page_visitors).alias("pages")
     hosts = store(visits.groupBy("host").agg(pages))
     residents = members.join(hosts, F.col("shard") == F.col("host")).selectExpr(

@@ -56,7 +56,7 @@ GRAM_ORDERS = (1, 2, 3, 4)
 # N-grams are hashed into this many features; the one after the last stands for "no n-gram".
 FEATURES = 2**17
 # A text's n-grams are rated from 0, as likely as arbitrary ones, to 1, as likely as those that its
-# language was learned from. Between these two ratings, its score rises from next to nothing to full.
+# language was learned from. Between these ratings, its score rises from next to nothing to full.
 FAMILIARITY = (0.6, 0.8)
 # Word scores are whole sixteenths of a nat, and one word gives no more evidence than this.
 STEPS_PER_NAT = 16
@@ -71,8 +71,8 @@ _in_word = byte_class([*string.ascii_letters.encode(), *range(0x80, 0x100)])
 class LanguageModel:
     """Log chances by feature and language, and which languages each script admits.
 
-    `languages` are ordered from the commonest. `usual` has two rows: each one's mean log chance of an
-    arbitrary n-gram, and of one of its own. `switch_penalty` is in nats.
+    `languages` are ordered from the commonest. `usual` has two rows: each one's mean log chance of
+    an arbitrary n-gram, and of one of its own. `switch_penalty` is in nats.
     """
 
     languages: tuple[str, ...]

@@ -31,7 +31,7 @@ ROW_BITS = 33
 
 
 def leaf_digest(*fields: Column | str) -> Column:
-    """The hash of a row. A field is ``-`` if null, and else its UTF-8 length, ``:`` and its text."""
+    """The hash of a row. A field is ``-`` if null, else its UTF-8 length, ``:`` and its text."""
 
     def framed(field: Column | str) -> Column:
         text = (F.col(field) if isinstance(field, str) else field).cast("string")

@@ -55,7 +55,7 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
     The component is the least id that links lead to, and ``kept`` marks the rows with that id. A
     text that is null or has no word links with nothing. Repeated rows are copies and get the same
     result; a null id names a component only if all its ids are null. Whole texts are compared, and
-    other columns are ignored.
+    other columns are ignored. An empty table gives no rows.
     """
     doc_id, component_id = (F.nullif(name, F.lit(NO_ID)) for name in ("doc", "first.doc"))
     return _classes(docs, minhash).select(

@@ -51,7 +51,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     A byte goes if it lies in a string of `length` bytes (16 or more) that also starts anywhere
     else, in any document. Every occurrence goes, overlapping ones included, so there are no ties;
     repeated rows are copies of each other. No string crosses documents, and a cut may divide a
-    character. A null text is empty, and texts of any length are read whole.
+    character. A null text is empty, and texts of any length are read whole. An empty table gives no
+    rows.
     """
     if length < 16:
         raise ValueError("length must be at least 16")

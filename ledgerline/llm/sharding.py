@@ -44,7 +44,8 @@ def assign_shards(
     """`rows` plus their ``shard``, found without a shuffle by a hash of the `by` columns.
 
     Rows equal in those columns share a shard, and null is a value like any other. Hashing both id
-    and text spreads copies of one text as well as rows that lack an id.
+    and text spreads copies of one text as well as rows that lack an id. Long texts are hashed
+    whole, and an empty table gives no rows.
     """
     owners = pa.array(lookup_table(shards, slots), pa.int32())
     table = rows.sparkSession.createDataFrame(pa.table({"slot": range(slots), "shard": owners}))

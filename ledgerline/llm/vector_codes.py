@@ -1,8 +1,9 @@
 """Compressing vectors to one byte per part by product quantisation, in exact integer arithmetic.
 
 The codebooks are trained on all rows by k-means. A round is one pass that shuffles no vector: it
-reads the vectors with their `adaptive_bounds`, writes them back with new ones, and leaves one row of
-sums per task. So a lost executor costs part of one pass, and no result depends on the partitioning.
+reads the vectors with their `adaptive_bounds`, writes them back with new ones, and leaves one row
+of sums per task. So a lost executor costs part of one pass, and no result depends on the
+partitioning.
 """
 
 from __future__ import annotations
@@ -76,10 +77,10 @@ def compress_vectors(vectors: DataFrame, quantiser: Quantiser = Quantiser()) ->
     all of them if there are fewer. An entry moves to the floored mean of its parts, or stays if it
     has none. Ties go to the lower entry, and repeated rows each count and each get a code.
 
-    Rows whose vector is null or holds a null or non-finite value are dropped. Shorter vectors, empty
-    ones included, are filled up with zeros to a common length that the parts divide. Other columns
-    are kept. An empty table gives no rows and empty codebooks. Values so large that a squared
-    distance could exceed 64 bits raise `ValueError`.
+    Rows whose vector is null or holds a null or non-finite value are dropped. Shorter vectors,
+    empty ones included, are filled up with zeros to a common length that the parts divide. Other
+    columns are kept. An empty table gives no rows and empty codebooks. Values so large that a
+    squared distance could exceed 64 bits raise `ValueError`.
     """
     spark = vectors.sparkSession
     bound_arrow_batches(spark)

@@ -108,6 +108,7 @@ def test_a_long_stem_flags_nothing_and_one_item_stands_for_its_template(spark, m
 
     monkeypatch.setattr(decontamination, "_alignments", counted)
     docs = documents(spark, enumerate([*texts, items[9], RENAMED]))
-    leaks = flag_contamination(docs, table(spark, enumerate(items), BENCHMARK)).where("contaminated")
+    benchmark = table(spark, enumerate(items), BENCHMARK)
+    leaks = flag_contamination(docs, benchmark).where("contaminated")
     assert sorted(leaks.select("doc_id", "item_ids").collect()) == [(150, [9]), (151, [150])]
     assert paired[0] <= docs.count()

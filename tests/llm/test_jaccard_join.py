@@ -4,12 +4,14 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 
 from ledgerline.llm import jaccard_join, queries
 from ledgerline.llm.divide_skip import InvertedIndex, merge_skip
 from ledgerline.llm.jaccard_join import JaccardJoin, similarity_classes
+from ledgerline.llm.statements import SIMILAR_DOCUMENTS
 from tests.llm.support import documents, made_up_words, prose, read_table
 
 
@@ -24,7 +26,7 @@ def all_pairs(rows, percent=80):
             classes = [classes[i] if own == classes[j] else own for own in classes]
     for (doc_id, _), own, shingles in zip(rows, classes, sets):
         ids = [row[0] for row, other in zip(rows, classes) if other == own]
-        yield doc_id, len(shingles), min({*ids} - {None}, default=None), len(ids) - 1
+        yield doc_id, len(shingles), min({*ids} - {None}, default=None), len(ids)
 
 
 def edited(draw, words, edits, choices):
@@ -93,10 +95,14 @@ def test_a_crowd_of_near_copies_takes_fewer_visits_than_it_has_members(spark, mo
         return searched(sets, members, wanted, join, at_home=at_home)
 
     monkeypatch.setattr(jaccard_join, "_searched", counted)
-    found = similarity_classes(documents(spark, rows)).select("component_id", "n_links")
-    assert found.distinct().collect() == [(0, 2999)] and sum(visits) < len(rows)
+    found = similarity_classes(documents(spark, rows)).select("component_id", "class_size")
+    assert found.distinct().collect() == [(0, 3000)] and sum(visits) < len(rows)
 
 
 def test_a_whole_corpus(spark, data_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in read_table(data_dir, "documents")]
-    assert sorted(queries.similar_documents(spark, data_dir).collect()) == sorted(all_pairs(rows))
+    found = sorted(queries.similar_documents(spark, data_dir).collect())
+    assert found == sorted(all_pairs(rows))
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        assert found == sorted(database.sql(SIMILAR_DOCUMENTS).fetchall())
