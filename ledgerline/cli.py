@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -68,7 +69,8 @@ def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _companies(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, master = _warehouse_and_master_data(spark, options)
-    moved = refresh_companies(warehouse, options.companies, master, options.output, options.batch_id)
+    inbox, batch_id = options.companies, options.batch_id
+    moved = refresh_companies(warehouse, inbox, master, options.output, batch_id)
     kinds = moved.groupBy("fact_change", "export_change").count()
     for fact_change, export_change, count in sorted(kinds.collect()):
         print(f"fact {fact_change}, export {export_change}: {count:,} observations")
@@ -113,8 +115,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     config, warehouse = ConfigFolder(spark, options.config), _existing_warehouse(spark, options)
-    loading.rebuild(warehouse, config.aliases(), config.category_map(), config.settings())
-    _report(publish(warehouse, options.output, config.settings()))
+    rules = config.aliases(), config.category_map(), config.settings()
+    if loading.rebuild(warehouse, *rules, options.budget):
+        _report(publish(warehouse, options.output, config.settings()))
+    else:
+        print("paused; run the command again to continue")
 
 
 def _top(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -230,6 +235,9 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = commands.add_parser(
         "rebuild", parents=[config], help="replace gold by replaying bronze"
     )
+    rebuild.add_argument(
+        "--budget", type=int, default=math.inf, help="pause after about this many records"
+    )
     rebuild.set_defaults(command=_rebuild)
 
     top = commands.add_parser(

@@ -23,8 +23,9 @@ PUBLISHED_NAMES = (*[table.name for table in tables.STAR_TABLES], *REPORTING_VIE
 def publish_names(warehouse: Warehouse, namespace: str) -> None:
     """Offer the `PUBLISHED_NAMES` in `namespace`. No row is read or written.
 
-    The names follow every later load by a writer that shares the catalog, whether or not that writer
-    published them. Publishing again changes nothing, or restores them in a catalog that is new.
+    The names follow every later load by a writer that shares the catalog, whether or not that
+    writer published them. Publishing again changes nothing, or restores them in a catalog that is
+    new.
     """
     warehouse.name_tables(namespace, tables.STAR_TABLES)
     fact = f"`{namespace}`.{tables.FACT.name}"
@@ -33,7 +34,7 @@ def publish_names(warehouse: Warehouse, namespace: str) -> None:
 
 
 def answer(spark: SparkSession, namespace: str, sql: str) -> DataFrame:
-    """Run `sql` in a new session that knows the published names and nothing else of the caller's."""
+    """Run `sql` in a new session that knows only the published names."""
     session = spark.newSession()
     session.sql("USE NAMESPACE IDENTIFIER(:namespace)", {"namespace": f"`{namespace}`"})
     return session.sql(sql)

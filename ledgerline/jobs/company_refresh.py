@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from ledgerline import tables
 from ledgerline.jobs import landing, loading, merging
+from ledgerline.jobs.ai_export import renew_ai_export
 from ledgerline.jobs.companies import stored_company_list, with_approvals
-from ledgerline.jobs.run import load_master_data, publish_if_stale, renew_ai_export
+from ledgerline.jobs.run import load_master_data, publish_if_stale
 from ledgerline.plans import changes, rematching
 from ledgerline.plans.model import MasterData
 from ledgerline.runtime import concurrently
@@ -28,9 +29,10 @@ def refresh_companies(
     """Land the JSON files of `inbox`, and bring silver, gold and the CSV files in line with them.
 
     The usable entries extend the stored company list; the others and unreadable files go to
-    `COMPANY_FILE_PROBLEMS`. `master` supplies aliases, taxonomy and settings. Every distinct spelling
-    is matched anew, but only the records whose match or whose company's founding year has changed
-    are merged. Article bronze and the quarantine stay as they are.
+    `COMPANY_FILE_PROBLEMS`. `master` supplies aliases, taxonomy and settings, and the list itself
+    if none is stored yet. Every distinct spelling is matched anew, but only the records whose match
+    or whose company's founding year has changed are merged. Article bronze and the quarantine stay
+    as they are.
 
     Returns `changes.observation_changes`, so the same files give no row a second time.
     """
@@ -38,6 +40,8 @@ def refresh_companies(
     files = read_inbox(spark, inbox, batch_id, unlabelled=label)
     files = landing.recognised(warehouse, tables.COMPANY_FILE_LOG, files, label)
     with warehouse.transaction():
+        if not warehouse.has(tables.BRONZE_COMPANY_METADATA):
+            warehouse.replace(tables.BRONZE_COMPANY_METADATA, master.company_list)
         concurrently(
             spark,
             lambda: landing.land_company_files(warehouse, files),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -153,7 +154,8 @@ def reprocess(warehouse: Warehouse, master: MasterData, first_batch: str, last_b
     the warehouse has them. A row from a record that arrived later is never replaced. Rows that come
     out as they are stored are not written, so a repeat changes nothing.
 
-    The batches are published in shorter ranges. After a stop, the same call skips the finished ones.
+    The batches are published in shorter ranges. After a stop, the same call skips the finished
+    ones.
     """
     targets = [tables.FACT, *filter(warehouse.has, (tables.DIM_ARTICLE, tables.QUARANTINE))]
 
@@ -177,12 +179,16 @@ def rebuild(
     aliases: DataFrame,
     category_map: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
-) -> None:
+    budget: float = math.inf,
+) -> bool:
     """Replace silver, the star schema and the quarantine by replaying all of stored bronze.
 
-    Bronze is cleaned range by range into a silver that readers do not see, and gold is selected from
-    that once. After a stop, the same call skips the finished ranges, unless the master data or the
-    settings have changed. The old tables stay in place until all new ones are written and checked.
+    Bronze is cleaned range by range into a silver that readers do not see, and gold is selected
+    from that once. After a stop, the same call skips the finished ranges, unless the master data or
+    the settings have changed. The old tables stay in place until all new ones are written and
+    checked.
+
+    To fit a maintenance window, it pauses after about `budget` records. Returns whether it is done.
     """
     spark, staged = warehouse.spark, warehouse.aside("rebuild")
 
@@ -197,7 +203,8 @@ def rebuild(
         master = MasterData(stored_company_list(warehouse), aliases, category_map, settings)
         master = with_approvals(warehouse, master)
         replay = Replay(warehouse, "rebuild", _rules(warehouse, master))
-        replay.run(landed_sizes(warehouse), clean)
+        if not replay.run(landed_sizes(warehouse), clean, budget):
+            return False
         with warehouse.transaction():
             _, *drafts = concurrently(
                 spark,
@@ -210,6 +217,7 @@ def rebuild(
             staged.clear(tables.SILVER_ARTICLES)
             replay.finish()
             merging.define_views(warehouse)
+    return True
 
 
 def _cleaned(warehouse: Warehouse, records: DataFrame, master: MasterData) -> DataFrame:

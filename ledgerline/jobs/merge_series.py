@@ -1,7 +1,7 @@
 """Many merges into one table, worked out in one pass and then published one by one.
 
-Merged naively, each batch would copy every file that holds one of its keys. But when the batches are
-at hand together, it is known for each version of a row in which turn it enters the table and in
+Merged naively, each batch would copy every file that holds one of its keys. But when the batches
+are at hand together, it is known for each version of a row in which turn it enters the table and in
 which it leaves. Versions that agree in both share their files. A turn then only adds and drops
 files, and every version is written once, however many turns there are.
 """

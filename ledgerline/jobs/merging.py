@@ -59,16 +59,21 @@ def prepare_merge(
     if rule.inserts and not warehouse.row_count(table):
         rows = offered.unionByName(target, allowMissingColumns=True)
         return checked_draft(warehouse, table, rows)
-    if is_small(target):
-        return checked_draft(warehouse, table, merged_rows(target, offered, table.key, rule))
-
-    offered = store(offered)
-    keys = KeySet(offered, table.key)
-    matches = warehouse.locate(table, keys)
-    target = keys.within(warehouse.read_files(table, matches))
-    draft = checked_draft(warehouse, table, merged_rows(target, offered, table.key, rule))
-    if rule.skip_equal:
-        matches = warehouse.locate(table, KeySet(draft.rows, table.key), among=matches)
+
+    found = None
+    if not is_small(target):
+        offered = store(offered)
+        keys = KeySet(offered, table.key)
+        found = warehouse.locate(table, keys)
+        target = keys.within(warehouse.read_files(table, found))
+    draft = warehouse.draft(table, merged_rows(target, offered, table.key, rule))
+
+    def replaced() -> dict[str, int]:
+        if found is not None and not rule.skip_equal:
+            return found
+        return warehouse.locate(table, KeySet(draft.rows, table.key), found) if draft.count else {}
+
+    matches, _ = concurrently(warehouse.spark, replaced, lambda: require_valid(draft.rows, table))
     return replace(draft, matches=matches)
 
 

@@ -27,10 +27,10 @@ class SchemaChangeError(ValueError):
 def promote_columns(warehouse: Warehouse, kinds: Mapping[str, str]) -> list[str]:
     """Add header names as columns of the given `KINDS`, and return those that were not there yet.
 
-    All stored rows are filled from bronze, each from the record that supplies its other columns, and
-    later loads fill them too. Only the files with a row that gets a value are written again. Columns
-    that were promoted before always stay. Raises `SchemaChangeError`, and changes nothing, if a name
-    is taken by another column or is asked for with another kind than it has.
+    All stored rows are filled from bronze, each from the record that supplies its other columns,
+    and later loads fill them too. Only the files with a row that gets a value are written again.
+    Columns that were promoted before always stay. Raises `SchemaChangeError`, and changes nothing,
+    if a name is taken by another column or is asked for with another kind than it has.
     """
     types = _new_types(warehouse, kinds)
     if not types:

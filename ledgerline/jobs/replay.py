@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from hashlib import sha256
 
@@ -34,17 +35,24 @@ class Replay:
         self._resumes = unfinished.startswith(digest)
         self._id = unfinished if self._resumes else f"{digest}-{uuid.uuid4().hex}"
 
-    def run(self, sizes: DataFrame, apply: Callable[[list[str]], object]) -> None:
+    def run(
+        self, sizes: DataFrame, apply: Callable[[list[str]], object], budget: float = math.inf
+    ) -> bool:
         """Call `apply` on each range of the batches in `sizes` that the attempt has yet to do.
 
         A range is published together with its rows of `REPLAY_LOG`. A batch whose ``record_count``
-        has changed since it was logged is done again.
+        has changed since it was logged is done again. No range is started once `budget` records are
+        done. Returns whether all batches are.
         """
         warehouse, spark, pending = self._warehouse, self._warehouse.spark, sizes
         if self._resumes:
             done = warehouse.read(tables.REPLAY_LOG).where(F.col("replay_id") == self._id)
             pending = sizes.join(done, ["batch_id", "record_count"], "left_anti")
-        for batches in batch_ranges(sorted(pending.collect()), REPLAY_RECORDS.of(spark)):
+        waiting = dict(sorted(pending.collect()))
+        for batches in batch_ranges(waiting, min(budget, REPLAY_RECORDS.of(spark))):
+            if budget <= 0:
+                return False
+            budget -= sum(waiting[batch] for batch in batches)
             labels = {"job": self._job, "replay_id": self._id, "first_batch_id": batches[0]}
             entries = in_batches(sizes, batches).withColumn("replayed_at", F.current_timestamp())
             entries = entries.withColumns({name: F.lit(text) for name, text in labels.items()})
@@ -53,6 +61,7 @@ class Replay:
                 record = partial(warehouse.append, tables.REPLAY_LOG, entries)
                 concurrently(spark, partial(apply, batches), record)
             log.info("%s: finished batches %s to %s", self._job, batches[0], batches[-1])
+        return True
 
     def finish(self) -> None:
         """Close the attempt, so that the next one starts from the first batch."""
@@ -60,10 +69,10 @@ class Replay:
             self._warehouse.claim_input(self._note, "")
 
 
-def batch_ranges(sizes: Sequence[tuple[str, int]], most_records: int) -> Iterator[list[str]]:
+def batch_ranges(sizes: Mapping[str, int], most_records: float) -> Iterator[list[str]]:
     """Runs of consecutive batches with `most_records` at most; a larger batch is a run alone."""
     batches, records = [], 0
-    for batch, size in sizes:
+    for batch, size in sizes.items():
         if batches and records + size > most_records:
             yield batches
             batches, records = [], 0

@@ -302,7 +302,7 @@ def _without_commonest(asked: DataFrame, common: DataFrame, bound: _Bound) -> Da
     """
     probe = ["probe", "probe_size", "probe_gram"]
     costly = "IF(cost > 0, struct(cost, probe_start), NULL)"
-    remaining = "aggregate(slice(places.cost, spare + 1, size(places)), 0L, (sum, one) -> sum + one)"
+    remaining = "aggregate(slice(places.cost, spare + 1, size(places)), 0L, (a, b) -> a + b)"
     choice = "struct(probe_gram, slice(places.probe_start, 1, spare) AS starts)"
     plans = (
         Lookup(store(common), ["signature"])

@@ -36,7 +36,7 @@ def bloom_filter_options(column: str) -> dict[str, str]:
 
 
 class KeySet:
-    """The non-null `key` values of `rows`, which are read more than once and so should be stored."""
+    """The non-null `key` values of `rows`, which are read repeatedly and so should be stored."""
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
         self.key = list(key)

@@ -81,9 +81,10 @@ def weighted_medians(
     groups are narrowed by bands.
     """
     if not may_have_hot_groups(like):
-        return rows.groupBy(*keys).agg(F.percentile(value, 0.5, F.col(weight)).alias(value), *aggregates)
-    group = F.struct(*keys).alias("_group")
-    counts = rows.select(group, F.col(value).cast("double"), weight).toDF("_group", "value", "count")
+        median = F.percentile(value, 0.5, F.col(weight)).alias(value)
+        return rows.groupBy(*keys).agg(median, *aggregates)
+    group, number = F.struct(*keys).alias("_group"), F.col(value).cast("double")
+    counts = rows.select(group, number, weight).toDF("_group", "value", "count")
     groups = rows.groupBy(*keys).agg(*aggregates).select("*", group)
     medians = groups.join(_by_bands(store(counts), {value: 0.5}), "_group")
     return medians.withColumnRenamed(f"_hot_{value}", value).drop("_group")

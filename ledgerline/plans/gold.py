@@ -164,7 +164,7 @@ def failures(silver: DataFrame) -> DataFrame:
 
 
 def latest_failures(silver: DataFrame) -> DataFrame:
-    """The `failures`. If a file lands again and fails in the same place, the latest batch counts."""
+    """The `failures`. If a file lands again and fails in the same place, the last one counts."""
     return last_per_key(failures(silver), FAILURE_PLACE, ["batch_id"])
 
 

@@ -18,16 +18,18 @@ MATCH = ("company_name_raw", "company_name", "match_method")
 def outdated_matches(silver: DataFrame, fact: DataFrame, master: MasterData) -> DataFrame:
     """Each ``_stored`` match of silver that needs a merge, with the ``_renewed`` one.
 
-    It does if `master` matches the spelling otherwise, or if an observation of its company has an age
-    that does not follow from the founding year in `master`.
+    It does if `master` matches the spelling otherwise, or if an observation of its company has an
+    age that does not follow from the founding year in `master`.
     """
     stored = store(silver.select(F.struct(*MATCH).alias("_stored")).distinct())
     spellings = stored.select("_stored", "_stored.company_name_raw")
     names = master.resolver.resolve(spellings, "company_name_raw")
     renewed = names.onto(spellings, spread_by=["_stored"]).fillna({"match_method": NO_MATCH})
 
-    implied = F.struct((F.year("observed_date") - F.col("company_age_at_obs")).alias("founded_year"))
-    years = fact.groupBy("company_key").agg(F.min(implied).alias("low"), F.max(implied).alias("high"))
+    # In a struct, an unknown year is compared like any other.
+    implied = F.expr("struct(year(observed_date) - company_age_at_obs AS founded_year)")
+    extremes = F.min(implied).alias("low"), F.max(implied).alias("high")
+    years = fact.groupBy("company_key").agg(*extremes)
     dated = master.founding_years.onto(renewed, spread_by=["_stored"])
     dated = dated.withColumn("company_key", company_key("company_name"))
     year = F.struct("founded_year")

@@ -1,7 +1,7 @@
 """The reporting views as Spark SQL over a named fact table, which is the form a catalog can keep.
 
-They equal `arr_series.latest_arr` and `arr_series.quarterly_arr`. As in `operators.quantiles`, counts
-per narrow band of amounts locate the middle of a group, so no task sorts a whole company.
+They equal `arr_series.latest_arr` and `arr_series.quarterly_arr`. As in `operators.quantiles`,
+counts per narrow band of amounts locate the middle of a group, so no task sorts a whole company.
 """
 
 from __future__ import annotations

@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import tables
-from ledgerline.jobs import catalog, companies, landing, loading, merging
+from ledgerline.jobs import catalog, companies, landing, latest_arr, loading, merging
 from ledgerline.jobs.aliases import approve_aliases
 from ledgerline.jobs.batches import batch_ids, outside_batches
 from ledgerline.jobs.company_refresh import refresh_companies
 from ledgerline.jobs.promotion import promote_columns
 from ledgerline.jobs.refresh import load_history, refresh
-from ledgerline.jobs.run import run
+from ledgerline.jobs.run import publish, run
 from ledgerline.operators.merge import with_merge_action
 from ledgerline.operators.selection import union_all
 from ledgerline.plans import curation, gold, history, manifests
 from ledgerline.plans.load_log import LOGGED_TABLES
+from ledgerline.plans.model import MasterData
 from ledgerline.queries import common
 from ledgerline.runtime import concurrently
+from ledgerline.sources.csv_export import CsvExports
 from ledgerline.sources.scratch import scratch_path, store
 
 # The batches that are cleaned again once the parser reads amounts like "USD 5M".
@@ -82,7 +84,7 @@ def company_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_promotion_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all sound deliveries, promote the `DELIVERED_COLUMNS`, and list the articles with them."""
+    """Load all sound deliveries, promote the `DELIVERED_COLUMNS`, and list the articles."""
     warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
     files, _ = concurrently(
         spark,
@@ -100,10 +102,8 @@ def column_promotion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history by name, load the newest batch, and say what new sessions saw of each."""
     warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
-    records, namespace = common.records(spark, data_dir), f"arr_{uuid.uuid4().hex}"
-    newest, silver = concurrently(
-        spark, lambda: common.newest_batch(records), lambda: loading.stage_silver(records, master)
-    )
+    earlier, newest = _history_and_newest(common.records(spark, data_dir), master)
+    namespace = f"arr_{uuid.uuid4().hex}"
 
     def seen(load: int, name: str) -> pa.Table:
         rows = catalog.answer(spark, namespace, f"SELECT * FROM {name}")
@@ -112,10 +112,10 @@ def warehouse_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
     def summaries(load: int) -> list[pa.Table]:
         return concurrently(spark, *[partial(seen, load, name) for name in catalog.PUBLISHED_NAMES])
 
-    merging.merge_gold(warehouse, silver.where(F.col("batch_id") < newest), master)
+    merging.merge_gold(warehouse, earlier, master)
     catalog.publish_names(warehouse, namespace)
     first = summaries(1)
-    merging.merge_gold(warehouse, silver.where(F.col("batch_id") == newest), master, LOGGED_TABLES)
+    merging.merge_gold(warehouse, newest, master, LOGGED_TABLES)
     both = pa.concat_tables(first + summaries(2), promote_options="default")
     return spark.createDataFrame(both)
 
@@ -166,6 +166,44 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(manifests.key_summary(name, rows) for name, rows in stored.items())
 
 
+def resumed_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild in two maintenance windows; list how often each batch was cleaned, and its rows."""
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    landing.land_article_records(warehouse, common.records(spark, data_dir))
+    warehouse.replace(tables.BRONZE_COMPANY_METADATA, master.company_list)
+    rebuild = partial(loading.rebuild, warehouse, master.aliases, master.category_map)
+    if not rebuild(budget=warehouse.row_count(tables.BRONZE_ARTICLES) / 3):
+        rebuild()
+    report = warehouse.read(tables.REPLAY_LOG).groupBy("batch_id", "record_count")
+    report = report.agg(F.count("*").alias("times_cleaned"))
+    for name, table in (("silver_rows", tables.SILVER_ARTICLES), ("fact_rows", tables.FACT)):
+        counts = warehouse.read(table).groupBy("batch_id").agg(F.count("*").alias(name))
+        report = report.join(counts, "batch_id", "left")
+    return report.fillna(0)
+
+
+def latest_arr_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the newest batch into the stored latest ARR; list the companies that it moved."""
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    for silver in _history_and_newest(common.records(spark, data_dir), master):
+        merging.merge_gold(warehouse, silver, master, [tables.FACT])
+        moved = latest_arr.catch_up(warehouse)
+    return moved
+
+
+def gold_csv_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the history, then only what the newest batch changes; describe the final files."""
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    output = scratch_path(spark, "output")
+    for silver in _history_and_newest(common.records(spark, data_dir), master):
+        merging.merge_gold(warehouse, silver, master, skip_equal=True)
+        publish(warehouse, output)
+    exports = CsvExports(spark, f"{output}/exports")
+    return union_all(
+        manifests.content_summary(table.name, exports.read(table)) for table in tables.GOLD_TABLES
+    )
+
+
 def fact_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest batch into the stored fact of all earlier ones; return the merged table."""
     warehouse = common.new_warehouse(spark)
@@ -195,3 +233,13 @@ def dim_company_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     written = companies.apply_company_files(warehouse, files, master)
     merged = warehouse.read(tables.DIM_COMPANY)
     return with_merge_action(merged, target, written, tables.DIM_COMPANY.key)
+
+
+def _history_and_newest(records: DataFrame, master: MasterData) -> tuple[DataFrame, DataFrame]:
+    """The silver rows of all batches but the newest, and those of the newest."""
+    newest, silver = concurrently(
+        records.sparkSession,
+        lambda: common.newest_batch(records),
+        lambda: loading.stage_silver(records, master),
+    )
+    return silver.where(F.col("batch_id") < newest), silver.where(F.col("batch_id") == newest)

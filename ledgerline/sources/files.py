@@ -31,9 +31,9 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._path(name))
 
-    def size_of(self, name: str) -> int:
-        """The bytes stored in and below an entry."""
-        return self._fs.getContentSummary(self._path(name)).getLength()
+    def is_folder(self) -> bool:
+        """Whether the path names an existing folder, rather than a file, a pattern or nothing."""
+        return self._fs.isDirectory(self._path())
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

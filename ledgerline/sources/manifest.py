@@ -61,7 +61,12 @@ class Manifests:
 
     def _newest(self) -> Manifest:
         names = [name for name in self._folder.names() if name.endswith(".json")]
-        return Manifest(**json.loads(self._folder.read_text(names[-1]))) if names else Manifest()
+        if not names:
+            return Manifest()
+        stored = json.loads(self._folder.read_text(names[-1]))
+        if "pieces" not in stored:
+            raise ValueError(f"{self._folder.uri} lists hash buckets; load the warehouse anew")
+        return Manifest(**stored)
 
 
 def _file_name(version: int) -> str:

@@ -132,6 +132,10 @@ class Warehouse:
         """The rows of some of the table's files, as `locate` names them."""
         return self.declared(table).storable(self._scan(table, list(files)))
 
+    def read_keys(self, table: Table, keys: KeySet) -> DataFrame:
+        """The rows of `keys`. Of the files that hold none, only the key columns are read."""
+        return keys.within(self.read_files(table, self.locate(table, keys)))
+
     def read_beyond(self, table: Table, other: Warehouse) -> DataFrame:
         """The rows in those files of the table that its version in an `aside` does not share."""
         mine, theirs = set(self._pieces(table)), set(other._pieces(table))
@@ -158,7 +162,7 @@ class Warehouse:
         folders = [table.partition_by] if table.partition_by else []
         self._writer(table, rows).parquet(f"{self._home(table)}/{write}", partitionBy=folders)
         count = counted.get.get("rows", 0)
-        pieces = self._partitions_in(table, write) if folders else [write] * (count > 0)
+        pieces = self._entries_of(table, write) if folders else [write] * (count > 0)
         return Draft(pieces, count, self.read_files(table, pieces))
 
     def draft_groups(self, table: Table, rows: DataFrame, by: Sequence[str]) -> Callable[..., str]:
@@ -210,7 +214,7 @@ class Warehouse:
         return draft.rows
 
     def upsert(self, table: Table, rows: DataFrame | Draft) -> DataFrame:
-        """Insert or overwrite whole rows, which must be unique by key, and return them as stored."""
+        """Insert or overwrite whole rows, which must be unique by key; return them as stored."""
         draft = self.draft(table, rows)
         rivals = self._beside(table, draft) if draft.matches is None else draft.matches
         if not rivals:
@@ -298,15 +302,18 @@ class Warehouse:
         options = bloom_filter_options(table.key[0]) if table.bloom_filtered else {}
         return rows.write.options(maxRecordsPerFile=FILE_ROWS.of(self.spark), **options)
 
-    def _partitions_in(self, table: Table, folder: str) -> list[str]:
+    def _entries_of(self, table: Table, folder: str) -> list[str]:
         names = Folder(self.spark, f"{self._home(table)}/{folder}").names()
         return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
 
     def _files_in(self, table: Table, pieces: Iterable[str]) -> list[str]:
+        """The files that are or lie below `pieces`. Only a folder has ``=`` in its name."""
         files = []
         for piece in pieces:
-            is_folder = "=" in piece.rpartition("/")[2]
-            files += self._files_in(table, self._partitions_in(table, piece)) if is_folder else [piece]
+            if "=" in piece.rpartition("/")[2]:
+                files += self._files_in(table, self._entries_of(table, piece))
+            else:
+                files.append(piece)
         return files
 
     def _beside(self, table: Table, draft: Draft) -> list[str]:

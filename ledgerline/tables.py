@@ -13,8 +13,8 @@ class Table:
     """A table declaration. Columns are written as ``name type``, separated by comma and space.
 
     `audit` columns are kept by the warehouse for merging but are no part of reports and exports.
-    Key columns must be unique and non-null; `checks` maps rule names to SQL conditions. The files of a
-    `bloom_filtered` table carry Bloom filters on the first key column.
+    Key columns must be unique and non-null; `checks` maps rule names to SQL conditions. The files
+    of a `bloom_filtered` table carry Bloom filters on the first key column.
     """
 
     name: str

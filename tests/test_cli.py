@@ -103,7 +103,8 @@ def test_plain_folders_land_once_and_equal_names_stay_apart(spark, folders, tmp_
     for region in ("eu", "us"):
         (tmp_path / "in" / region).mkdir(parents=True)
         (tmp_path / "in" / region / "news.csv").write_text(ARTICLES.replace("N2", f"N2{region}"))
-    articles, companies = ["--articles", f"{tmp_path}/in"], ["--companies", f"{tmp_path}/firms.json"]
+    articles = ["--articles", f"{tmp_path}/in"]
+    companies = ["--companies", f"{tmp_path}/firms.json"]
     main(["run", *articles, *companies, *folders])
     warehouse = open_warehouse(spark, str(tmp_path / "out"))
     failed = warehouse.read(tables.QUARANTINE).select("source_file")

@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from ledgerline.operators.key_sets import KeySet
 from ledgerline.plans.load_log import LOGGED_TABLES
 from ledgerline.queries import common
 from ledgerline.queries import warehouse as warehouse_queries
-from ledgerline.runtime import BROADCAST_BYTES, REPLAY_RECORDS, configured
+from ledgerline.runtime import BROADCAST_BYTES, FILE_ROWS, REPLAY_RECORDS, configured
 from ledgerline.settings import Settings
 from ledgerline.sources.files import Folder
 from ledgerline.sources.inbox import read_inbox
@@ -56,6 +57,24 @@ def test_merging_the_newest_batch_stamps_only_its_rows(spark, any_dir):
     assert [kept for _, kept in stamps] in ([], [True, False])
 
 
+def test_a_whole_batch_copies_only_the_files_of_its_restatements(spark, warehouse, data_dir):
+    loads = spark.createDataFrame(stated("observations_by_load", data_dir))
+    arrived = loads.where(F.col("batch_id") == common.newest_batch(loads))
+    with configured(spark, {FILE_ROWS.option: 40}):
+        merging.merge(warehouse, tables.FACT, loads.where("load_num = 1").coalesce(1))
+    before, keys = stored_files(warehouse, tables.FACT), tables.FACT.key
+    merging.merge(warehouse, tables.FACT, arrived)
+    after = stored_files(warehouse, tables.FACT)
+
+    offered = {key for (key,) in arrived.select(*keys).collect()}
+    held = {file: pq.ParquetFile(file).read(keys)[0].to_pylist() for file in before}
+    restated = {file for file in before if offered.intersection(held[file])}
+    copied = sum(key not in offered for file in restated for key in held[file])
+    assert before.keys() - after.keys() == restated
+    assert sum(after[file] for file in after.keys() - before.keys()) == len(offered) + copied
+    assert 0 < copied < sum(before.values()) / 2
+
+
 def test_backfill_applies_the_fix_inside_its_range_only(spark, any_dir, tmp_path):
     first, last = warehouse_queries.BACKFILL_RANGE
     fixed = read_rows(any_dir, tables.ARTICLE_RECORDS)

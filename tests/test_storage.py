@@ -146,7 +146,8 @@ def test_new_keys_rewrite_no_row_and_a_restatement_one_file(spark, warehouse, an
     assert warehouse.row_count(ACCOUNTS) == 1100
     assert "Join" not in physical_plan(warehouse.read(ACCOUNTS))
 
-    merge(warehouse, ACCOUNTS, numbered(spark, 300, 1200), MergeRule(inserts=False, skip_equal=True))
+    only_changes = MergeRule(inserts=False, skip_equal=True)
+    merge(warehouse, ACCOUNTS, numbered(spark, 300, 1200), only_changes)
     assert stored_files(warehouse, ACCOUNTS) == third
 
 
@@ -249,7 +250,8 @@ def test_an_export_sorts_only_the_parts_that_changed(spark, tmp_path, monkeypatc
     monkeypatch.setattr(ranges, "PAGE_BITS", 2)
     monkeypatch.setattr(csv_export, "FEW_FILES", 4)
     rows = numbered(spark, 0, 4000, 2)
-    changed = rows.withColumn("amount", F.expr("IF(id = 100, 2, 1)")).union(numbered(spark, 3001, 3002))
+    changed = rows.withColumn("amount", F.expr("IF(id = 100, 2, 1)"))
+    changed = changed.union(numbered(spark, 3001, 3002))
 
     def export(home, rows):
         exports = CsvExports(spark, str(tmp_path / home), part_rows=80)

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.jobs import catalog, latest_arr, loading, merging
+from ledgerline.jobs.ai_export import STAR, renew_ai_export
 from ledgerline.jobs.company_refresh import refresh_companies
 from ledgerline.jobs.promotion import SchemaChangeError, promote_columns
 from ledgerline.jobs.refresh import load_history
 from ledgerline.jobs.sweep import rows_by_file, sweep
-from ledgerline.plans import arr_counts
+from ledgerline.plans import arr_counts, gold
 from ledgerline.queries import common
 from ledgerline.queries.warehouse import column_promotion_run, warehouse_catalog_run
+from ledgerline.runtime import FILE_ROWS, configured
+from ledgerline.settings import DEFAULT_SETTINGS
 from ledgerline.sources import folder_tree
 from ledgerline.sources.csv_export import CsvExports
 from ledgerline.sources.warehouse import Warehouse
@@ -42,7 +45,7 @@ def master(spark, odd_dir):
 
 def deliver(path, *articles, added=""):
     """Write a file of articles given as id, revenue and the cells of the `added` columns."""
-    lines = [f"{name},t,s,VLX,2024-01-01,c,{amount},u,a,1,{more}" for name, amount, more in articles]
+    lines = [f"{name},t,s,VLX,2024-01-01,c,{arr},u,a,1,{more}" for name, arr, more in articles]
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join([",".join([*tables.ARTICLE_FIELDS, added]), *lines]))
 
@@ -243,3 +246,28 @@ def test_the_stored_latest_arr_follows_retractions_and_reads_only_their_companie
     assert [row.change_kind for row in latest_arr.catch_up(warehouse).collect()] == ["removed"]
     assert_current()
     assert latest_arr.catch_up(warehouse).isEmpty()
+
+
+def test_the_ai_export_of_a_large_star_is_renewed_only_where_it_changed(spark, warehouse, data_dir):
+    for table in STAR:
+        merging.merge(warehouse, table, spark.createDataFrame(stated(table.name, data_dir)))
+    with configured(spark, {FILE_ROWS.option: 20}):
+        renew_ai_export(warehouse, DEFAULT_SETTINGS)
+    before = stored_files(warehouse, tables.AI_EXPORT)
+    exported = dicts(warehouse.read(tables.AI_EXPORT))
+    names = [row["company_name"] for row in exported]
+    edits = [
+        (tables.FACT, "article_id", exported[0]["article_id"], "arr_usd", 1),
+        (tables.DIM_ARTICLE, "article_id", exported[1]["article_id"], "title", None),
+        (tables.DIM_COMPANY, "company_name", min(names, key=names.count), "headquarters", "Moved"),
+    ]
+    for table, column, value, edited, new_value in edits:
+        rows = warehouse.read(table).where(F.col(column) == value)
+        merging.merge(warehouse, table, rows.withColumn(edited, F.lit(new_value)))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        renew_ai_export(warehouse, DEFAULT_SETTINGS)
+    fresh = gold.ai_articles(*map(warehouse.read, STAR), DEFAULT_SETTINGS)
+    assert_same_rows(warehouse.read(tables.AI_EXPORT), tables.AI_EXPORT.public(fresh))
+    assert warehouse.row_count(tables.AI_EXPORT) == len(exported) - 1
+    assert len(before.keys() - stored_files(warehouse, tables.AI_EXPORT).keys()) <= 3 < len(before)
