@@ -25,7 +25,7 @@ SENTENCE_END = re.compile(
 HASH = ("hash_high", "hash_low")
 
 
-def remove_repeated_sentences(docs: DataFrame, sentences: int = 3) -> DataFrame:
+def remove_repeated_sentences(docs: DataFrame, sentences: int = 4) -> DataFrame:
     """`docs` plus ``kept_text`` and the ``removed_spans``, in the text's UTF-8 bytes.
 
     A span is any run of that many consecutive `sentences`, however short or long they are.

@@ -9,7 +9,7 @@ from tests.llm.support import assert_carried, documents, prose, read_table
 from tests.support import dicts
 
 
-def in_one_pass(texts, count=3):
+def in_one_pass(texts, count=4):
     seen = set()
     for text in texts:
         sentences = re.findall(r"""(?s).*?(?:[.!?]["')\]]*\s+|\n\s*)|.+""", text)
@@ -37,7 +37,7 @@ def test_later_runs_of_three_sentences_go(spark, any_limits):
         (9, None, ""),
     ]
     docs = documents(spark, [case[:2] for case in cases], "kept_text")
-    found = dicts(remove_repeated_sentences(docs))
+    found = dicts(remove_repeated_sentences(docs, sentences=3))
     assert_carried(found)
     found = [(row["doc_id"], row["text"], row["kept_text"]) for row in found]
     assert sorted(found, key=str) == sorted(cases, key=str)
@@ -47,7 +47,7 @@ def test_a_run_of_short_sentences_goes_and_a_single_long_one_stays(spark):
     draw = random.Random(9)
     sentence = prose(draw, 55) + ". "
     long_text = "".join(prose(draw, 7) + ". " for _ in range(8000))
-    rows = [(1, f"Yes. No. Maybe. {long_text}{sentence}"), (2, f"Yes. No. Maybe. {sentence}End.")]
+    rows = [(1, f"Yes. No. Maybe. So. {long_text}{sentence}"), (2, f"Yes. No. Maybe. So. {sentence}End.")]
     found = remove_repeated_sentences(documents(spark, rows)).orderBy("doc_id")
     assert [row["kept_text"] for row in dicts(found)] == [rows[0][1], f"{sentence}End."]
 
