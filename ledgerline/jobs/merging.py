@@ -66,7 +66,7 @@ def prepare_merge(
         keys = KeySet(offered, table.key)
         found = warehouse.locate(table, keys)
         target = keys.within(warehouse.read_files(table, found))
-    draft = warehouse.draft(table, merged_rows(target, offered, table.key, rule))
+    draft = warehouse.draft(table, _clustered(merged_rows(target, offered, table.key, rule), table))
 
     def replaced() -> dict[str, int]:
         if found is not None and not rule.skip_equal:
@@ -79,7 +79,7 @@ def prepare_merge(
 
 def checked_draft(warehouse: Warehouse, table: tables.Table, rows: DataFrame) -> Draft:
     """Write `rows` beside the table and raise `ConstraintError` unless they are fit to publish."""
-    draft = warehouse.draft(table, rows)
+    draft = warehouse.draft(table, _clustered(rows, table))
     require_valid(draft.rows, table)
     return draft
 
@@ -125,6 +125,12 @@ def define_views(warehouse: Warehouse) -> None:
     define(QUARTERLY_VIEW, build=lambda fact: quarterly_arr(fact.select(*read), lazy=True))
 
 
+def _clustered(rows: DataFrame, table: tables.Table) -> DataFrame:
+    if not table.cluster_by:
+        return rows
+    return rows.hint("rebalance", *table.cluster_by).sortWithinPartitions(*table.cluster_by)
+
+
 def _upsert_all(
     warehouse: Warehouse, drafts: dict[tables.Table, Draft]
 ) -> dict[tables.Table, DataFrame]:

@@ -13,8 +13,10 @@ class Table:
     """A table declaration. Columns are written as ``name type``, separated by comma and space.
 
     `audit` columns are kept by the warehouse for merging but are no part of reports and exports.
-    Key columns must be unique and non-null; `checks` maps rule names to SQL conditions. The files
-    of a `bloom_filtered` table carry Bloom filters on the first key column.
+    Key columns must be unique and non-null; `checks` maps rule names to SQL conditions.
+
+    The files of a `bloom_filtered` table carry Bloom filters on the first key column. A merge keeps
+    rows that agree in `cluster_by` together, since they tend to be restated together.
     """
 
     name: str
@@ -26,6 +28,7 @@ class Table:
     checks: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
     bloom_filtered: bool = False
+    cluster_by: tuple[str, ...] = ()
     export_order: tuple[str, ...] = ()
 
     @property
@@ -107,6 +110,7 @@ ARTICLE_TEXT = ("title", "summary", "url")
 
 # These three identify a landed record, and sorting by them gives the order of arrival.
 ARRIVAL_ORDER = ("batch_id", "source_file", "source_row_num")
+_DELIVERY = ARRIVAL_ORDER[:2]
 _LINEAGE = "batch_id string, source_file string, source_row_num bigint"
 
 # Inputs
@@ -225,6 +229,7 @@ DIM_ARTICLE = Table(
     unique=("article_id",),
     export_order=("article_id",),
     bloom_filtered=True,
+    cluster_by=_DELIVERY,
 )
 FACT = Table(
     "fact_arr_observation",
@@ -250,6 +255,7 @@ FACT = Table(
     checks={"arr_usd_positive": "arr_usd > 0"},
     export_order=("arr_observation_id",),
     bloom_filtered=True,
+    cluster_by=_DELIVERY,
 )
 QUARANTINE = Table(
     "quarantine_record",
@@ -260,6 +266,7 @@ QUARANTINE = Table(
     required=("source_file", "source_row_num", "failure_stage", "batch_id"),
     export_order=("failure_stage", "article_id", "quarantine_id"),
     bloom_filtered=True,
+    cluster_by=_DELIVERY,
 )
 AI_EXPORT = Table(
     "ai_articles_enriched",

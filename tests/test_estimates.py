@@ -87,7 +87,7 @@ def test_approximate_neighbours_find_nine_tenths_of_the_nearest(spark, any_dir):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_approximate_neighbours_keep_their_recall_over_many_cells(spark, data_root, scale):
+def test_approximate_neighbours_keep_their_recall(spark, data_root, scale):
     data_dir = str(data_root / scale)
     assert_nine_tenths(spark, data_dir, dicts(vectors.article_similarity(spark, data_dir)))
 
