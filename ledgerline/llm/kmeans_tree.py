@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,29 +26,48 @@ class KMeansTree:
     children: list[range]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_size: int) -> KMeansTree:
-        """Split a non-empty sample until each leaf has at most `leaf_size` distinct vectors."""
+    def fit(
+        cls, sample: np.ndarray, branching: int, leaf_size: int, most_nodes: float = math.inf
+    ) -> KMeansTree:
+        """Split a non-empty sample until each leaf has at most `leaf_size` distinct vectors.
+
+        The fullest leaf is split first, for as long as the tree stays within `most_nodes`.
+        """
         generator = np.random.default_rng(0)
         sample = np.unique(sample, axis=0)
-        members, children, pending = [np.arange(len(sample))], [range(0)], [0]
+        members, children, pending = [np.arange(len(sample))], [range(0)], [(-len(sample), 0)]
         while pending:
-            node = pending.pop()
+            _, node = heapq.heappop(pending)
             own = members[node]
-            if len(own) <= leaf_size:
-                continue
-            ways = min(branching, math.ceil(2 * len(own) / leaf_size))
+            ways = min(branching, math.ceil(2 * len(own) / leaf_size), most_nodes - len(members))
+            if len(own) <= leaf_size or ways < 2:
+                break
             labels = _k_means(sample[own], ways, generator)
             parts = [own[labels == label] for label in np.unique(labels)]
             if len(parts) > 1:
                 children[node] = range(len(members), len(members) + len(parts))
                 members += parts
                 children += [range(0)] * len(parts)
-                pending += children[node]
+                for child in children[node]:
+                    heapq.heappush(pending, (-len(members[child]), child))
         centres = np.array([sample[own].mean(axis=0) for own in members])
         variances = np.array([sample[own].var(axis=0).mean() for own in members])
         sizes = np.array([len(own) for own in members])
         return cls(centres, np.sqrt(2 * np.log(sizes) * variances), children)
 
+    def grafted(self, branches: Mapping[int, KMeansTree]) -> KMeansTree:
+        """This tree with some leaves replaced by whole trees. Its own nodes keep their numbers."""
+        centres, margins, children = [self.centres.copy()], [self.margins.copy()], [*self.children]
+        for leaf, branch in sorted(branches.items()):
+            shift = len(children) - 1
+            moved = [range(below.start + shift, below.stop + shift) for below in branch.children]
+            centres[0][leaf], margins[0][leaf] = branch.centres[0], branch.margins[0]
+            children[leaf] = moved[0]
+            centres.append(branch.centres[1:])
+            margins.append(branch.margins[1:])
+            children += moved[1:]
+        return KMeansTree(np.concatenate(centres), np.concatenate(margins), children)
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
         leaves = np.zeros(len(vectors), np.int32)

@@ -1,18 +1,22 @@
 """Approximate search for the largest inner products, over a k-means tree.
 
-The tree is fitted on a bounded sample, and every vector is filed under a leaf. The leaves are laid
-end to end and cut into blocks of equal size, so a crowded leaf simply spans several blocks. A query
-is sent to the blocks that hold the leaves it visits. How many it visits is calibrated against an
-exact search for a sample of the queries.
+The top of the tree is fitted on a bounded sample, and every vector is filed under a leaf. The
+executors then split the leaves that turn out crowded, so the tree grows with the table until it
+fills the broadcast limit. The leaves are laid end to end and cut into blocks of equal size, so a
+leaf that is still large simply spans several blocks. A query is sent to the blocks that hold the
+leaves it visits. How many it visits is calibrated against an exact search for a sample of the
+queries, and the recall is then measured on a second sample.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, islice, pairwise
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +24,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import bounded_sample
+from ledgerline.llm.corpus import bounded_sample, in_sample
 from ledgerline.llm.kmeans_tree import KMeansTree
 from ledgerline.llm.staging import arrow_schema, map_batches, staged
 from ledgerline.operators.joins import Lookup
-from ledgerline.runtime import VECTOR_BLOCK_ROWS
+from ledgerline.runtime import BROADCAST_BYTES, VECTOR_BLOCK_ROWS
 from ledgerline.sources.scratch import store
 
+log = logging.getLogger(__name__)
+
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 # Lists hold negated scores, so that their natural order is nearest first and then by id.
 LIST_SCHEMA = (
     "query_id bigint, block bigint, best array<struct<loss: double, vec_id: bigint, leaf: int>>"
 )
 PROBE_SCHEMA = "query_id bigint, embedding array<double>, block bigint, leaves array<int>"
+NODE_SCHEMA = "leaf int, node int, centre array<double>, margin double, start int, stop int"
 LISTS_PER_MERGE = 1024
 PROBES_PER_BATCH = 4096
 QUERIES_PER_STEP = 256
@@ -50,10 +57,16 @@ class VectorIndex:
 
 @dataclass(frozen=True)
 class Calibration:
-    """How many leaves a query visits, and the recall that this gave on the sampled queries."""
+    """How many leaves a query visits, and the recall that this gave on the queries that tuned it.
+
+    `held_out_recall` is the recall of other queries, or None if all took part in the tuning.
+    `scored_share` is the mean share of the table that the visited leaves hold.
+    """
 
     leaves: int
     recall: float
+    held_out_recall: float | None
+    scored_share: float
 
 
 def nearest_neighbours(
@@ -66,11 +79,21 @@ def nearest_neighbours(
     in double precision, and ties go to the smaller id. With fewer than `k` candidates all are
     listed, and with none the result is empty.
     """
+    return calibrated_search(vectors, queries, k, recall)[0]
+
+
+def calibrated_search(
+    vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.95
+) -> tuple[DataFrame, Calibration]:
+    """`nearest_neighbours`, together with the recall and the cost that were measured for it."""
     vectors, queries = store(usable_vectors(vectors)), store(usable_vectors(queries))
     if vectors.isEmpty():
-        return vectors.sparkSession.createDataFrame(arrow_schema(RESULT_SCHEMA).empty_table())
+        nothing = vectors.sparkSession.createDataFrame(arrow_schema(RESULT_SCHEMA).empty_table())
+        return nothing, Calibration(0, 1.0, None, 0.0)
     index = build_index(vectors)
-    return search(index, queries, k, calibrate(index, queries, k, recall).leaves)
+    calibration = calibrate(index, queries, k, recall)
+    log.info("searching %d leaves with %s", np.count_nonzero(index.sizes), calibration)
+    return search(index, queries, k, calibration.leaves), calibration
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -88,41 +111,66 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 def build_index(
     vectors: DataFrame, sample_size: int = 32_768, branching: int = 16, leaf_size: int = 64
 ) -> VectorIndex:
-    """File every usable vector under a tree that is fitted to at most `sample_size` of them."""
+    """File every usable vector under a tree whose top is fitted to `sample_size` of them at most.
+
+    A leaf that gets over twice `leaf_size` rows is split in a task, on about as large a sample of
+    its own. Such leaves share, by their sizes, the nodes that `BROADCAST_BYTES` has room for.
+    """
     sample = bounded_sample(vectors, sample_size, ["vec_id"]).toArrow()["embedding"]
-    tree = KMeansTree.fit(_matrix(sample), branching, leaf_size)
+    top = _filed(vectors, KMeansTree.fit(_matrix(sample), branching, leaf_size))
 
-    @F.arrow_udf("int")
-    def leaf_of(embeddings: pa.Array) -> pa.Array:
-        return pa.array(tree.leaves_of(_matrix(embeddings, tree.centres.shape[1])))
+    spark, width = vectors.sparkSession, top.tree.centres.shape[1]
+    node_bytes = 8 * (width + 3)
+    room = BROADCAST_BYTES.of(spark) // node_bytes - len(top.sizes)
+    crowded = np.where(top.sizes > 2 * leaf_size, top.sizes, 0)
+    allowed = (crowded / max(crowded.sum(), 1) * room).astype(np.int64)
+    split = np.flatnonzero(allowed > 2).astype(np.int32)
+    if not len(split):
+        return top
 
-    rows = store(vectors.select("vec_id", "embedding", leaf_of("embedding").alias("leaf")))
-    sizes = np.zeros(len(tree.children), np.int64)
-    for leaf, size in rows.groupBy("leaf").count().collect():
-        sizes[leaf] = size
-    return VectorIndex(tree, rows, sizes)
+    plan = {"leaf": split, "share": sample_size / crowded[split], "most_nodes": allowed[split]}
+    drawn = top.rows.join(F.broadcast(spark.createDataFrame(pa.table(plan))), "leaf")
+    layout = arrow_schema(NODE_SCHEMA)
+
+    def fit_branch(rows: pa.Table) -> pa.Table:
+        matrix, most_nodes = _matrix(rows["embedding"], width), rows["most_nodes"][0].as_py()
+        branch = KMeansTree.fit(matrix, branching, leaf_size, most_nodes)
+        return _as_nodes(rows["leaf"][0].as_py(), branch, layout)
+
+    by_leaf = drawn.where(in_sample(["leaf", "vec_id"], F.col("share"))).groupBy("leaf")
+    nodes = by_leaf.applyInArrow(fit_branch, NODE_SCHEMA).toArrow()
+    return _filed(top.rows, top.tree.grafted(dict(_as_branches(nodes))))
 
 
 def calibrate(
     index: VectorIndex, queries: DataFrame, k: int, recall: float, sample_size: int = 256
 ) -> Calibration:
-    """Widen the visits until up to `sample_size` queries find `recall` of their true neighbours."""
+    """Widen the visits until up to `sample_size` queries find `recall` of their true neighbours.
+
+    Up to as many further queries have no say in that, and only measure the outcome.
+    """
     if not 0 < recall <= 1:
         raise ValueError("recall must be above 0 and at most 1")
-    sample = store(bounded_sample(queries, sample_size, ["vec_id"]))
+    sample = store(bounded_sample(queries, 2 * sample_size, ["vec_id"]))
     truth = _best_lists(sample, index, k, len(index.sizes))
     truth = truth.join(sample, truth["query_id"] == sample["vec_id"])
-    truth = truth.select("embedding", "best.leaf").toArrow()
+    truth = truth.select("embedding", "best.leaf", F.xxhash64("vec_id").alias("draw")).toArrow()
+    truth = truth.sort_by("draw")
 
     needed = []
     matrix = _matrix(truth["embedding"], index.tree.centres.shape[1])
     for query, true_leaves in zip(matrix, truth["leaf"].to_pylist()):
-        visit = {leaf: number for number, leaf in enumerate(index.tree.best_bins(query), 1)}
-        needed += [visit[leaf] for leaf in true_leaves]
-    needed, leaves = np.array(needed or [1]), 1
-    while (reached := float(np.mean(needed <= leaves))) < recall:
+        numbered, wanted = enumerate(index.tree.best_bins(query), 1), set(true_leaves)
+        visit = dict(islice(((leaf, at) for at, leaf in numbered if leaf in wanted), len(wanted)))
+        needed.append([visit[leaf] for leaf in true_leaves])
+    tuning, leaves = np.array([*chain(*needed[:sample_size])] or [1]), 1
+    while (reached := float(np.mean(tuning <= leaves))) < recall:
         leaves = math.ceil(leaves * WIDENING)
-    return Calibration(leaves, reached)
+
+    held_out = [visit <= leaves for visit in chain(*needed[sample_size:])]
+    scored = [index.sizes[[*islice(index.tree.best_bins(query), leaves)]].sum() for query in matrix]
+    scored_share = fmean(scored or [0]) / int(index.sizes.sum())
+    return Calibration(leaves, reached, fmean(held_out) if held_out else None, scored_share)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, leaves: int) -> DataFrame:
@@ -131,6 +179,36 @@ def search(index: VectorIndex, queries: DataFrame, k: int, leaves: int) -> DataF
     return found.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "0 - col.loss AS score")
 
 
+def _filed(vectors: DataFrame, tree: KMeansTree) -> VectorIndex:
+    @F.arrow_udf("int")
+    def leaf_of(embeddings: pa.Array) -> pa.Array:
+        return pa.array(tree.leaves_of(_matrix(embeddings, tree.centres.shape[1])))
+
+    rows = store(vectors.select("vec_id", "embedding", leaf_of("embedding").alias("leaf")))
+    sizes = np.zeros(len(tree.children), np.int64)
+    for leaf, size in rows.groupBy("leaf").count().collect():
+        sizes[leaf] = size
+    return VectorIndex(tree, rows, sizes)
+
+
+def _as_nodes(leaf: int, branch: KMeansTree, layout: pa.Schema) -> pa.Table:
+    """The tree below `leaf`, as rows of `NODE_SCHEMA`."""
+    count = len(branch.children)
+    starts, stops = zip(*[(below.start, below.stop) for below in branch.children])
+    columns = [[leaf] * count, range(count), list(branch.centres), branch.margins, starts, stops]
+    return pa.Table.from_pydict(dict(zip(layout.names, columns)), layout)
+
+
+def _as_branches(nodes: pa.Table) -> Iterator[tuple[int, KMeansTree]]:
+    """Each leaf with its tree, from rows of `NODE_SCHEMA`."""
+    nodes = nodes.sort_by([("leaf", "ascending"), ("node", "ascending")])
+    for first, end in pairwise([*np.flatnonzero(nodes["node"].to_numpy() == 0), len(nodes)]):
+        own = nodes.slice(first, end - first)
+        children = list(map(range, own["start"].to_pylist(), own["stop"].to_pylist()))
+        branch = KMeansTree(_matrix(own["centre"]), own["margin"].to_numpy(), children)
+        yield own["leaf"][0].as_py(), branch
+
+
 @staged
 def _best_lists(queries: DataFrame, index: VectorIndex, k: int, leaves: int) -> DataFrame:
     spark = queries.sparkSession

@@ -15,7 +15,7 @@ from ledgerline.llm.jaccard_join import similarity_classes
 from ledgerline.llm.language_id import identify_languages, train_language_model
 from ledgerline.llm.merkle import build_manifest, fold_proof, leaf_digest
 from ledgerline.llm.near_duplicates import near_duplicate_classes
-from ledgerline.llm.nearest_neighbours import nearest_neighbours
+from ledgerline.llm.nearest_neighbours import calibrated_search
 from ledgerline.llm.repeated_strings import remove_repeated_strings
 from ledgerline.llm.reply_trees import as_replies
 from ledgerline.llm.secret_scan import bootstrap_samples, find_secrets, train_secret_model
@@ -96,9 +96,13 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    """The 20 nearest vectors of every vector whose id is divisible by 20.
+
+    ``held_out_recall`` is measured on queries that did not tune the search; null if all did.
+    """
     vectors = read_input(spark, data_dir, EMBEDDINGS)
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    found, calibration = calibrated_search(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    return found.withColumn("held_out_recall", F.lit(calibration.held_out_recall).cast("double"))
 
 
 def repeated_sentence_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 
 from ledgerline.llm import queries
 from ledgerline.llm.nearest_neighbours import build_index, calibrate, nearest_neighbours, search
+from ledgerline.runtime import BROADCAST_BYTES, configured
+from ledgerline.sources.scratch import store
 from tests.llm.support import read_table, table
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -17,7 +19,7 @@ def recall_of(result, vectors, query_ids, k):
     """The share of true neighbours found, after checking the ranks and scores."""
     ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), float)
     lists, hits = defaultdict(list), 0
-    for query_id, *entry in sorted(result.collect()):
+    for query_id, *entry in sorted(result.drop("held_out_recall").collect()):
         lists[query_id].append(entry)
     assert sorted(lists) == sorted(query_ids)
     for query_id, entries in lists.items():
@@ -54,6 +56,42 @@ def test_clustered_vectors_need_few_leaves_at_any_block_size(spark, any_limits):
     assert recall_of(result, vectors, range(0, 1500, 10), 10) >= 0.9
 
 
+def stories(spark, count):
+    """Unit vectors in stories of about 25, which in turn lie around 12 topics."""
+    draw = np.random.default_rng(9)
+    topics = draw.normal(size=(12, 16))
+    centres = draw.choice(topics, count // 25) + draw.normal(0, 0.4, (count // 25, 16))
+    matrix = draw.choice(centres, count) + draw.normal(0, 0.03, (count, 16))
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype("f")
+    vectors = dict(enumerate(matrix.tolist()))
+    return vectors, store(table(spark, vectors.items(), VECTORS))
+
+
+def test_the_scored_share_falls_as_the_table_outgrows_the_sample(spark):
+    shares = []
+    for count in (1000, 8000):
+        vectors, rows = stories(spark, count)
+        asked = rows.where(f"vec_id % {count // 200} = 0")
+        index = build_index(rows, sample_size=400, leaf_size=32)
+        assert index.sizes.sum() == count
+        calibration = calibrate(index, asked, 10, 0.97, sample_size=100)
+        assert calibration.held_out_recall >= 0.9
+        shares.append(calibration.scored_share)
+    assert shares[1] < shares[0] / 2
+
+    result = search(index, asked, 10, calibration.leaves)
+    reported = (calibration.recall + calibration.held_out_recall) / 2
+    assert recall_of(result, vectors, range(0, 8000, 40), 10) == pytest.approx(reported, abs=0.01)
+
+
+def test_the_tree_stops_growing_at_the_broadcast_limit(spark):
+    _, rows = stories(spark, 4000)
+    with configured(spark, {BROADCAST_BYTES.option: 20_000}):
+        index = build_index(rows, sample_size=100, leaf_size=16)
+    assert 10_000 < index.tree.centres.nbytes + index.tree.margins.nbytes <= 20_000
+    assert index.sizes.sum() == 4000
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(0, [1.0, 0.0]), (2, [2.0, 5.0]), (1, [2.0]), (1, [2.0]), (3, [-1.0, 0.0, 7.0])]
