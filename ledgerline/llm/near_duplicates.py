@@ -4,7 +4,8 @@ A set gets two small collections of half-keys, each made of a few minhashes. Eve
 and a right half-key is the key of one hash table, so m * m tables cost only 2 * m half-keys.
 
 The members of a bucket are verified against its most central member only. Where that leaves a
-bucket in more than one piece, an exact prefix filter finds the remaining links.
+bucket in more than one piece, an exact prefix filter finds the remaining links. Either way, a pair
+is given its full sets only if a lossless comparison of bitmaps cannot rule it out.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.bitmap_filter import bitmaps_of, screened
 from ledgerline.llm.components import merge_groups, renamed
 from ledgerline.llm.corpus import KEY, KEY_SCHEMA, NO_ID, distinct_texts, keyed_texts, one_row_each
 from ledgerline.llm.prefix_filter import links_between_groups
@@ -141,18 +143,20 @@ def _spokes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _grouped(nodes: DataFrame, spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """`nodes` plus a ``group`` that is the same for all that links connect."""
-    spokes = store(verified(spokes, sets, percent))
-    links = spokes.where("linked")
+    hopeful = store(screened(spokes, store(bitmaps_of(sets)), percent))
+    links = store(verified(hopeful, sets, percent)).where("linked")
     hubs = store(
         links.groupBy(F.col("a").alias("old")).agg(F.max_by("b", "centrality").alias("new"))
     )
     members = store(renamed(nodes.withColumn("group", F.col("node")), ["group"], hubs))
 
-    broken = store(spokes.where("crowded AND NOT linked").select("b").distinct())
-    doubtful = balanced_join(spokes.where("crowded"), broken, ["b"], "left_semi")
+    crowded = spokes.where("crowded")
+    broken = store(crowded.join(links, ["a", "b"], "left_anti").select("b").distinct())
+    doubtful = balanced_join(crowded, broken, ["b"], "left_semi")
     doubtful = doubtful.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     doubtful = store(members.select("node", "group").join(doubtful, "node").join(sets, "node"))
-    links = reduce(DataFrame.union, links_between_groups(doubtful, percent), links.select("a", "b"))
+    waves = links_between_groups(doubtful, percent, tested=spokes)
+    links = reduce(DataFrame.union, waves, links.select("a", "b"))
     return merge_groups(members, renamed(links, ["a", "b"], hubs))
 
 

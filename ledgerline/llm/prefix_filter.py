@@ -2,7 +2,8 @@
 
 Shingles are ordered from the rarest. If two sets are alike, the first shingle they share stands
 early in both (Xiao, Wang, Lin and Yu, 2008). Texts that merely share boilerplate have too many
-rarer shingles before it, and so are never paired.
+rarer shingles before it, and so are never paired. Form letters have no rare shingle and do meet in
+the join, but `bitmap_filter` parts them there, before a pair is shuffled or given its sets.
 """
 
 from __future__ import annotations
@@ -12,35 +13,57 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import renamed
+from ledgerline.llm.bitmap_filter import bitmaps_of, screened, sketches_allow
+from ledgerline.llm.components import merge_groups, renamed
 from ledgerline.llm.shingles import verified
 from ledgerline.llm.staging import balanced_join, recurring
+from ledgerline.operators.joins import salted_join
+from ledgerline.operators.sizing import groups_above
 from ledgerline.sources.scratch import store, store_measured
 
 # Each wave offers this many times more members of a bucket as partners than the last.
 WAVE_GROWTH = 16
+# A bucket with this many members outside its largest group meets its partners on all partitions.
+CROWDED_BUCKET = 4096
 
 
-def links_between_groups(sets: DataFrame, percent: int) -> Iterator[DataFrame]:
+def links_between_groups(
+    sets: DataFrame, percent: int, tested: DataFrame | None = None
+) -> Iterator[DataFrame]:
     """Tables of links (``a``, ``b``) between nodes that connect every two groups with like sets.
 
     `sets` is stored and has ``node``, ``group`` and ``shingles``. In the bucket of a shingle, the
     largest group is not compared with itself. The others meet the members in growing waves and
     stop once they have joined that group, so a crowd of near copies costs a few tests per member.
+
+    No pair is verified twice, or once earlier waves have connected it. The stored `tested` pairs
+    (``a``, ``b``), in either order, are not verified or returned at all.
     """
     unsettled = F.count_if(F.col("group") != F.col("largest"))
     postings, size = store_measured(_contested_postings(sets, percent), unsettled=unsettled)
+    if not size["unsettled"]:
+        return
+    bitmaps = store(bitmaps_of(sets))
     met, offered = 0, WAVE_GROWTH
     while size["unsettled"]:
-        pairs, found = store_measured(_pairs(postings, met, offered))
+        pairs = _pairs(postings, bitmaps, met, offered, percent)
+        if tested is not None:
+            ordered = tested.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+            pairs = pairs.join(ordered, ["a", "b"], "left_anti")
+        pairs, found = store_measured(pairs)
         postings = postings.where(F.col("members") > offered)
-        if found["count"]:
-            links = store(verified(pairs, sets, percent).where("linked"))
-            yield links.select("a", "b")
-            joins = links.groupBy("old").agg(F.min("new").alias("new")).dropna()
-            postings = renamed(postings, ["group", "largest"], store(joins))
         postings, size = store_measured(postings, unsettled=unsettled)
         met, offered = offered, offered * WAVE_GROWTH
+        if not found["count"]:
+            continue
+
+        pairs = store(verified(store(screened(pairs, bitmaps, percent)), sets, percent))
+        tested = pairs if tested is None else tested.select("a", "b").union(pairs.select("a", "b"))
+        links = pairs.where("linked")
+        yield links.select("a", "b")
+        if size["unsettled"]:
+            postings = renamed(postings, ["group", "largest"], _moves(links))
+            postings, size = store_measured(postings, unsettled=unsettled)
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -81,16 +104,36 @@ def _contested_postings(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pairs(postings: DataFrame, met: int, offered: int) -> DataFrame:
-    """One wave of pairs. If a pair is linked, group ``old`` joins the largest group ``new``."""
-    partners = postings.where((F.col("turn") >= met) & (F.col("turn") < offered)).selectExpr(
-        "shingle", "node AS b", "group AS b_group", "size AS b_size", "reach AS b_reach"
-    )
-    outsiders = postings.where("group != largest")
-    pairs = balanced_join(outsiders, partners, ["shingle"]).where(
-        "group != b_group AND size <= b_reach AND b_size <= reach"
-    )
-    joined_group = F.min(F.when(F.col("b_group") == F.col("largest"), F.col("largest")))
-    return pairs.groupBy(F.col("node").alias("a"), "b", F.col("group").alias("old")).agg(
-        joined_group.alias("new")
+def _pairs(
+    postings: DataFrame, bitmaps: DataFrame, met: int, offered: int, percent: int
+) -> DataFrame:
+    """One wave of distinct pairs that their sketches allow: ``a`` > ``b``, and their ``groups``."""
+    is_outsider = F.col("group") != F.col("largest")
+    is_partner = (F.col("turn") >= met) & (F.col("turn") < offered)
+    active = postings.where(is_outsider | is_partner)
+    active = store(active.join(bitmaps.select("node", "sketch"), "node"))
+    described = ("node", "group", "size", "reach", "sketch")
+    partners = active.where(is_partner).selectExpr("shingle", *[f"{c} AS b_{c}" for c in described])
+    outsiders = active.where(is_outsider)
+
+    crowded = groups_above(outsiders, ["shingle"], CROWDED_BUCKET)
+    sizes = F.col("size") + F.col("b_size")
+    return (
+        salted_join(outsiders, partners, ["shingle"], hot=crowded, spread_by=["node"])
+        .where("group != b_group AND size <= b_reach AND b_size <= reach")
+        .where(sketches_allow(F.col("sketch"), F.col("b_sketch"), sizes, percent))
+        .selectExpr(
+            "greatest(node, b_node) AS a",
+            "least(node, b_node) AS b",
+            "struct(greatest(group, b_group) AS a, least(group, b_group) AS b) AS groups",
+        )
+        .distinct()
     )
+
+
+def _moves(links: DataFrame) -> DataFrame:
+    """For each ``old`` group that has a link, one ``new`` name for all that it is connected to."""
+    between = links.select("groups.*")
+    groups = between.select(F.explode(F.array("a", "b")).alias("old")).distinct()
+    merged = merge_groups(store(groups.withColumn("group", F.col("old"))), between)
+    return merged.withColumnRenamed("group", "new")

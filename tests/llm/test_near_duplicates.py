@@ -6,10 +6,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ledgerline.llm import queries
+from ledgerline.llm import near_duplicates, prefix_filter, queries
+from ledgerline.llm.bitmap_filter import bitmaps_of, screened
 from ledgerline.llm.components import merge_groups
 from ledgerline.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_classes
 from ledgerline.llm.prefix_filter import links_between_groups
+from ledgerline.llm.shingles import verified
 from ledgerline.sources.scratch import store
 from tests.llm.support import assert_carried, documents, made_up_words, prose, read_table, table
 from tests.support import dicts
@@ -89,6 +91,47 @@ def test_a_crowd_is_joined_without_testing_all_pairs(spark):
     assert len(links) < 200 * 30
 
 
+def form_letters(count):
+    """One wording with 16 blanks of four choices each, so that no letter has a rare shingle."""
+    draw = random.Random(6)
+    clauses = [(prose(draw, 12), made_up_words(draw, 4)) for _ in range(16)]
+    return [" ".join(f"{draw.choice(gap)} {rest}" for rest, gap in clauses) for _ in range(count)]
+
+
+def test_form_letters_near_the_threshold_are_seldom_verified(spark, monkeypatch, record_property):
+    verifications = Counter()
+
+    def counted(pairs, sets, percent):
+        verifications.update(map(frozenset, pairs.select("a", "b").collect()))
+        return verified(pairs, sets, percent)
+
+    for module in (near_duplicates, prefix_filter):
+        monkeypatch.setattr(module, "verified", counted)
+    rows = list(enumerate(form_letters(600)))
+    found = near_duplicate_classes(documents(spark, rows)).collect()
+    assert Counter(map(tuple, found)) == all_pairs_classes(rows)
+    assert 30 < sum(row["kept"] for row in found) < 570
+    record_property("verifications", verifications.total())
+    assert max(verifications.values()) == 1
+    assert len(verifications) < 600 * 599 / 2 / 8
+
+
+def test_bitmaps_of_any_widths_lose_no_link_and_part_distant_sets(spark):
+    spans = [(start * n // 70, n) for n in (7, 112, 140, 4000, 4200) for start in (0, 10, 12, 40)]
+    sets = [set(range(start, start + n)) for start, n in spans]
+    listed = table(spark, enumerate(map(sorted, sets)), "node bigint, shingles array<bigint>")
+    likeness = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a in range(len(sets))
+        for b in range(a)
+    }
+    pairs = store(table(spark, likeness, "a bigint, b bigint"))
+    passed = set(map(tuple, screened(pairs, store(bitmaps_of(listed)), 75).collect()))
+    assert 0.75 in likeness.values()
+    assert passed >= {pair for pair, share in likeness.items() if share >= 0.75}
+    assert all(likeness[a, b] > 0.72 for a, b in passed if len(sets[a]) < 2 * len(sets[b]))
+
+
 def test_chains_and_stars_become_one_group_each(spark):
     links = [(i, i + 1) for i in range(39)] + [(50, i) for i in range(51, 99)]
     members = spark.range(100).withColumn("group", F.col("id"))
