@@ -5,10 +5,11 @@ corpus is first routed such that equal windows meet in one task:
 
 1. A window's *anchor* is its substring with the least hash, which equal windows have in common.
    Consecutive windows with one anchor form a *piece*. A piece whose anchor is unique is clean.
-2. Equal pieces are collapsed into one with a weight. Where an anchor still has too many pieces,
-   they are cut into narrower bands of windows, which share a longer string to be routed by.
-3. A task deals its pieces into shards, merges their transforms, and reads off the intervals of
-   equal windows. The windows of an interval that weighs 2 or more are repeated.
+2. Of the copies of a piece, two are sent as *witnesses*, each cut from its own place; a third could
+   prove nothing more. Where an anchor still has too many pieces, they are cut into narrower bands
+   of windows, which share a longer string to be routed by.
+3. A task deals its pieces out to shards, builds each shard's transform, merges them, and reads off
+   the intervals of equal windows. A window is repeated only if its interval holds another.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from ledgerline.operators.joins import Lookup
 from ledgerline.runtime import Limit, shuffle_width
 from ledgerline.sources.scratch import store, store_measured
 
-# The most distinct pieces that are routed to one place.
+# The most pieces that are routed to one place.
 ROUTE_PIECES = Limit("spark.ledgerline.llm.routePieces", 4096)
 # How many times narrower the bands become at each cut.
 BAND_SPLIT = 6
@@ -64,7 +65,7 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     schema = f"{KEY_SCHEMA}, start int, size int, anchor_at int, route bigint, content bigint"
     places = store(map_batches(keyed_texts(docs), partial(_find_pieces, length=length), schema))
     places = store(recurring(places, "route").drop("occurrences"))
-    found = _repeated_windows(store(_distinct_pieces(docs, places)), length, _reach(length))
+    found = _repeated_windows(store(_witnesses(docs, places)), length, _reach(length))
     ranges = balanced_join(places, found, PIECE).select(
         *KEY,
         (F.col("start") + F.col("first")).alias("start"),
@@ -73,14 +74,14 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     return runs_by_document(ranges)
 
 
-def _distinct_pieces(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Each distinct piece with its ``weight``, and its ``bytes`` cut from its first place."""
-    firsts = places.groupBy(*PIECE, "size", "anchor_at").agg(
-        F.count("*").alias("weight"), F.min(F.struct(*KEY, "start")).alias("place")
-    )
-    wanted = firsts.groupBy("place.doc", "place.version").agg(
-        F.collect_list(F.struct(*PIECE, "weight", "anchor_at", "place.start", "size")).alias("cuts")
-    )
+def _witnesses(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``bytes`` of each piece at its first place, ``witness`` 0, and if it recurs, its last."""
+    place = F.struct(*KEY, "start")
+    ends = F.slice(F.array(F.min(place), F.max(place)), 1, F.expr("IF(count(*) > 1, 2, 1)"))
+    chosen = places.groupBy(*PIECE, "size", "anchor_at").agg(ends.alias("ends"))
+    chosen = chosen.select("*", F.posexplode("ends").alias("witness", "place"))
+    cuts = F.collect_list(F.struct(*PIECE, "witness", "anchor_at", "place.start", "size"))
+    wanted = chosen.groupBy("place.doc", "place.version").agg(cuts.alias("cuts"))
 
     def cut_from(raw: Column) -> Column:
         return F.transform(
@@ -94,7 +95,7 @@ def _distinct_pieces(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _repeated_windows(pieces: DataFrame, length: int, band: int) -> DataFrame:
-    """For stored, distinct pieces: the ``first`` and ``last`` of each run of repeated windows."""
+    """For stored witnesses: the ``first`` and ``last`` of each run of repeated windows."""
     spark = pieces.sparkSession
     sizes = pieces.groupBy("route").count()
     crowded, size = store_measured(sizes.where(sizes["count"] > ROUTE_PIECES.of(spark)))
@@ -104,9 +105,14 @@ def _repeated_windows(pieces: DataFrame, length: int, band: int) -> DataFrame:
     route_to = partial(Lookup(crowded, ["route"]).onto, pieces, spread_by=["content"])
     band = max(band // BAND_SPLIT, 1)
     parts = store(_bands(route_to(how="left_semi"), length, band))
-    distinct = parts.groupBy(*PIECE, "anchor_at", "bytes").agg(F.sum("weight").alias("weight"))
-    found = _repeated_windows(store(distinct), length, band)
-    in_parts = balanced_join(parts.select(*PIECE, "whole", "shift"), found, PIECE).selectExpr(
+    witnesses = (
+        parts.groupBy(*PIECE, "anchor_at", "bytes")
+        .agg(F.expr("IF(count(*) > 1, array(0, 1), array(0))").alias("witness"))
+        .withColumn("witness", F.explode("witness"))
+    )
+    found = _repeated_windows(store(witnesses), length, band)
+    wholes = parts.where("witness = 0").select(*PIECE, "whole", "shift")
+    in_parts = balanced_join(wholes, found, PIECE).selectExpr(
         "whole.route", "whole.content", "first + shift AS first", "last + shift AS last"
     )
     return store(_by_merged_transforms(route_to(how="left_anti"), length).union(in_parts))
@@ -127,7 +133,7 @@ def _bands(pieces: DataFrame, length: int, band: int) -> DataFrame:
         shift.alias("shift"),
         F.xxhash64("number", F.substring("bytes", shared_at + 1, length - band + 1)).alias("route"),
         F.xxhash64(cut).alias("content"),
-        "weight",
+        "witness",
         (anchor_at - shift).alias("anchor_at"),
         cut.alias("bytes"),
     )
@@ -139,7 +145,7 @@ def _by_merged_transforms(pieces: DataFrame, length: int) -> DataFrame:
             yield _search_pieces(routes, length)
 
     routed = pieces.repartition(shuffle_width(pieces.sparkSession), "route")
-    return routed.sortWithinPartitions("route").mapInArrow(search, FOUND_SCHEMA)
+    return routed.sortWithinPartitions(*PIECE).mapInArrow(search, FOUND_SCHEMA)
 
 
 def _reach(length: int) -> int:
@@ -214,7 +220,7 @@ def _whole_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _search_pieces(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The runs of repeated windows among pieces.
+    """The runs of repeated windows among pieces, as they lie in each one's first witness.
 
     Equal windows lie equally to their anchor, so pieces are aligned on it and read as symbols of
     up to 8 bytes. A window is then a run of whole symbols, which the merged transform groups into
@@ -222,23 +228,25 @@ def _search_pieces(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """
     width = math.gcd(length, 8)
     depth = length // width - 1
+    shards = [np.arange(shard, len(pieces), SHARDS) for shard in range(min(SHARDS, len(pieces)))]
+    pieces = pieces.take(np.concatenate(shards))
     cells, bounds, starts, ends = _aligned(pieces, width)
     alphabet, symbols = np.unique(cells, return_inverse=True)
     symbols[bounds[1:] - 1] = len(alphabet) + np.arange(len(pieces))
-    shard_bounds = np.unique(bounds[np.linspace(0, len(pieces), SHARDS + 1).astype(int)])
+    shard_bounds = bounds[np.cumsum([0, *map(len, shards)])]
     symbols = symbols.astype(np.min_scalar_type(symbols.max()))
     intervals = prefix_intervals(symbols, shard_bounds, depth)
 
     owners = np.repeat(np.arange(len(pieces)), np.diff(bounds))
     positions = np.arange(len(cells)) * width
     room_before, room_after = positions - starts[owners], ends[owners] - positions
-    weights = pieces["weight"].to_numpy()[owners]
+    is_reported = pieces["witness"].to_numpy()[owners] == 0
     repeated = np.zeros(len(cells) * width, bool)
     for lead in range(width):
         at = np.flatnonzero((room_before >= lead) & (room_after >= length - lead))
         tail = cells.dtype.type(256 ** (width - lead) - 1)
         fringes = cells[at - 1] & ~tail | cells[at + depth] & tail
-        repeated[at * width - lead] = _group_weights(intervals[at], fringes, weights[at]) > 1
+        repeated[at * width - lead] = _has_equal(intervals[at], fringes) & is_reported[at]
 
     firsts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     found = owners[firsts // width]
@@ -263,8 +271,8 @@ def _aligned(pieces: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
     return np.frombuffer(laid_out, f"<u{width}"), bounds // width, starts, starts + sizes
 
 
-def _group_weights(intervals: np.ndarray, fringes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each window, the total weight of those with the same interval and fringe."""
+def _has_equal(intervals: np.ndarray, fringes: np.ndarray) -> np.ndarray:
+    """For each window, whether another has the same interval and fringe."""
     _, fringes = np.unique(fringes, return_inverse=True)
     _, groups = np.unique(intervals << 32 | fringes, return_inverse=True)
-    return np.bincount(groups, weights)[groups]
+    return np.bincount(groups)[groups] > 1

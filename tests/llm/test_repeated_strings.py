@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerline.llm import queries
+from ledgerline.llm import bwt, queries
 from ledgerline.llm.bwt import merge_transforms, suffix_array
 from ledgerline.llm.repeated_strings import ROUTE_PIECES, remove_repeated_strings
 from ledgerline.runtime import GROUP_ROWS, configured
@@ -81,6 +81,18 @@ def test_awkward_rows(spark, length, most_rows):
         assert (spans, row["kept_bytes"]) == expected[row["text"]]
 
 
+def test_no_repeat_is_found_without_the_merge(spark, monkeypatch):
+    def end_to_end(transforms, depth):
+        interleave = np.repeat(np.arange(len(transforms)), [len(own) for own in transforms])
+        return interleave, np.zeros(len(interleave), int)
+
+    text = prose(random.Random(2), 300)
+    docs = documents(spark, enumerate([text, text, text, f"Quoted: {text[500:1100]}"]))
+    assert remove_repeated_strings(docs).where("size(removed_spans) = 1").count() == 4
+    monkeypatch.setattr(bwt, "merge_transforms", end_to_end)
+    assert remove_repeated_strings(docs).where("size(removed_spans) > 0").isEmpty()
+
+
 def test_a_whole_corpus(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     docs = read_table(data_dir, "documents")
