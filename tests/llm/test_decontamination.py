@@ -1,7 +1,10 @@
 """Benchmark decontamination, on questions that are made up for the tests."""
 
+import math
 import random
 import re
+from collections import defaultdict
+from itertools import groupby, product
 
 from ledgerline.llm import decontamination, queries
 from ledgerline.llm.decontamination import drop_contaminated, flag_contamination
@@ -73,6 +76,76 @@ def test_a_whole_corpus_against_a_plain_search(spark, data_dir):
         assert row["item_ids"] == [i for i in sorted(items) if items[i] in texts[row["doc_id"]]]
 
 
+FILLERS = {
+    "name": ["Ada", "Ben", "Zoë", "Kim", "Mary Ann", "John Smith"],
+    "number": ["3", "17", "1,200.5", "nine", "two hundred", "64"],
+    "unit": ["km", "feet", "hours", "litres", "kg", "euros"],
+}
+KINDS = {word: kind for kind, own in FILLERS.items() for word in " ".join(own).split()}
+
+
+def windows_of(text, as_template):
+    """Every run of eight tokens. A token has a kind, a value and the places of its words."""
+    words = [(KINDS.get(word), word, place) for place, word in enumerate(text.split())]
+    runs = groupby(words, lambda word: word[0] in ("name", "number") and as_template and word[0])
+    runs = [part for slot, run in runs for part in ([[*run]] if slot else [[one] for one in run])]
+    tokens = [(kinds[0], tuple(sorted(own)), at) for kinds, own, at in (zip(*r) for r in runs)]
+    for start in range(len(tokens) - 7):
+        window = tokens[start : start + 8]
+        if not as_template or sum(kind is None for kind, _, _ in window) >= 3:
+            yield start, [as_template and kind or value for kind, value, _ in window], window
+
+
+def words_covered(text, item):
+    """How many of the item's words lie in consistent alignments, by trying all pairs of windows."""
+    alignments = defaultdict(list)
+    for as_template in (False, True):
+        both = product(windows_of(item, as_template), windows_of(text, as_template))
+        for (start, wanted, own), (found_at, shown, found) in both:
+            if wanted == shown:
+                alignments[as_template, found_at - start] += zip(own, found)
+    covered = set()
+    for aligned in alignments.values():
+        fillings = {(own[1], found[1]) for own, found in aligned if own[0]}
+        if all(5 * len(set(side)) >= 4 * len(fillings) for side in zip(*fillings)):
+            covered.update(place for own, _ in aligned for place in own[2])
+    return len(covered)
+
+
+def test_templates_and_slots_against_all_pairs_of_windows(spark):
+    draw = random.Random(14)
+    slots = list(product(FILLERS, range(3)))
+    templates = [
+        [draw.choice(slots) if draw.random() < 0.4 else f"{prose(draw, 1)}x" for _ in range(length)]
+        for length in (12, 15, 18, 22, 26, 34)
+    ]
+
+    def filled(template, slips):
+        chosen = {kind: draw.sample(own, 3) for kind, own in FILLERS.items()}
+        for part in template:
+            if part in slots:
+                kind, number = part
+                part = draw.choice(FILLERS[kind]) if draw.random() < slips else chosen[kind][number]
+            yield part
+
+    def quotation():
+        words = list(filled(draw.choice(templates), draw.choice([0, 0.2, 0.8])))
+        words.insert(draw.randrange(2 * len(words)), "aside")
+        return " ".join(words[draw.choice([0, 0, 2, 6]) :])
+
+    items = [" ".join(filled(template, 0)) for template in templates]
+    texts = [f"{quotation()} and {quotation()}" for _ in range(120)]
+    benchmark = table(spark, enumerate(items), BENCHMARK)
+    found = dicts(flag_contamination(documents(spark, enumerate(texts)), benchmark))
+    assert 15 < sum(row["contaminated"] for row in found) < 110
+    needed = [math.ceil(min(13, 0.8 * len(item.split()))) for item in items]
+    for row in found:
+        covered = enumerate(words_covered(row["text"], item) for item in items)
+        leaks = {item: words for item, words in covered if words >= needed[item]}
+        assert row["item_ids"] == list(leaks)
+        assert row["matched_words"] == max(leaks.values(), default=0)
+
+
 def test_a_stem_that_all_items_share_pairs_nothing_but_still_counts(spark, monkeypatch):
     draw = random.Random(12)
     stem = "which of the following statements is true about the given"
