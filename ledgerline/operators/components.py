@@ -5,13 +5,16 @@ shrinks the graph by a constant factor whatever its shape, so long chains need o
 many steps. When the remaining edges are counted to fit one task, that task labels them.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import Lookup
+from ledgerline.operators.joins import salted_join
+from ledgerline.operators.sizing import hot_groups
 from ledgerline.runtime import GROUP_ROWS, ship_with_tasks
 from ledgerline.sources.scratch import store, store_measured
 
@@ -28,38 +31,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its least node.
     """
-    limit = GROUP_ROWS.of(edges.sparkSession)
-    edges, size = store_measured(undirected(edges))
-    merges = []
-    while size["count"] > limit:
-        merges.append(store(_merge_targets(edges, seed=len(merges))))
-        edges, size = store_measured(undirected(_renamed(edges, ["a", "b"], merges[-1])))
-
+    steps, edges = contracted(edges, GROUP_ROWS.of(edges.sparkSession))
     labels = store(edges.groupBy().applyInArrow(_label_nodes, "node string, component string"))
-    if not merges:
+    if not steps:
         return labels
-    for merged in reversed(merges):
-        labels = store(_renamed(merged, ["component"], labels))
-    least_nodes = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
-    return store(_renamed(labels, ["component"], least_nodes))
 
+    # From the last step back, so that the large early steps are each joined only once.
+    ends = labels.toDF("old", "new")
+    for moves in reversed(steps):
+        ends = store(renamed(moves, ["new"], ends).union(ends.join(moves, "old", "left_anti")))
+    unmoved = ends.selectExpr("new AS old", "new").distinct().join(ends, "old", "left_anti")
+    ends = store(ends.union(unmoved))
+    least_nodes = ends.groupBy("new").agg(F.min("old")).toDF("old", "new")
+    return store(renamed(ends, ["new"], least_nodes).toDF("node", "component"))
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"""least(named_struct('draw', xxhash64({seed}, a), 'target', a),
-                  named_struct('draw', xxhash64({seed}, b), 'target', b)) AS choice""",
-    )
-    return ends.groupBy("node").agg(F.min("choice")["target"].alias("component"))
 
+def contracted(edges: DataFrame, most_edges: int = 0) -> tuple[list[DataFrame], DataFrame]:
+    """The moves (``old``, ``new``) of each step, and the `most_edges` or fewer that they leave.
 
-def _renamed(rows: DataFrame, columns: list[str], labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `columns` by their component; a node without a label stays."""
-    new_names = Lookup(labels.selectExpr("node AS _old", "component AS _new"), ["_old"])
+    Each hash serves for two steps, so that a star collapses whatever its size.
+    """
+    edges, size = store_measured(undirected(edges))
+    steps = []
+    while size["count"] > most_edges:
+        seed = F.lit(len(steps) // 2)
+        ends = [F.struct(F.xxhash64(seed, end), F.col(end).alias("to")) for end in "ab"]
+        hooks = edges.groupBy(F.greatest(*ends)["to"].alias("old"))
+        steps.append(store(hooks.agg(F.min(F.least(*ends))["to"].alias("new"))))
+        edges, size = store_measured(undirected(renamed(edges, ["a", "b"], steps[-1])))
+    return steps, edges
+
+
+def renamed(rows: DataFrame, columns: Sequence[str], moves: DataFrame) -> DataFrame:
+    """Replace the values in `columns` that `moves` lists as ``old`` by its ``new``."""
+    result = rows
     for column in columns:
-        found = new_names.onto(rows.withColumn("_old", F.col(column)), spread_by=rows.columns)
-        rows = found.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
-    return rows
+        listed = moves.select(F.col("old").alias(column), F.col("new").alias("_new"))
+        others, hot = [name for name in rows.columns if name != column], hot_groups(rows, [column])
+        result = salted_join(result, listed, [column], hot=hot, spread_by=others, how="left")
+        result = result.withColumn(column, F.coalesce("_new", column)).select(rows.columns)
+    return result
 
 
 def _label_nodes(edges: pa.Table) -> pa.Table:
