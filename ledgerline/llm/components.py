@@ -2,40 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ledgerline.llm.staging import balanced_join
-from ledgerline.operators.components import undirected
-from ledgerline.sources.scratch import store, store_measured
 
-
-def renamed(rows: DataFrame, columns: Sequence[str], moves: DataFrame) -> DataFrame:
-    """Replace the values in `columns` that `moves` lists as ``old`` by its ``new``."""
-    result = rows
-    for column in columns:
-        listed = moves.select(F.col("old").alias(column), "new")
-        result = balanced_join(result, listed, [column], "left", like=rows)
-        result = result.withColumn(column, F.coalesce("new", column)).select(rows.columns)
-    return result
+from ledgerline.operators.components import contracted, renamed
+from ledgerline.sources.scratch import store
 
 
 def merge_groups(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Give one name in the ``group`` column to all groups that `links` (``a``, ``b``) connect.
-
-    In each step a group moves to the neighbour with the least hash, which shrinks any graph by a
-    constant factor. Each hash serves for two steps, so that a star collapses whatever its size.
-    """
-    links, size = store_measured(undirected(links))
-    steps = []
-    while size["count"]:
-        seed = F.lit(len(steps) // 2)
-        ends = [F.struct(F.xxhash64(seed, end), F.col(end).alias("to")) for end in "ab"]
-        hooks = links.groupBy(F.greatest(*ends)["to"].alias("old"))
-        steps.append(store(hooks.agg(F.min(F.least(*ends))["to"].alias("new"))))
-        links, size = store_measured(undirected(renamed(links, ["a", "b"], steps[-1])))
+    """Give one name in the ``group`` column to all groups that `links` (``a``, ``b``) connect."""
+    steps, _ = contracted(links)
     for moves in steps:
         members = store(renamed(members, ["group"], moves))
     return members

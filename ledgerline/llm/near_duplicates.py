@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bitmap_filter import bitmaps_of, screened
-from ledgerline.llm.components import merge_groups, renamed
+from ledgerline.llm.components import merge_groups
 from ledgerline.llm.corpus import KEY, KEY_SCHEMA, NO_ID, distinct_texts, keyed_texts, one_row_each
 from ledgerline.llm.prefix_filter import links_between_groups
 from ledgerline.llm.shingles import shingle_sets, verified
 from ledgerline.llm.staging import balanced_join, map_batches, recurring, staged
 from ledgerline.llm.words import hash_each, scrambled
+from ledgerline.operators.components import renamed
 from ledgerline.sources.scratch import store
 
 # Shingles of one document that are permuted at once.

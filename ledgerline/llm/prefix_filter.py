@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bitmap_filter import bitmaps_of, screened, sketches_allow
-from ledgerline.llm.components import merge_groups, renamed
+from ledgerline.llm.components import merge_groups
 from ledgerline.llm.shingles import verified
 from ledgerline.llm.staging import balanced_join, recurring
+from ledgerline.operators.components import renamed
 from ledgerline.operators.joins import salted_join
 from ledgerline.operators.sizing import groups_above
 from ledgerline.sources.scratch import store, store_measured
