@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +47,16 @@ class KeySet:
         return self._keys.onto(self.sieved(rows), spread_by=rows.columns, how="left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        """All other `rows`."""
-        return self._keys.onto(rows, spread_by=rows.columns, how="left_anti")
+        """All other `rows`.
+
+        If the keys are too many to broadcast, `rows` are read twice, and only those that pass the
+        sieve are shuffled. The others keep their order, so a rewritten file stays clustered.
+        """
+        unmatched = partial(self._keys.onto, spread_by=rows.columns, how="left_anti")
+        if self._keys.fits_broadcast or is_small(rows):
+            return unmatched(rows)
+        doubtful = self._against_sieve(rows, "left_semi")
+        return self._against_sieve(rows, "left_anti").unionByName(unmatched(doubtful))
 
     def sieved(self, rows: DataFrame) -> DataFrame:
         """The `rows` that reach the join of `within`.
@@ -62,9 +70,12 @@ class KeySet:
             return rows.where(self._listed)
         if self._keys.fits_broadcast:
             return rows
+        return self._against_sieve(rows, "left_semi")
+
+    def _against_sieve(self, rows: DataFrame, how: str) -> DataFrame:
         sieve, word, bits = self._sieve
         passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-        return rows.join(F.broadcast(sieve), passes, "left_semi")
+        return rows.join(F.broadcast(sieve), passes, how)
 
     @cached_property
     def _listed(self) -> Column | None:

@@ -291,3 +291,13 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
         assert passing.exists()
     assert not passing.exists() and lasting.count() == 3
     assert passing.is_relative_to(local(spark.conf.get("spark.checkpoint.dir", "/")))
+
+
+def test_rows_outside_many_keys_mostly_keep_their_place(spark, tight_limits):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("nullif(id, 1) AS id", "id AS place")
+    others = KeySet(spark.range(0, 20_000, 4), ["id"]).outside(rows)
+    found = others.selectExpr("place", "spark_partition_id() = 0 AS stayed").collect()
+    assert sorted(row.place for row in found) == [n for n in range(20_000) if n % 4]
+    stayed = [row.place for row in found if row.stayed]
+    assert stayed == sorted(stayed) and 0.99 * len(found) < len(stayed)
+    assert "BroadcastHashJoin" in physical_plan(others)
