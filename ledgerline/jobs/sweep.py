@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from ledgerline.jobs.run import load_articles, load_master_data
 from ledgerline.plans.file_log import with_file_action
 from ledgerline.plans.model import MasterData
 from ledgerline.runtime import concurrently
-from ledgerline.sources.folder_tree import HIDDEN, FolderTree
+from ledgerline.sources.folder_tree import HIDDEN, STAMP, FolderTree
 from ledgerline.sources.inbox import fresh_batch_id
 from ledgerline.sources.scratch import scratch_scope, store, store_measured
 from ledgerline.sources.warehouse import Warehouse
@@ -26,13 +27,17 @@ TRACED = {
     "fact_rows": tables.FACT,
     "quarantine_rows": tables.QUARANTINE,
 }
+# A younger file could be written again within the same tick of its store's clock, which may also
+# lag behind ours. Its stamp would then stay the same, so it is not remembered yet.
+SETTLING_SECONDS = 300
 
 
 @dataclass(frozen=True)
 class SweepResult:
-    """The sweep's label, how many files it landed, and each ``source_file``'s ``file_action``."""
+    """The sweep's label, how many files it hashed and landed, and each one's ``file_action``."""
 
     batch_id: str
+    hashed: int
     landed: int
     files: DataFrame
 
@@ -43,6 +48,7 @@ def sweep(
     master: MasterData,
     batch_id: str | None = None,
     hidden: Sequence[str] = HIDDEN,
+    trust_stamps: bool = False,
 ) -> SweepResult:
     """Land, clean and merge the CSV files below `folder` that are ``new`` or ``corrected``.
 
@@ -51,13 +57,19 @@ def sweep(
     or else by the time, and is published at once. If nothing has, no table is written. A file that
     has gone from the folder keeps its rows.
 
+    With `trust_stamps`, digests are remembered in `FILE_STAMPS`, and a file is opened only if its
+    size or modification time differs. The sweep then costs a listing plus what has arrived, but
+    overlooks a correction that keeps both, until a sweep without this option.
+
     Raises `ValueError` if a correction's label would not sort after the landing that it corrects.
     """
     spark, batch = warehouse.spark, batch_id or fresh_batch_id()
     tree, has_arrived = FolderTree(spark, folder), F.col("file_action") != "unchanged"
-    present = tree.digests(tree.listing(hidden))
+    listed, landed = tree.listing(hidden), landing.landed_article_files(warehouse)
+    present = _recalled(warehouse, tree, listed, landed) if trust_stamps else _hashed(tree, listed)
     judged, found = store_measured(
-        with_file_action(present, landing.landed_article_files(warehouse)),
+        with_file_action(present, landed),
+        hashed=F.count_if("was_hashed"),
         arrived=F.count_if(has_arrived),
         backdated=F.count_if(has_arrived & (F.col("last_batch_id") >= batch)),
     )
@@ -75,7 +87,7 @@ def sweep(
         concurrently(spark, lambda: load_master_data(warehouse, master, master.digest()), *steps)
         merging.define_views(warehouse)
     actions = judged.selectExpr("file_name AS source_file", "file_action")
-    return SweepResult(batch, found["arrived"], actions)
+    return SweepResult(batch, found["hashed"], found["arrived"], actions)
 
 
 def rows_by_file(warehouse: Warehouse, swept: SweepResult) -> DataFrame:
@@ -85,3 +97,29 @@ def rows_by_file(warehouse: Warehouse, swept: SweepResult) -> DataFrame:
         counts = warehouse.read(table).groupBy("source_file").agg(F.count("*").alias(name))
         report = report.join(counts, "source_file", "left")
     return report.fillna(0).select(F.lit(swept.batch_id).alias("batch_id"), "*")
+
+
+def _hashed(tree: FolderTree, listed: DataFrame) -> DataFrame:
+    return tree.digests(listed).withColumn("was_hashed", F.lit(True))
+
+
+def _recalled(
+    warehouse: Warehouse, tree: FolderTree, listed: DataFrame, landed: DataFrame
+) -> DataFrame:
+    """Like `_hashed`, but a file whose stamp is on record gets the digest that it had then.
+
+    A record counts only if it agrees with the file's last landing. So none can make a file land
+    twice, and records can be published even if the sweep then fails.
+    """
+    known = warehouse.read(tables.FILE_STAMPS).where(F.col("folder") == tree.uri)
+    known = with_file_action(known, landed).where("file_action = 'unchanged'")
+    paired = store(listed.join(known.select(*STAMP, "content_sha256"), list(STAMP), "left"))
+    has_settled = F.col("modified_ns") < time.time_ns() - SETTLING_SECONDS * 10**9
+    hashed, found = store_measured(
+        _hashed(tree, paired.where("content_sha256 IS NULL")), settled=F.count_if(has_settled)
+    )
+    if found["settled"]:
+        stamps = hashed.where(has_settled).withColumn("folder", F.lit(tree.uri))
+        warehouse.upsert(tables.FILE_STAMPS, stamps)
+    recalled = paired.where("content_sha256 IS NOT NULL").withColumn("was_hashed", F.lit(False))
+    return hashed.unionByName(recalled)

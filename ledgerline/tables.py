@@ -168,6 +168,12 @@ BRONZE_COMPANIES = Table(
 )
 BRONZE_COMPANY_METADATA = Table("bronze_company_metadata", COMPANY_METADATA.schema)
 BRONZE_LOG = Table("bronze_log", "batch_id string, record_count bigint")
+# The digest that a swept file had at a size and modification time, whether it landed or not.
+FILE_STAMPS = Table(
+    "file_stamps",
+    "file_name string, folder string, size bigint, modified_ns bigint, content_sha256 string",
+    key=("file_name", "folder"),
+)
 # A file's name is its path below the inbox, without the batch folder.
 _DELIVERED_FILE = "batch_id string, file_name string, content_sha256 string"
 ARTICLE_FILE_LOG = Table(

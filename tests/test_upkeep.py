@@ -80,6 +80,32 @@ def test_a_sweep_knows_files_by_path_and_content(warehouse, master, tmp_path, mo
     assert dict(amounts.collect()) == {"A": 2_000_000, "B": 10_000_000, "C": 3_000_000}
 
 
+def test_a_sweep_that_trusts_stamps_opens_only_files_with_new_ones(warehouse, master, tmp_path):
+    old, recent = tmp_path / "in/eu/news.csv", tmp_path / "in/us/news.csv"
+    deliver(old, ("A", "$1M", ""))
+    deliver(recent, ("B", "$2M", ""))
+    os.utime(old, (1, 1))
+
+    def swept(label, trust_stamps=True):
+        result = sweep(warehouse, str(tmp_path / "in"), master, label, trust_stamps=trust_stamps)
+        return result.hashed, result.landed
+
+    assert swept("S1") == (2, 2)
+    version = warehouse.version
+    assert swept("S2") == (1, 0) and warehouse.version == version
+    os.utime(old, (2, 2))
+    os.utime(recent, (2, 2))
+    assert swept("S3") == (2, 0)
+
+    deliver(old, ("A", "$7M", ""))
+    os.utime(old, (2, 2))
+    assert swept("S4") == (0, 0)
+    assert swept("S5", trust_stamps=False) == (2, 1)
+    assert swept("S6")[1] == 0
+    amounts = warehouse.read(tables.FACT).select("article_id", "arr_usd")
+    assert dict(amounts.collect()) == {"A": 7_000_000, "B": 2_000_000}
+
+
 def test_a_company_refresh_equals_a_fresh_build_and_reports_the_difference(
     spark, warehouse, any_dir, tmp_path
 ):
