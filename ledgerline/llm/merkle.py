@@ -11,23 +11,27 @@ its siblings from those positions. The part of a proof above a block is read onc
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.staging import bound_arrow_batches
 from ledgerline.operators.selection import union_all
 from ledgerline.operators.sizing import costly_tasks
+from ledgerline.sources.files import Folder
 from ledgerline.sources.scratch import store, store_measured
 
 # One step per level. A node is hashed between its siblings, and a missing sibling is empty.
 PROOF = "array<struct<left: string, right: string>>"
 # The bits of a monotonically increasing id that count the rows within a partition.
 ROW_BITS = 33
+# The file of a saved manifest that is written last, and so marks it as complete.
+HEADER = "manifest.json"
 
 
 def leaf_digest(*fields: Column | str) -> Column:
@@ -58,6 +62,20 @@ def postorder_position(level: Column, index: Column, leaves: Column) -> Column:
     return 2 * before - F.bit_count(before) + level
 
 
+@dataclass(frozen=True)
+class _Columns:
+    """The columns that a manifest hashes, orders its leaves by, and groups them by."""
+
+    fields: list[str]
+    key: str
+    group: str
+
+    def leaves(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        tree, item = F.struct(F.col(self.group).alias("group")), F.struct(self.key, *carry)
+        leaves = rows.select(tree, self.key, leaf_digest(*self.fields), item)
+        return leaves.toDF("tree", "key", "leaf", "item")
+
+
 @dataclass(frozen=True)
 class _Forest:
     """Stored trees. `entries` has each leaf's ``tree``, ``index``, ``leaf`` and ``item``.
@@ -70,6 +88,18 @@ class _Forest:
     tiers: list[DataFrame]
     block_levels: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, tiers: int, block_levels: int) -> _Forest:
+        segments = [spark.read.parquet(f"{path}/tier-{number}") for number in range(tiers)]
+        return cls(spark.read.parquet(f"{path}/entries"), segments, block_levels)
+
+    def save(self, path: str) -> dict[str, int]:
+        """Write the tables, and return what else `load` needs."""
+        self.entries.write.parquet(f"{path}/entries")
+        for number, tier in enumerate(self.tiers):
+            tier.write.parquet(f"{path}/tier-{number}")
+        return {"tiers": len(self.tiers), "block_levels": self.block_levels}
+
     def roots(self) -> DataFrame:
         tops = union_all(self.tiers).where("is_top")
         return tops.select("tree", F.element_at("nodes", -1).alias("root"))
@@ -147,6 +177,32 @@ class Manifest:
 
     _groups: _Forest
     _top: _Forest
+    _columns: _Columns
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Manifest:
+        """Open a saved manifest. It gives proofs and audits without the table that it describes."""
+        folder = Folder(spark, path)
+        if not folder.holds(HEADER):
+            raise FileNotFoundError(f"{folder.uri} holds no complete manifest")
+        header = json.loads(folder.read_text(HEADER))
+        groups, top = (
+            _Forest.load(spark, f"{folder.uri}/{name}", **header[name]) for name in ("groups", "top")
+        )
+        return cls(groups, top, _Columns(**header["columns"]))
+
+    def save(self, path: str) -> None:
+        """Write the log and the leaves as Parquet, and the root as JSON, to an unused folder."""
+        folder = Folder(self._top.entries.sparkSession, path)
+        if folder.names():
+            raise FileExistsError(f"{folder.uri} is not empty")
+        header = {
+            "root": self.root(),
+            "columns": asdict(self._columns),
+            "groups": self._groups.save(f"{folder.uri}/groups"),
+            "top": self._top.save(f"{folder.uri}/top"),
+        }
+        folder.create_text(HEADER, json.dumps(header, indent=1))
 
     def root(self) -> str | None:
         """The digest that commits to the whole table, or None if it has no rows."""
@@ -175,6 +231,40 @@ class Manifest:
         proven = self._groups.proofs(store(crowns), F.lit(True) if wanted is None else wanted)
         return proven.select("item", "leaf", "crown.*", "proof")
 
+    def audit(self, rows: DataFrame, trusted_root: str | None = None) -> DataFrame:
+        """Each ``key`` at which a copy of the table departs from the manifest, with a ``finding``.
+
+        ``missing`` counts the key's committed rows that the copy lacks, and ``unexpected`` the
+        copy's rows that were not committed. It is ``altered`` if there are both, and else
+        ``removed`` or ``added``. Repeated rows count each time, null keys are one key, and a row
+        that moved to another group is altered. A faithful copy gives no rows.
+
+        With `trusted_root`, the trees are first built anew from the stored leaves, and `ValueError`
+        is raised unless they lead to it. So a manifest that was edited to fit a copy is noticed.
+        """
+        entries = self._groups.entries
+        committed = entries.select("tree", entries["item"][self._columns.key], "leaf", "item")
+        committed = committed.toDF("tree", "key", "leaf", "item")
+        if trusted_root is not None:
+            found = _manifest(committed, self._columns, self._groups.block_levels).root()
+            if found != trusted_root:
+                raise ValueError(f"the manifest's leaves lead to {found}, not to {trusted_root}")
+
+        sides = ((committed, 1), (self._columns.leaves(rows), -1))
+        finding = "IF(missing = 0, 'added', IF(unexpected = 0, 'removed', 'altered')) AS finding"
+        return (
+            union_all(side.drop("item").withColumn("sign", F.lit(sign)) for side, sign in sides)
+            .groupBy("tree", "key", "leaf")
+            .agg(F.sum("sign").alias("lacking"))
+            .where("lacking != 0")
+            .groupBy("key")
+            .agg(
+                F.expr("sum(greatest(lacking, 0)) AS missing"),
+                F.expr("sum(greatest(-lacking, 0)) AS unexpected"),
+            )
+            .selectExpr("key", finding, "missing", "unexpected")
+        )
+
 
 def build_manifest(
     rows: DataFrame,
@@ -196,10 +286,14 @@ def build_manifest(
     """
     if block_levels < 1:
         raise ValueError("block_levels must be at least 1")
-    tree, item = F.struct(F.col(group).alias("group")), F.struct(key, *carry)
-    groups = _forest(rows.select(tree, key, leaf_digest(*fields), item), block_levels)
+    columns = _Columns(list(fields), key, group)
+    return _manifest(columns.leaves(rows, carry), columns, block_levels)
+
+
+def _manifest(leaves: DataFrame, columns: _Columns, block_levels: int) -> Manifest:
+    groups = _forest(leaves, block_levels)
     top = _forest(groups.roots().select(F.lit(0), "tree", "root", "tree"), block_levels)
-    return Manifest(groups, top)
+    return Manifest(groups, top, columns)
 
 
 def _forest(leaves: DataFrame, block_levels: int) -> _Forest:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import queries
-from ledgerline.llm.merkle import build_manifest, fold_proof
+from ledgerline.llm.merkle import Manifest, build_manifest, fold_proof
 from tests.llm.support import read_table, table
 from tests.support import dicts
 
@@ -106,6 +106,44 @@ def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
     assert empty.root() is None and empty.log().isEmpty() and empty.proofs().isEmpty()
 
 
+def test_a_saved_manifest_proves_rows_and_audits_a_copy(spark, tmp_path):
+    docs, path = odd_documents(), str(tmp_path / "manifest")
+    root = in_memory(docs)[1][-1][0]
+    with pytest.raises(FileNotFoundError):
+        Manifest.load(spark, path)
+    manifest_of(spark, docs, block_levels=4).save(path)
+    saved = Manifest.load(spark, path)
+    with pytest.raises(FileExistsError):
+        saved.save(path)
+    assert saved.proofs().select(fold_proof("leaf", "proof")).collect() == [(root,)] * len(docs)
+
+    def audited(copy, trusted_root=None):
+        rows = table(spark, [tuple(doc.values()) for doc in copy], queries.DOCUMENTS.schema)
+        rows = rows.withColumns({name: F.lit("mine") for name in CLASHING})
+        return {key: rest for key, *rest in saved.audit(rows, trusted_root).collect()}
+
+    assert audited(reversed(docs), root) == {}
+    assert sum(missing for _, missing, _ in audited([]).values()) == len(docs)
+    with pytest.raises(ValueError, match="not to"):
+        audited(docs, digest(root))
+
+    # The damage is made up for the test.
+    damaged = [{**doc, "text": ""} if doc["doc_id"] is None else doc for doc in docs[1:-2]]
+    assert audited([*damaged, {**docs[0], "doc_id": 999}]) == {
+        docs[0]["doc_id"]: ["removed", 1, 0],
+        docs[-1]["doc_id"]: ["removed", 2, 0],
+        None: ["altered", 1, 1],
+        999: ["added", 0, 1],
+    }
+
+
+def test_the_manifest_of_an_empty_table_can_be_saved(spark, tmp_path):
+    manifest_of(spark, []).save(str(tmp_path))
+    saved = Manifest.load(spark, str(tmp_path))
+    rows = table(spark, [(1, "a", "en", "web", 1)], queries.DOCUMENTS.schema)
+    assert saved.root() is None and saved.audit(rows).collect() == [(1, "added", 0, 1)]
+
+
 def test_exactly_the_altered_documents_of_a_corpus_fail(spark, data_dir):
     _, top, proven = in_memory(read_table(data_dir, "documents"))
     root, expected = top[-1][0], []
