@@ -9,7 +9,7 @@ partitioning.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +25,7 @@ from ledgerline.operators.sizing import on_all_cores
 from ledgerline.sources.scratch import Relay, store_measured
 
 STATE = "row bigint, point array<int>, bounds binary, tally array<bigint>"
+CODED = "row bigint, code binary, error bigint"
 
 
 @dataclass(frozen=True)
@@ -85,9 +86,7 @@ def compress_vectors(vectors: DataFrame, quantiser: Quantiser = Quantiser()) ->
     spark = vectors.sparkSession
     bound_arrow_batches(spark)
     source, width = _integer_points(vectors, quantiser)
-    length = quantiser.parts * width
-    zeros = F.array_repeat(F.lit(0), length - F.size("point"))
-    points = source.withColumn("point", F.concat(F.col("point").cast("array<int>"), zeros))
+    points = _padded(source, quantiser.parts * width)
 
     seeds = points.orderBy(F.asc_nulls_last("id"), "point").select("point").take(quantiser.entries)
     seeds = np.array([seed for (seed,) in seeds], np.int64)
@@ -102,13 +101,39 @@ def compress_vectors(vectors: DataFrame, quantiser: Quantiser = Quantiser()) ->
         step = step.next(codebooks, depths, quantiser.least_use)
         history.append(depths.tolist())
 
-    coded = map_batches(state, partial(_encode, step=step), "row bigint, code binary, error bigint")
+    coded = map_batches(state, partial(_encode, step=step), CODED)
     codes = source.join(relay.store(coded), "row").select("kept.*", "code", "error")
     return Compression(codes, step.codebooks, quantiser.scale, history)
 
 
-def _integer_points(vectors: DataFrame, quantiser: Quantiser) -> tuple[DataFrame, int]:
-    """The usable rows, stored and numbered, and the length of a part."""
+def encode_vectors(vectors: DataFrame, codebooks: np.ndarray, scale: int) -> DataFrame:
+    """Code later vectors by the `codebooks` and `scale` of a `Compression`, whose codes stay valid.
+
+    Rows and columns are treated as in `compress_vectors`. Raises `ValueError` if a vector is longer
+    than those of the codebooks, or if these have no entries.
+    """
+    parts, entries, width = codebooks.shape
+    extremes = int(codebooks.min(initial=0)), int(codebooks.max(initial=0))
+    source, needed = _integer_points(vectors, Quantiser(parts, entries, scale=scale), extremes)
+    if needed > width:
+        raise ValueError(f"the codebooks are for vectors of at most {parts * width} components")
+    points = on_all_cores(_padded(source, parts * width).select("row", "point"), ["row"])
+    coded = map_batches(points, partial(_encode, step=Assignment.first(codebooks)), CODED)
+    return source.join(coded, "row").select("kept.*", "code", "error")
+
+
+def _padded(source: DataFrame, length: int) -> DataFrame:
+    zeros = F.array_repeat(F.lit(0), length - F.size("point"))
+    return source.withColumn("point", F.concat(F.col("point").cast("array<int>"), zeros))
+
+
+def _integer_points(
+    vectors: DataFrame, quantiser: Quantiser, others: Sequence[int] = (0,)
+) -> tuple[DataFrame, int]:
+    """The usable rows, stored and numbered, and the length of a part.
+
+    Components must be near enough to each other, and to the `others` that they will meet.
+    """
     vector = F.col("embedding").cast("array<double>")
     # Spark sorts NaN above infinity, so one comparison rules out both.
     usable = vectors.where(F.forall(vector, lambda x: F.abs(x) < math.inf))
@@ -124,7 +149,7 @@ def _integer_points(vectors: DataFrame, quantiser: Quantiser) -> tuple[DataFrame
         least=F.min(F.array_min("point")),
         most=F.max(F.array_max("point")),
     )
-    spread = max(size["most"], 0) - min(size["least"], 0)
+    spread = max(size["most"], *others) - min(size["least"], *others)
     if spread >= 2**31 or spread**2 * size["longest"] >= 2**63:
         raise ValueError(f"the vectors are too large for a scale of {quantiser.scale}")
     return stored, math.ceil(size["longest"] / quantiser.parts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import queries
 from ledgerline.llm.adaptive_bounds import Assignment
-from ledgerline.llm.vector_codes import Quantiser, compress_vectors
+from ledgerline.llm.vector_codes import Quantiser, compress_vectors, encode_vectors
 from tests.llm.support import read_table, table
 from tests.support import dicts
 
@@ -99,6 +99,25 @@ def test_odd_rows(spark):
         compress_vectors(embeddings(spark, [(1, [1e30])]))
 
 
+def test_later_vectors_get_the_nearest_entries_of_given_codebooks(spark):
+    draw = np.random.default_rng(2)
+    books, points = draw.integers(-2, 3, (2, 9, 2)), draw.integers(-3, 4, (200, 2, 2))
+    points[0, 1] = 0
+    vectors = (points.reshape(200, 4) / 4).tolist()
+    rows = [(0, vectors[0][:2]), *[*enumerate(vectors)][1:], (200, None), (201, [math.nan])]
+    found = dicts(encode_vectors(embeddings(spark, rows), books, 4).orderBy("vec_id"))
+    squares = measured(points, books)
+    assert [[*row["code"]] for row in found] == squares.argmin(axis=2).tolist()
+    assert [row["error"] for row in found] == squares.min(axis=2).sum(axis=1).tolist()
+    assert all(row[name] == "mine" for row in found for name in CLASHING)
+
+    assert encode_vectors(embeddings(spark, []), books, 4).isEmpty()
+    with pytest.raises(ValueError, match="at most 4"):
+        encode_vectors(embeddings(spark, [(1, [0.0] * 5)]), books, 4)
+    with pytest.raises(ValueError, match="too large"):
+        encode_vectors(embeddings(spark, [(1, [0.0])]), books * 2**31, 4)
+
+
 def test_a_whole_table(spark, data_dir):
     rows = sorted(read_table(data_dir, "embeddings"), key=lambda row: row["vec_id"])
     codes, errors, books = plain_k_means([row["embedding"] for row in rows])
