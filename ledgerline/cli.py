@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from ledgerline import tables
 from ledgerline.jobs import catalog, loading, merging
 from ledgerline.jobs.aliases import approve_aliases
+from ledgerline.jobs.change_feed import changes_since
 from ledgerline.jobs.companies import stored_company_list, with_approvals
 from ledgerline.jobs.company_refresh import refresh_companies
 from ledgerline.jobs.promotion import promote_columns
@@ -61,7 +62,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, master = _warehouse_and_master_data(spark, options)
-    result = sweep(warehouse, options.articles, master, options.batch_id)
+    result = sweep(
+        warehouse, options.articles, master, options.batch_id, trust_stamps=options.trust_stamps
+    )
     for action, count in sorted(result.files.groupBy("file_action").count().collect()):
         print(f"{action}: {count:,} files")
     publish_if_stale(warehouse, options.output, master.settings)
@@ -122,6 +125,19 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
         print("paused; run the command again to continue")
 
 
+def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _existing_warehouse(spark, options)
+    until = warehouse.version
+    for table in tables.STAR_TABLES:
+        changes = changes_since(warehouse, table, options.since, until)
+        if options.write_to:
+            changes.write.parquet(f"{options.write_to}/{table.name}")
+            changes = spark.read.parquet(f"{options.write_to}/{table.name}")
+        for kind, count in sorted(changes.groupBy("change_kind").count().collect()):
+            print(f"{table.name}: {count:,} {kind}")
+    print(f"up to version {until}")
+
+
 def _top(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _existing_warehouse(spark, options)
     merging.define_views(warehouse)
@@ -188,6 +204,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     swept.add_argument("--articles", required=True, help="folder tree of article CSV files")
     swept.add_argument("--batch-id", help="the label of what arrives; by default, the time")
+    swept.add_argument(
+        "--trust-stamps",
+        action="store_true",
+        help="open only the files whose size or modification time has changed",
+    )
     swept.set_defaults(command=_sweep)
 
     firms = commands.add_parser(
@@ -240,6 +261,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     rebuild.set_defaults(command=_rebuild)
 
+    feed = commands.add_parser(
+        "changes", parents=[output], help="count or write the rows that changed since a version"
+    )
+    feed.add_argument("--since", type=int, default=0, help="the version that was printed last time")
+    feed.add_argument("--write-to", help="new folder for the changed rows, as Parquet")
+    feed.set_defaults(command=_changes)
+
     top = commands.add_parser(
         "top", parents=[output], help="list the companies with the highest ARR"
     )

@@ -14,6 +14,7 @@ from ledgerline import tables
 from ledgerline.jobs import catalog, companies, landing, latest_arr, loading, merging
 from ledgerline.jobs.aliases import approve_aliases
 from ledgerline.jobs.batches import batch_ids, outside_batches
+from ledgerline.jobs.change_feed import changes_since
 from ledgerline.jobs.company_refresh import refresh_companies
 from ledgerline.jobs.promotion import promote_columns
 from ledgerline.jobs.refresh import load_history, refresh
@@ -191,6 +192,25 @@ def latest_arr_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved
 
 
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest batch into the stored fact; list what it inserted and restated, and how."""
+    warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)
+    for silver in _history_and_newest(common.records(spark, data_dir), master):
+        version_before = warehouse.version
+        merging.merge_gold(warehouse, silver, master, [tables.FACT])
+    return changes_since(warehouse, tables.FACT, version_before).selectExpr(
+        *tables.FACT.key,
+        "change_kind",
+        "array_join(changed_columns, ',') AS changed_columns",
+        "after.company_key",
+        "before.batch_id AS previous_batch_id",
+        "before.observed_date AS previous_observed_date",
+        "after.observed_date",
+        "before.arr_usd AS previous_arr_usd",
+        "after.arr_usd",
+    )
+
+
 def gold_csv_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history, then only what the newest batch changes; describe the final files."""
     warehouse, master = common.new_warehouse(spark), common.master_data(spark, data_dir)

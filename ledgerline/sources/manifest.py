@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from typing import NoReturn
 
 from ledgerline.sources.files import Folder
 
@@ -23,6 +24,22 @@ class Manifest:
     inputs: dict[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class PastManifest:
+    """Stands in for `Manifests` where an earlier version is read."""
+
+    state: Manifest
+    in_transaction = False
+
+    def current(self) -> Manifest:
+        """That version's manifest, whatever has been published since."""
+        return self.state
+
+    def transaction(self) -> NoReturn:
+        """Refuse, since what has been published never changes."""
+        raise PermissionError(f"version {self.state.version} can only be read")
+
+
 class Manifests:
     """The manifests in a folder. `after_transaction` is called whenever one has ended well."""
 
@@ -38,6 +55,12 @@ class Manifests:
             self._state = self._newest()
         return self._state
 
+    def past(self, version: int) -> PastManifest:
+        """A published manifest. Version 0 is that of the empty warehouse."""
+        if version and not self._folder.holds(_file_name(version)):
+            raise ValueError(f"{self._folder.uri} has no version {version}")
+        return PastManifest(self._read(_file_name(version)) if version else Manifest())
+
     @contextmanager
     def transaction(self) -> Iterator[Manifest]:
         """Publish what the block changes as the next manifest. A nested block joins the outer."""
@@ -61,9 +84,10 @@ class Manifests:
 
     def _newest(self) -> Manifest:
         names = [name for name in self._folder.names() if name.endswith(".json")]
-        if not names:
-            return Manifest()
-        stored = json.loads(self._folder.read_text(names[-1]))
+        return self._read(names[-1]) if names else Manifest()
+
+    def _read(self, name: str) -> Manifest:
+        stored = json.loads(self._folder.read_text(name))
         if "pieces" not in stored:
             raise ValueError(f"{self._folder.uri} lists hash buckets; load the warehouse anew")
         return Manifest(**stored)

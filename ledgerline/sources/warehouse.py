@@ -80,6 +80,17 @@ class Warehouse:
         """The warehouse's folder, as a full URI."""
         return self._root.uri
 
+    @property
+    def version(self) -> int:
+        """The number of changes that have been published."""
+        return self._manifests.current().version
+
+    def as_of(self, version: int) -> Warehouse:
+        """The tables as they were at a `version`, readable while its `unused_files` are kept."""
+        past = Warehouse(self.spark, self.path, f"{self._view_prefix}v{version}_")
+        past._manifests, past._shelf = self._manifests.past(version), self._shelf
+        return past
+
     def transaction(self) -> AbstractContextManager:
         """Publish all writes of the block together, or none if it raises.
 
@@ -137,7 +148,7 @@ class Warehouse:
         return keys.within(self.read_files(table, self.locate(table, keys)))
 
     def read_beyond(self, table: Table, other: Warehouse) -> DataFrame:
-        """The rows in those files of the table that its version in an `aside` does not share."""
+        """The rows in those files of the table that an `aside` or an `as_of` does not share."""
         mine, theirs = set(self._pieces(table)), set(other._pieces(table))
         files = {*self._files_in(table, mine - theirs)} - {*self._files_in(table, theirs - mine)}
         return self.read_files(table, sorted(files))

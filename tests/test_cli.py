@@ -76,7 +76,10 @@ def test_run_twice_then_backfill_and_rebuild(spark, folders, tmp_path, capsys):
         return {row.arr_usd for row in warehouse.read(tables.SILVER_ARTICLES).collect()}
 
     (tmp_path / "settings.yaml").write_text("read_leading_usd: true")
+    since = ["--since", str(warehouse.version), "--write-to", str(tmp_path / "changes")]
     main(["backfill", *folders, "B0", "B9"])
+    main(["changes", *folders[2:], *since])
+    assert "fact_arr_observation: 1 inserted" in capsys.readouterr().out
     main(["top", *folders[2:]])
     assert capsys.readouterr().out.split()[-2:] == ["2024-03-01", "95,000,000"]
     assert silver_amounts() == {80_000_000, 95_000_000}
