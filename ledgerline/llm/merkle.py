@@ -187,7 +187,8 @@ class Manifest:
             raise FileNotFoundError(f"{folder.uri} holds no complete manifest")
         header = json.loads(folder.read_text(HEADER))
         groups, top = (
-            _Forest.load(spark, f"{folder.uri}/{name}", **header[name]) for name in ("groups", "top")
+            _Forest.load(spark, f"{folder.uri}/{name}", **header[name])
+            for name in ("groups", "top")
         )
         return cls(groups, top, _Columns(**header["columns"]))
 
