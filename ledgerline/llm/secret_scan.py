@@ -140,14 +140,15 @@ def bootstrap_samples(docs: DataFrame, documents: int = 500, generated: int = 10
     return ordinary.union(borders).union(draws.select(_random_string(KEY_ALPHABETS), F.lit(True)))
 
 
-def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: SecretModel, whole_matches: bool = False) -> DataFrame:
     """`docs` plus ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points.
 
     Spans are ordered by start and then by `KINDS`; those of different kinds may overlap. An
-    ``assign`` span is the assigned value. A null or empty text has none, texts of any length are
-    read whole, and each row is judged alone, repeated or not. An empty table gives no rows.
+    ``assign`` span is the assigned value or, with `whole_matches`, runs from the keyword to the end
+    of that value. A null or empty text has none, texts of any length are read whole, and each row
+    is judged alone, repeated or not. An empty table gives no rows.
     """
-    return docs.withColumn("secrets", _secret_spans(text_of(docs), model))
+    return docs.withColumn("secrets", _secret_spans(text_of(docs), model, whole_matches))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, mark: str = "[SECRET]") -> DataFrame:
@@ -161,10 +162,10 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mark: str = "[SECRET]")
     return docs.withColumn("text", let(_secret_spans(text_of(docs), model), redacted))
 
 
-def _secret_spans(text: Column, model: SecretModel) -> Column:
+def _secret_spans(text: Column, model: SecretModel, whole_matches: bool = False) -> Column:
     def assigned_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
-        return F.when(length >= LEAST_ASSIGNED, length)
+        return F.when(length >= LEAST_ASSIGNED, F.length(match) if whole_matches else length)
 
     def length_if_random(token: Column) -> Column:
         return F.when(model.is_random(token), F.length(token))

@@ -30,9 +30,9 @@ RULES = [
 ]
 
 
-def by_rules(text):
+def by_rules(text, whole_matches=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_matches else group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(RULES)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -120,10 +120,20 @@ def test_without_usable_samples_only_the_rules_apply(spark):
     assert find_secrets(documents(spark, []), untrained).isEmpty()
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    rows = [(1, f'😀é token = "{HEX}" password=short')]
+    docs = table(spark, rows, "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = dicts(queries.secret_findings(spark, str(tmp_path)))
+    assert row["base_sha256"] == hashlib.sha256(b"assign:3:52,hex:12:52").hexdigest()
+    assert (row["n_assign"], row["n_access"], row["n_hex"]) == (1, 0, 1)
+
+
 def test_findings_of_a_whole_corpus(spark, data_dir):
     found = {row["doc_id"]: row for row in dicts(queries.secret_findings(spark, data_dir))}
     for doc in read_table(data_dir, "documents"):
-        spans, row = [":".join(map(str, s)) for s in by_rules(doc["text"])], found[doc["doc_id"]]
+        spans = [":".join(map(str, s)) for s in by_rules(doc["text"], whole_matches=True)]
+        row = found[doc["doc_id"]]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert set(spans) <= set(row["spans"].split(","))
