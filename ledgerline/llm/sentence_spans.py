@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ SENTENCE_END = re.compile(
 HASH = ("hash_high", "hash_low")
 
 
-def remove_repeated_sentences(docs: DataFrame, sentences: int = 4) -> DataFrame:
+def remove_repeated_sentences(
+    docs: DataFrame, sentences: int = 4, passage_words: int | None = None
+) -> DataFrame:
     """`docs` plus ``kept_text`` and the ``removed_spans``, in the text's UTF-8 bytes.
 
     A span is any run of that many consecutive `sentences`, however short or long they are.
@@ -34,14 +37,18 @@ def remove_repeated_sentences(docs: DataFrame, sentences: int = 4) -> DataFrame:
     the white space after it. Rows equal in id and text are one document and get one result, and a
     hash orders different texts of one id. A null text is empty, and long texts are read whole.
     Other columns are kept, and an empty table gives no rows.
+
+    A long passage may hold too few whole sentences for a run. With `passage_words`, that many words
+    from the start of a sentence, or up to the end of one, are a span too, if they lie within
+    `sentences` sentences.
     """
-    return without_runs(docs, _later_runs(docs, sentences), "kept_text", "string")
+    return without_runs(docs, _later_runs(docs, sentences, passage_words), "kept_text", "string")
 
 
 @staged
-def _later_runs(docs: DataFrame, sentences: int) -> DataFrame:
+def _later_runs(docs: DataFrame, sentences: int, passage_words: int | None) -> DataFrame:
     schema = f"{KEY_SCHEMA}, start int, end int, hash_high bigint, hash_low bigint"
-    hash_spans = partial(_hash_spans, sentences=sentences)
+    hash_spans = partial(_hash_spans, sentences=sentences, passage_words=passage_words)
     hashed = store(map_batches(keyed_texts(docs), hash_spans, schema))
     repeated = store(recurring(hashed, "hash_high").drop("occurrences"))
     place = F.struct(*KEY, "start")
@@ -49,22 +56,43 @@ def _later_runs(docs: DataFrame, sentences: int) -> DataFrame:
     return runs_by_document(balanced_join(repeated, firsts, HASH).where(place != F.col("first")))
 
 
-def _spans_of(text: bytes, count: int) -> Iterator[tuple[int, int, bytes]]:
-    """The start, end and 128-bit hash of each run of `count` sentences."""
+def _spans_of(text: bytes, count: int, length: int | None) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and 128-bit hash of the runs of `count` sentences and those of `length` words."""
     parts = [*SENTENCE_END.split(text.lower()), b""]
     sentences = list(map(bytes.__add__, parts[::2], parts[1::2]))
     places = [0, *accumulate(map(len, sentences))]
-    plain = [b" ".join(sentence.split()) for sentence in sentences]
+    split = [sentence.split() for sentence in sentences]
+    plain = list(map(b" ".join, split))
     for first in range(len(plain) - count + 1):
         run = plain[first : first + count]
         # White space at either end of a text is no sentence.
         if run[0] and run[-1]:
             yield places[first], places[first + count], xxhash.xxh3_128_digest(b" ".join(run))
+    if length is None:
+        return
+
+    words, before = list(chain.from_iterable(split)), [0, *accumulate(map(len, split))]
+
+    def place_of(word: int) -> int:
+        at = bisect_right(before, word) - 1
+        if word == before[at]:
+            return places[at]
+        return places[at + 1] - len(sentences[at].split(None, word - before[at])[-1])
+
+    for first in _passage_starts(before, count, length):
+        digest = xxhash.xxh3_128_digest(b" ".join(words[first : first + length]))
+        yield place_of(first), place_of(first + length), digest
+
+
+def _passage_starts(before: list[int], count: int, length: int) -> set[int]:
+    """Where the first and the last `length` words of each run begin. Runs may overhang the text."""
+    runs = zip([0] * count + before, before + before[-1:] * count)
+    return {word for start, end in runs if end - start >= length for word in (start, end - length)}
 
 
-def _hash_spans(batch: pa.RecordBatch, sentences: int) -> Iterator[dict]:
+def _hash_spans(batch: pa.RecordBatch, sentences: int, passage_words: int | None) -> Iterator[dict]:
     texts = batch["text"].cast(pa.large_binary()).to_pylist()
-    found = [list(_spans_of(text, sentences)) for text in texts]
+    found = [list(_spans_of(text, sentences, passage_words)) for text in texts]
     if any(found):
         rows = np.repeat(np.arange(len(batch)), [len(own) for own in found])
         starts, ends, digests = zip(*(one for own in found for one in own))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import accumulate
 
 from ledgerline.llm import queries
 from ledgerline.llm.sentence_spans import remove_repeated_sentences
@@ -9,16 +10,25 @@ from tests.llm.support import assert_carried, documents, prose, read_table
 from tests.support import dicts
 
 
-def in_one_pass(texts, count=4):
+def in_one_pass(texts, count=4, length=51):
     seen = set()
     for text in texts:
         sentences = re.findall(r"""(?s).*?(?:[.!?]["')\]]*\s+|\n\s*)|.+""", text)
+        split = [re.findall(r"(?a)\s*\S+\s*", sentence) for sentence in sentences]
+        words = [word for own in split for word in own]
+        edges = sorted({0, *accumulate(map(len, split))})
+        spans = {*zip(edges, edges[count:])}
+        for taken in range(1, count + 1):
+            for start, end in zip(edges, edges[taken:]):
+                if end - start >= length:
+                    spans |= {(start, start + length), (end - length, end)}
         gone = set()
-        for first in range(len(sentences) - count + 1):
-            words = tuple("".join(sentences[first : first + count]).encode().lower().split())
-            gone.update(range(first, first + count) if words in seen else [])
-            seen.add(words)
-        yield "".join(one for place, one in enumerate(sentences) if place not in gone)
+        for start, end in sorted(spans):
+            plain = tuple("".join(words[start:end]).encode().lower().split())
+            gone.update(range(start, end) if plain in seen else [])
+            seen.add(plain)
+        lead = text[: len(text) - len("".join(words))]
+        yield lead + "".join(word for place, word in enumerate(words) if place not in gone)
 
 
 def test_later_runs_of_three_sentences_go(spark, any_limits):
@@ -52,6 +62,23 @@ def test_a_run_of_short_sentences_goes_and_a_single_long_one_stays(spark):
     assert [row["kept_text"] for row in dicts(found)] == [rows[0][1], f"{sentence}End."]
 
 
+def test_a_passage_of_over_fifty_words_goes_however_few_its_sentences(spark, tmp_path):
+    def sentence(stem, words):
+        return " ".join(f"{stem}{number}" for number in range(words)) + ". "
+
+    long, short = sentence("é", 30) + sentence("b", 21), sentence("c", 30) + sentence("d", 20)
+    cases = [
+        (1, f"One {long}two {short}", f"One {long}two {short}"),
+        (2, f"Three {long}four {short}five", f"Three four {short}five"),
+        (3, long, ""),
+        (4, " " + sentence("e", 51), " " + sentence("e", 51)),
+    ]
+    docs = documents(spark, [case[:2] for case in cases]).select("doc_id", "text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_sentence_removal(spark, str(tmp_path)).orderBy("doc_id")
+    assert [row["text"] for row in dicts(found)] == [case[2] for case in cases]
+
+
 def test_a_whole_corpus(spark, data_dir):
     docs = sorted(read_table(data_dir, "documents"), key=lambda doc: doc["doc_id"])
     texts = [doc["text"] for doc in docs]
