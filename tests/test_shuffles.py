@@ -2,7 +2,8 @@
 
 from ledgerline import tables
 from ledgerline.jobs.loading import stage_silver
-from ledgerline.plans import gold
+from ledgerline.operators.key_sets import KeySet
+from ledgerline.plans import audits, gold
 from ledgerline.plans.model import gold_tables
 from ledgerline.queries import common
 from ledgerline.runtime import configured
@@ -33,3 +34,28 @@ def test_only_redelivered_articles_are_ranked(spark, odd_dir, monkeypatch):
     for table in found:
         assert_same_rows(table.public(found[table]), table.public(expected[table]))
     assert 0 < max(ranked) < silver.count()
+
+
+def test_a_comparison_joins_only_the_rows_that_differ(spark, monkeypatch):
+    table = tables.Table("notes", "id string, a string, b string", key=("id",))
+    equal = [(str(number), "x", None) for number in range(50)]
+    before = [("gone", "x", "x"), ("moved", "x", None), (None, "x", "x")]
+    after = [("new", None, None), ("moved", None, "x"), (None, "x", "x")]
+    sides = [spark.createDataFrame(equal + rows, table.schema) for rows in (before, after)]
+    within, joined = KeySet.within, []
+
+    def watched(keys, rows):
+        joined.append(within(keys, rows))
+        return joined[-1]
+
+    monkeypatch.setattr(KeySet, "within", watched)
+    with configured(spark, NOTHING_IS_SMALL):
+        found = {row[1:] for row in audits.table_diff(table, *sides).collect()}
+    assert [rows.count() for rows in joined] == [3, 3]
+    assert found == {
+        ("gone", "removed", None),
+        ("new", "added", None),
+        ("moved", "changed", "a,b"),
+        (None, "removed", None),
+        (None, "added", None),
+    }
