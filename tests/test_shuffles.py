@@ -2,12 +2,13 @@
 
 from ledgerline import tables
 from ledgerline.jobs.loading import stage_silver
+from ledgerline.operators import joins
 from ledgerline.operators.key_sets import KeySet
 from ledgerline.plans import audits, gold
 from ledgerline.plans.model import gold_tables
 from ledgerline.queries import common
 from ledgerline.runtime import configured
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -59,3 +60,11 @@ def test_a_comparison_joins_only_the_rows_that_differ(spark, monkeypatch):
         (None, "removed", None),
         (None, "added", None),
     }
+
+
+def test_looking_for_hot_keys_broadcasts_no_sieve(spark, tight_limits, monkeypatch):
+    plans = []
+    monkeypatch.setattr(joins, "hot_groups", lambda rows, _: plans.append(physical_plan(rows)))
+    keys, rows = KeySet(spark.range(0, 2000, 4), ["id"]), spark.range(2000)
+    assert (keys.within(rows).count(), keys.outside(rows).count()) == (500, 1500)
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
