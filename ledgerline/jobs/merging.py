@@ -85,11 +85,11 @@ def checked_draft(warehouse: Warehouse, table: tables.Table, rows: DataFrame) ->
 
 
 def gold_source(table: tables.Table, silver: DataFrame, master: MasterData) -> DataFrame:
-    """What `silver` offers one of the `STAR_TABLES`, audit columns included."""
+    """What stored `silver` offers one of the `STAR_TABLES`, audit columns included."""
     standard = tables.SILVER_ARTICLES.supplied
     builders = {
         tables.DIM_COMPANY: lambda: master.dim_company,
-        tables.DIM_ARTICLE: lambda: gold.articles(silver),
+        tables.DIM_ARTICLE: lambda: gold.articles_of_stored(silver),
         tables.FACT: lambda: gold.audited_fact(standard(silver), master.founding_years),
         tables.QUARANTINE: lambda: gold.quarantine(standard(silver)),
     }

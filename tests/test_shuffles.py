@@ -2,6 +2,7 @@
 
 from ledgerline import tables
 from ledgerline.jobs.loading import stage_silver
+from ledgerline.jobs.merging import gold_source
 from ledgerline.operators import joins
 from ledgerline.operators.key_sets import KeySet
 from ledgerline.plans import audits, gold
@@ -32,6 +33,8 @@ def test_only_redelivered_articles_are_ranked(spark, odd_dir, monkeypatch):
     ranked = counted_inputs(monkeypatch, gold, "articles")
     with configured(spark, NOTHING_IS_SMALL):
         found = gold_tables(silver, master)
+        offered = gold_source(tables.DIM_ARTICLE, silver, master)
+    assert_same_rows(offered, expected[tables.DIM_ARTICLE])
     for table in found:
         assert_same_rows(table.public(found[table]), table.public(expected[table]))
     assert 0 < max(ranked) < silver.count()
