@@ -117,7 +117,7 @@ def filter_resends(
         )
         seen = store(KeySet(sightings, key).within(warehouse.read(tables.SEEN_CONTENT)))
         counted = merged_rows(seen, sightings, key, FIRST_SIGHTING)
-        unseen = last_per_key(arrivals, key, tables.ARRIVAL_ORDER).join(seen, key, "left_anti")
+        unseen = last_per_key(KeySet(seen, key).outside(arrivals), key, tables.ARRIVAL_ORDER)
         concurrently(
             warehouse.spark,
             lambda: warehouse.upsert(tables.SEEN_CONTENT, counted),

@@ -1,5 +1,7 @@
 """Large tables give the same rows as small ones, and shuffle only those that need it."""
 
+from pyspark.sql import functions as F
+
 from ledgerline import tables
 from ledgerline.jobs.loading import stage_silver
 from ledgerline.jobs.merging import gold_source
@@ -9,6 +11,8 @@ from ledgerline.plans import audits, gold
 from ledgerline.plans.model import gold_tables
 from ledgerline.queries import common
 from ledgerline.runtime import configured
+from ledgerline.streaming import articles
+from ledgerline.streaming.feeds import Replay
 from tests.support import assert_same_rows, physical_plan
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -71,3 +75,14 @@ def test_looking_for_hot_keys_broadcasts_no_sieve(spark, tight_limits, monkeypat
     keys, rows = KeySet(spark.range(0, 2000, 4), ["id"]), spark.range(2000)
     assert (keys.within(rows).count(), keys.outside(rows).count()) == (500, 1500)
     assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_resent_content_is_dropped_before_it_is_ranked(spark, warehouse, odd_dir, monkeypatch):
+    records = common.records(spark, odd_dir)
+    twice = records.withColumn("batch_id", F.explode(F.lit(["0", "1"])))
+    replay = Replay(twice, F.col("batch_id").cast("int"))
+    ranked = counted_inputs(monkeypatch, articles, "last_per_key")
+    for number in range(2):
+        replay.release(number)
+        articles.filter_resends(replay.stream, warehouse).awaitTermination()
+    assert ranked[0] > 0 and ranked[1:] == [0]
