@@ -1,11 +1,17 @@
 """What large tables send through shuffles, to storage and through the driver."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 
 from ledgerline.operators import probing
+from ledgerline.plans import similarity
+from ledgerline.runtime import configured
 from ledgerline.sources.scratch import store
 
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def test_visiting_more_cells_shuffles_no_more_vectors(spark, monkeypatch):
     vectors = np.random.default_rng(1).normal(size=(1500, 16)).astype("float32")
@@ -29,3 +35,15 @@ def test_visiting_more_cells_shuffles_no_more_vectors(spark, monkeypatch):
     expected = [(ids[row], ids[other]) for row in range(1500) for other in nearest[row]]
     assert sorted((edge.node, edge.other) for edge in edges) == sorted(expected)
     assert sum(shuffled) == 1500
+
+
+def test_only_vectors_with_several_versions_are_ranked(spark):
+    once = [(str(number), "m", 1, [1.0]) for number in range(100)]
+    again = [("0", "m", 2, [2.0, 2.0]), ("1", "m", 2, [0.0]), once[2], ("lost", "m", 1, None)]
+    schema = "article_id string, model_name string, embedded_at int, embedding array<float>"
+    embeddings = store(spark.createDataFrame(once + again, schema))
+    watched = patch.object(similarity, "last_per_key", wraps=similarity.last_per_key)
+    with configured(spark, NOTHING_IS_SMALL), watched as ranked:
+        found = similarity.current_vectors(embeddings).collect()
+    assert sorted(found) == sorted([(*again[0], 2), *[(*row, 1) for row in once[1:]]])
+    assert ranked.call_args.args[0].count() == 5
