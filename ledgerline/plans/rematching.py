@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.keys import company_key
-from ledgerline.operators.joins import Lookup
+from ledgerline.operators.joins import Lookup, peer_join
 from ledgerline.plans.matching import NO_MATCH
 from ledgerline.plans.model import MasterData
 from ledgerline.sources.scratch import store
@@ -24,18 +24,19 @@ def outdated_matches(silver: DataFrame, fact: DataFrame, master: MasterData) ->
     stored = store(silver.select(F.struct(*MATCH).alias("_stored")).distinct())
     spellings = stored.select("_stored", "_stored.company_name_raw")
     names = master.resolver.resolve(spellings, "company_name_raw")
-    renewed = names.onto(spellings, spread_by=["_stored"]).fillna({"match_method": NO_MATCH})
+    renewed = peer_join(spellings, names.table, names.keys, spread_by=["_stored"])
+    renewed = renewed.fillna({"match_method": NO_MATCH})
 
     # In a struct, an unknown year is compared like any other.
     implied = F.expr("struct(year(observed_date) - company_age_at_obs AS founded_year)")
     extremes = F.min(implied).alias("low"), F.max(implied).alias("high")
     years = fact.groupBy("company_key").agg(*extremes)
-    dated = master.founding_years.onto(renewed, spread_by=["_stored"])
+    founded = master.founding_years
+    dated = peer_join(renewed, founded.table, founded.keys, spread_by=["_stored"])
     dated = dated.withColumn("company_key", company_key("company_name"))
     year = F.struct("founded_year")
     return (
-        Lookup(years, ["company_key"])
-        .onto(dated, spread_by=["_stored"])
+        peer_join(dated, years, ["company_key"], spread_by=["_stored"])
         .withColumn("_renewed", F.struct(*MATCH))
         .where(F.expr("_renewed != _stored") | (F.col("low") != year) | (F.col("high") != year))
         .select("_stored", "_renewed")

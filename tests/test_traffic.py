@@ -7,8 +7,10 @@ import pyarrow as pa
 
 from ledgerline.operators import probing
 from ledgerline.plans import similarity
+from ledgerline.queries import common
 from ledgerline.runtime import configured
 from ledgerline.sources.scratch import store
+from tests.support import assert_same_rows, dicts, physical_plan
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -47,3 +49,18 @@ def test_only_vectors_with_several_versions_are_ranked(spark):
         found = similarity.current_vectors(embeddings).collect()
     assert sorted(found) == sorted([(*again[0], 2), *[(*row, 1) for row in once[1:]]])
     assert ranked.call_args.args[0].count() == 5
+
+
+def test_a_large_registry_meets_its_spellings_without_a_broadcast(spark, odd_dir):
+    names = common.records(spark, odd_dir).selectExpr("company_name AS company_name_raw")
+
+    def tiers():
+        resolver = common.master_data(spark, odd_dir).resolver
+        direct = resolver.direct_matches(names.distinct())
+        return direct, resolver.closest_entries(store(direct.where("match_form != ''")), 0.9)
+
+    expected = [dicts(rows) for rows in tiers()]
+    with configured(spark, NOTHING_IS_SMALL):
+        for found, wanted in zip(tiers(), expected):
+            assert "BroadcastExchange" not in physical_plan(found)
+            assert_same_rows(found, wanted)
