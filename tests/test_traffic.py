@@ -5,11 +5,15 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 
+from ledgerline import tables
+from ledgerline.jobs import merging
+from ledgerline.jobs.loading import stage_silver
 from ledgerline.operators import probing
 from ledgerline.plans import similarity
 from ledgerline.queries import common
 from ledgerline.runtime import configured
 from ledgerline.sources.scratch import store
+from ledgerline.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, dicts, physical_plan
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -64,3 +68,15 @@ def test_a_large_registry_meets_its_spellings_without_a_broadcast(spark, odd_dir
         for found, wanted in zip(tiers(), expected):
             assert "BroadcastExchange" not in physical_plan(found)
             assert_same_rows(found, wanted)
+
+
+def test_a_first_load_shuffles_only_what_was_delivered_twice(spark, warehouse, odd_dir, tmp_path):
+    master = common.master_data(spark, odd_dir)
+    silver = stage_silver(common.records(spark, odd_dir), master)
+    expected = merging.merge_gold(Warehouse(spark, str(tmp_path / "small")), silver, master)
+    for table in (tables.DIM_ARTICLE, tables.FACT, tables.QUARANTINE):
+        watched = patch.object(merging, "_clustered", wraps=merging._clustered)
+        with configured(spark, NOTHING_IS_SMALL), watched as clustered:
+            found = merging.merge_gold(warehouse, silver, master, [table])[table]
+        assert_same_rows(found.drop("updated_at"), expected[table].drop("updated_at"))
+        assert sum(call.args[0].count() for call in clustered.call_args_list) < found.count()
