@@ -1,5 +1,6 @@
 """What large tables send through shuffles, to storage and through the driver."""
 
+import re
 from unittest.mock import patch
 
 import numpy as np
@@ -9,9 +10,10 @@ from ledgerline import tables
 from ledgerline.jobs import merging
 from ledgerline.jobs.loading import stage_silver
 from ledgerline.operators import probing
+from ledgerline.operators.key_sets import KeySet
 from ledgerline.plans import similarity
 from ledgerline.queries import common
-from ledgerline.runtime import configured
+from ledgerline.runtime import BROADCAST_BYTES, configured
 from ledgerline.sources.scratch import store
 from ledgerline.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, dicts, physical_plan
@@ -80,3 +82,14 @@ def test_a_first_load_shuffles_only_what_was_delivered_twice(spark, warehouse, o
             found = merging.merge_gold(warehouse, silver, master, [table])[table]
         assert_same_rows(found.drop("updated_at"), expected[table].drop("updated_at"))
         assert sum(call.args[0].count() for call in clustered.call_args_list) < found.count()
+
+
+def test_keys_that_fit_one_broadcast_but_not_a_whole_merge_send_a_sieve(spark):
+    rows = spark.range(40_000)
+    with configured(spark, {**NOTHING_IS_SMALL, BROADCAST_BYTES.option: 200_000}):
+        keys = KeySet(spark.range(0, 40_000, 4), ["id"])
+        inside, outside = keys.within(rows), keys.outside(rows)
+        plans = physical_plan(inside) + physical_plan(outside)
+        assert (inside.count(), outside.count()) == (10_000, 30_000)
+    sent = re.findall(r"\) BroadcastExchange\nInput (.*)", plans)
+    assert sent and all("_bits" in columns for columns in sent)
