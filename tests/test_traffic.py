@@ -1,6 +1,7 @@
 """What large tables send through shuffles, to storage and through the driver."""
 
 import re
+from os.path import getsize
 from unittest.mock import patch
 
 import numpy as np
@@ -16,7 +17,7 @@ from ledgerline.queries import common
 from ledgerline.runtime import BROADCAST_BYTES, configured
 from ledgerline.sources.scratch import store
 from ledgerline.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, dicts, physical_plan
+from tests.support import assert_same_rows, dicts, physical_plan, stored_files
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -84,6 +85,12 @@ def test_a_first_load_shuffles_only_what_was_delivered_twice(spark, warehouse, o
         assert sum(call.args[0].count() for call in clustered.call_args_list) < found.count()
 
 
+def test_hashed_keys_are_stored_in_far_less_than_their_text(spark, warehouse):
+    table = tables.Table("digests", "id string", key=("id",))
+    warehouse.replace(table, spark.range(20_000).selectExpr("md5(string(id)) AS id").coalesce(1))
+    assert sum(map(getsize, stored_files(warehouse, table))) < 0.7 * 32 * 20_000
+
+
 def test_keys_that_fit_one_broadcast_but_not_a_whole_merge_send_a_sieve(spark):
     rows = spark.range(40_000)
     with configured(spark, {**NOTHING_IS_SMALL, BROADCAST_BYTES.option: 200_000}):
