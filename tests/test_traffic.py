@@ -10,11 +10,11 @@ import pyarrow as pa
 from ledgerline import tables
 from ledgerline.jobs import merging
 from ledgerline.jobs.loading import stage_silver
-from ledgerline.operators import probing
+from ledgerline.operators import neighbours, probing
 from ledgerline.operators.key_sets import KeySet
 from ledgerline.plans import similarity
 from ledgerline.queries import common
-from ledgerline.runtime import BROADCAST_BYTES, configured
+from ledgerline.runtime import BROADCAST_BYTES, VECTOR_BLOCK_ROWS, configured
 from ledgerline.sources.scratch import store
 from ledgerline.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, dicts, physical_plan, stored_files
@@ -91,6 +91,18 @@ def test_hashed_keys_are_stored_in_far_less_than_their_text(spark, warehouse):
     assert sum(map(getsize, stored_files(warehouse, table))) < 0.7 * 32 * 20_000
 
 
+def test_only_equal_vectors_are_shuffled_to_collapse_copies(spark):
+    vectors = np.random.default_rng(2).normal(size=(200, 8)).astype("float32")
+    vectors[:10] = vectors[0]
+    columns = {"space": [""] * 200, "item_id": [*map(str, range(200))], "vector": [*vectors]}
+    items = spark.createDataFrame(pa.table(columns))
+    expected = dicts(neighbours.nearest_neighbours(items, 3))
+    watched = patch.object(neighbours, "top_per_key", wraps=neighbours.top_per_key)
+    with configured(spark, {**NOTHING_IS_SMALL, VECTOR_BLOCK_ROWS.option: 100}), watched as ranked:
+        assert_same_rows(neighbours.nearest_neighbours(items, 3), expected)
+    assert ranked.call_args_list[0].args[0].count() == 10
+
+
 def test_keys_that_fit_one_broadcast_but_not_a_whole_merge_send_a_sieve(spark):
     rows = spark.range(40_000)
     with configured(spark, {**NOTHING_IS_SMALL, BROADCAST_BYTES.option: 200_000}):
