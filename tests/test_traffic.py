@@ -12,7 +12,7 @@ from ledgerline.jobs import merging
 from ledgerline.jobs.loading import stage_silver
 from ledgerline.operators import neighbours, probing
 from ledgerline.operators.key_sets import KeySet
-from ledgerline.plans import similarity
+from ledgerline.plans import load_log, similarity
 from ledgerline.queries import common
 from ledgerline.runtime import BROADCAST_BYTES, VECTOR_BLOCK_ROWS, configured
 from ledgerline.sources.scratch import store
@@ -112,3 +112,11 @@ def test_keys_that_fit_one_broadcast_but_not_a_whole_merge_send_a_sieve(spark):
         assert (inside.count(), outside.count()) == (10_000, 30_000)
     sent = re.findall(r"\) BroadcastExchange\nInput (.*)", plans)
     assert sent and all("_bits" in columns for columns in sent)
+
+
+def test_the_load_log_groups_its_offers_by_key_first(spark, odd_dir):
+    silver = stage_silver(common.records(spark, odd_dir), common.master_data(spark, odd_dir))
+    stored = {table: table.empty(spark) for table in load_log.LOGGED_TABLES}
+    growth = load_log.table_growth(silver, stored, dict.fromkeys(stored, 0))
+    leading = re.findall(r"ObjectHashAggregate\(keys=\[(\w+)", physical_plan(growth, "simple"))
+    assert set(leading) == {"row_key"}
