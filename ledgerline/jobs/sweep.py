@@ -19,7 +19,7 @@ from ledgerline.runtime import concurrently
 from ledgerline.sources.folder_tree import HIDDEN, STAMP, FolderTree
 from ledgerline.sources.inbox import fresh_batch_id
 from ledgerline.sources.scratch import scratch_scope, store, store_measured
-from ledgerline.sources.warehouse import Warehouse
+from ledgerline.sources.warehouse import COMPRESSION, Warehouse
 
 # The tables whose rows name the file that they stem from, by their column in `rows_by_file`.
 TRACED = {
@@ -30,6 +30,8 @@ TRACED = {
 # A younger file could be written again within the same tick of its store's clock, which may also
 # lag behind ours. Its stamp would then stay the same, so it is not remembered yet.
 SETTLING_SECONDS = 300
+# Files are dealt out as they are read, so only the records of a larger one are worth a shuffle.
+ONE_TASK_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -77,8 +79,10 @@ def sweep(
         raise ValueError(f"{found['backdated']} corrected file(s) need a later label than {batch}")
 
     def load_arrivals() -> None:
-        files = store(tree.texts(judged.where(has_arrived))).withColumn("batch_id", F.lit(batch))
-        landing.land_article_files(warehouse, files)
+        texts = tree.texts(judged.where(has_arrived))
+        texts = texts.withColumn("size", F.octet_length("file_text"))
+        files = store(texts, compression=COMPRESSION).withColumn("batch_id", F.lit(batch))
+        landing.land_article_files(warehouse, files, in_place=F.col("size") <= ONE_TASK_BYTES)
         records = in_batches(warehouse.read(tables.BRONZE_ARTICLES), [batch])
         load_articles(warehouse, records, master)
 
